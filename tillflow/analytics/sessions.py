@@ -1,4 +1,8 @@
-"""Visits: a device's launches and events, split wherever it fell silent for long enough."""
+"""Visits: a device's launches and events, split wherever it fell silent for long enough.
+
+No visit can end inside a slot of time as long as that silence. Rows are therefore summed per slot first,
+and only slots are chained, however busy the device.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +15,31 @@ from tillflow.records.app_logs import COUPON_CLAIM, EVENT, STARTUP
 SESSION_GAP_MS = 30 * MINUTE_MS
 
 
-def sessionize(activity: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """One row per device and session; a silence of more than ``gap_ms`` starts a new one.
+def slot_totals(activity: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Counts per device, slot and account, from ``ts`` to ``last_ts``.
 
-    No session can end inside a slot as long as the gap. Rows are therefore summed per slot first, and
-    only slots are chained, however busy the device.
+    Totals of different rows simply add up; the first ``seq`` from either log tells them apart.
     """
-    counts = ("launches", "event_count", "claims")
-    extent = (F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"))
-    per_account = activity.groupBy("mid", period_of(F.col("ts"), gap_ms).alias("slot"), "uid").agg(
-        F.min("ts").alias("start_ms"),
-        F.max("ts").alias("end_ms"),
-        F.count_if(F.col("kind") == STARTUP).alias("launches"),
-        F.count_if(F.col("kind") == EVENT).alias("event_count"),
+    is_launch, is_event = F.col("kind") == STARTUP, F.col("kind") == EVENT
+    return activity.groupBy("mid", period_of(F.col("ts"), gap_ms).alias("slot"), "uid").agg(
+        F.min("ts").alias("ts"),
+        F.max("ts").alias("last_ts"),
+        F.count_if(is_launch).alias("launches"),
+        F.count_if(is_event).alias("event_count"),
         F.count_if(F.col("evid") == COUPON_CLAIM).alias("claims"),
+        F.min(F.when(is_launch, F.col("seq"))).alias("launch_seq"),
+        F.min(F.when(is_event, F.col("seq"))).alias("event_seq"),
     )
-    slots = with_chain_start(per_account.groupBy("mid", "slot").agg(*extent), "mid", gap_ms)
+
+
+def sessions(totals: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """One row per device and visit, from slot totals; a silence of more than ``gap_ms`` starts a new visit."""
+    extent = (F.min("ts").alias("start_ms"), F.max("last_ts").alias("end_ms"))
+    counts = (F.sum(name).alias(name) for name in ("launches", "event_count", "claims"))
+    slots = with_chain_start(totals.groupBy("mid", "slot").agg(*extent), "mid", gap_ms)
     return (
-        balanced_join(per_account, slots.select("mid", "slot", "chain_start"), ["mid", "slot"])
+        balanced_join(totals, slots.select("mid", "slot", "chain_start"), ["mid", "slot"])
         .groupBy("mid", "chain_start")
-        .agg(*extent, *(F.sum(name).alias(name) for name in counts), F.countDistinct("uid").alias("accounts"))
+        .agg(*extent, *counts, F.countDistinct("uid").alias("accounts"))
         .drop("chain_start")
     )

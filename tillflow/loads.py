@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.abuse.rule import STANDARD_RULE, CouponRule, alerts
 from tillflow.analytics import estimates, sales
 from tillflow.analytics.activity import LAUNCH_ORDER, device_days
 from tillflow.functions.clock import arrival_date
@@ -91,6 +92,11 @@ def build_seen_filters(startup_logs: DataFrame, warehouse: Warehouse) -> None:
     warehouse.seen_filters.replace_days(estimates.seen_filters(device_days(app_logs.clean_launches(startup_logs))))
 
 
+def rebuild_alerts(event_logs: DataFrame, warehouse: Warehouse, rule: CouponRule = STANDARD_RULE) -> None:
+    """Make a rule's alert table hold exactly the alerts of the stored events."""
+    warehouse.alerts(rule.label).rebuild(alerts(app_logs.clean_events(event_logs), rule))
+
+
 def rebuild_sales(order_info: DataFrame, order_detail: DataFrame, user_info: DataFrame, warehouse: Warehouse) -> None:
     """Make the sale table hold every current line with its current order and its buyer's current profile."""
     joined = sales.join_lines(current_orders(order_info), current_lines(order_detail))

@@ -1,6 +1,6 @@
 WITH delays AS (
-    SELECT 'startup_logs' AS source, ts, epoch_ms(arrival_ts) - ts AS delay FROM startup_logs
-    UNION ALL SELECT 'event_logs', ts, epoch_ms(arrival_ts) - ts FROM event_logs
+    SELECT 'startup_logs' AS source, ts, epoch_us(arrival_ts) // 1000 - ts AS delay FROM startup_logs
+    UNION ALL SELECT 'event_logs', ts, epoch_us(arrival_ts) // 1000 - ts FROM event_logs
 )
 SELECT source, epoch_ms(ts)::DATE AS log_date, count(*) AS messages,
     count(*) FILTER (delay > 5000) AS over_5s, count(*) FILTER (delay > 600000) AS over_600s,

@@ -55,7 +55,7 @@ WITH launches AS (
     SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY len(tokens), order_detail_id) AS place
     FROM searches JOIN current_sales USING (dt) WHERE len(terms) > 0 AND list_has_all(tokens, terms)
 ), log_lines AS (
-    SELECT seq, epoch_ms(arrival_ts) AS ts,
+    SELECT seq, epoch_us(arrival_ts) // 1000 AS ts,
         CASE WHEN json_valid(value) AND regexp_matches(value, '^\s*\{') THEN value END AS body
     FROM (SELECT DISTINCT * FROM collector_lines)
 ), feed_entries AS (

@@ -1 +1 @@
-"""Where input comes from: declared schemas, Parquet and text files, and Kafka topics."""
+"""Where input comes from: declared schemas, landed files and Kafka topics."""

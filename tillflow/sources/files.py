@@ -1,4 +1,7 @@
-"""Inputs landed as Parquet: ``<folder>/<name>.parquet`` is one file or a folder that files are added to."""
+"""Inputs landed as files: ``<folder>/<name>.<format>`` is one file, or a folder that files are added to.
+
+The format is Parquet by default; ``json`` (one message per line) and ``orc`` work alike.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,17 +9,19 @@ from tillflow.sources.schemas import INPUT_SCHEMAS
 from tillflow.storage.folders import exists
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Everything landed so far for one input."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.load(f"{folder}/{name}.{file_format}", file_format, INPUT_SCHEMAS[name])
 
 
-def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_input(
+    spark: SparkSession, folder: str, name: str, file_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
     """One input as a stream; ``files_per_batch`` limits how much of a backlog a single batch takes."""
-    if not exists(spark, f"{folder}/{name}.parquet"):
-        raise FileNotFoundError(f"{folder}/{name}.parquet")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", "true")
+    if not exists(spark, f"{folder}/{name}.{file_format}"):
+        raise FileNotFoundError(f"{folder}/{name}.{file_format}")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.load(f"{folder}/{{{name}.{file_format}}}", file_format, INPUT_SCHEMAS[name])

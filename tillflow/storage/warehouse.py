@@ -26,6 +26,10 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, new_work_folder(spark))
 
+    @classmethod
+    def table_names(cls) -> list[str]:
+        return [name for name, member in vars(cls).items() if isinstance(member, property)]
+
     def append_table(self, name: str, schema: str, key: Sequence[str], day: str | None = None) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/{name}", schema, key, day)
 

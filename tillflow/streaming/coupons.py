@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.abuse.claims import hourly_top_items, link_orders
-from tillflow.abuse.rule import STANDARD_RULE, CouponRule, alerts, is_claim
+from tillflow.abuse.rule import BURST_RULE, STANDARD_RULE, CouponRule, alerts, is_claim
 from tillflow.functions.clock import HOUR_MS, MINUTE_MS, with_date_hour
 from tillflow.records.app_logs import clean_events
 from tillflow.records.messages import WRITE_ORDER, with_position
@@ -41,6 +41,11 @@ def start_coupon_alerts(
     return start_job(job, event_logs, warehouse, update, journal.record, rejects, drain=drain)
 
 
+def start_burst_alerts(event_logs: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
+    """Keep the alerts of back-to-back five-second windows, which catch scripted bursts of claims."""
+    return start_coupon_alerts(event_logs, warehouse, rule=BURST_RULE, drain=drain)
+
+
 def start_coupon_trends(
     event_logs: DataFrame, warehouse: Warehouse, *, limit: int = 5, drain: bool = False
 ) -> StreamingQuery:

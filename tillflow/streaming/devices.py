@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.analytics.activity import LAUNCH_ORDER
 from tillflow.analytics.estimates import device_sketch
-from tillflow.analytics.sessions import SESSION_GAP_MS, sessionize
+from tillflow.analytics.sessions import SESSION_GAP_MS, sessions, slot_totals
 from tillflow.functions.clock import date_of, period_of, with_date_hour
 from tillflow.operators.keyed import balanced_join
 from tillflow.records.app_logs import clean_events, clean_launches, device_activity
+from tillflow.session import materialize
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.journal import Journal, Vicinity
 from tillflow.streaming.runner import quarantine_sink, start_job
@@ -82,22 +83,27 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep the table of visits, open ones included. A late row extends or merges the visits around it."""
     job, table = "sessions", warehouse.sessions
-    stream = device_activity(clean_launches(startup_logs), clean_events(event_logs))
-    journal = Journal(warehouse, job, stream, lambda rows: rows.drop("log_date"), ["kind", "seq"])
-
-    def slots_of(sessions: DataFrame) -> DataFrame:
-        slots = F.sequence(period_of(F.col("start_ms"), gap_ms), period_of(F.col("end_ms"), gap_ms))
-        return sessions.withColumn("ts", F.explode(F.transform(slots, lambda slot: slot * gap_ms)))
-
-    def update(activity: DataFrame) -> None:
-        touched = activity.select("mid", "ts")
+    stream = device_activity(clean_launches(startup_logs), clean_events(event_logs)).drop("log_date")
+    journal = Journal(warehouse, job, stream, lambda rows: slot_totals(rows, gap_ms), ["launch_seq", "event_seq"])
+
+    def with_slots(visits: DataFrame) -> DataFrame:
+        slots = F.sequence(period_of(F.col("start_ms"), gap_ms) * gap_ms, "end_ms", F.lit(gap_ms))
+        return visits.withColumn("ts", F.explode(slots))
+
+    def slots_of_adjoining_visits(touched: DataFrame) -> DataFrame:
+        nearby = Vicinity(touched, ["mid"], gap_ms, back=1, ahead=1)
+        recent = table.history().where(F.col("end_date") >= min(nearby.days))
+        visits = recent.groupBy("mid", "start_ms").agg(F.max("end_ms").alias("end_ms"))
+        return with_slots(nearby.narrow(with_slots(visits)).drop("ts").distinct()).select("mid", "ts")
+
+    def update(batch: DataFrame) -> None:
+        totals = journal.select(batch)
+        touched = totals.select("mid", "ts")
         if table.exists():
-            known = slots_of(table.history().select("mid", "start_ms", "end_ms"))
-            adjoining = Vicinity(touched, ["mid"], gap_ms, back=1, ahead=1).narrow(known).drop("ts").distinct()
-            touched = touched.unionByName(slots_of(adjoining).select("mid", "ts"))
+            touched = materialize(touched.unionByName(slots_of_adjoining_visits(touched)))
         vicinity = Vicinity(touched, ["mid"], gap_ms)
-        sessions = sessionize(journal.recall(activity, vicinity), gap_ms)
-        vicinity.refresh(table, sessions.withColumn("end_date", date_of(F.col("end_ms"))), F.col("end_ms"))
+        visits = sessions(journal.recall(totals, vicinity), gap_ms)
+        vicinity.refresh(table, visits.withColumn("end_date", date_of(F.col("end_ms"))), F.col("end_ms"))
 
     return start_job(job, stream, warehouse, update, journal.record, drain=drain)
 
