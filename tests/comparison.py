@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillflow.plans.statements import sql_statement
+from tillflow.plans.statements import sql_statement, with_shared_definitions
 from tillflow.sources.schemas import INPUT_SCHEMAS
 
 
@@ -27,6 +27,11 @@ def stated_result(query: str, data_dir) -> pa.Table:
     return open_inputs(data_dir).sql(sql_statement(query)).to_arrow_table()
 
 
+def exact_rows(statement: str, data_dir) -> list[tuple]:
+    """The result of a DuckDB statement that may use the shared definitions."""
+    return open_inputs(data_dir).sql(with_shared_definitions(statement)).fetchall()
+
+
 def _rows(table: pa.Table) -> list[tuple]:
     def plain(value):
         return value.timestamp().hex() if isinstance(value, datetime) else value

@@ -11,7 +11,7 @@ from tillflow.analytics.sales import SALE_COLUMNS, match_states, wait_outcomes
 from tillflow.plans.inputs import Inputs
 from tillflow.records.orders import clean_lines, clean_orders
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming import bounded, paths, sales
+from tillflow.streaming import paths, sales
 from tillflow.streaming.orders import start_user_store
 
 _SALE_INPUTS = ("order_info", "order_detail", "user_info")
@@ -31,10 +31,7 @@ def sale_live_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     orders, lines, users = map(Inputs(spark, data_dir).stream, _SALE_INPUTS)
-    running = [
-        start_user_store(users, warehouse, drain=True),
-        bounded.start_bounded_sales(orders, lines, warehouse, drain=True),
-    ]
+    running = [start_user_store(users, warehouse, drain=True), sales.start_sales(orders, lines, warehouse, drain=True)]
     for query in running:
         query.awaitTermination()
     found = F.col("profile_seq").isNotNull().alias("profile_found")

@@ -10,8 +10,12 @@ def stated_queries() -> list[str]:
     return sorted(path.stem for path in _FOLDER.glob("*/*.sql"))
 
 
+def with_shared_definitions(statement: str) -> str:
+    """A statement preceded by the definitions of launches, orders, sales and the like."""
+    return f"{(_FOLDER / 'shared_definitions.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+
+
 def sql_statement(query: str) -> str:
-    """A query's DuckDB statement, preceded by the definitions that all statements share."""
+    """The complete DuckDB statement of a query."""
     (path,) = _FOLDER.glob(f"*/{query}.sql")
-    shared = (_FOLDER / "shared_definitions.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return with_shared_definitions(path.read_text(encoding="utf-8"))
