@@ -1,16 +1,15 @@
 """From alerts to decisions: cases to examine, the money at stake, and how well the rule performs."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.abuse.rule import STANDARD_RULE, CouponRule, alerting_runs, is_claim, suspect_events
+from tillflow.abuse.rule import STANDARD_RULE, CouponRule, alerting_runs, is_claim
 from tillflow.analytics.revenue import revenue_by
 from tillflow.functions.clock import period_of
 from tillflow.functions.numbers import as_total
-from tillflow.operators.keyed import balanced_join, latest_per_key
+from tillflow.operators.keyed import balanced_join, latest_per_key, stack
 from tillflow.operators.temporal import with_chain_start
 from tillflow.session import materialize
 
@@ -24,9 +23,8 @@ def latest_verdicts(device_reviews: DataFrame) -> DataFrame:
 def episodes(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
     """Merge each device's overlapping or touching alert windows, and count the claims and accounts inside."""
     length, slide = rule.windows.length_ms, rule.windows.slide_ms
-    suspects = suspect_events(events, rule.min_accounts)
     per_block = (
-        alerting_runs(suspects, rule)
+        alerting_runs(events, rule)
         .groupBy("mid", period_of(F.col("first_end"), length))
         .agg(
             (F.min("first_end") - length).alias("start_ms"),
@@ -41,7 +39,7 @@ def episodes(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
         .agg(F.max("end_ms").alias("end_ms"), F.sum("windows").alias("windows"))
         .withColumn("block", F.explode(blocks_spanned))
     )
-    claims = suspects.where(is_claim()).withColumn("block", period_of(F.col("ts"), length))
+    claims = events.where(is_claim()).withColumn("block", period_of(F.col("ts"), length))
     return (
         balanced_join(claims, spans, ["mid", "block"])
         .where((F.col("ts") >= F.col("start_ms")) & (F.col("ts") < F.col("end_ms")))
@@ -52,10 +50,9 @@ def episodes(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
 
 def account_exposure(events: DataFrame, orders: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
     """For each account named in an alert, what it ordered from its first alert on."""
-    suspects = suspect_events(events, rule.min_accounts)
-    claims = suspects.where(is_claim() & F.col("uid").isNotNull())
+    claims = events.where(is_claim() & F.col("uid").isNotNull())
     named = materialize(
-        rule.windows.rows_within(claims, "mid", rule.windows.each_window(alerting_runs(suspects, rule)))
+        rule.windows.rows_within(claims, "mid", rule.windows.each_window(alerting_runs(events, rule)))
         .groupBy("uid")
         .agg(F.min("window_end").alias("first_alert_ms"), F.countDistinct("mid").alias("devices"))
     )
@@ -74,15 +71,14 @@ def back_test(
     One pass per length finds each device's peak of accounts in a view-free window, which settles all thresholds.
     """
     lowest = min(thresholds)
-    suspects = suspect_events(events, lowest)
     runs = (
-        alerting_runs(suspects, CouponRule(seconds, min_accounts=lowest)).select(
+        alerting_runs(events, CouponRule(seconds, min_accounts=lowest)).select(
             "mid", F.col("accounts").alias(f"peak_{seconds}")
         )
         for seconds in window_lengths
     )
     devices = (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), runs, verdicts)
+        stack(verdicts, *runs)
         .groupBy("mid")
         .agg(*(F.max(name).alias(name) for name in ["is_abuse", *(f"peak_{seconds}" for seconds in window_lengths)]))
     )

@@ -10,6 +10,9 @@ from tillflow.operators.keyed import balanced_join
 from tillflow.operators.sliding import SlidingWindows
 from tillflow.records.app_logs import COUPON_CLAIM, ITEM_VIEW
 
+# All that the rule reads of an event.
+RULE_COLUMNS = ("seq", "mid", "uid", "evid", "itemid", "ts")
+
 
 @dataclass(frozen=True)
 class CouponRule:
@@ -57,7 +60,7 @@ def window_profiles(events: DataFrame, window_seconds: int = 300) -> DataFrame:
     return events.groupBy("mid", window_end.alias("window_end")).agg(*evidence())
 
 
-def suspect_events(events: DataFrame, min_accounts: int) -> DataFrame:
+def _suspect_events(events: DataFrame, min_accounts: int) -> DataFrame:
     """The events of the few devices that claimed with enough accounts at all; no other can ever alert."""
     claimants = events.where(is_claim() & F.col("uid").isNotNull()).select("mid", "uid").distinct()
     suspects = claimants.groupBy("mid").count().where(F.col("count") >= min_accounts)
@@ -74,14 +77,14 @@ def _deciding_values() -> dict[str, Column]:
 
 def alerting_runs(events: DataFrame, rule: CouponRule) -> DataFrame:
     """Per device, the runs of consecutive alerting windows with their number of ``accounts``."""
-    deciding = events.where(F.col("evid").isin(COUPON_CLAIM, ITEM_VIEW))
+    deciding = _suspect_events(events, rule.min_accounts).where(F.col("evid").isin(COUPON_CLAIM, ITEM_VIEW))
     return rule.windows.count_runs(deciding, "mid", _deciding_values()).where(_breaks(rule)).drop("viewed")
 
 
 def alerting_windows(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
     """Every window that breaks the rule, with its counts of accounts, items, claims and events."""
     runs = rule.windows.count_runs(
-        suspect_events(events, rule.min_accounts),
+        _suspect_events(events, rule.min_accounts),
         "mid",
         distinct=_deciding_values() | {"item_count": _of_claims("itemid")},
         counts={"claims": is_claim(), "event_count": F.lit(True)},
@@ -104,12 +107,11 @@ def alerts(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
 
     Windows are judged on counts alone; lists of evidence are gathered only for those that are kept.
     """
-    suspects = suspect_events(events, rule.min_accounts)
     last_of_minute = (
-        rule.windows.each_window(alerting_runs(suspects, rule))
+        rule.windows.each_window(alerting_runs(events, rule))
         .groupBy("mid", period_of(F.col("window_end"), MINUTE_MS))
         .agg(F.max("window_end").alias("window_end"))
         .select("mid", "window_end")
     )
-    held = rule.windows.rows_within(suspects, "mid", last_of_minute)
+    held = rule.windows.rows_within(events, "mid", last_of_minute)
     return as_alerts(held.groupBy("mid", "window_end").agg(*evidence()))

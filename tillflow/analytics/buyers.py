@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import MINUTE_MS, arrival_ms, period_of
 from tillflow.functions.numbers import money_sum, percent
-from tillflow.operators.ordered import greatest_before, least_after, rank_descending, total_before, with_running
+from tillflow.operators import ordered
 from tillflow.records.messages import WRITE_ORDER, usable, with_position
 from tillflow.session import materialize
 
@@ -53,22 +52,21 @@ def buying_habits(orders: DataFrame) -> DataFrame:
 def value_profiles(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Buying habits with each buyer's rank by spend and their current level."""
     levels = users.select(F.col("id").alias("user_id"), "user_level")
-    return rank_descending(buying_habits(orders), "amount", "spend_rank").join(levels, "user_id", "left")
+    return ordered.rank_descending(buying_habits(orders), "amount", "spend_rank").join(levels, "user_id", "left")
 
 
 def profile_intervals(user_info: DataFrame) -> DataFrame:
     """One row per stretch of time in which a user's level, gender and birthday text stayed the same."""
     tracked = ["user_level", "gender", "birthday"]
     order = ["arrival_ts", *WRITE_ORDER]
-    minute = period_of(arrival_ms(), MINUTE_MS)
-
     updates = with_position(usable(user_info, "user_info")).select("id", *order, *tracked).distinct()
-    update = F.struct(*order, F.struct(*tracked).alias("profile"))
-    compared = with_running(updates, ["id"], order, minute, previous=greatest_before(update))
-    starts = materialize(compared.where(~F.col("previous.profile").eqNullSafe(F.struct(*tracked))).drop("previous"))
+    ranged, by_range = ordered.with_range(updates, ["id", *order]), F.col("_range")
 
-    numbered = with_running(
-        starts, ["id"], order, minute, earlier=total_before(F.lit(1)), valid_to=least_after(F.col("arrival_ts"))
-    )
-    version = (F.col("earlier") + 1).cast("int")
-    return numbered.select("id", version.alias("version"), *tracked, F.col("arrival_ts").alias("valid_from"), "valid_to")
+    profile = F.struct(*tracked)
+    previous = ordered.greatest_before(F.struct(*order, profile.alias("profile")))
+    compared = ordered.with_running(ranged, ["id"], order, by_range, previous=previous)
+    starts = materialize(compared.where(~F.col("previous.profile").eqNullSafe(profile)).drop("previous"))
+
+    running = {"earlier": ordered.total_before(F.lit(1)), "valid_to": ordered.least_after(F.col("arrival_ts"))}
+    version, valid_from = (F.col("earlier") + 1).cast("int").alias("version"), F.col("arrival_ts").alias("valid_from")
+    return ordered.with_running(starts, ["id"], order, by_range, **running).select("id", version, *tracked, valid_from, "valid_to")

@@ -5,15 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import DAY_MS, MINUTE_MS
-from tillflow.functions.numbers import MONEY_TOTAL, as_total, money_sum
+from tillflow.functions.clock import DAY_MS, MINUTE_MS, date_of, real_time
+from tillflow.functions.numbers import MONEY_TOTAL, as_total, money, money_sum
 from tillflow.operators.graph import trace_roots
-from tillflow.operators.keyed import balanced_join, latest_per_key
+from tillflow.operators.keyed import balanced_join
 from tillflow.operators.ordered import rank_descending
 from tillflow.operators.temporal import with_neighbours
 from tillflow.records.changes import DELETE, INSERT
 from tillflow.records.messages import WRITE_ORDER
-from tillflow.records.orders import current_orders
 
 
 def revenue_by(orders: DataFrame, *keys) -> DataFrame:
@@ -27,11 +26,18 @@ def hourly_revenue(orders: DataFrame) -> DataFrame:
 
 def revenue_after_losses(order_changes: DataFrame) -> DataFrame:
     """Per day, the orders placed and those among them that were last seen cancelled or deleted."""
-    placed = current_orders(order_changes.where(F.col("change_type") == INSERT))
-    is_lost = (F.col("change_type") == DELETE) | F.col("order_status").eqNullSafe("cancelled")
-    fates = latest_per_key(order_changes, ["id"], WRITE_ORDER).select("id", is_lost.alias("lost"))
+    version = F.struct(*WRITE_ORDER)
+    created = date_of(F.unix_millis(real_time(F.col("create_time"))))
+    places_order = (F.col("change_type") == INSERT) & created.isNotNull()
+    is_loss = (F.col("change_type") == DELETE) | F.col("order_status").eqNullSafe("cancelled")
     return (
-        placed.join(fates, "id")
+        order_changes.groupBy("id")
+        .agg(
+            F.max_by(created, F.when(places_order, version)).alias("create_date"),
+            F.max_by(money(F.col("total_amount")), F.when(places_order, version)).alias("total_amount"),
+            F.max_by(is_loss, version).alias("lost"),
+        )
+        .where(F.col("create_date").isNotNull())
         .groupBy("create_date")
         .agg(
             F.count("*").alias("placed_orders"),

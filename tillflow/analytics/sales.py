@@ -69,20 +69,16 @@ def join_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return balanced_join(line_side(lines), order_side(orders), ["order_id"])
 
 
-def _order_history(order_versions: DataFrame) -> DataFrame:
-    orders = order_side(order_versions)
-    fields = F.struct(*(name for name in orders.columns if name != "order_id"))
-    return orders.select("order_id", F.unix_micros("order_arrival").alias("at"), fields.alias("value"))
-
-
-def _with_partner(rows: DataFrame, history: DataFrame, arrival: str, wait_seconds: int) -> DataFrame:
-    wait = wait_seconds * _SECOND_US
-    return with_best_in_range(rows, history, "order_id", F.unix_micros(arrival), wait, wait)
-
-
-def pair_within(order_versions: DataFrame, line_versions: DataFrame, wait_seconds: int = JOIN_WAIT_SECONDS) -> DataFrame:
+def pair_within(
+    order_versions: DataFrame, line_versions: DataFrame, wait_seconds: int = JOIN_WAIT_SECONDS
+) -> DataFrame:
     """One sale per line id, from its latest message that arrived within the wait of a message of its order."""
-    partnered = _with_partner(line_side(line_versions), _order_history(order_versions), "line_arrival", wait_seconds)
+    orders, wait = order_side(order_versions), wait_seconds * _SECOND_US
+    # The fields start with the order's version, so the greatest value is the latest order.
+    fields = F.struct(*orders.drop("order_id").columns)
+    history = orders.select("order_id", F.unix_micros("order_arrival").alias("at"), fields.alias("value"))
+    lines = line_side(line_versions)
+    partnered = with_best_in_range(lines, history, "order_id", F.unix_micros("line_arrival"), wait, wait)
     pairs = partnered.where(F.col("best").isNotNull()).select("*", "best.*").drop("best")
     return latest_per_key(pairs, ["order_detail_id"], PAIR_VERSION)
 
@@ -90,14 +86,11 @@ def pair_within(order_versions: DataFrame, line_versions: DataFrame, wait_second
 def unpaired(messages: DataFrame, wait_seconds: int = JOIN_WAIT_SECONDS) -> DataFrame:
     """The messages of either ``side`` for which the other side sent nothing with their ``order_id`` within the wait."""
     wait, arrival = wait_seconds * _SECOND_US, F.unix_micros("arrival_ts")
-    is_order = F.col("side") == ORDER
-    distinct = messages.select("side", "seq", "pos", F.col("id").alias("row_id"), "order_id", "arrival_ts").distinct()
-    offered = distinct.where(F.col("order_id").isNotNull()).select(
-        F.struct("order_id", is_order.alias("is_order")).alias("partner"), arrival.alias("at"), F.lit(1).alias("value")
-    )
-    waiting = distinct.withColumn("partner", F.struct("order_id", (~is_order).alias("is_order")))
-    answered = with_best_in_range(waiting, offered, "partner", arrival, wait, wait)
-    return answered.where(F.col("best").isNull()).select(*distinct.columns)
+    other_side = F.when(F.col("side") == ORDER, LINE).otherwise(ORDER)
+    offered = messages.select(F.concat("side", "order_id").alias("partner"), arrival.alias("at"), F.lit(1).alias("value"))
+    waiting = messages.withColumn("partner", F.concat(other_side, "order_id"))
+    alone = with_best_in_range(waiting, offered, "partner", arrival, wait, wait).where(F.col("best").isNull())
+    return alone.select("side", "seq", "pos", F.col("id").alias("row_id"), "order_id", "arrival_ts").distinct()
 
 
 def wait_outcomes(order_versions: DataFrame, line_versions: DataFrame, waits: Sequence[int]) -> DataFrame:

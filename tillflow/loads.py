@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +35,9 @@ def decode_logs(collector_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 def _read_feed(change_feed: DataFrame, tables: list[str], warehouse: Warehouse, job: str) -> list[DataFrame]:
     """Parse the feed once, quarantine what is unusable, and return the captured rows of each table."""
     entries = materialize(changes.parse_entries(change_feed.distinct()))
-    captured = [changes.changed_rows(entries, table) for table in tables]
-    rejects = map(rejected_messages, captured, tables)
-    warehouse.quarantine(job).append(reduce(DataFrame.unionByName, rejects, changes.rejected_entries(entries)))
-    return captured
+    captured = {table: changes.changed_rows(entries, table) for table in tables}
+    warehouse.quarantine(job).append(changes.rejected_entries(entries).unionByName(rejected_messages(**captured)))
+    return list(captured.values())
 
 
 def decode_feed_lines(change_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -50,8 +48,7 @@ def decode_feed_lines(change_feed: DataFrame, warehouse: Warehouse) -> DataFrame
 
 def quarantine_unusable(streams: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
     """Record the source, position and reasons of every message that the jobs would refuse."""
-    rejects = (rejected_messages(messages, source) for source, messages in streams.items())
-    warehouse.quarantine("validation").append(reduce(DataFrame.unionByName, rejects))
+    warehouse.quarantine("validation").append(rejected_messages(**streams))
 
 
 def load_first_launches(startup_logs: DataFrame, warehouse: Warehouse) -> None:
@@ -77,8 +74,8 @@ def apply_launch_loads(startup_logs: DataFrame, warehouse: Warehouse, through: d
     pending = warehouse.finished_loads.unseen(launches)
     firsts = first_per_key(pending, ["log_date", "mid"], ["load_date", *LAUNCH_ORDER])
     unseen = materialize(warehouse.seen_devices.unseen(firsts).select(*warehouse.loaded_launches.columns))
-    warehouse.loaded_launches.append(unseen)
-    warehouse.seen_devices.append(unseen)
+    warehouse.loaded_launches.append(unseen, merge_copies=False)
+    warehouse.seen_devices.append(unseen, merge_copies=False)
     warehouse.finished_loads.append(pending)
 
 

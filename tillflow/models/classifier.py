@@ -8,19 +8,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.session import materialize_and_measure
+from tillflow.session import materialize
 
 UNINFORMED_SCORE = 0.5
 
 
 def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel | None:
     """Learn the boolean ``label``. There is no model unless both classes occur."""
-    training, counts = materialize_and_measure(
-        examples.select(*features, F.col(label).cast("double").alias("label")),
-        total=F.count("*"),
-        positive=F.count_if(F.col("label") == 1),
-    )
-    if counts["positive"] in (0, counts["total"]):
+    training = materialize(examples.select(*features, F.col(label).cast("double").alias("label")))
+    if training.select("label").distinct().count() < 2:
         return None
     stages = [VectorAssembler(inputCols=list(features), outputCol="features"), LogisticRegression(regParam=0.01)]
     return Pipeline(stages=stages).fit(training)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.text import tokens
 from tillflow.operators.keyed import balanced_join, first_per_key, top_per_key
 from tillflow.operators.ordered import number_rows
-from tillflow.session import materialize, materialize_and_measure
+from tillflow.session import materialize
 
 # Standard deviations by which repeat buying must exceed chance for a token to name a kind.
 MIN_LOYALTY = 3.0
@@ -70,8 +70,8 @@ def _candidates(items: DataFrame, tastes: DataFrame, limit: int) -> DataFrame:
 def recommend(sales: DataFrame, limit: int = 10) -> DataFrame:
     """For each buyer, the ``limit`` likeliest items that others have bought and they have not."""
     purchases = materialize(sales.select("user_id", "sku_id", "sku_name").dropna(subset=["user_id", "sku_id"]))
-    owned, counts = materialize_and_measure(purchases.select("user_id", "sku_id").distinct(), total=F.count("*"))
-    total = max(counts["total"], 1)
+    owned = materialize(purchases.select("user_id", "sku_id").distinct())
+    total = max(owned.count(), 1)
     catalogue = materialize(_catalogue(purchases, owned))
     items = materialize(_with_kind(catalogue, _token_loyalty(owned, catalogue, total)))
 

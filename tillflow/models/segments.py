@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.analytics.buyers import buying_habits
-from tillflow.session import materialize_and_measure
+from tillflow.session import materialize
 
 HABITS = ("recency_days", "order_count", "amount")
 
@@ -16,17 +16,14 @@ def segment_buyers(orders: DataFrame, segments: int = 5, attempts: int = 2) -> D
 
     The habits are taken as logarithms and standardized, so neither their units nor a few large buyers dominate.
     """
-    scale = {name: F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in HABITS}
-    buyers, stats = materialize_and_measure(
-        buying_habits(orders).select("user_id", *HABITS),
-        buyers=F.count("*"),
-        **{f"mean_{name}": F.avg(value) for name, value in scale.items()},
-        **{f"spread_{name}": F.stddev_pop(value) for name, value in scale.items()},
-    )
-    if not stats["buyers"]:
+    buyers = materialize(buying_habits(orders).select("user_id", *HABITS))
+    if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(0))
 
-    standardized = ((value - stats[f"mean_{name}"]) / (stats[f"spread_{name}"] or 1.0) for name, value in scale.items())
+    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in HABITS]
+    moments = buyers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
+    standardized = ((value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments))
     points = buyers.withColumn("features", array_to_vector(F.array(*standardized)))
-    models = (KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points) for seed in range(attempts))
+    k_means = KMeans(k=segments, maxIter=100, tol=0.01, predictionCol="segment")
+    models = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

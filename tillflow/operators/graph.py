@@ -5,7 +5,6 @@ Peeling and searching advance one step per pass, which is slow on long chains. E
 components that are small enough are therefore finished inside tasks, and only the large ones go on.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark import cloudpickle
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillflow.operators import graph_tasks
-from tillflow.operators.keyed import balanced_join
-from tillflow.session import materialize, materialize_and_measure
+from tillflow.operators.keyed import balanced_join, stack
+from tillflow.session import materialize
 
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(graph_tasks)
@@ -25,8 +24,8 @@ _HOPS_BETWEEN_SPLITS = 6
 
 
 def _materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = materialize_and_measure(rows, rows=F.count("*"))
-    return stored, measured["rows"]
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def dense_core(links: DataFrame, min_links: dict[str, int], links_per_task: int
             settled.append(small.applyInPandas(lambda rows: graph_tasks.finish_peeling(rows, min_links), peeled.schema))
             if links is None:
                 break
-    return reduce(DataFrame.unionByName, settled)
+    return stack(*settled)
 
 
 def seed_distances(links: DataFrame, seeds: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -105,9 +104,8 @@ def seed_distances(links: DataFrame, seeds: DataFrame, links_per_task: int = LIN
     reached = [frontier.withColumn("hops", F.lit(0))]
     on_frontier = F.col("nearest").isNotNull()
     for hops in count():
-        marked = balanced_join(links, frontier, ["owner"], "left")
-        state, measured = materialize_and_measure(marked, frontier_links=F.count("nearest"))
-        if not measured["frontier_links"]:
+        state = materialize(balanced_join(links, frontier, ["owner"], "left"))
+        if state.where(on_frontier).isEmpty():
             break
         if hops:
             reached.append(state.where(on_frontier).select("owner", "nearest", F.lit(hops).alias("hops")).distinct())
@@ -119,7 +117,7 @@ def seed_distances(links: DataFrame, seeds: DataFrame, links_per_task: int = LIN
         via = state.where(on_frontier).groupBy("element").agg(F.min("nearest").alias("nearest"))
         links = state.where(~on_frontier).drop("nearest")
         frontier = balanced_join(links, via, ["element"]).groupBy("owner").agg(F.min("nearest").alias("nearest"))
-    return reduce(DataFrame.unionByName, reached)
+    return stack(*reached)
 
 
 def _finish_search(components: GroupedData, hops: int) -> DataFrame:
@@ -137,7 +135,7 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     nodes = materialize(nodes)
     children = balanced_join(nodes.dropna(subset="parent"), nodes.select(F.col("id").alias("parent")), ["parent"])
     paths = children.select("id", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
-    paths, ended = materialize(paths.withColumn("ended", F.lit(False))), 0
+    paths, still_open = materialize(paths.withColumn("ended", F.lit(False))), None
     while True:
         onward = paths.select(F.struct("root", "depth", "ended").alias("onward"), F.col("id").alias("root"))
         doubled = balanced_join(paths, onward, ["root"], "left").select(
@@ -146,10 +144,10 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
-        paths, measured = materialize_and_measure(doubled, ended=F.count_if("ended"), total=F.count("*"))
-        if measured["ended"] in (ended, measured["total"]):
+        paths, open_before = materialize(doubled), still_open
+        still_open = paths.where(~F.col("ended")).count()
+        if still_open in (0, open_before):
             break
-        ended = measured["ended"]
 
     is_root = F.col("ended").isNull()
     return nodes.join(paths, "id", "left").select(
@@ -166,25 +164,24 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     their score evenly. The result also has each node's ``weight_in`` and ``weight_out``.
     """
     edges = materialize(edges)
-    ends = edges.select(F.col("source").alias("node"), F.lit(0).alias("weight_in"), F.col("weight").alias("weight_out"))
-    weights = [F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out")]
-    nodes = ends.union(edges.select("target", "weight", F.lit(0))).groupBy("node").agg(*weights)
-    is_dead_end = F.col("weight_out") == 0
-    nodes, measured = materialize_and_measure(nodes, size=F.count("*"), dead_ends=F.count_if(is_dead_end))
-
-    size = max(measured["size"], 1)
-    scores, stranded, change = nodes.withColumn("score", F.lit(1 / size)), measured["dead_ends"] / size, 1.0
-    while change >= tolerance:
+    weights = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("weight_in", "weight_out")]
+    ends = stack(
+        edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")),
+        edges.select(F.col("source").alias("node"), F.col("weight").alias("weight_out")),
+    )
+    nodes, size = _materialize_counted(ends.groupBy("node").agg(*weights))
+    scores = nodes.withColumns({"before": F.lit(0.0), "score": F.lit(1 / max(size, 1))})
+    while True:
+        stranded, change = scores.agg(
+            F.sum(F.when(F.col("weight_out") == 0, F.col("score")).otherwise(0.0)),
+            F.sum(F.abs(F.col("score") - F.col("before"))),
+        ).first()
+        if not size or change < tolerance:
+            return scores.drop("before")
         offered = scores.select(F.col("node").alias("source"), F.try_divide("score", "weight_out").alias("per_weight"))
         flows = balanced_join(edges, offered, ["source"]).select(
             F.col("target").alias("node"), (F.col("per_weight") * F.col("weight")).alias("inflow")
         )
         score = (1 - damping + damping * stranded) / size + damping * F.coalesce(F.sum("inflow"), F.lit(0.0))
-        stepped = scores.unionByName(flows, allowMissingColumns=True).groupBy("node")
-        scores, measured = materialize_and_measure(
-            stepped.agg(*weights, F.max("score").alias("before"), score.alias("score")),
-            stranded=F.sum(F.when(is_dead_end, F.col("score"))),
-            change=F.sum(F.abs(F.col("score") - F.col("before"))),
-        )
-        scores, stranded, change = scores.drop("before"), measured["stranded"] or 0.0, measured["change"] or 0.0
-    return scores
+        by_node = stack(scores, flows).groupBy("node")
+        scores = materialize(by_node.agg(*weights, F.max("score").alias("before"), score.alias("score")))

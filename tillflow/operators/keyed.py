@@ -1,6 +1,7 @@
-"""Picking rows per key and joining on keys that may be hot."""
+"""Picking rows per key, and combining tables on keys that may be hot."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,3 +39,18 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns."""
+    return balanced_join(rows, keys.distinct(), keys.columns, "left_semi")
+
+
+def without_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with no row of ``keys`` in all of its columns."""
+    return balanced_join(rows, keys.distinct(), keys.columns, "left_anti")
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, by column name; a column that a table lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

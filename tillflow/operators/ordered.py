@@ -51,7 +51,7 @@ def with_running(
     """Add running aggregates per key, taking rows in ascending ``order``.
 
     ``slice_of`` must never decrease along that order. It bounds both the rows of a task (one slice)
-    and the summaries of a key (one per slice); the minute of a timestamp is the usual choice.
+    and the summaries of a key (one per slice); use the minute of a timestamp, or ``with_range``.
     """
     slice_keys = [*keys, "_slice"]
     sliced = rows.withColumns({"_slice": slice_of} | {name: running.value for name, running in columns.items()})
@@ -64,14 +64,14 @@ def with_running(
     return scanned.where("_is_row").drop("_slice", "_is_row")
 
 
-def _with_range(rows: DataFrame, order: Order) -> DataFrame:
-    """Number equally sized ranges of the order. Their bounds are sampled, so the result is pinned."""
+def with_range(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``_range``, which numbers equally large slices of an order. Their bounds are sampled, so it is stored."""
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], place: str = "place") -> DataFrame:
     """Number all rows of each key from 1 in ascending ``order``, which must have no ties."""
-    ranged = _with_range(rows, [*keys, *order])
+    ranged = with_range(rows, [*keys, *order])
     counted = with_running(ranged, keys, order, F.col("_range"), **{place: total_before(F.lit(1))})
     return counted.withColumn(place, F.col(place) + 1).drop("_range")
 
@@ -80,6 +80,6 @@ def rank_descending(rows: DataFrame, value: str, rank: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater ``value``, so that ties share a rank."""
     rows = materialize(rows)
     levels = rows.groupBy(value).agg(F.count("*").alias("_rows")).withColumn("_level", -F.col(value))
-    ranged = _with_range(levels, ["_level"])
+    ranged = with_range(levels, ["_level"])
     counted = with_running(ranged, [], ["_level"], F.col("_range"), _greater=total_before(F.col("_rows")))
     return balanced_join(rows, counted.select(value, (F.col("_greater") + 1).alias(rank)), [value])

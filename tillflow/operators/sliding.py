@@ -7,13 +7,12 @@ Counts are kept as the steps at which they rise and fall.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import period_of
-from tillflow.operators.keyed import balanced_join
+from tillflow.operators.keyed import balanced_join, stack
 
 
 @dataclass(frozen=True)
@@ -40,10 +39,9 @@ class SlidingWindows:
         has the ends of its first and last window (``first_end``, ``last_end``) and one column per measure.
         """
         names = [*distinct, *(counts or {})]
-        parts = [self._distinct_presence(rows, key, distinct)]
+        presence = self._distinct_presence(rows, key, distinct)
         if counts:
-            parts.append(self._row_presence(rows, key, counts))
-        presence = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+            presence = stack(presence, self._row_presence(rows, key, counts))
 
         changes = (
             presence.select(key, "_block", *names, F.inline(self._edges()))
@@ -68,10 +66,10 @@ class SlidingWindows:
     def rows_within(self, rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
         """Pair rows with those ``chosen`` windows (``key``, ``window_end``) that hold them."""
         start = F.col("window_end") - self.length_ms
-        placed = rows.select("*", F.inline(self._placements()))
-        joined = balanced_join(placed, chosen.withColumn("_block", period_of(start, self.length_ms)), [key, "_block"])
-        held = (F.col("ts") >= start) & (F.col("ts") < F.col("window_end"))
-        return joined.where(held).drop("_block", "_until", "_since")
+        blocks = F.sequence(period_of(start, self.length_ms), period_of(F.col("window_end") - 1, self.length_ms))
+        placed = rows.withColumn("_block", period_of(F.col("ts"), self.length_ms))
+        joined = balanced_join(placed, chosen.withColumn("_block", F.explode(blocks)), [key, "_block"])
+        return joined.where((F.col("ts") >= start) & (F.col("ts") < F.col("window_end"))).drop("_block")
 
     def _placements(self) -> Column:
         block = period_of(F.col("ts"), self.length_ms)

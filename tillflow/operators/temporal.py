@@ -1,62 +1,62 @@
 """Time-aware lookups that never list the pairs of a key.
 
-Both operators merge the rows with the ``history`` they look into and scan the result in time order.
-``history`` has the key column, a whole-number time ``at`` and a comparable ``value``; rows with a null
-key match nothing.
+The lookups take a ``history`` with the key column, a whole-number time ``at`` and a comparable ``value``; a
+null key matches nothing. They scan, in short stretches of time, only the distinct instants of each key, and
+join the answers back. However many rows share a key and an instant, they are never sorted by one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import period_of
+from tillflow.operators.keyed import balanced_join, stack
 from tillflow.operators.ordered import greatest_before, least_after, with_running
 
 
-def _entries(history: DataFrame, key: str) -> DataFrame:
-    known = history.where(F.col(key).isNotNull())
-    return known.select(key, F.col("at").alias("_at"), F.col("value").alias("_value"), F.lit(False).alias("_asks"))
-
-
 def with_neighbours(rows: DataFrame, history: DataFrame, key: str, at: Column, slice_length: int) -> DataFrame:
     """As-of join: add the key's last history entry at or before each row, and its first entry after it.
 
     They are the columns ``previous`` and ``following``, structs of ``at`` and ``value``; entries of equal
     time are ordered by value. A task sorts at most ``slice_length`` of one key's time.
     """
-    asking = rows.withColumns({"_at": at, "_asks": F.lit(True)})
-    merged = asking.unionByName(_entries(history, key), allowMissingColumns=True)
-    entry = F.when(~F.col("_asks"), F.struct(F.col("_at").alias("at"), F.col("_value").alias("value")))
-    answered = with_running(
-        merged,
-        [key],
-        ["_at", "_asks"],
-        period_of(F.col("_at"), slice_length),
-        previous=greatest_before(entry),
-        following=least_after(entry),
+    entry = F.when(F.col("value").isNotNull(), F.struct("at", "value"))
+    instants = (
+        stack(rows.select(key, at.alias("at")), history)
+        .where(F.col(key).isNotNull())
+        .groupBy(key, F.col("at").alias("_at"))
+        .agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
     )
-    return answered.where("_asks").select(*rows.columns, "previous", "following")
+    neighbours = {"earlier": greatest_before(F.col("last")), "following": least_after(F.col("first"))}
+    scanned = with_running(instants, [key], ["_at"], period_of(F.col("_at"), slice_length), **neighbours)
+    answers = scanned.select(key, "_at", F.coalesce("last", "earlier").alias("previous"), "following")
+    return balanced_join(rows.withColumn("_at", at), answers, [key, "_at"], "left").drop("_at")
 
 
 def with_best_in_range(rows: DataFrame, history: DataFrame, key: str, at: Column, back: int, ahead: int) -> DataFrame:
     """Range join: add as ``best`` the key's greatest history value from ``at - back`` to ``at + ahead``.
 
     Time is cut into blocks as long as the range, so a range is the end of one block plus the start of the
-    next. One running maximum from each direction answers all ranges that start in a block, and a task
-    sorts only two blocks of one key.
+    next. One running maximum from each direction answers all ranges that start in a block.
     """
     length = back + ahead
-    asking = rows.withColumns({"_at": at - back, "_asks": F.lit(True), "_blocks_on": F.lit(0)})
-    entries = _entries(history, key).withColumn("_blocks_on", F.explode(F.lit([0, 1])))
-    merged = asking.unionByName(entries, allowMissingColumns=True).withColumns(
-        {"_block": period_of(F.col("_at"), length) - F.col("_blocks_on"), "_offset": F.pmod("_at", F.lit(length))}
+    questions = rows.select(key, (at - back).alias("at"), F.lit(True).alias("asks"))
+    instants = (
+        stack(questions, history.withColumn("asks", F.lit(False)))
+        .where(F.col(key).isNotNull())
+        .groupBy(key, "at", "asks")
+        .agg(F.max("value").alias("value"))
+        .withColumn("blocks_on", F.explode(F.when(F.col("asks"), F.lit([0])).otherwise(F.lit([0, 1]))))
+        .withColumn("block", period_of(F.col("at"), length) - F.col("blocks_on"))
+        .withColumn("offset", F.pmod("at", F.lit(length)))
     )
 
     def running_best(blocks_on: int, direction: Column) -> Column:
-        frame = Window.partitionBy(key, "_block").orderBy(direction, "_asks").rowsBetween(Window.unboundedPreceding, 0)
-        return F.max(F.when(F.col("_blocks_on") == blocks_on, F.col("_value"))).over(frame)
+        frame = Window.partitionBy(key, "block").orderBy(direction, "asks").rowsBetween(Window.unboundedPreceding, 0)
+        return F.max(F.when(F.col("blocks_on") == blocks_on, F.col("value"))).over(frame)
 
-    best = F.greatest(running_best(0, F.desc("_offset")), running_best(1, F.asc("_offset")))
-    return merged.withColumn("best", best).where("_asks").select(*rows.columns, "best")
+    best = F.greatest(running_best(0, F.desc("offset")), running_best(1, F.asc("offset")))
+    answers = instants.withColumn("best", best).where("asks").select(key, (F.col("at") + back).alias("_at"), "best")
+    return balanced_join(rows.withColumn("_at", at), answers, [key, "_at"], "left").drop("_at")
 
 
 def with_chain_start(intervals: DataFrame, key: str, gap: int = 0) -> DataFrame:

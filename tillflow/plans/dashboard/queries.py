@@ -7,13 +7,17 @@ from tillflow.analytics import dashboard
 from tillflow.analytics.activity import first_launches
 from tillflow.plans.inputs import Inputs
 from tillflow.records.orders import clean_orders
+from tillflow.session import side_by_side
 from tillflow.storage.warehouse import Warehouse
 
 
 def _stored_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    loads.load_first_launches(inputs.table("startup_logs"), warehouse)
-    loads.load_orders(inputs.table("order_info"), warehouse)
+    side_by_side(
+        spark,
+        lambda: loads.load_first_launches(inputs.table("startup_logs"), warehouse),
+        lambda: loads.load_orders(inputs.table("order_info"), warehouse),
+    )
     return warehouse.first_launches.read(), warehouse.orders.read()
 
 

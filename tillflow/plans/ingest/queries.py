@@ -1,18 +1,20 @@
 """Getting data in: routing, archiving, decoding, and accounting for what is lost on the way."""
 
-from collections.abc import Iterable
-from functools import partial, reduce
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import loads
 from tillflow.abuse.rule import BURST_RULE
+from tillflow.functions.clock import arrival_ms
+from tillflow.operators.keyed import stack
 from tillflow.plans.inputs import Inputs
 from tillflow.records import quality
 from tillflow.records.app_logs import REJECTED
 from tillflow.records.changes import parse_entries
-from tillflow.functions.clock import arrival_ms
+from tillflow.session import side_by_side
 from tillflow.sources.schemas import MESSAGE_BODIES
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming import bounded, ingest, monitor
@@ -20,7 +22,7 @@ from tillflow.streaming.devices import start_event_deduplication
 
 
 def _read_topics(warehouse: Warehouse, topics: Iterable[str]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (warehouse.topic(t).read().withColumn("topic", F.lit(t)) for t in topics))
+    return stack(*(warehouse.topic(topic).read().withColumn("topic", F.lit(topic)) for topic in topics))
 
 
 def log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,17 +95,17 @@ def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_drop_monitor_stream(
-    spark: SparkSession, data_dir: str, wait: str = bounded.DEFAULT_WAIT, replay_loads: int = 3
+    spark: SparkSession, data_dir: str, lateness: str = bounded.DEFAULT_LATENESS, replay_loads: int = 3
 ) -> DataFrame:
-    """Replay both logs through the bounded-wait actives and burst-alert jobs; per batch, what they drop and hold."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    jobs = {
-        "startup_logs": bounded.start_bounded_daily_actives,
-        "event_logs": partial(bounded.start_bounded_coupon_alerts, rule=BURST_RULE),
-    }
-    reports = (
-        monitor.replay(inputs.table(source), partial(start, warehouse=warehouse, wait=wait, drain=True), replay_loads)
-        .select(F.lit(source).alias("source"), "*")
-        for source, start in jobs.items()
+    """Replay both logs through the bounded-wait actives and burst-alert jobs: per batch, what they drop and hold."""
+
+    def report(source: str, job: Callable[[DataFrame], DataFrame], output_mode: str) -> DataFrame:
+        batches = monitor.replay(Inputs(spark, data_dir).table(source), job, output_mode, replay_loads)
+        return batches.select(F.lit(source).alias("source"), "*")
+
+    actives = partial(bounded.first_launch_updates, lateness=lateness)
+    alerts = partial(bounded.closed_window_alerts, rule=BURST_RULE, lateness=lateness)
+    launches, events = side_by_side(
+        spark, lambda: report("startup_logs", actives, "update"), lambda: report("event_logs", alerts, "append")
     )
-    return reduce(DataFrame.unionByName, reports)
+    return launches.unionByName(events)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.clock import arrival_date
 from tillflow.functions.json_text import to_object
 from tillflow.functions.text import mask_phone
+from tillflow.operators.keyed import stack
 from tillflow.records.messages import Problems, fatal_problems, has_any, problem_names, with_position
 
 
@@ -22,9 +23,13 @@ def reject_records(messages: DataFrame, source: str, problems: Problems, content
     )
 
 
-def rejected_messages(messages: DataFrame, source: str) -> DataFrame:
-    """Records for the unusable messages of a routed stream. Phone numbers are masked here too."""
-    if "consignee_tel" in messages.columns:
-        messages = messages.withColumn("consignee_tel", mask_phone(F.col("consignee_tel")))
-    body = [name for name in messages.columns if name not in ("seq", "pos", "arrival_ts")]
-    return reject_records(messages, source, fatal_problems(source), to_object(*body))
+def rejected_messages(**streams: DataFrame) -> DataFrame:
+    """Records for the unusable messages of routed streams, given by name. Phone numbers are masked here too."""
+
+    def records(source: str, messages: DataFrame) -> DataFrame:
+        if "consignee_tel" in messages.columns:
+            messages = messages.withColumn("consignee_tel", mask_phone(F.col("consignee_tel")))
+        body = [name for name in messages.columns if name not in ("seq", "pos", "arrival_ts")]
+        return reject_records(messages, source, fatal_problems(source), to_object(*body))
+
+    return stack(*(records(source, messages) for source, messages in streams.items()))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.text import tokens
 from tillflow.operators.keyed import balanced_join, top_per_key
 from tillflow.search.matching import match_requests, tally_names
-from tillflow.session import materialize, materialize_and_measure
+from tillflow.session import materialize
 
 
 def most_relevant(sales: DataFrame, requests: DataFrame, limit: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
@@ -15,13 +15,10 @@ def most_relevant(sales: DataFrame, requests: DataFrame, limit: int = 10, k1: fl
     Sales of one name score alike, so names are scored and only their first lines are put forward.
     """
     sales = materialize(sales.select("dt", "sku_name", "order_detail_id"))
-    corpus, totals = materialize_and_measure(
-        sales.groupBy("sku_name").count().select(tokens(F.col("sku_name")).alias("tokens"), "count"),
-        documents=F.sum(F.when(F.size("tokens") > 0, F.col("count"))),
-        length=F.sum(F.size("tokens") * F.col("count")),
-    )
-    documents = totals["documents"] or 1
-    mean_length = (totals["length"] or 1) / documents
+    names = sales.groupBy("sku_name").count().select(tokens(F.col("sku_name")).alias("tokens"), "count")
+    corpus = materialize(names).where(F.size("tokens") > 0)
+    documents, total_length = corpus.agg(F.sum("count"), F.sum(F.size("tokens") * F.col("count"))).first()
+    documents, mean_length = F.lit(documents), F.lit(total_length) / documents
     holders = F.sum("count")
     rarity = (
         corpus.select(F.explode(F.array_distinct("tokens")).alias("term"), "count")

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from tillflow.storage.folders import exists, make_folder
 
 Days = Iterable[date] | None
 
+_parse_schema = cache(StructType.fromDDL)
+
 
 def days_in(rows: DataFrame, day: Column | str) -> list[date]:
     """The distinct dates of some rows: a list bounded by the calendar, not by the data's size."""
@@ -37,7 +40,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return _parse_schema(self.schema).names
 
     @property
     def _day_columns(self) -> list[str]:
@@ -50,9 +53,9 @@ class Table:
         """Read a folder; when days are given, the folders of other days are not even listed."""
         wanted = [folder] if days is None else [f"{folder}/{self.day}={day}" for day in sorted(set(days))]
         paths = [path for path in wanted if exists(self.spark, path)]
-        fields = StructType.fromDDL(schema)
+        fields = _parse_schema(schema)
         if not paths:
-            return self.spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+            return self.spark.range(1).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
         return self.spark.read.schema(fields).option("basePath", folder).parquet(*paths).select(*fields.names)
 
     def _append(self, rows: DataFrame, partitions: list[str]) -> None:
@@ -77,7 +80,7 @@ class AppendTable(Table):
     def stream(self) -> DataFrame:
         """The rows as they are appended, without the day column."""
         make_folder(self.spark, self.path)
-        fields = StructType([field for field in StructType.fromDDL(self.schema) if field.name != self.day])
+        fields = StructType([field for field in _parse_schema(self.schema) if field.name != self.day])
         return self.spark.readStream.schema(fields).option("recursiveFileLookup", "true").parquet(self.path)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -87,10 +90,14 @@ class AppendTable(Table):
         stored = self.read(days_in(rows, self.day) if self.day else None)
         return balanced_join(rows, stored.select(*self.key), self.key, "left_anti")
 
-    def append(self, rows: DataFrame) -> None:
-        """Store the rows with a new key. Rows that share a key are taken to be copies of each other."""
-        fresh = self.unseen(rows.select(*self.columns)).dropDuplicates(list(self.key))
-        self._append(fresh, self._day_columns)
+    def append(self, rows: DataFrame, merge_copies: bool = True) -> None:
+        """Store the rows with a new key.
+
+        Rows that share a key are copies of each other. Where there are none, or they do no harm,
+        ``merge_copies=False`` saves the shuffle that removes them.
+        """
+        fresh = self.unseen(rows.select(*self.columns))
+        self._append(fresh.dropDuplicates(list(self.key)) if merge_copies else fresh, self._day_columns)
 
     def compact(self, path: str) -> "AppendTable":
         """Copy the table to a new folder, in few large files."""
@@ -117,6 +124,8 @@ class KeyedTable(Table):
 
     def stored(self, days: Days = None) -> DataFrame:
         """The current rows with their ``write_id``, as ``replace`` takes them."""
+        if not exists(self.spark, f"{self.path}/ledger=retired"):
+            return self.history(days)
         identity = [*self.key, "write_id"]
         return balanced_join(self.history(days), self._ledger("retired", days).select(*identity), identity, "left_anti")
 

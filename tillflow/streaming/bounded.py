@@ -1,14 +1,14 @@
 """The main jobs with a bounded wait: Spark's state store holds the recent past, and later rows are dropped.
 
-A batch of these jobs never reads a journal back, so they suit the highest message rates. They write the
-same tables as their exact counterparts; run only one of the two on a warehouse.
+These jobs keep no journal to read back, so they suit high message rates. They write the same tables as
+their exact counterparts; run only one of the two on a warehouse.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.abuse.rule import STANDARD_RULE, CouponRule, as_alerts, evidence
+from tillflow.abuse.rule import RULE_COLUMNS, STANDARD_RULE, CouponRule, as_alerts, evidence
 from tillflow.analytics.activity import LAUNCH_ORDER
 from tillflow.analytics.sales import JOIN_WAIT_SECONDS, line_side, order_side, with_current_profile
 from tillflow.functions.clock import with_date_hour
@@ -18,27 +18,42 @@ from tillflow.sources.schemas import LAUNCH_FIELDS
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.runner import start_job
 
-DEFAULT_WAIT = "10 minutes"
+DEFAULT_LATENESS = "10 minutes"
 
 
-def _admitted(logs: DataFrame, wait: str) -> DataFrame:
-    """Drop redelivered rows and those behind the watermark, before any aggregation blurs how many those are."""
-    return logs.withColumn("time", F.timestamp_millis("ts")).withWatermark("time", wait).dropDuplicates(["seq", "time"])
+def _admitted(logs: DataFrame, lateness: str) -> DataFrame:
+    """Drop redelivered rows and those behind the watermark, before an aggregation blurs how many those are."""
+    timed = logs.withColumn("time", F.timestamp_millis("ts")).withWatermark("time", lateness)
+    return timed.dropDuplicates(["seq", "time"])
 
 
-def start_bounded_daily_actives(
-    startup_logs: DataFrame, warehouse: Warehouse, *, wait: str = DEFAULT_WAIT, drain: bool = False
-) -> StreamingQuery:
-    """Keep first launches by UTC day, forgetting a day's devices once the wait after its end is over."""
-    launch = F.struct(*LAUNCH_ORDER, *LAUNCH_FIELDS)
+def first_launch_updates(startup_logs: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """For update mode: each device's first launch of each UTC day. A day is forgotten once it is too late."""
     firsts = (
-        _admitted(clean_launches(startup_logs), wait)
+        _admitted(clean_launches(startup_logs), lateness)
         .groupBy(F.window("time", "1 day"), "mid")
-        .agg(F.min(launch).alias("first"))
-        .select("first.*")
+        .agg(F.min(F.struct(*LAUNCH_ORDER, *LAUNCH_FIELDS)).alias("first"))
+    )
+    return with_date_hour(firsts.select("first.*"))
+
+
+def closed_window_alerts(event_logs: DataFrame, rule: CouponRule, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """For append mode: an alert for each window that breaks the rule, once no event can join it any more."""
+    profiles = (
+        _admitted(clean_events(event_logs).select(*RULE_COLUMNS), lateness)
+        .groupBy(F.window("time", f"{rule.window_seconds} seconds", f"{rule.slide_seconds} seconds"), "mid")
+        .agg(*evidence())
+        .withColumn("window_end", F.unix_millis("window.end"))
     )
-    sink = warehouse.first_launches.upsert
-    return start_job("bounded_daily_actives", with_date_hour(firsts), warehouse, sink, drain=drain, output_mode="update")
+    return as_alerts(profiles.where((F.size("uids") >= rule.min_accounts) & ~F.col("viewed")))
+
+
+def start_bounded_daily_actives(
+    startup_logs: DataFrame, warehouse: Warehouse, *, lateness: str = DEFAULT_LATENESS, drain: bool = False
+) -> StreamingQuery:
+    """Keep the first-launch table from the launches that are at most ``lateness`` behind."""
+    updates, sink = first_launch_updates(startup_logs, lateness), warehouse.first_launches.upsert
+    return start_job("bounded_daily_actives", updates, warehouse, sink, drain=drain, output_mode="update")
 
 
 def start_bounded_coupon_alerts(
@@ -46,18 +61,12 @@ def start_bounded_coupon_alerts(
     warehouse: Warehouse,
     *,
     rule: CouponRule = STANDARD_RULE,
-    wait: str = DEFAULT_WAIT,
+    lateness: str = DEFAULT_LATENESS,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Alert on a window only when the wait after its end is over, so no alert ever has to be withdrawn."""
-    profiles = (
-        _admitted(clean_events(event_logs).select("seq", "mid", "uid", "evid", "itemid", "ts"), wait)
-        .groupBy(F.window("time", f"{rule.window_seconds} seconds", f"{rule.slide_seconds} seconds"), "mid")
-        .agg(*evidence())
-        .withColumn("window_end", F.unix_millis("window.end"))
-    )
-    alerts = as_alerts(profiles.where((F.size("uids") >= rule.min_accounts) & ~F.col("viewed")))
-    return start_job(f"bounded_coupon_alerts_{rule.label}", alerts, warehouse, warehouse.alerts(rule.label).upsert, drain=drain)
+    """Keep one alert per device and minute. Alerts come ``lateness`` after their window, and are never withdrawn."""
+    alerts, sink = closed_window_alerts(event_logs, rule, lateness), warehouse.alerts(rule.label).upsert
+    return start_job(f"bounded_coupon_alerts_{rule.label}", alerts, warehouse, sink, drain=drain)
 
 
 def start_bounded_sales(
@@ -66,22 +75,24 @@ def start_bounded_sales(
     warehouse: Warehouse,
     *,
     wait_seconds: int = JOIN_WAIT_SECONDS,
-    wait: str = DEFAULT_WAIT,
+    lateness: str = DEFAULT_LATENESS,
     spread: int = 8,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Join the two streams in Spark's state, and give each sale the profile that is stored at that moment.
+    """Keep the sale table by a stream-stream join, in which partners may arrive ``wait_seconds`` apart.
 
-    ``wait_seconds`` is how far apart partners may arrive, ``wait`` how far out of order the sources may
-    deliver. An order's lines are salted over ``spread`` state partitions, each of which gets the order.
+    An order's lines are salted over ``spread`` state partitions, each of which gets the order. Spark tests
+    a line against every message held for its order, so a source that resends one order without end needs
+    the exact job instead.
     """
-    orders = order_side(clean_orders(order_info)).withColumn("salt", F.explode(F.lit(list(range(spread)))))
-    lines = line_side(clean_lines(order_detail)).withColumn("salt", F.pmod(F.hash("line_seq", "line_pos"), F.lit(spread)))
-    orders, lines = orders.withWatermark("order_arrival", wait), lines.withWatermark("line_arrival", wait)
+    salt = F.pmod(F.hash("line_seq", "line_pos"), F.lit(spread))
+    lines = line_side(clean_lines(order_detail)).withWatermark("line_arrival", lateness).withColumn("salt", salt)
+    orders = order_side(clean_orders(order_info)).withWatermark("order_arrival", lateness)
     reach = F.expr(f"INTERVAL {int(wait_seconds)} SECONDS")
     in_time = F.col("line_arrival").between(F.col("order_arrival") - reach, F.col("order_arrival") + reach)
+    pairs = lines.join(orders.withColumn("salt", F.explode(F.lit(list(range(spread))))), ["order_id", "salt"])
 
-    def store(pairs: DataFrame) -> None:
-        warehouse.sales.upsert(with_current_profile(pairs, warehouse.users.read()))
+    def store(batch: DataFrame) -> None:
+        warehouse.sales.upsert(with_current_profile(batch, warehouse.users.read()))
 
-    return start_job("bounded_sales", lines.join(orders, ["order_id", "salt"]).where(in_time), warehouse, store, drain=drain)
+    return start_job("bounded_sales", pairs.where(in_time), warehouse, store, drain=drain)

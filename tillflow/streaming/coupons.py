@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.abuse.claims import hourly_top_items, link_orders
-from tillflow.abuse.rule import BURST_RULE, STANDARD_RULE, CouponRule, alerts, is_claim
+from tillflow.abuse.rule import BURST_RULE, RULE_COLUMNS, STANDARD_RULE, CouponRule, alerts, is_claim
 from tillflow.functions.clock import HOUR_MS, MINUTE_MS, with_date_hour
+from tillflow.operators.keyed import stack
 from tillflow.records.app_logs import clean_events
 from tillflow.records.messages import WRITE_ORDER, with_position
 from tillflow.records.orders import clean_orders
+from tillflow.records.rejects import rejected_messages
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.journal import Journal, Vicinity
-from tillflow.streaming.runner import merge_streams, quarantine_sink, rows_from, start_job
+from tillflow.streaming.runner import start_job
 
 
 def start_coupon_alerts(
@@ -26,19 +28,17 @@ def start_coupon_alerts(
     the window's events arrive, however late.
     """
     job = f"coupon_alerts_{rule.label}"
-    journal = Journal(
-        warehouse, job, event_logs, lambda rows: clean_events(rows).select("seq", "mid", "uid", "evid", "itemid", "ts"), ["seq"]
-    )
+    stream = clean_events(event_logs).select(*RULE_COLUMNS)
+    journal = Journal(warehouse, job, stream.schema, ["seq"])
     # Whole minutes, so that all windows that compete for one alert id end in the same period.
     period_ms = math.ceil(rule.windows.length_ms / MINUTE_MS) * MINUTE_MS
 
-    def update(batch: DataFrame) -> None:
-        events = journal.select(batch)
+    def update(events: DataFrame) -> None:
         nearby = journal.recall(events, Vicinity(events, ["mid"], period_ms, back=1, ahead=1))
         Vicinity(events, ["mid"], period_ms, ahead=1).refresh(warehouse.alerts(rule.label), alerts(nearby, rule))
 
-    rejects = quarantine_sink(warehouse, job, "event_logs")
-    return start_job(job, event_logs, warehouse, update, journal.record, rejects, drain=drain)
+    rejects = rejected_messages(event_logs=event_logs)
+    return start_job(job, stream, warehouse, update, journal.record, rejects=rejects, drain=drain)
 
 
 def start_burst_alerts(event_logs: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
@@ -52,7 +52,7 @@ def start_coupon_trends(
     """Keep each hour's ranking of the most claimed items, ranking anew the hours that a batch adds to."""
     job = "coupon_trends"
     stream = event_logs.where(is_claim() & F.col("itemid").isNotNull()).select("seq", "uid", "itemid", "ts")
-    journal = Journal(warehouse, job, stream, lambda claims: claims, ["seq"])
+    journal = Journal(warehouse, job, stream.schema, ["seq"])
     hour_start = F.unix_date("log_date").cast("long") * 24 * HOUR_MS + F.col("log_hour").cast("long") * HOUR_MS
 
     def update(claims: DataFrame) -> None:
@@ -63,14 +63,14 @@ def start_coupon_trends(
     return start_job(job, stream, warehouse, update, journal.record, drain=drain)
 
 
-def _claims_and_orders(merged: DataFrame) -> DataFrame:
-    claims = with_position(rows_from(merged, "event_logs").where(is_claim())).select(
-        F.lit(False).alias("is_order"), *WRITE_ORDER, F.col("uid").alias("user_id"), "ts", "mid", "itemid"
-    )
-    orders = clean_orders(rows_from(merged, "order_info")).select(
-        F.lit(True).alias("is_order"), *WRITE_ORDER, "user_id", F.col("create_ms").alias("ts"), "id", "total_amount", "create_date"
-    )
-    return claims.unionByName(orders, allowMissingColumns=True).where(F.col("user_id").isNotNull())
+def _claims_and_orders(event_logs: DataFrame, order_info: DataFrame) -> DataFrame:
+    claims = with_position(event_logs.where(is_claim())).withColumnRenamed("uid", "user_id")
+    orders = clean_orders(order_info).withColumnRenamed("create_ms", "ts")
+    shared = [*WRITE_ORDER, "user_id", "ts"]
+    return stack(
+        claims.select(F.lit(False).alias("is_order"), *shared, "mid", "itemid"),
+        orders.select(F.lit(True).alias("is_order"), *shared, "id", "total_amount", "create_date"),
+    ).where(F.col("user_id").isNotNull())
 
 
 def start_coupon_orders(
@@ -82,12 +82,10 @@ def start_coupon_orders(
     drain: bool = False,
 ) -> StreamingQuery:
     """Keep for each order the coupon its account claimed just before, whichever of the two is read first."""
-    job = "coupon_orders"
-    stream = merge_streams({"event_logs": event_logs.where(is_claim()), "order_info": order_info})
-    journal = Journal(warehouse, job, stream, _claims_and_orders, ["is_order", *WRITE_ORDER])
+    job, stream = "coupon_orders", _claims_and_orders(event_logs, order_info)
+    journal = Journal(warehouse, job, stream.schema, ["is_order", *WRITE_ORDER])
 
-    def update(batch: DataFrame) -> None:
-        messages = journal.select(batch)
+    def update(messages: DataFrame) -> None:
         nearby = journal.recall(messages, Vicinity(messages, ["user_id"], look_back_ms, back=1, ahead=1))
         warehouse.coupon_orders.upsert(link_orders(nearby.where("is_order"), nearby.where("NOT is_order"), look_back_ms))
 

@@ -1,5 +1,7 @@
 """Jobs about devices: daily actives, the register of all devices, visits, and a live estimate."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,12 +10,12 @@ from tillflow.analytics.activity import LAUNCH_ORDER
 from tillflow.analytics.estimates import device_sketch
 from tillflow.analytics.sessions import SESSION_GAP_MS, sessions, slot_totals
 from tillflow.functions.clock import date_of, period_of, with_date_hour
-from tillflow.operators.keyed import balanced_join
+from tillflow.operators.keyed import with_key_in
 from tillflow.records.app_logs import clean_events, clean_launches, device_activity
-from tillflow.session import materialize
+from tillflow.records.rejects import rejected_messages
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.journal import Journal, Vicinity
-from tillflow.streaming.runner import quarantine_sink, start_job
+from tillflow.streaming.runner import start_job
 
 # 2^13 registers take 4 KB a window and give a standard error of 1.2%.
 LIVE_SKETCH_BITS = 13
@@ -23,15 +25,8 @@ def start_daily_actives(
     startup_logs: DataFrame, warehouse: Warehouse, *, zone: str | None = None, drain: bool = False
 ) -> StreamingQuery:
     """Keep each device's first launch of each day. An earlier launch replaces it however late it arrives."""
-    job = "daily_actives"
-    return start_job(
-        job,
-        startup_logs,
-        warehouse,
-        lambda batch: warehouse.first_launches.upsert(clean_launches(batch, zone)),
-        quarantine_sink(warehouse, job, "startup_logs"),
-        drain=drain,
-    )
+    launches, rejects = clean_launches(startup_logs, zone), rejected_messages(startup_logs=startup_logs)
+    return start_job("daily_actives", launches, warehouse, warehouse.first_launches.upsert, rejects=rejects, drain=drain)
 
 
 def start_device_register(startup_logs: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
@@ -43,10 +38,7 @@ def start_device_register(startup_logs: DataFrame, warehouse: Warehouse, *, drai
     extremes = [F.min("first_launch").alias("first_launch"), F.max("last_launch").alias("last_launch")]
 
     def register(launches: DataFrame) -> None:
-        def of_these_devices(rows: DataFrame) -> DataFrame:
-            return balanced_join(rows, launches.select("mid").distinct(), ["mid"], "left_semi")
-
-        known = of_these_devices(table.history()).select(
+        known = with_key_in(table.history(), launches.select("mid")).select(
             "mid", "first_launch", "last_launch", F.explode("active_dates").alias("log_date")
         )
         arriving = launches.select(
@@ -57,7 +49,7 @@ def start_device_register(startup_logs: DataFrame, warehouse: Warehouse, *, drai
         )
         active_dates = F.sort_array(F.collect_set("log_date")).alias("active_dates")
         merged = arriving.unionByName(known).groupBy("mid").agg(*extremes, active_dates)
-        table.replace(of_these_devices(table.stored()), merged)
+        table.replace(with_key_in(table.stored(), launches.select("mid")), merged)
 
     return start_job("device_register", clean_launches(startup_logs), warehouse, register, drain=drain)
 
@@ -84,7 +76,8 @@ def start_sessions(
     """Keep the table of visits, open ones included. A late row extends or merges the visits around it."""
     job, table = "sessions", warehouse.sessions
     stream = device_activity(clean_launches(startup_logs), clean_events(event_logs)).drop("log_date")
-    journal = Journal(warehouse, job, stream, lambda rows: slot_totals(rows, gap_ms), ["launch_seq", "event_seq"])
+    summarize = partial(slot_totals, gap_ms=gap_ms)
+    journal = Journal(warehouse, job, summarize(stream).schema, ["launch_seq", "event_seq"])
 
     def with_slots(visits: DataFrame) -> DataFrame:
         slots = F.sequence(period_of(F.col("start_ms"), gap_ms) * gap_ms, "end_ms", F.lit(gap_ms))
@@ -96,16 +89,15 @@ def start_sessions(
         visits = recent.groupBy("mid", "start_ms").agg(F.max("end_ms").alias("end_ms"))
         return with_slots(nearby.narrow(with_slots(visits)).drop("ts").distinct()).select("mid", "ts")
 
-    def update(batch: DataFrame) -> None:
-        totals = journal.select(batch)
+    def update(totals: DataFrame) -> None:
         touched = totals.select("mid", "ts")
         if table.exists():
-            touched = materialize(touched.unionByName(slots_of_adjoining_visits(touched)))
+            touched = touched.unionByName(slots_of_adjoining_visits(touched))
         vicinity = Vicinity(touched, ["mid"], gap_ms)
         visits = sessions(journal.recall(totals, vicinity), gap_ms)
         vicinity.refresh(table, visits.withColumn("end_date", date_of(F.col("end_ms"))), F.col("end_ms"))
 
-    return start_job(job, stream, warehouse, update, journal.record, drain=drain)
+    return start_job(job, stream, warehouse, update, journal.record, prepare=summarize, drain=drain)
 
 
 def start_live_actives(

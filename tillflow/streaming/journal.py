@@ -4,16 +4,17 @@ A job appends its messages to a journal table. For each batch it recalls only th
 key with the batch and lie close to it in time, and recomputes just that part of its result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.functions.clock import DAY_MS, date_of, period_of
-from tillflow.operators.keyed import balanced_join
-from tillflow.storage.tables import Days, KeyedTable
+from tillflow.operators.keyed import balanced_join, without_key_in
+from tillflow.storage.tables import KeyedTable
 from tillflow.storage.warehouse import Warehouse
 
 
@@ -49,35 +50,19 @@ class Vicinity:
 
 
 class Journal:
-    """The messages a job has processed, stored by the day of their ``ts``.
-
-    ``select`` turns a batch of the job's ``stream`` into the messages to keep; ``identity`` tells them apart.
-    """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        stream: DataFrame,
-        select: Callable[[DataFrame], DataFrame],
-        identity: Sequence[str],
-    ):
-        self.select = select
-        schema = f"{select(stream).schema.toNullable().toDDL()}, journal_date DATE"
-        self._table = warehouse.append_table(f"journals/{name}", schema, identity, "journal_date")
+    """The messages a job has processed, stored by the day of their ``ts``; ``identity`` tells them apart."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, identity: Sequence[str]):
+        columns = f"{schema.toNullable().toDDL()}, journal_date DATE"
+        self._table = warehouse.append_table(f"journals/{name}", columns, identity, "journal_date")
 
     def record(self, batch: DataFrame) -> None:
         """The sink that keeps the journal."""
-        self._table.append(self.select(batch).withColumn("journal_date", date_of(F.col("ts"))))
-
-    def earlier(self, messages: DataFrame, days: Days = None) -> DataFrame:
-        """What is recorded besides a batch's messages, whether or not those have been recorded yet."""
-        identity = self._table.key
-        recorded = self._table.read(days).drop("journal_date")
-        return balanced_join(recorded, messages.select(*identity), identity, "left_anti")
+        self._table.append(batch.withColumn("journal_date", date_of(F.col("ts"))), merge_copies=False)
 
-    def recall(self, messages: DataFrame, vicinity: Vicinity) -> DataFrame:
-        """A batch's messages together with the earlier ones in a vicinity."""
+    def recall(self, batch: DataFrame, vicinity: Vicinity | None = None) -> DataFrame:
+        """A batch with the earlier messages of a vicinity, or with all. The batch need not be recorded yet."""
         if not self._table.exists():
-            return messages
-        return vicinity.narrow(self.earlier(messages, vicinity.days)).unionByName(messages)
+            return batch
+        recorded = vicinity.narrow(self._table.read(vicinity.days)) if vicinity else self._table.read()
+        return without_key_in(recorded.drop("journal_date"), batch.select(*self._table.key)).unionByName(batch)

@@ -1,55 +1,59 @@
 """What a bounded wait costs: rows dropped and state held, batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillflow.functions.clock import arrival_ms
 from tillflow.session import new_work_folder
+from tillflow.storage.folders import make_folder
 
-REPORT_SCHEMA = (
-    "batch_id BIGINT, watermark TIMESTAMP, input_rows BIGINT, dropped_late BIGINT, "
-    "state_rows_held BIGINT, state_rows_released BIGINT"
-)
+_COUNTS = ("batch_id", "input_rows", "dropped_late", "state_rows_held", "state_rows_released")
+_REPORT = pa.schema([*((name, pa.int64()) for name in _COUNTS), ("watermark", pa.timestamp("us", "UTC"))])
 
 
-def _batch_figures(progress) -> tuple:
-    watermark, operators = progress.eventTime.get("watermark"), progress.stateOperators
-    return (
-        progress.batchId,
-        watermark and datetime.fromisoformat(watermark),
-        progress.numInputRows,
-        sum(operator.numRowsDroppedByWatermark for operator in operators),
-        sum(operator.numRowsTotal for operator in operators),
-        sum(operator.numRowsRemoved for operator in operators),
-    )
+def _figures(batch: StreamingQueryProgress) -> dict:
+    watermark, operators = batch.eventTime.get("watermark"), batch.stateOperators
+    return {
+        "batch_id": batch.batchId,
+        "input_rows": batch.numInputRows,
+        "dropped_late": sum(operator.numRowsDroppedByWatermark for operator in operators),
+        "state_rows_held": sum(operator.numRowsTotal for operator in operators),
+        "state_rows_released": sum(operator.numRowsRemoved for operator in operators),
+        "watermark": watermark and datetime.fromisoformat(watermark),
+    }
 
 
-def batch_report(spark: SparkSession, *runs: StreamingQuery) -> DataFrame:
-    """One row for each batch that the runs of a job recently executed."""
-    executed = [progress for run in runs for progress in run.recentProgress if "addBatch" in progress.durationMs]
-    return spark.createDataFrame([_batch_figures(progress) for progress in executed], REPORT_SCHEMA)
+def batch_report(spark: SparkSession, progress: Iterable[StreamingQueryProgress]) -> DataFrame:
+    """One row for each executed batch among a query's progress updates, such as its ``recentProgress``."""
+    executed = [_figures(batch) for batch in progress if "addBatch" in batch.durationMs]
+    return spark.createDataFrame(pa.Table.from_pylist(executed, _REPORT))
 
 
-def replay(history: DataFrame, start: Callable[[DataFrame], StreamingQuery], loads: int) -> DataFrame:
-    """Feed stored messages to a job in the order they arrived, in ``loads`` equal spans of time, and report.
+def replay(history: DataFrame, job: Callable[[DataFrame], DataFrame], output_mode: str, loads: int) -> DataFrame:
+    """Stream stored messages through ``job`` in the order they arrived, and report on its batches.
 
-    ``start`` starts the job on a stream in draining mode. The watermark moves only between batches, so
-    more loads come closer to what the job would have dropped live.
+    The messages come in ``loads`` equal spans of time. A watermark moves only between batches, so more
+    loads come closer to what the job would have dropped live.
     """
-    spark, landing = history.sparkSession, new_work_folder(history.sparkSession)
+    spark = history.sparkSession
     first, last = history.agg(F.min(arrival_ms()), F.max(arrival_ms())).first()
     if first is None:
-        return batch_report(spark)
-    span = (last - first) // loads + 1
-    runs = []
+        return batch_report(spark, [])
+    folder, span = new_work_folder(spark), (last - first) // loads + 1
+    make_folder(spark, f"{folder}/landing")
+    results = job(spark.readStream.schema(history.schema).parquet(f"{folder}/landing"))
+    writer = results.writeStream.format("noop").outputMode(output_mode).trigger(availableNow=True)
+
+    progress, arrived = [], F.col("arrival_ts")
     for opening in range(first, last + 1, span):
-        arrived = F.col("arrival_ts")
-        in_load = (arrived >= F.timestamp_millis(F.lit(opening))) & (arrived < F.timestamp_millis(F.lit(opening + span)))
-        history.where(in_load).write.mode("append").parquet(landing)
-        runs.append(start(spark.readStream.schema(history.schema).parquet(landing)))
-        runs[-1].awaitTermination()
-    return batch_report(spark, *runs)
+        start, end = (F.timestamp_millis(F.lit(bound)) for bound in (opening, opening + span))
+        history.where((arrived >= start) & (arrived < end)).write.mode("append").parquet(f"{folder}/landing")
+        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+        query.awaitTermination()
+        progress += query.recentProgress
+    return batch_report(spark, progress)

@@ -7,39 +7,26 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.analytics.revenue import hourly_revenue
 from tillflow.functions.numbers import money
 from tillflow.functions.text import mask_phone
-from tillflow.operators.keyed import balanced_join
+from tillflow.operators.keyed import with_key_in
 from tillflow.records import changes
 from tillflow.records.messages import WRITE_ORDER
 from tillflow.records.orders import clean_orders, clean_users
+from tillflow.records.rejects import rejected_messages
 from tillflow.storage.tables import days_in
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming.runner import quarantine_sink, start_job
+from tillflow.streaming.runner import start_job
 
 
 def start_order_store(order_info: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
     """Keep the latest version of every order under its day. No output holds an unmasked phone number."""
-    job = "order_store"
-    return start_job(
-        job,
-        order_info,
-        warehouse,
-        lambda batch: warehouse.orders.upsert(clean_orders(batch)),
-        quarantine_sink(warehouse, job, "order_info"),
-        drain=drain,
-    )
+    orders, rejects = clean_orders(order_info), rejected_messages(order_info=order_info)
+    return start_job("order_store", orders, warehouse, warehouse.orders.upsert, rejects=rejects, drain=drain)
 
 
 def start_user_store(user_info: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
     """Keep the latest whole profile of every account, for the sale jobs to look up."""
-    job = "user_store"
-    return start_job(
-        job,
-        user_info,
-        warehouse,
-        lambda batch: warehouse.users.upsert(clean_users(batch)),
-        quarantine_sink(warehouse, job, "user_info"),
-        drain=drain,
-    )
+    users, rejects = clean_users(user_info), rejected_messages(user_info=user_info)
+    return start_job("user_store", users, warehouse, warehouse.users.upsert, rejects=rejects, drain=drain)
 
 
 def start_live_revenue(order_info: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
@@ -51,10 +38,9 @@ def start_live_revenue(order_info: DataFrame, warehouse: Warehouse, *, drain: bo
 
     def update(orders: DataFrame) -> None:
         amounts.upsert(orders)
-        versions = balanced_join(amounts.history(), orders.select("id").distinct(), ["id"], "left_semi")
-        touched = versions.select(*hour).distinct()
-        current = balanced_join(amounts.read(days_in(touched, "create_date")), touched, hour, "left_semi")
-        totals.replace(balanced_join(totals.stored(), touched, hour, "left_semi"), hourly_revenue(current))
+        touched = with_key_in(amounts.history(), orders.select("id")).select(*hour)
+        current = with_key_in(amounts.read(days_in(touched, "create_date")), touched)
+        totals.replace(with_key_in(totals.stored(), touched), hourly_revenue(current))
 
     return start_job("live_revenue", clean_orders(order_info).select(*amounts.columns), warehouse, update, drain=drain)
 

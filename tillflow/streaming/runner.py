@@ -1,19 +1,22 @@
-"""Starting jobs, and feeding several streams into one."""
+"""How every streaming job is started and how it handles a batch."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.records.rejects import rejected_messages
+from tillflow.session import side_by_side
 from tillflow.storage.warehouse import Warehouse
 
 BATCH_INTERVAL = "5 seconds"
 
+# Spark turns adaptive execution off for stateful streams, but the batch jobs in their sinks need it against
+# skew. And a batch is cached too briefly for compression to pay.
+_SINK_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def start_job(
     name: str,
@@ -21,17 +24,26 @@ def start_job(
     warehouse: Warehouse,
     *sinks: Callable[[DataFrame], None],
     drain: bool,
+    rejects: DataFrame | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand every non-empty batch of the stream to the sinks, which must not depend on each other."""
+    """Hand every non-empty batch of the stream, after ``prepare``, to sinks that do not depend on each other.
+
+    ``rejects`` is a stream of quarantine records. It advances under the same checkpoint as the job itself.
+    """
+    if rejects is not None:
+        stream = stream.unionByName(rejects.select(F.struct("*").alias("_reject")), allowMissingColumns=True)
+    is_reject = F.lit(False) if rejects is None else F.col("_reject").isNotNull()
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                _side_by_side(batch.sparkSession, sinks, batch)
-        finally:
-            batch.unpersist()
+        with _overridden(batch.sparkSession, _SINK_SETTINGS), _cached(prepare(batch)) as rows:
+            accepted, rejected = rows.agg(F.count_if(~is_reject), F.count_if(is_reject)).first()
+            writes = [partial(sink, rows.where(~is_reject).drop("_reject")) for sink in sinks if accepted]
+            if rejected:
+                writes.append(partial(warehouse.quarantine(name).append, rows.where(is_reject).select("_reject.*")))
+            if writes:
+                side_by_side(batch.sparkSession, *writes)
 
     trigger = {"availableNow": True} if drain else {"processingTime": BATCH_INTERVAL}
     return (
@@ -44,30 +56,21 @@ def start_job(
     )
 
 
-def _side_by_side(spark: SparkSession, sinks, batch: DataFrame) -> None:
-    """The threads inherit the query's job group, so stopping the query cancels their Spark jobs too."""
-    with ThreadPoolExecutor(len(sinks)) as pool:
-        for outcome in [pool.submit(inheritable_thread_target(spark)(sink), batch) for sink in sinks]:
-            outcome.result()
-
-
-def merge_streams(streams: Mapping[str, DataFrame]) -> DataFrame:
-    """Several streams as one, so that a job has one checkpoint. Each row fills the struct named for its source."""
-    tagged = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-
-
-def rows_from(merged: DataFrame, source: str) -> DataFrame:
-    """The rows of one source among merged streams."""
-    return merged.where(F.col(source).isNotNull()).select(f"{source}.*")
-
-
-def quarantine_sink(warehouse: Warehouse, job: str, source: str | None = None) -> Callable[[DataFrame], None]:
-    """A sink that stores the unusable messages of one ``source``, or of all sources among merged streams."""
-
-    def sink(batch: DataFrame) -> None:
-        inputs = {source: batch} if source else {name: rows_from(batch, name) for name in batch.columns}
-        rejects = (rejected_messages(messages, name) for name, messages in inputs.items())
-        warehouse.quarantine(job).append(reduce(DataFrame.unionByName, rejects))
-
-    return sink
+@contextmanager
+def _overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    originals = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in originals.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

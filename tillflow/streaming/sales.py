@@ -5,50 +5,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.analytics import sales
-from tillflow.analytics.sales import JOIN_WAIT_SECONDS, PAIR_VERSION
+from tillflow.analytics.sales import JOIN_WAIT_SECONDS, LINE, ORDER, PAIR_VERSION
 from tillflow.functions.clock import SECOND_MS, arrival_date, arrival_ms
-from tillflow.operators.keyed import balanced_join, latest_per_key
+from tillflow.operators.keyed import latest_per_key, stack, with_key_in
 from tillflow.records.messages import WRITE_ORDER
 from tillflow.records.orders import clean_lines, clean_orders, clean_users
+from tillflow.records.rejects import rejected_messages
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.journal import Journal, Vicinity
-from tillflow.streaming.runner import merge_streams, quarantine_sink, rows_from, start_job
+from tillflow.streaming.runner import start_job
 
+_PROFILE = "profile"
+_IDENTITY = ["side", *WRITE_ORDER]
+
+
+def _as_side(side: str, messages: DataFrame, *fields) -> DataFrame:
+    return messages.select(F.lit(side).alias("side"), *WRITE_ORDER, "arrival_ts", arrival_ms().alias("ts"), "id", *fields)
 
-def _both_sides(merged: DataFrame) -> DataFrame:
-    """Order and line messages as one list, reduced to what sales are made of and timed by their arrival."""
-    shared = ["seq", "pos", "arrival_ts", "id", arrival_ms().alias("ts")]
-    orders = clean_orders(rows_from(merged, "order_info")).select(
-        *shared, F.col("id").alias("order_id"), "order_status", "create_time", "create_date", "user_id"
-    )
-    lines = clean_lines(rows_from(merged, "order_detail")).select(
-        *shared, "order_id", "sku_id", "sku_name", "order_price", "sku_num"
-    )
-    return orders.withColumn("side", F.lit(sales.ORDER)).unionByName(
-        lines.withColumn("side", F.lit(sales.LINE)), allowMissingColumns=True
-    )
 
+def _of_side(side: str, messages: DataFrame) -> DataFrame:
+    return messages.where(F.col("side") == side)
 
-def _profiles(merged: DataFrame) -> DataFrame:
-    return clean_users(rows_from(merged, "user_info")).withColumn("ts", arrival_ms())
 
+def _both_sides(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:
+    """Order and line messages as one stream, reduced to what sales are made of and timed by their arrival."""
+    orders = clean_orders(order_info).withColumn("order_id", F.col("id"))
+    return stack(
+        _as_side(ORDER, orders, "order_id", "order_status", "create_time", "create_date", "user_id"),
+        _as_side(LINE, clean_lines(order_detail), "order_id", "sku_id", "sku_name", "order_price", "sku_num"),
+    )
 
-class _WaitingRoom(Journal):
-    """The journal in which orders and lines wait for a partner from a later batch."""
 
-    def __init__(self, warehouse: Warehouse, job: str, merged: DataFrame, wait_seconds: int):
-        super().__init__(warehouse, job, merged, _both_sides, ["side", *WRITE_ORDER])
-        self._wait_seconds = wait_seconds
+def _within(batch: DataFrame, waits: int, wait_seconds: int) -> Vicinity:
+    return Vicinity(batch, ["order_id"], wait_seconds * SECOND_MS, back=waits, ahead=waits)
 
-    def within(self, messages: DataFrame, waits: int) -> Vicinity:
-        return Vicinity(messages, ["order_id"], self._wait_seconds * SECOND_MS, back=waits, ahead=waits)
 
-    def new_pairs(self, batch: DataFrame) -> DataFrame:
-        """Every sale that the batch creates or improves, among some that are already known."""
-        messages = self.select(batch)
-        nearby = self.recall(messages, self.within(messages, waits=1))
-        orders, lines = (nearby.where(F.col("side") == side) for side in (sales.ORDER, sales.LINE))
-        return sales.pair_within(orders, lines, self._wait_seconds)
+def _new_pairs(journal: Journal, batch: DataFrame, wait_seconds: int) -> DataFrame:
+    """Every sale that the batch creates or improves, among some that are already known."""
+    nearby = journal.recall(batch, _within(batch, 1, wait_seconds))
+    return sales.pair_within(_of_side(ORDER, nearby), _of_side(LINE, nearby), wait_seconds)
 
 
 def start_sales(
@@ -59,15 +54,16 @@ def start_sales(
     wait_seconds: int = JOIN_WAIT_SECONDS,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Keep the sale table: each line with its order and with the buyer's row of the stored user table."""
-    job = "sales"
-    stream = merge_streams({"order_info": order_info, "order_detail": order_detail})
-    waiting = _WaitingRoom(warehouse, job, stream, wait_seconds)
+    """Keep the sale table: each line with its order and with the profile stored for the buyer at that moment."""
+    job, stream = "sales", _both_sides(order_info, order_detail)
+    journal = Journal(warehouse, job, stream.schema, _IDENTITY)
+    rejects = rejected_messages(order_info=order_info, order_detail=order_detail)
 
     def store(batch: DataFrame) -> None:
-        warehouse.sales.upsert(sales.with_current_profile(waiting.new_pairs(batch), warehouse.users.read()))
+        pairs = _new_pairs(journal, batch, wait_seconds)
+        warehouse.sales.upsert(sales.with_current_profile(pairs, warehouse.users.read()))
 
-    return start_job(job, stream, warehouse, store, waiting.record, quarantine_sink(warehouse, job), drain=drain)
+    return start_job(job, stream, warehouse, store, journal.record, rejects=rejects, drain=drain)
 
 
 def start_join_timeouts(
@@ -80,16 +76,15 @@ def start_join_timeouts(
 ) -> StreamingQuery:
     """Keep the list of orders and lines without a partner. A message is listed at once, and withdrawn if one comes."""
     job = "join_timeouts"
-    stream = merge_streams({"order_info": order_info, "order_detail": order_detail})
-    waiting = _WaitingRoom(warehouse, job, stream, wait_seconds)
+    stream = _both_sides(order_info, order_detail).select(*_IDENTITY, "arrival_ts", "ts", "id", "order_id")
+    journal = Journal(warehouse, job, stream.schema, _IDENTITY)
 
     def update(batch: DataFrame) -> None:
-        messages = waiting.select(batch)
-        alone = sales.unpaired(waiting.recall(messages, waiting.within(messages, waits=2)), wait_seconds)
+        alone = sales.unpaired(journal.recall(batch, _within(batch, 2, wait_seconds)), wait_seconds)
         dated = alone.withColumn("arrival_date", arrival_date())
-        waiting.within(messages, waits=1).refresh(warehouse.unpaired_messages, dated, arrival_ms())
+        _within(batch, 1, wait_seconds).refresh(warehouse.unpaired_messages, dated, arrival_ms())
 
-    return start_job(job, stream, warehouse, update, waiting.record, drain=drain)
+    return start_job(job, stream, warehouse, update, journal.record, drain=drain)
 
 
 def start_buyer_repair(
@@ -103,21 +98,34 @@ def start_buyer_repair(
 ) -> StreamingQuery:
     """Store each sale at once with the profile known for it, and revisit a buyer's sales when a profile arrives."""
     job, table = "buyer_repair", warehouse.sale_buyers
-    stream = merge_streams({"order_info": order_info, "order_detail": order_detail, "user_info": user_info})
-    waiting = _WaitingRoom(warehouse, job, stream, wait_seconds)
-    profiles = Journal(warehouse, f"{job}_profiles", stream, _profiles, WRITE_ORDER)
+    messages = _both_sides(order_info, order_detail)
+    profiles = _as_side(_PROFILE, clean_users(user_info), "gender", "user_level", "birthday")
+    message_journal = Journal(warehouse, job, messages.schema, _IDENTITY)
+    profile_journal = Journal(warehouse, f"{job}_profiles", profiles.schema, _IDENTITY)
     pair = ["order_detail_id", "user_id", "dt", "order_arrival", "line_arrival", *PAIR_VERSION]
 
-    def update(batch: DataFrame) -> None:
-        arrived, known = profiles.select(batch), table.history().select(*pair)
-        revisited = balanced_join(known, arrived.select(F.col("id").alias("user_id")).distinct(), ["user_id"], "left_semi")
-        affected = waiting.new_pairs(batch).select(*pair).unionByName(revisited)
-
-        def of_these_lines(rows: DataFrame) -> DataFrame:
-            return balanced_join(rows, affected.select("order_detail_id"), ["order_detail_id"], "left_semi")
+    def messages_in(batch: DataFrame) -> DataFrame:
+        return batch.where(F.col("side") != _PROFILE).select(*messages.columns)
 
-        pairs = latest_per_key(affected.unionByName(of_these_lines(known)), ["order_detail_id"], PAIR_VERSION)
-        repaired = sales.with_repaired_profile(pairs, arrived.unionByName(profiles.earlier(arrived)))
-        table.replace(of_these_lines(table.stored()), repaired)
+    def profiles_in(batch: DataFrame) -> DataFrame:
+        return _of_side(_PROFILE, batch).select(*profiles.columns)
 
-    return start_job(job, stream, warehouse, update, waiting.record, profiles.record, drain=drain)
+    def update(batch: DataFrame) -> None:
+        pairs = _new_pairs(message_journal, messages_in(batch), wait_seconds).select(*pair)
+        if table.exists():
+            known = table.history().select(*pair)
+            affected = stack(pairs, with_key_in(known, profiles_in(batch).select(F.col("id").alias("user_id"))))
+            versions = stack(affected, with_key_in(known, affected.select("order_detail_id")))
+            pairs = latest_per_key(versions, ["order_detail_id"], PAIR_VERSION)
+        repaired = sales.with_repaired_profile(pairs, profile_journal.recall(profiles_in(batch)))
+        table.replace(with_key_in(table.stored(), pairs.select("order_detail_id")), repaired)
+
+    return start_job(
+        job,
+        stack(messages, profiles),
+        warehouse,
+        update,
+        lambda batch: message_journal.record(messages_in(batch)),
+        lambda batch: profile_journal.record(profiles_in(batch)),
+        drain=drain,
+    )
