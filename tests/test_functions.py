@@ -83,7 +83,9 @@ def test_a_line_must_be_exactly_one_json_object(spark):
     lenient = ["{'mid':'a'}", '{"mid":NaN}', '{"mid":"a",}', '{"mid":"a\\q,"x":"y"}', '{"x":"a\nb"}']
     other = ['[{"mid":"a"}]', '{"mid":"a"', "null", "204", '"text"', "", None]
     expected = good | dict.fromkeys(trailing + lenient + other)
-    _check(spark, "a STRING", lambda a: json_text.parse_object(a, "mid STRING, list ARRAY<STRING>"), expected)
+    lines = frame(spark, "a STRING", [(a,) for a in expected])
+    parsed = json_text.with_parsed_object(lines, "body", F.col("a"), "mid STRING, list ARRAY<STRING>")
+    assert {a: body and (body.mid, body.list) for a, body in parsed.collect()} == expected
 
 
 def test_setting_a_member_keeps_all_others(spark):

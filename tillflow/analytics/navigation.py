@@ -32,10 +32,9 @@ def ranked_moves(event_logs: DataFrame) -> DataFrame:
 
 def page_scores(event_logs: DataFrame) -> DataFrame:
     """Each page's long-run share of a walk that follows the observed moves, and the moves into it."""
-    edges = page_moves(event_logs).select(
-        F.col("pgid").alias("source"), F.col("npgid").alias("target"), F.col("moves").alias("weight")
-    )
-    return page_rank(edges).select(F.col("node").alias("page_id"), "score", F.col("weight_in").alias("moves_in"))
+    edges = materialize(page_moves(event_logs).drop("devices").toDF("source", "target", "weight"))
+    arrivals = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("moves_in"))
+    return page_rank(edges).join(arrivals, "node", "left").fillna(0).withColumnRenamed("node", "page_id")
 
 
 def daily_funnel(startup_logs: DataFrame, event_logs: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,32 +1,36 @@
 """Strict reading and light editing of JSON messages."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
 
 
-def parse_object(text: Column, members: str) -> Column:
-    """The top-level ``members`` (DDL) of a text as a struct; null unless it is exactly one JSON object.
+def with_parsed_object(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:
+    """Add the top-level ``members`` (DDL) of a text as the struct ``name``, null unless it is exactly one object.
 
     ``from_json`` stops after the first value and would accept whatever follows it. The text is therefore
     parsed as the head of a list that ends in a seal, which is only reached if nothing stands in between.
     A member of an unexpected type reads as null and does not spoil the object.
-
-    The result is a one-row generator, which keeps Spark from repeating the parse in each later filter.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     parsed = F.from_json(sealed, f"items ARRAY<STRUCT<{members}, _seal STRING>>, _error STRING", _STRICT)
     syntax_only = F.from_json(sealed, "_unused STRING, _error STRING", _STRICT)
 
-    def only_object(result: Column) -> Column:
-        items = result["items"]
-        intact = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
-        well_formed = result["_error"].isNull() | syntax_only["_error"].isNull()
-        return F.when(intact & well_formed, F.get(items, 0).dropFields("_seal"))
+    items = F.col("_parsed.items")
+    intact = (F.array_size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
+    well_formed = intact & (F.col("_parsed._error").isNull() | syntax_only["_error"].isNull())
+    return (
+        rows.withColumn("_parsed", _once(parsed))
+        .withColumn(name, _once(F.when(well_formed, F.get(items, 0))))
+        .drop("_parsed")
+    )
+
 
-    return F.explode_outer(F.transform(F.array(parsed), only_object))
+def _once(value: Column) -> Column:
+    """As a one-row generator a value is computed once; Spark would repeat a plain column in each later filter."""
+    return F.explode_outer(F.array(value))
 
 
 def set_number_member(json_object: Column, name: str, number: Column) -> Column:

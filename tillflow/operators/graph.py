@@ -21,6 +21,7 @@ cloudpickle.register_pickle_by_value(graph_tasks)
 LINKS_PER_TASK = 200_000
 _PEELS_BETWEEN_SPLITS = 2
 _HOPS_BETWEEN_SPLITS = 6
+_STEPS_BETWEEN_CHECKS = 5
 
 
 def _materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -160,28 +161,36 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The stationary ``score`` of each ``node`` of weighted edges (``source``, ``target``, ``weight``).
 
-    Passes stop once all scores together move by less than ``tolerance``. Nodes without a way out spread
-    their score evenly. The result also has each node's ``weight_in`` and ``weight_out``.
+    Steps stop once all scores together move by less than ``tolerance``. The share that dead ends spread
+    evenly is only measured every few steps: any value of it leads to the same scores up to a factor.
     """
-    edges = materialize(edges)
-    weights = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("weight_in", "weight_out")]
-    ends = stack(
-        edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")),
-        edges.select(F.col("source").alias("node"), F.col("weight").alias("weight_out")),
+    ends = stack(edges.select(F.col("source").alias("node"), "weight"), edges.select(F.col("target").alias("node")))
+    nodes = ends.groupBy(F.col("node").alias("source")).agg(F.sum("weight").alias("total"))
+    # Each node also has a ``stay`` of chance 0, which keeps it in the result and hands it its previous score.
+    moves = materialize(
+        stack(
+            balanced_join(edges, nodes, ["source"]).select("source", "target", F.expr("weight / total AS chance")),
+            nodes.select("source", F.col("source").alias("target"), F.col("total").isNull().alias("dead_end")),
+        ).fillna(0.0, ["chance"])
     )
-    nodes, size = _materialize_counted(ends.groupBy("node").agg(*weights))
-    scores = nodes.withColumns({"before": F.lit(0.0), "score": F.lit(1 / max(size, 1))})
+    is_stay = F.col("dead_end").isNotNull()
+    scores = moves.where(is_stay).select("source", "dead_end", F.lit(0.0).alias("before"), F.lit(1.0).alias("score"))
     while True:
-        stranded, change = scores.agg(
-            F.sum(F.when(F.col("weight_out") == 0, F.col("score")).otherwise(0.0)),
+        size, total, stranded, change = scores.agg(
+            F.count("*"),
+            F.sum("score"),
+            F.sum(F.col("score") * F.col("dead_end").cast("int")),
             F.sum(F.abs(F.col("score") - F.col("before"))),
         ).first()
-        if not size or change < tolerance:
-            return scores.drop("before")
-        offered = scores.select(F.col("node").alias("source"), F.try_divide("score", "weight_out").alias("per_weight"))
-        flows = balanced_join(edges, offered, ["source"]).select(
-            F.col("target").alias("node"), (F.col("per_weight") * F.col("weight")).alias("inflow")
+        if not size or change < tolerance * total:
+            return scores.select(F.col("source").alias("node"), (F.col("score") / total).alias("score"))
+        jumps = ((1 - damping) * total + damping * stranded) / size
+        step = (
+            F.max("dead_end").alias("dead_end"),
+            F.max(F.when(is_stay, F.col("score"))).alias("before"),
+            (jumps + damping * F.sum(F.col("score") * F.col("chance"))).alias("score"),
         )
-        score = (1 - damping + damping * stranded) / size + damping * F.coalesce(F.sum("inflow"), F.lit(0.0))
-        by_node = stack(scores, flows).groupBy("node")
-        scores = materialize(by_node.agg(*weights, F.max("score").alias("before"), score.alias("score")))
+        for _ in range(_STEPS_BETWEEN_CHECKS):
+            flows = balanced_join(moves, scores.select("source", "score"), ["source"])
+            scores = flows.groupBy(F.col("target").alias("source")).agg(*step)
+        scores = materialize(scores)

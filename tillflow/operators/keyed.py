@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+# Up to this many rows per key, Spark applies a limit before the shuffle as well.
+MAP_SIDE_LIMIT = 1_000
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, place: str = "place") -> DataFrame:
     """Each key's first ``limit`` rows, numbered from 1 in the column ``place``.
 
-    Spark applies a limit of up to 1,000 on the map side too, so a hot key ships few rows per task.
+    With a limit of at most ``MAP_SIDE_LIMIT``, even a hot key sends only few rows from each task.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(place, position).where(F.col(place) <= limit)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.keyed import Order, balanced_join
+from tillflow.operators.keyed import MAP_SIDE_LIMIT, Order, balanced_join, top_per_key
 from tillflow.session import materialize
 
 
@@ -76,6 +76,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], plac
     return counted.withColumn(place, F.col(place) + 1).drop("_range")
 
 
+def leading_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """Each key's first ``limit`` rows with their ``place``, for a limit of any size."""
+    if limit <= MAP_SIDE_LIMIT:
+        return top_per_key(rows, keys, order, limit)
+    return number_rows(rows, keys, order).where(F.col("place") <= limit)
+
+
 def rank_descending(rows: DataFrame, value: str, rank: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater ``value``, so that ties share a rank."""
     rows = materialize(rows)

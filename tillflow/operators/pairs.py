@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.keyed import balanced_join, top_per_key
+from tillflow.operators.keyed import MAP_SIDE_LIMIT, balanced_join, top_per_key
 from tillflow.session import materialize
 
 # An element with more owners than this is crowded.
 CROWD_SIZE = 32
-_MAP_SIDE_LIMIT = 1_000
+_OWNERS_PER_BLOCK = 1_000
 _PAIR = ["owner_a", "owner_b"]
 
 
@@ -28,7 +28,8 @@ def pairs_sharing(members: DataFrame, needed: Column, crowd_size: int = CROWD_SI
     shareable = materialize(balanced_join(eligible, crowds, ["element"]))
 
     crowded = shareable.where(F.col("crowd") > crowd_size)
-    by_crowd = top_per_key(crowded, ["owner"], [F.desc("crowd"), "element"], _MAP_SIDE_LIMIT)
+    # Holding back fewer elements than allowed only adds candidates, so this limit loses no pair.
+    by_crowd = top_per_key(crowded, ["owner"], [F.desc("crowd"), "element"], MAP_SIDE_LIMIT)
     held_back = by_crowd.where(F.col("place") < F.col("needed")).select("owner", "element")
     candidates = materialize(_meetings(balanced_join(shareable, held_back, ["owner", "element"], "left_anti")))
 
@@ -42,7 +43,7 @@ def pairs_sharing(members: DataFrame, needed: Column, crowd_size: int = CROWD_SI
 
 def _meetings(members: DataFrame) -> DataFrame:
     """Count the elements in which owners meet. A large element is cut into blocks for separate tasks."""
-    blocks = F.ceil(F.col("crowd") / _MAP_SIDE_LIMIT)
+    blocks = F.ceil(F.col("crowd") / _OWNERS_PER_BLOCK)
 
     def side(suffix: str, block: Column) -> DataFrame:
         named = (F.col(name).alias(f"{name}_{suffix}") for name in ("owner", "size", "needed"))

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import loads
-from tillflow.analytics.sales import with_current_profile
+from tillflow.analytics.sales import SALE_COLUMNS, with_current_profile
+from tillflow.operators.keyed import with_key_in
 from tillflow.plans.inputs import Inputs
 from tillflow.search import answers, dictionary, discovery, index, matching, relevance
 from tillflow.session import materialize
@@ -25,6 +26,7 @@ def sale_keyword_hits(
 ) -> DataFrame:
     """All of one day's sales that match a keyword, in rank order. Only that day of the sale table is read."""
     warehouse = Warehouse.scratch(spark)
+    # The hits show nothing of the buyer's profile, so the user table is left empty.
     warehouse.sales.rebuild(with_current_profile(Inputs(spark, data_dir).sales, warehouse.users.read()))
     hits = matching.keyword_hits(warehouse.sales.read([day]), keyword)
     return hits.select("order_detail_id", "order_id", "user_id", "sku_id", "sku_name", "sku_price", "token_count", "place")
@@ -35,7 +37,7 @@ def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     requests = inputs.table("search_requests")
     Warehouse.scratch(spark).refused_searches.append(answers.refused_requests(requests))
-    searched = materialize(matching.on_requested_days(inputs.sales_with_buyers, requests))
+    searched = materialize(with_key_in(inputs.sales_with_buyers.select(*SALE_COLUMNS), requests.select("dt")))
     sale = ["order_detail_id", "order_id", "user_id", "sku_name", "sku_price", "user_gender", "user_age", "user_level"]
     return answers.result_pages(searched, requests).select("request_id", "place", *sale)
 

@@ -1,10 +1,12 @@
 """Raw app log lines: stamping with the receive time, routing, and decoding into typed records."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import arrival_date, arrival_ms, with_date_hour
-from tillflow.functions.json_text import parse_object, set_number_member
+from tillflow.functions.json_text import set_number_member, with_parsed_object
 from tillflow.records.messages import MALFORMED, NO_KEY, usable
 from tillflow.records.rejects import reject_records
 from tillflow.sources.schemas import EVENT_FIELDS, LAUNCH_FIELDS, text_columns
@@ -17,13 +19,13 @@ COUPON_CLAIM, ITEM_VIEW, ADD_TO_CART = "coupon", "clickItem", "addCart"
 _LOG_FIELDS = tuple(dict.fromkeys(LAUNCH_FIELDS + EVENT_FIELDS))
 
 
-def route_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's parsed ``members``, its ``route`` and its time ``ts``.
+def route_lines(lines: DataFrame, members: Sequence[str] = _LOG_FIELDS) -> DataFrame:
+    """Add each line's parsed ``members``, which must include ``type``, its ``route`` and its time ``ts``.
 
     Device clocks cannot be trusted, so ``ts`` is the collector's receive time. Every object that is not
     exactly a launch counts as an event, even without a type.
     """
-    parsed = lines.withColumn("members", parse_object(F.col("value"), text_columns(_LOG_FIELDS)))
+    parsed = with_parsed_object(lines, "members", F.col("value"), text_columns(members))
     route = F.when(F.col("members").isNull(), REJECTED).when(F.col("members.type") == STARTUP, STARTUP)
     return parsed.withColumns({"route": route.otherwise(EVENT), "ts": arrival_ms()})
 
@@ -57,7 +59,7 @@ def decode_lines(routed: DataFrame) -> DataFrame:
     """Typed records of the lines that name a device; members foreign to a line's ``kind`` are null."""
     fields_of = {STARTUP: LAUNCH_FIELDS, EVENT: EVENT_FIELDS}
 
-    def member(name: str):
+    def member(name: str) -> Column:
         kinds = [kind for kind, fields in fields_of.items() if name in fields]
         return F.when(F.col("route").isin(kinds), F.col("members")[name]).alias(name)
 

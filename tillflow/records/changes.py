@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.json_text import parse_object
+from tillflow.functions.json_text import with_parsed_object
 from tillflow.records.messages import MALFORMED
 from tillflow.records.rejects import reject_records
 from tillflow.sources.schemas import LINE_FIELDS, ORDER_FIELDS, USER_FIELDS
@@ -36,7 +36,7 @@ def parse_entries(feed: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
         F.when(has_rows & (entry["table"] == table) & entry["type"].isin(kinds), topic)
         for table, (topic, kinds) in CAPTURE_RULES.items()
     )
-    return feed.withColumn("entry", parse_object(F.col("value"), _ENTRY)).select(
+    return with_parsed_object(feed, "entry", F.col("value"), _ENTRY).select(
         "seq",
         "arrival_ts",
         entry.isNull().alias("malformed"),

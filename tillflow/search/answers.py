@@ -1,5 +1,7 @@
 """What a search returns: a page of hits, how many there are, and who their buyers are."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from tillflow.analytics.buyers import buyer_groups
 from tillflow.analytics.sales import SALE_COLUMNS
 from tillflow.functions.json_text import to_object
 from tillflow.functions.numbers import percent
-from tillflow.operators.keyed import balanced_join, top_per_key
-from tillflow.operators.ordered import number_rows
+from tillflow.operators.keyed import balanced_join, stack, top_per_key
+from tillflow.operators.ordered import leading_rows
 from tillflow.records.messages import Problems, has_any, problem_names
 from tillflow.search.matching import match_requests, tally_names
 from tillflow.session import materialize
@@ -16,6 +18,9 @@ from tillflow.session import materialize
 # How many of its most frequent values each facet reports.
 FACET_SIZES = {"gender": 2, "age": 120}
 
+_PAGE = ["request_id", "skipped", "last"]
+_LENGTH = ["request_id", "token_count"]
+
 
 def _paging_problems() -> Problems:
     return {
@@ -33,79 +38,80 @@ def refused_requests(requests: DataFrame) -> DataFrame:
     return requests.where(has_any(_paging_problems())).withColumn("reasons", problem_names(_paging_problems()))
 
 
-def result_pages(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    """The sales on the page that each request asks for, with their ``place`` among all its hits.
-
-    Hits rank by name length first. Counts per length show which lengths a page falls on, and only the
-    sales of those are fetched and numbered, so a deep page costs no more than the first.
-    """
+def _matching_names(sales: DataFrame, requests: DataFrame, **subsets: Column) -> DataFrame:
+    """The names that each pageable request finds, with their counts of sales and the bounds of its page."""
     last = F.col("startpage").cast("long") * F.col("page_size")
     paged = pageable_requests(requests).withColumns({"skipped": last - F.col("page_size"), "last": last})
-    page = ["request_id", "skipped", "last"]
-    names = materialize(match_requests(tally_names(sales), paged).select(*page, "dt", "sku_name", "token_count", "sale_count"))
+    matched = match_requests(tally_names(sales, **subsets), paged)
+    return materialize(matched.select(*_PAGE, "dt", "sku_name", "token_count", "sale_count", *subsets))
 
+
+def _page_rows(sales: DataFrame, names: DataFrame) -> DataFrame:
+    """Hits rank by name length first. Counts show which lengths a page falls on, and only those are fetched."""
     through = F.sum("hits").over(Window.partitionBy("request_id").orderBy("token_count"))
     lengths = (
-        names.groupBy(*page, "token_count")
+        names.groupBy(*_PAGE, "token_count")
         .agg(F.sum("sale_count").alias("hits"))
         .withColumn("ahead", through - F.col("hits"))
         .where((F.col("ahead") < F.col("last")) & (F.col("ahead") + F.col("hits") > F.col("skipped")))
     )
-    wanted = balanced_join(names, lengths, [*page, "token_count"]).drop("sale_count", "hits")
+    (depth,) = lengths.agg(F.max(F.least("hits", F.col("last") - F.col("ahead")))).first()
+    wanted = balanced_join(names.select("request_id", "token_count", "dt", "sku_name"), lengths, _LENGTH)
     hits = balanced_join(sales.select(*SALE_COLUMNS), wanted, ["dt", "sku_name"])
     return (
-        number_rows(hits, ["request_id", "token_count"], ["order_detail_id"])
+        leading_rows(hits, _LENGTH, ["order_detail_id"], depth or 0)
         .withColumn("place", F.col("ahead") + F.col("place"))
         .where((F.col("place") > F.col("skipped")) & (F.col("place") <= F.col("last")))
         .select("request_id", "place", *SALE_COLUMNS)
     )
 
 
-def _hits_by_buyer(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    return match_requests(tally_names(sales, "user_gender", "user_age"), requests)
+def result_pages(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """The sales on the page that each request asks for, with their ``place`` among all its hits."""
+    return _page_rows(sales, _matching_names(sales, requests))
 
 
 def facets(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's hits counted by the most frequent genders and exact ages of their buyers."""
-    age, no_age = F.col("user_age"), F.lit(None).cast("int")
-    terms = F.stack(F.lit(2), F.lit("gender"), "user_gender", no_age, F.lit("age"), age.cast("string"), age)
+    terms = F.create_map(F.lit("gender"), "user_gender", F.lit("age"), F.col("user_age").cast("string"))
     counted = (
-        _hits_by_buyer(sales, requests)
-        .select("request_id", "sale_count", terms.alias("facet", "term", "number"))
+        match_requests(tally_names(sales, "user_gender", "user_age"), requests)
+        .select("request_id", "sale_count", F.explode(terms).alias("facet", "term"))
         .where(F.col("term").isNotNull())
-        .groupBy("request_id", "facet", "term", "number")
+        .groupBy("request_id", "facet", "term")
         .agg(F.sum("sale_count").alias("hits"))
     )
-    ranked = top_per_key(counted, ["request_id", "facet"], [F.desc("hits"), "number", "term"], max(FACET_SIZES.values()))
+    order = [F.desc("hits"), F.when(F.col("facet") == "age", F.col("term").try_cast("int")), "term"]
+    ranked = top_per_key(counted, ["request_id", "facet"], order, max(FACET_SIZES.values()))
     size = F.coalesce(*(F.when(F.col("facet") == facet, limit) for facet, limit in FACET_SIZES.items()))
     return ranked.where(F.col("place") <= size).select("request_id", "facet", "place", "term", "hits")
 
 
+def _buyer_stats() -> Column:
+    """The dashboard's pie charts, from one column of counts per buyer group."""
+
+    def chart(title: str, groups: Iterable[str]) -> Column:
+        shares = (F.struct(F.lit(g).alias("name"), percent(F.col(g), F.col("total")).alias("value")) for g in groups)
+        return F.struct(F.lit(title).alias("title"), F.array(*shares).alias("options"))
+
+    return F.array(*(chart(title, groups) for title, groups in buyer_groups().items()))
+
+
 def answers(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """One whole answer per pageable request: ``total``, ``stat`` (gender, then age shares) and ``detail``."""
-    groups = buyer_groups()
-    members = {name: member for segments in groups.values() for name, member in segments.items()}
-    counts = (
-        _hits_by_buyer(sales, pageable_requests(requests))
+    groups = {name: member for chart in buyer_groups().values() for name, member in chart.items()}
+    names = _matching_names(sales, requests, **groups)
+    page = _page_rows(sales, names).select("request_id", "place", F.struct(*SALE_COLUMNS).alias("sale"))
+    counts = names.select("request_id", F.col("sale_count").alias("total"), *groups)
+    on_page = F.when(F.col("place").isNotNull(), F.struct("place", "sale"))
+    return (
+        stack(pageable_requests(requests).select("request_id"), counts, page)
         .groupBy("request_id")
         .agg(
-            F.sum("sale_count").alias("total"),
-            *(F.sum(F.when(member, F.col("sale_count"))).alias(name) for name, member in members.items()),
+            F.sort_array(F.collect_list(on_page))["sale"].alias("detail"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["total", *groups]),
         )
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct(*SALE_COLUMNS).alias("sale"))))
-    pages = result_pages(sales, requests).groupBy("request_id").agg(in_order["sale"].alias("detail"))
-
-    def share(name: str) -> Column:
-        return F.struct(F.lit(name).alias("name"), percent(F.col(name), F.col("total")).alias("value"))
-
-    stats = (F.struct(F.lit(t).alias("title"), F.array(*map(share, names)).alias("options")) for t, names in groups.items())
-    return (
-        pageable_requests(requests)
-        .join(counts, "request_id", "left")
-        .fillna(0, ["total", *members])
-        .join(pages, "request_id", "left")
-        .select("request_id", "total", F.array(*stats).alias("stat"), F.coalesce("detail", F.array()).alias("detail"))
+        .select("request_id", "total", _buyer_stats().alias("stat"), "detail")
     )
 
 

@@ -1,6 +1,6 @@
 """Which sales a keyword finds: those whose item name holds every token of the keyword, in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import holds_all, tokens
@@ -18,13 +18,13 @@ def keyword_hits(sales: DataFrame, keyword: str) -> DataFrame:
     return number_rows(hits, [], HIT_ORDER)
 
 
-def tally_names(sales: DataFrame, *by: str) -> DataFrame:
-    """Count sales per day, item name and further columns. Names repeat, so this is far less to tokenize."""
-    return sales.groupBy("dt", "sku_name", *by).agg(F.count("*").alias("sale_count"))
+def tally_names(sales: DataFrame, *by: str, **subsets: Column) -> DataFrame:
+    """Count sales, and any named subsets of them, per day, item name and further columns.
 
-
-def on_requested_days(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    return balanced_join(sales, requests.select("dt").distinct(), ["dt"], "left_semi")
+    Names repeat, so this leaves far less to tokenize.
+    """
+    counts = (F.count_if(member).alias(name) for name, member in subsets.items())
+    return sales.groupBy("dt", "sku_name", *by).agg(F.count("*").alias("sale_count"), *counts)
 
 
 def match_requests(named: DataFrame, requests: DataFrame) -> DataFrame:

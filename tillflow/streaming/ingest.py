@@ -32,7 +32,7 @@ def start_log_collection(collector_lines: DataFrame, warehouse: Warehouse, *, dr
     """Stamp log lines and route them to the launch and event topics; archive all and quarantine the malformed."""
     return start_job(
         LOG_COLLECTION,
-        app_logs.route_lines(collector_lines),
+        app_logs.route_lines(collector_lines, members=["type"]),
         warehouse,
         lambda routed: warehouse.log_archive.append(app_logs.archive_records(routed)),
         lambda routed: warehouse.quarantine(LOG_COLLECTION).append(app_logs.rejected_lines(routed)),
