@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs never repay the JVM's optimizing compiler or large memory pages.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("tillflow tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -53,3 +57,28 @@ def configure(spark):
     yield change
     for key, value in originals.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def finished_cases() -> dict:
+    return {}
+
+
+@pytest.fixture
+def together(request, finished_cases):
+    """Run ``check(name)`` for a test that is parametrized by ``name``.
+
+    Tiny Spark jobs leave most cores idle, so the first case runs all selected cases side by side, and each
+    case then reports its own outcome.
+    """
+
+    def run(check) -> None:
+        if request.function not in finished_cases:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                finished_cases[request.function] = {
+                    case: pool.submit(check, case.callspec.params["name"]) for case in cases
+                }
+        finished_cases[request.function][request.node].result()
+
+    return run

@@ -39,9 +39,12 @@ def test_the_stream_stream_join_gives_the_exact_sales_and_forgets_old_messages(s
     data_dir = write_inputs(tmp_path, **awkward_inputs())
     start_user_store(stream_input(spark, data_dir, "user_info"), warehouse, drain=True).awaitTermination()
     drain(write_inputs(tmp_path, order_detail=[line(-1, "waits", "last", 99 * DAY)]))
-    query = drain(write_inputs(tmp_path, order_info=[order(-1, "last", 99 * DAY + 600)]))
+    # After a restart the watermark moves on only once both sides have sent something.
+    last = {"order_info": [order(-1, "last", 99 * DAY + 600)], "order_detail": [line(-2, "beside", "last", 99 * DAY)]}
+    query = drain(write_inputs(tmp_path, **last))
     assert_same_rows(warehouse.sales.read().select(*SALE_COLUMNS), stated_result("sale_detail_stream", data_dir))
-    assert monitor.batch_report(spark, query.recentProgress).tail(1)[0].state_rows_held == 3
+    # What is still held are the last two lines, and their order once per salt.
+    assert monitor.batch_report(spark, query.recentProgress).tail(1)[0].state_rows_held == 4
 
 
 def test_a_replay_counts_dropped_rows_and_released_state(spark):

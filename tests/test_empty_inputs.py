@@ -14,5 +14,8 @@ def empty_data(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_inputs(spark, empty_data, name):
-    assert len(QUERIES[name](spark, empty_data).collect()) == FIXED_SIZES.get(name, 0)
+def test_on_empty_inputs(spark, empty_data, together, name):
+    def check(query: str) -> None:
+        assert len(QUERIES[query](spark, empty_data).collect()) == FIXED_SIZES.get(query, 0)
+
+    together(check)

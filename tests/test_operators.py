@@ -12,9 +12,11 @@ from tillflow.operators import graph
 from tillflow.operators.ordered import number_rows, rank_descending
 from tillflow.operators.pairs import pairs_sharing
 from tillflow.operators.sliding import SlidingWindows
-from tillflow.operators.temporal import with_best_in_range, with_neighbours
+from tillflow.operators.temporal import with_best_in_range, with_neighbours, without_entry_within
 
 KEYS = ["hot", "hot", "a", "b", "", None]
+# With these limits all keys, only the hot key, or no keys count as crowded.
+LIST_LIMITS = [0, 24, 100]
 LINKS = "owner STRING, element STRING"
 
 
@@ -51,7 +53,8 @@ def test_ties_share_a_rank(spark):
     assert tuples(ranked, "id", "rank") == sorted((i, 1 + sum(other[1] > at for other in rows)) for _, at, i in rows)
 
 
-def test_neighbours_in_time(spark):
+@pytest.mark.parametrize("list_limit", LIST_LIMITS)
+def test_neighbours_in_time(spark, list_limit):
     rows, history = _timed_rows(3, 150), _timed_rows(4, 80)
     found = with_neighbours(
         frame(spark, "key STRING, t BIGINT, id INT", rows),
@@ -59,6 +62,7 @@ def test_neighbours_in_time(spark):
         "key",
         F.col("t"),
         slice_length=7,
+        list_limit=list_limit,
     ).collect()
     assert len(found) == len(rows)
     for row in found:
@@ -68,7 +72,8 @@ def test_neighbours_in_time(spark):
 
 
 @pytest.mark.parametrize("back, ahead", [(5, 5), (9, 0), (0, 1)])
-def test_best_in_range_includes_both_ends(spark, back, ahead):
+@pytest.mark.parametrize("list_limit", LIST_LIMITS)
+def test_best_in_range_includes_both_ends(spark, back, ahead, list_limit):
     rows, history = _timed_rows(5, 200), _timed_rows(6, 120)
     found = with_best_in_range(
         frame(spark, "key STRING, t BIGINT, id INT", rows),
@@ -77,6 +82,7 @@ def test_best_in_range_includes_both_ends(spark, back, ahead):
         F.col("t"),
         back,
         ahead,
+        list_limit,
     ).collect()
     assert len(found) == len(rows)
     for row in found:
@@ -84,6 +90,20 @@ def test_best_in_range_includes_both_ends(spark, back, ahead):
         assert row.best == max(near, default=None)
 
 
+@pytest.mark.parametrize("reach", [1, 4, 15])
+def test_rows_without_an_entry_in_reach(spark, reach):
+    rows, history = _timed_rows(11, 300), _timed_rows(12, 40)
+    alone = without_entry_within(
+        frame(spark, "key STRING, t BIGINT, id INT", rows),
+        frame(spark, "key STRING, at BIGINT, value INT", history),
+        "key",
+        F.col("t"),
+        reach,
+    )
+    covered = {(key, at + shift) for key, at, _ in history if key is not None for shift in range(-reach, reach + 1)}
+    assert tuples(alone, "id") == sorted((number,) for key, t, number in rows if (key, t) not in covered)
+
+
 @pytest.mark.parametrize("length, slide", [(30, 5), (6, 6), (8, 1)])
 def test_sliding_counts(spark, length, slide):
     rows = [(key or "none", at, str(number % 7) if number % 9 else None) for key, at, number in _timed_rows(7, 150)]

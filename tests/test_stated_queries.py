@@ -8,14 +8,22 @@ from tillflow.plans.statements import stated_queries
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_the_sample_inputs(spark, sample_data, name):
+def test_on_the_sample_inputs(spark, sample_data, together, name):
     data_dir = str(sample_data / "sf0.001")
-    assert_same_rows(QUERIES[name](spark, data_dir), stated_result(name, data_dir))
+
+    def check(query: str) -> None:
+        assert_same_rows(QUERIES[query](spark, data_dir), stated_result(query, data_dir))
+
+    together(check)
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_awkward_inputs_in_another_time_zone(spark, awkward_data, configure, name):
+def test_on_awkward_inputs_in_another_time_zone(spark, awkward_data, configure, together, name):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    expected = stated_result(name, awkward_data)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_data), expected)
+
+    def check(query: str) -> None:
+        expected = stated_result(query, awkward_data)
+        assert expected.num_rows > 0
+        assert_same_rows(QUERIES[query](spark, awkward_data), expected)
+
+    together(check)

@@ -4,9 +4,9 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.rows import frame, tuples
+from tests.rows import DAY, frame, ms, tuples
+from tillflow.storage.scopes import Matching, Vicinity, WholeDays
 
 SCHEMA = "id STRING, version INT, day DATE"
 MON, TUE, WED = (date(2024, 3, day) for day in (4, 5, 6))
@@ -48,7 +48,7 @@ def test_repeated_older_and_empty_loads_write_nothing(spark, table):
 def test_a_withdrawn_row_can_return(spark, table):
     rows = [("a", 1, MON), (None, 1, MON), ("b", 1, TUE)]
     table.rebuild(frame(spark, SCHEMA, rows))
-    table.replace(table.stored().where(F.col("day") == MON), frame(spark, SCHEMA, []))
+    table.replace(WholeDays([MON]), frame(spark, SCHEMA, []))
     assert tuples(table.read()) == [("b", 1, TUE)]
     table.replace_days(frame(spark, SCHEMA, rows[:2]))
     assert set(tuples(table.read())) == set(rows)
@@ -70,3 +70,32 @@ def test_an_append_table_keeps_the_first_row_of_a_key(spark, warehouse):
     table.append(frame(spark, SCHEMA, [("a", 2, MON), ("b", 1, TUE)]))
     assert tuples(table.read()) == [("a", 1, MON), ("b", 1, TUE)]
     assert all(f"day={TUE}" in path for path in table.read([TUE, WED]).inputFiles())
+
+
+def test_a_lookup_finds_current_rows_by_any_column_and_null_keys_too(spark, table):
+    table.upsert(frame(spark, SCHEMA, [("a", 1, MON), ("b", 1, MON), ("c", 1, MON), (None, 1, TUE)]))
+    table.upsert(frame(spark, SCHEMA, [("a", 2, WED), (None, 2, TUE)]))
+    by_id = Matching(frame(spark, "id STRING", [("a",), ("a",), ("c",), (None,)]))
+    assert tuples(table.within(by_id)) == [(None, 2, TUE), ("a", 2, WED), ("c", 1, MON)]
+    assert tuples(table.within(Matching(frame(spark, "version INT", [(1,)]))), "id") == [("b",), ("c",)]
+    assert tuples(table.within(Matching(frame(spark, "id STRING", [])))) == []
+
+
+def test_a_lookup_hands_the_range_of_its_keys_to_the_scan(spark, table, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    table.upsert(frame(spark, SCHEMA, [("a", 1, MON), ("c", 1, TUE)]))
+    found = table.within(Matching(frame(spark, "id STRING, day DATE", [("b", TUE), ("d", TUE)]), "day"))
+    found.explain()
+    assert "And(GreaterThanOrEqual(id,b),LessThanOrEqual(id,d))" in capsys.readouterr().out
+    assert [Path(path).parent.name for path in found.inputFiles()] == [f"day={TUE}"]
+
+
+def test_a_vicinity_reaches_over_midnight_and_skips_the_days_between(spark, warehouse):
+    table = warehouse.append_table("log", "id STRING, ts BIGINT, day DATE", ["ts", "id"], "day")
+    seconds = [DAY - 61, DAY - 60, DAY + 59, DAY + 60, 3 * DAY, 5 * DAY + 100]
+    rows = [(key, ms(second), date(2024, 3, 1 + second // DAY)) for second in seconds for key in "ab"]
+    table.append(frame(spark, table.schema, rows))
+    batch = frame(spark, "id STRING, ts BIGINT", [("a", ms(DAY + 1)), ("b", ms(5 * DAY + 130))])
+    near = table.within(Vicinity(batch, ["id"], 60_000, back=1))
+    assert tuples(near, "id", "ts") == [("a", ms(DAY - 60)), ("a", ms(DAY + 59)), ("b", ms(5 * DAY + 100))]
+    assert not any("2024-03-04" in path for path in near.inputFiles())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.abuse.rule import STANDARD_RULE, CouponRule, alerting_runs, is_claim
+from tillflow.abuse.rule import STANDARD_RULE, CouponRule, alerting_runs, is_claim, suspect_events
 from tillflow.analytics.revenue import revenue_by
 from tillflow.functions.clock import period_of
 from tillflow.functions.numbers import as_total
@@ -23,6 +23,7 @@ def latest_verdicts(device_reviews: DataFrame) -> DataFrame:
 def episodes(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
     """Merge each device's overlapping or touching alert windows, and count the claims and accounts inside."""
     length, slide = rule.windows.length_ms, rule.windows.slide_ms
+    events = suspect_events(events, rule.min_accounts)
     per_block = (
         alerting_runs(events, rule)
         .groupBy("mid", period_of(F.col("first_end"), length))
@@ -50,6 +51,7 @@ def episodes(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
 
 def account_exposure(events: DataFrame, orders: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
     """For each account named in an alert, what it ordered from its first alert on."""
+    events = suspect_events(events, rule.min_accounts)
     claims = events.where(is_claim() & F.col("uid").isNotNull())
     named = materialize(
         rule.windows.rows_within(claims, "mid", rule.windows.each_window(alerting_runs(events, rule)))
@@ -71,6 +73,7 @@ def back_test(
     One pass per length finds each device's peak of accounts in a view-free window, which settles all thresholds.
     """
     lowest = min(thresholds)
+    events = suspect_events(events, lowest)
     runs = (
         alerting_runs(events, CouponRule(seconds, min_accounts=lowest)).select(
             "mid", F.col("accounts").alias(f"peak_{seconds}")

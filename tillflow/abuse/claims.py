@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.keyed import latest_per_key, top_per_key
+from tillflow.operators.keyed import top_per_key
 from tillflow.operators.temporal import with_best_in_range
 from tillflow.records.messages import WRITE_ORDER
 
@@ -17,10 +17,13 @@ def hourly_top_items(claims: DataFrame, limit: int) -> DataFrame:
 
 
 def link_orders(order_versions: DataFrame, claims: DataFrame, look_back_ms: int) -> DataFrame:
-    """For each order, the last coupon that its buyer (``user_id``) claimed at most ``look_back_ms`` before its ``ts``."""
+    """Each order message with the last coupon that its ``user_id`` claimed at most ``look_back_ms`` before its ``ts``.
+
+    Messages without such a claim are left out.
+    """
     history = claims.select("user_id", F.col("ts").alias("at"), F.struct("ts", "seq", "mid", "itemid").alias("value"))
     linked = with_best_in_range(order_versions, history, "user_id", F.col("ts"), back=look_back_ms, ahead=0)
-    pairs = linked.where(F.col("best").isNotNull()).select(
+    return linked.where(F.col("best").isNotNull()).select(
         F.col("id").alias("order_id"),
         "user_id",
         "total_amount",
@@ -32,4 +35,3 @@ def link_orders(order_versions: DataFrame, claims: DataFrame, look_back_ms: int)
         *WRITE_ORDER,
         F.col("best.seq").alias("claim_seq"),
     )
-    return latest_per_key(pairs, ["order_id"], WRITE_ORDER)

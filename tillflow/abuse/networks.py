@@ -39,7 +39,8 @@ def claiming_core(events: DataFrame, min_accounts: int = 3, min_devices: int = 2
     links = _sightings(events.where(is_claim())).dropna()
     core = dense_core(links, {"owner": min_accounts, "element": min_devices})
     ends = F.create_map(F.lit("device"), "owner", F.lit("account"), "element")
-    return core.select(F.explode(ends).alias("kind", "member_id")).groupBy("kind", "member_id").agg(F.count("*").alias("links"))
+    members = core.select(F.explode(ends).alias("kind", "member_id"))
+    return members.groupBy("kind", "member_id").agg(F.count("*").alias("links"))
 
 
 def look_alike_devices(activity: DataFrame, min_similarity: float = 0.5, min_accounts: int = 3) -> DataFrame:

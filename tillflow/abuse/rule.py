@@ -9,6 +9,7 @@ from tillflow.functions.clock import MINUTE_MS, SECOND_MS, date_of, period_of
 from tillflow.operators.keyed import balanced_join
 from tillflow.operators.sliding import SlidingWindows
 from tillflow.records.app_logs import COUPON_CLAIM, ITEM_VIEW
+from tillflow.session import materialize
 
 # All that the rule reads of an event.
 RULE_COLUMNS = ("seq", "mid", "uid", "evid", "itemid", "ts")
@@ -36,6 +37,7 @@ BURST_RULE = CouponRule(window_seconds=5, slide_seconds=5)
 
 
 def is_claim() -> Column:
+    """Whether an event is a coupon claim."""
     return F.col("evid") == COUPON_CLAIM
 
 
@@ -60,11 +62,11 @@ def window_profiles(events: DataFrame, window_seconds: int = 300) -> DataFrame:
     return events.groupBy("mid", window_end.alias("window_end")).agg(*evidence())
 
 
-def _suspect_events(events: DataFrame, min_accounts: int) -> DataFrame:
+def suspect_events(events: DataFrame, min_accounts: int) -> DataFrame:
     """The events of the few devices that claimed with enough accounts at all; no other can ever alert."""
     claimants = events.where(is_claim() & F.col("uid").isNotNull()).select("mid", "uid").distinct()
     suspects = claimants.groupBy("mid").count().where(F.col("count") >= min_accounts)
-    return balanced_join(events, suspects.select("mid"), ["mid"], "left_semi")
+    return balanced_join(events, materialize(suspects.select("mid")), ["mid"], "left_semi")
 
 
 def _breaks(rule: CouponRule) -> Column:
@@ -77,14 +79,14 @@ def _deciding_values() -> dict[str, Column]:
 
 def alerting_runs(events: DataFrame, rule: CouponRule) -> DataFrame:
     """Per device, the runs of consecutive alerting windows with their number of ``accounts``."""
-    deciding = _suspect_events(events, rule.min_accounts).where(F.col("evid").isin(COUPON_CLAIM, ITEM_VIEW))
+    deciding = events.where(F.col("evid").isin(COUPON_CLAIM, ITEM_VIEW))
     return rule.windows.count_runs(deciding, "mid", _deciding_values()).where(_breaks(rule)).drop("viewed")
 
 
 def alerting_windows(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
     """Every window that breaks the rule, with its counts of accounts, items, claims and events."""
     runs = rule.windows.count_runs(
-        _suspect_events(events, rule.min_accounts),
+        suspect_events(events, rule.min_accounts),
         "mid",
         distinct=_deciding_values() | {"item_count": _of_claims("itemid")},
         counts={"claims": is_claim(), "event_count": F.lit(True)},
@@ -107,7 +109,8 @@ def alerts(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
 
     Windows are judged on counts alone; lists of evidence are gathered only for those that are kept.
     """
-    last_of_minute = (
+    events = suspect_events(events, rule.min_accounts)
+    last_of_minute = materialize(
         rule.windows.each_window(alerting_runs(events, rule))
         .groupBy("mid", period_of(F.col("window_end"), MINUTE_MS))
         .agg(F.max("window_end").alias("window_end"))

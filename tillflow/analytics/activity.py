@@ -14,7 +14,7 @@ SEGMENT_FIELDS = ("area", "os", "ch", "vs")
 
 def first_launches(launches: DataFrame) -> DataFrame:
     """Each device's whole first launch of each day."""
-    return first_per_key(launches, ["log_date", "mid"], LAUNCH_ORDER)
+    return first_per_key(launches, ["mid", "log_date"], LAUNCH_ORDER)
 
 
 def device_days(launches: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def _days_until_return() -> Column:
 
 
 def daily_actives(firsts: DataFrame) -> DataFrame:
+    """The number of devices per day, from rows that hold each device once a day."""
     return firsts.groupBy("log_date").agg(F.count("*").alias("devices"))
 
 

@@ -68,5 +68,10 @@ def profile_intervals(user_info: DataFrame) -> DataFrame:
     starts = materialize(compared.where(~F.col("previous.profile").eqNullSafe(profile)).drop("previous"))
 
     running = {"earlier": ordered.total_before(F.lit(1)), "valid_to": ordered.least_after(F.col("arrival_ts"))}
-    version, valid_from = (F.col("earlier") + 1).cast("int").alias("version"), F.col("arrival_ts").alias("valid_from")
-    return ordered.with_running(starts, ["id"], order, by_range, **running).select("id", version, *tracked, valid_from, "valid_to")
+    return ordered.with_running(starts, ["id"], order, by_range, **running).select(
+        "id",
+        (F.col("earlier") + 1).cast("int").alias("version"),
+        *tracked,
+        F.col("arrival_ts").alias("valid_from"),
+        "valid_to",
+    )

@@ -22,6 +22,7 @@ def device_sketch(precision_bits: int) -> Column:
 
 
 def daily_sketches(launches: DataFrame) -> DataFrame:
+    """One sketch of the launching devices per day and operating system."""
     return launches.groupBy("log_date", "os").agg(device_sketch(DAILY_SKETCH_BITS).alias("sketch"))
 
 

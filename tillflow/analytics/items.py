@@ -61,7 +61,8 @@ def conversion(event_logs: DataFrame, sales: DataFrame) -> DataFrame:
 
 def bought_together(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of items that share at least ``min_baskets`` orders, and how far that exceeds chance."""
-    contents = materialize(lines.select(F.col("sku_id").alias("owner"), F.col("order_id").alias("element")).dropna().distinct())
+    in_basket = lines.select(F.col("sku_id").alias("owner"), F.col("order_id").alias("element"))
+    contents = materialize(in_basket.dropna().distinct())
     all_baskets = contents.agg(F.countDistinct("element")).scalar()
     lift = F.col("shared").cast("double") * all_baskets / (F.col("size_a").cast("double") * F.col("size_b"))
     return pairs_sharing(contents, F.lit(min_baskets)).select(

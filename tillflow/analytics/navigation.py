@@ -59,6 +59,6 @@ def daily_funnel(startup_logs: DataFrame, event_logs: DataFrame, orders: DataFra
         progress = progress.unionByName(reached.withColumn("stage", F.lit(stage)))
 
     # Counting ``since`` keeps both uses of a stage identical, so Spark computes it once.
-    return progress.groupBy("dt").agg(
-        *(F.count(F.when(F.col("stage") == stage, F.col("since"))).alias(stage) for stage in ["launched", *later_stages])
-    )
+    stages = ["launched", *later_stages]
+    accounts = (F.count(F.when(F.col("stage") == stage, F.col("since"))).alias(stage) for stage in stages)
+    return progress.groupBy("dt").agg(*accounts)

@@ -21,6 +21,7 @@ def revenue_by(orders: DataFrame, *keys) -> DataFrame:
 
 
 def hourly_revenue(orders: DataFrame) -> DataFrame:
+    """The number and amount of orders in each hour that has any."""
     return revenue_by(orders, "create_date", "create_hour")
 
 
@@ -136,4 +137,5 @@ def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("old_date") != F.col("create_date"), "moved")
         .otherwise("replaced")
     )
-    return after.join(earlier, "id", "left").select("id", "seq", "create_date", "total_amount", outcome.alias("outcome"))
+    compared = after.join(earlier, "id", "left")
+    return compared.select("id", "seq", "create_date", "total_amount", outcome.alias("outcome"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.clock import age_years, arrival_ms
 from tillflow.operators.keyed import balanced_join, latest_per_key
-from tillflow.operators.temporal import with_best_in_range, with_neighbours
+from tillflow.operators.temporal import with_best_in_range, with_neighbours, without_entry_within
 
 # How long an order and its lines wait for each other.
 JOIN_WAIT_SECONDS = 600
@@ -69,27 +69,33 @@ def join_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return balanced_join(line_side(lines), order_side(orders), ["order_id"])
 
 
-def pair_within(
+def pair_messages(
     order_versions: DataFrame, line_versions: DataFrame, wait_seconds: int = JOIN_WAIT_SECONDS
 ) -> DataFrame:
-    """One sale per line id, from its latest message that arrived within the wait of a message of its order."""
+    """Each line message with the latest message of its order that arrived within the wait, if there is one."""
     orders, wait = order_side(order_versions), wait_seconds * _SECOND_US
     # The fields start with the order's version, so the greatest value is the latest order.
     fields = F.struct(*orders.drop("order_id").columns)
     history = orders.select("order_id", F.unix_micros("order_arrival").alias("at"), fields.alias("value"))
     lines = line_side(line_versions)
     partnered = with_best_in_range(lines, history, "order_id", F.unix_micros("line_arrival"), wait, wait)
-    pairs = partnered.where(F.col("best").isNotNull()).select("*", "best.*").drop("best")
-    return latest_per_key(pairs, ["order_detail_id"], PAIR_VERSION)
+    return partnered.where(F.col("best").isNotNull()).select("*", "best.*").drop("best")
+
+
+def pair_within(
+    order_versions: DataFrame, line_versions: DataFrame, wait_seconds: int = JOIN_WAIT_SECONDS
+) -> DataFrame:
+    """One sale per line id, from its latest message that arrived within the wait of a message of its order."""
+    return latest_per_key(pair_messages(order_versions, line_versions, wait_seconds), ["order_detail_id"], PAIR_VERSION)
 
 
 def unpaired(messages: DataFrame, wait_seconds: int = JOIN_WAIT_SECONDS) -> DataFrame:
     """The messages of either ``side`` for which the other side sent nothing with their ``order_id`` within the wait."""
-    wait, arrival = wait_seconds * _SECOND_US, F.unix_micros("arrival_ts")
+    arrival = F.unix_micros("arrival_ts")
     other_side = F.when(F.col("side") == ORDER, LINE).otherwise(ORDER)
-    offered = messages.select(F.concat("side", "order_id").alias("partner"), arrival.alias("at"), F.lit(1).alias("value"))
-    waiting = messages.withColumn("partner", F.concat(other_side, "order_id"))
-    alone = with_best_in_range(waiting, offered, "partner", arrival, wait, wait).where(F.col("best").isNull())
+    offered = messages.select(F.concat("order_id", "side").alias("partner"), arrival.alias("at"))
+    waiting = messages.withColumn("partner", F.concat("order_id", other_side))
+    alone = without_entry_within(waiting, offered, "partner", arrival, wait_seconds * _SECOND_US)
     return alone.select("side", "seq", "pos", F.col("id").alias("row_id"), "order_id", "arrival_ts").distinct()
 
 

@@ -1,65 +1,58 @@
 """The command line: ``python -m tillflow --help``."""
 
-import argparse
 import inspect
+import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow import loads, serving
+from tillflow import serving
+from tillflow.abuse.rule import CouponRule
 from tillflow.analytics.dashboard import HOURLY_METRICS
 from tillflow.functions.json_text import to_object
+from tillflow.jobs import BATCH_JOBS, PATHS, STREAM_JOBS, call_job, takes
 from tillflow.plans.catalog import QUERIES
-from tillflow.session import build_session
+from tillflow.session import build_session, short_lived_work
 from tillflow.sources import files, kafka
-from tillflow.sources.schemas import INPUT_SCHEMAS
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming import bounded, coupons, devices, ingest, orders, sales
-
-STREAM_JOBS = {
-    "log_collection": ingest.start_log_collection,
-    "change_capture": ingest.start_change_capture,
-    "daily_actives": devices.start_daily_actives,
-    "device_register": devices.start_device_register,
-    "sessions": devices.start_sessions,
-    "live_actives": devices.start_live_actives,
-    "event_deduplication": devices.start_event_deduplication,
-    "order_store": orders.start_order_store,
-    "order_mirror": orders.start_order_mirror,
-    "live_revenue": orders.start_live_revenue,
-    "user_store": orders.start_user_store,
-    "sales": sales.start_sales,
-    "join_timeouts": sales.start_join_timeouts,
-    "buyer_repair": sales.start_buyer_repair,
-    "coupon_alerts": coupons.start_coupon_alerts,
-    "burst_alerts": coupons.start_burst_alerts,
-    "coupon_trends": coupons.start_coupon_trends,
-    "coupon_orders": coupons.start_coupon_orders,
-    "bounded_daily_actives": bounded.start_bounded_daily_actives,
-    "bounded_coupon_alerts": bounded.start_bounded_coupon_alerts,
-    "bounded_sales": bounded.start_bounded_sales,
-}
+from tillflow.streaming.ingest import TOPICS, routed_stream
+
+
+def _coupon_rule(text: str) -> CouponRule:
+    return CouponRule(*map(int, text.split(",")))
 
-BATCH_JOBS = {
-    "log_archive": loads.archive_logs,
-    "first_launches": loads.load_first_launches,
-    "launch_loads": loads.apply_launch_loads,
-    "device_sketches": loads.summarize_devices,
-    "seen_filters": loads.build_seen_filters,
-    "orders": loads.load_orders,
-    "coupon_alerts": loads.rebuild_alerts,
-    "sales": loads.rebuild_sales,
-    "sales_replay": loads.replay_sales,
-    "sales_from_feed": loads.rebuild_sales_from_feed,
-    "token_index": loads.rebuild_token_index,
-    "saved_searches": loads.answer_saved_searches,
+
+# The job parameters that can be set from the command line: how each is read, and what it means.
+_JOB_OPTIONS = {
+    "zone": (str, "time zone of the launches' days and hours (default UTC)"),
+    "database": (str, "database whose changes are captured (default shop)"),
+    "rule": (_coupon_rule, "coupon rule as window seconds, slide seconds, accounts (default 300,10,3)"),
+    "wait_seconds": (int, "how far apart an order and its lines may arrive (default 600)"),
+    "lateness": (str, "how long bounded jobs wait for late rows (default '10 minutes')"),
+    "through": (date.fromisoformat, "last complete day of arrivals for launch_loads (default all)"),
 }
 
 
-def _inputs_of(job: Callable, open_input: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    """Jobs name their parameters after the inputs they read."""
-    return {name: open_input(name) for name in inspect.signature(job).parameters if name in INPUT_SCHEMAS}
+def _options_for(jobs: Sequence[Callable], args: Namespace) -> dict:
+    """The job options that were given. One that none of the jobs takes is a mistake."""
+    given = {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name, None) is not None}
+    for name in given:
+        if not any(takes(job, name) for job in jobs):
+            raise SystemExit(f"none of these jobs takes --{name.replace('_', '-')}")
+    return given
+
+
+def _open_stream(warehouse: Warehouse, args: Namespace, name: str) -> DataFrame:
+    if args.routed and name in TOPICS:
+        return routed_stream(warehouse, name)
+    if args.kafka:
+        return kafka.stream_topic(warehouse.spark, args.kafka, TOPICS.get(name, name), name)
+    if args.data is None:
+        raise SystemExit(f"give --data or --kafka as the source of {name}")
+    return files.stream_input(warehouse.spark, args.data, name, args.format, args.files_per_batch)
 
 
 def _print_json(answer: DataFrame) -> None:
@@ -67,34 +60,38 @@ def _print_json(answer: DataFrame) -> None:
         print(text)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, args.warehouse)
-
-    def open_input(name: str) -> DataFrame:
-        if args.routed and name in ingest.TOPICS:
-            return ingest.routed_stream(warehouse, name)
-        if args.kafka:
-            return kafka.stream_topic(spark, args.kafka, ingest.TOPICS.get(name, name), name)
-        if args.data is None:
-            raise SystemExit(f"give --data or --kafka as the source of {name}")
-        return files.stream_input(spark, args.data, name, args.format, args.files_per_batch)
-
-    for name in args.jobs:
-        start = STREAM_JOBS[name]
-        query = start(**_inputs_of(start, open_input), warehouse=warehouse, drain=args.drain)
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    warehouse, jobs = Warehouse(spark, args.warehouse), [STREAM_JOBS[name] for name in args.jobs]
+    options = _options_for(jobs, args)
+    for job in jobs:
+        query = call_job(job, partial(_open_stream, warehouse, args), warehouse, drain=args.drain, **options)
         if args.drain:
             query.awaitTermination()
     if not args.drain:
         spark.streams.awaitAnyTermination()
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    for job in map(BATCH_JOBS.get, args.jobs):
-        inputs = _inputs_of(job, lambda name: files.read_input(spark, args.data, name, args.format))
-        job(**inputs, warehouse=Warehouse(spark, args.warehouse))
+def _path(spark: SparkSession, args: Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    call_job(PATHS[args.name], partial(_open_stream, warehouse, args), warehouse, drain=args.drain)
+    if not args.drain:
+        spark.streams.awaitAnyTermination()
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    messages, checkpoint = warehouse.topic(args.topic).stream(), warehouse.checkpoint(f"publish_{args.topic}")
+    kafka.start_publishing(messages, args.kafka, args.topic, checkpoint).awaitTermination()
+
 
+def _load(spark: SparkSession, args: Namespace) -> None:
+    jobs = [BATCH_JOBS[name] for name in args.jobs]
+    options, open_input = _options_for(jobs, args), partial(files.read_input, spark, args.data, file_format=args.format)
+    for job in jobs:
+        call_job(job, open_input, Warehouse(spark, args.warehouse), **options)
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def _query(spark: SparkSession, args: Namespace) -> None:
     result = QUERIES[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -102,75 +99,101 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _cards(spark: SparkSession, args: argparse.Namespace) -> None:
+def _cards(spark: SparkSession, args: Namespace) -> None:
     _print_json(serving.cards_of_day(Warehouse(spark, args.warehouse), args.date))
 
 
-def _hours(spark: SparkSession, args: argparse.Namespace) -> None:
+def _hours(spark: SparkSession, args: Namespace) -> None:
     _print_json(serving.hours_of_day(Warehouse(spark, args.warehouse), args.metric, args.date))
 
 
-def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+def _search(spark: SparkSession, args: Namespace) -> None:
     _print_json(serving.search_sales(Warehouse(spark, args.warehouse), args.date, args.keyword, args.page, args.size))
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def _compact(spark: SparkSession, args: Namespace) -> None:
     getattr(Warehouse(spark, args.warehouse), args.table).compact(args.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillflow", description="Analytics for an online shop, as Spark jobs.")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _add_command(commands, name: str, run: Callable, summary: str, warehouse: bool = True) -> ArgumentParser:
+    command = commands.add_parser(name, help=summary, description=summary)
+    command.set_defaults(run=run, routed=False)
+    if warehouse:
+        command.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    return command
+
+
+def _add_jobs(command: ArgumentParser, jobs: dict[str, Callable]) -> None:
+    command.add_argument("jobs", nargs="+", choices=jobs, metavar="job", help=", ".join(jobs))
+    for name, (read, meaning) in _JOB_OPTIONS.items():
+        if any(takes(job, name) for job in jobs.values()):
+            command.add_argument(f"--{name.replace('_', '-')}", type=read, help=meaning)
 
-    def command(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary)
-        added.set_defaults(run=run)
-        return added
 
+def _add_job_commands(commands) -> None:
+    stream = _add_command(commands, "stream", _stream, "run streaming jobs")
+    _add_jobs(stream, STREAM_JOBS)
+    stream.add_argument("--routed", action="store_true", help="read the routed streams from the warehouse's topics")
+
+    path = _add_command(commands, "path", _path, "run all streaming stages from a raw feed to a table")
+    path.add_argument("name", choices=PATHS)
+
+    load = _add_command(commands, "load", _load, "run batch jobs")
+    _add_jobs(load, BATCH_JOBS)
+
+    for command in (stream, path, load):
+        command.add_argument("--data", required=command is load, help="folder with the inputs")
+        command.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
+    for command in (stream, path):
+        command.add_argument("--kafka", metavar="SERVERS", help="read the inputs from these brokers instead")
+        command.add_argument("--drain", action="store_true", help="work off what has arrived, job by job, and stop")
+        command.add_argument("--files-per-batch", type=int, help="how much of a backlog one batch may take")
+
+    publish = _add_command(commands, "publish", _publish, "forward a topic of the warehouse to Kafka")
+    publish.add_argument("topic", choices=TOPICS.values())
+    publish.add_argument("--kafka", metavar="SERVERS", required=True)
+
+    compact = _add_command(commands, "compact", _compact, "copy a table into few large files")
+    compact.add_argument("table", choices=Warehouse.table_names())
+    compact.add_argument("--output", required=True, help="new folder for the copy")
+
+
+def _add_question_commands(commands) -> None:
     commands.add_parser("list", help="list the ready-made queries")
 
-    query = command("query", _query, "run a ready-made query")
+    query = _add_command(commands, "query", _query, "run a ready-made query", warehouse=False)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="folder with the inputs")
     query.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
 
-    stream = command("stream", _stream, "run streaming jobs")
-    stream.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="job", help=", ".join(STREAM_JOBS))
-    stream.add_argument("--data", help="folder with the inputs")
-    stream.add_argument("--kafka", metavar="SERVERS", help="read the inputs from these brokers instead")
-    stream.add_argument("--routed", action="store_true", help="read the routed streams from the warehouse's topics")
-    stream.add_argument("--drain", action="store_true", help="work off what has arrived, job by job, and stop")
-    stream.add_argument("--files-per-batch", type=int)
-
-    load = command("load", _load, "run batch jobs")
-    load.add_argument("jobs", nargs="+", choices=BATCH_JOBS, metavar="job", help=", ".join(BATCH_JOBS))
-    load.add_argument("--data", required=True, help="folder with the inputs")
+    cards = _add_command(commands, "cards", _cards, "a day's active devices, new devices and order amount")
 
-    cards = command("cards", _cards, "a day's active devices, new devices and order amount")
-    hours = command("hours", _hours, "a metric by hour, for a day and the day before")
+    hours = _add_command(commands, "hours", _hours, "a metric by hour, for a day and the day before")
     hours.add_argument("metric", choices=HOURLY_METRICS)
-    search = command("search", _search, "a day's sales that match a keyword")
+
+    search = _add_command(commands, "search", _search, "a day's sales that match a keyword")
     search.add_argument("keyword")
     search.add_argument("--page", type=int, default=1)
     search.add_argument("--size", type=int, default=10)
 
-    compact = command("compact", _compact, "copy a table into few large files")
-    compact.add_argument("table", choices=Warehouse.table_names())
-    compact.add_argument("--output", required=True, help="new folder for the copy")
-
-    for reads_files in (stream, load):
-        reads_files.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
-    for uses_warehouse in (stream, load, cards, hours, search, compact):
-        uses_warehouse.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    for about_one_day in (cards, hours, search):
-        about_one_day.add_argument("--date", required=True, type=date.fromisoformat)
-    return parser
+    for command in (cards, hours, search):
+        command.add_argument("--date", required=True, type=date.fromisoformat)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    """Run one command. Its intermediate results are removed when it ends."""
+    parser = ArgumentParser(prog="tillflow", description="Analytics for an online shop, as Spark jobs.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    _add_job_commands(commands)
+    _add_question_commands(commands)
+    args = parser.parse_args(argv)
+
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    else:
-        args.run(build_session(f"tillflow {args.command}"), args)
+        return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillflow").setLevel(logging.INFO)
+    spark = build_session(f"tillflow {args.command}")
+    with short_lived_work(spark):
+        args.run(spark, args)

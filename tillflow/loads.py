@@ -16,7 +16,7 @@ from tillflow.records.orders import clean_lines, clean_orders, clean_users, curr
 from tillflow.records.rejects import rejected_messages
 from tillflow.search import answers, index
 from tillflow.session import materialize
-from tillflow.storage.tables import days_in
+from tillflow.storage.scopes import days_in
 from tillflow.storage.warehouse import Warehouse
 
 
@@ -51,9 +51,9 @@ def quarantine_unusable(streams: Mapping[str, DataFrame], warehouse: Warehouse)
     warehouse.quarantine("validation").append(rejected_messages(**streams))
 
 
-def load_first_launches(startup_logs: DataFrame, warehouse: Warehouse) -> None:
-    """Merge launches into the first-launch table."""
-    warehouse.first_launches.upsert(app_logs.clean_launches(startup_logs))
+def load_first_launches(startup_logs: DataFrame, warehouse: Warehouse, zone: str | None = None) -> None:
+    """Merge launches into the first-launch table, with days and hours in UTC or in the given zone."""
+    warehouse.first_launches.upsert(app_logs.clean_launches(startup_logs, zone))
 
 
 def load_orders(order_info: DataFrame, warehouse: Warehouse) -> None:
@@ -72,7 +72,7 @@ def apply_launch_loads(startup_logs: DataFrame, warehouse: Warehouse, through: d
     if through is not None:
         launches = launches.where(F.col("load_date") <= through)
     pending = warehouse.finished_loads.unseen(launches)
-    firsts = first_per_key(pending, ["log_date", "mid"], ["load_date", *LAUNCH_ORDER])
+    firsts = first_per_key(pending, ["mid", "log_date"], ["load_date", *LAUNCH_ORDER])
     unseen = materialize(warehouse.seen_devices.unseen(firsts).select(*warehouse.loaded_launches.columns))
     warehouse.loaded_launches.append(unseen, merge_copies=False)
     warehouse.seen_devices.append(unseen, merge_copies=False)
@@ -111,7 +111,7 @@ def rebuild_sales_from_feed(change_feed: DataFrame, warehouse: Warehouse) -> Non
     tables = ["order_info", "order_detail", "user_info"]
     orders, lines, users = _read_feed(change_feed, tables, warehouse, "sales_from_feed")
     warehouse.users.upsert(clean_users(users))
-    pairs = sales.pair_within(clean_orders(orders), clean_lines(lines))
+    pairs = sales.pair_messages(clean_orders(orders), clean_lines(lines))
     warehouse.sales.upsert(sales.with_current_profile(pairs, warehouse.users.read()))
 
 

@@ -30,5 +30,6 @@ def with_score(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model is None:
         return rows.withColumn("score", F.lit(UNINFORMED_SCORE))
     assembler, regression = model.stages
-    terms = (F.col(name) * float(weight) for name, weight in zip(assembler.getInputCols(), regression.coefficients.toArray()))
+    weights = regression.coefficients.toArray().tolist()
+    terms = (F.col(name) * weight for name, weight in zip(assembler.getInputCols(), weights))
     return rows.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept)))))

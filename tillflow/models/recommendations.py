@@ -81,4 +81,5 @@ def recommend(sales: DataFrame, limit: int = 10) -> DataFrame:
     rated = balanced_join(unowned, balanced_join(tastes, kind_sizes, ["kind"]), ["user_id", "kind"], "left")
     affinity = F.coalesce(F.col("held") / F.col("kind_buyers"), F.lit(0.0)) + PRIOR_PURCHASES / total
     scored = rated.withColumn("score", F.col("buyers") * affinity)
-    return top_per_key(scored, ["user_id"], [F.desc("score"), "sku_id"], limit).select("user_id", "place", "sku_id", "score")
+    best = top_per_key(scored, ["user_id"], [F.desc("score"), "sku_id"], limit)
+    return best.select("user_id", "place", "sku_id", "score")

@@ -28,7 +28,8 @@ def forecast_week(launches: DataFrame, start: date) -> DataFrame:
     weeks_ago = F.ceil(F.datediff(F.lit(start), "log_date") / 7)
 
     days = past.groupBy("log_date").agg(F.sum("devices").alias("total"))
-    relative = days.select("*", weekday, (F.col("total") / F.median("total").over(Window.partitionBy(weeks_ago))).alias("ratio"))
+    typical_for_week = F.median("total").over(Window.partitionBy(weeks_ago))
+    relative = days.select("*", weekday, (F.col("total") / typical_for_week).alias("ratio"))
     weekday_factors = relative.groupBy("weekday").agg(F.median("ratio").alias("factor"))
     last_week = relative.join(weekday_factors, "weekday").orderBy(F.desc("log_date")).limit(7)
     level = last_week.agg(F.median(F.col("total") / F.col("factor"))).scalar()
@@ -36,7 +37,8 @@ def forecast_week(launches: DataFrame, start: date) -> DataFrame:
     hour_share = F.col("hour_total") / past.agg(F.sum("devices")).scalar()
 
     week = launches.sparkSession.range(7).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("log_date"), F.explode(F.lit(HOURS_OF_DAY)).alias("log_hour")
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("log_date"),
+        F.explode(F.lit(HOURS_OF_DAY)).alias("log_hour"),
     )
     hour = ["log_date", "log_hour"]
     week_before = hourly.select(F.date_add("log_date", 7), "log_hour", "devices").toDF(*hour, "week_before")
@@ -110,9 +112,9 @@ def flag_anomalies(series: DataFrame, threshold: float = 4.0) -> DataFrame:
     def root(value: Column) -> Column:
         return F.signum(value) * F.sqrt(F.abs(value))
 
-    size = F.abs("value")
-    hour_share = F.coalesce(F.try_divide(F.sum(size).over(within("hour_of_day")), F.sum(size).over(within())), F.lit(0.0))
-    chance_noise = 0.5 * F.sqrt(F.sum(size).over(within()) / F.sum("parts").over(within()))
+    volume = F.sum(F.abs("value"))
+    hour_share = F.coalesce(F.try_divide(volume.over(within("hour_of_day")), volume.over(within())), F.lit(0.0))
+    chance_noise = 0.5 * F.sqrt(volume.over(within()) / F.sum("parts").over(within()))
     observed_noise = F.percentile(F.abs("residual"), 0.9).over(within()) / _NORMAL_P90
     deviation = F.coalesce(F.try_divide("residual", F.greatest(chance_noise, observed_noise)), F.lit(0.0))
     return (

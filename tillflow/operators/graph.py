@@ -69,7 +69,8 @@ def with_component(links: DataFrame) -> DataFrame:
 def _split_by_size(links: DataFrame, links_per_task: int) -> tuple[GroupedData, DataFrame | None]:
     """Task-sized groups of the small components, and the links of the large ones if there are any."""
     tagged, total = _materialize_counted(with_component(links))
-    large, large_count = _materialize_counted(tagged.groupBy("component").count().where(F.col("count") > links_per_task))
+    sizes = tagged.groupBy("component").count()
+    large, large_count = _materialize_counted(sizes.where(F.col("count") > links_per_task))
     share = F.pmod(F.xxhash64("component"), F.lit(total // links_per_task + 1))
     small = balanced_join(tagged, large, ["component"], "left_anti").withColumn("share", share).groupBy("share")
     return small, balanced_join(tagged, large, ["component"], "left_semi").drop("component") if large_count else None
@@ -82,7 +83,8 @@ def dense_core(links: DataFrame, min_links: dict[str, int], links_per_task: int
     for passes in count(1):
         peeled = links
         for side, least in min_links.items():
-            peeled = balanced_join(peeled, peeled.groupBy(side).count().where(F.col("count") >= least), [side], "left_semi")
+            well_linked = peeled.groupBy(side).count().where(F.col("count") >= least)
+            peeled = balanced_join(peeled, well_linked, [side], "left_semi")
         links, kept = _materialize_counted(peeled)
         if kept in (0, remaining):
             settled.append(links)

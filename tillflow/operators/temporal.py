@@ -1,62 +1,123 @@
-"""Time-aware lookups that never list the pairs of a key.
+"""Time-aware lookups whose cost does not grow with the number of pairs that a key could form.
 
-The lookups take a ``history`` with the key column, a whole-number time ``at`` and a comparable ``value``; a
-null key matches nothing. They scan, in short stretches of time, only the distinct instants of each key, and
-join the answers back. However many rows share a key and an instant, they are never sorted by one task.
+The lookups take a ``history`` with the key column, a whole-number time ``at`` and a comparable, non-null
+``value``; a null key matches nothing. Most keys have a short history, which is joined to their rows as one
+list. The few crowded keys are swept instead: their distinct instants are scanned in short stretches of time,
+and the answers are joined back.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import period_of
 from tillflow.operators.keyed import balanced_join, stack
 from tillflow.operators.ordered import greatest_before, least_after, with_running
+from tillflow.session import materialize
+
+# A key with more history entries than this is crowded.
+LIST_LIMIT = 100
 
 
-def with_neighbours(rows: DataFrame, history: DataFrame, key: str, at: Column, slice_length: int) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, history: DataFrame, key: str, at: Column, slice_length: int, list_limit: int = LIST_LIMIT
+) -> DataFrame:
     """As-of join: add the key's last history entry at or before each row, and its first entry after it.
 
     They are the columns ``previous`` and ``following``, structs of ``at`` and ``value``; entries of equal
-    time are ordered by value. A task sorts at most ``slice_length`` of one key's time.
+    time are ordered by value. A task sorts at most ``slice_length`` of a crowded key's time.
     """
-    entry = F.when(F.col("value").isNotNull(), F.struct("at", "value"))
-    instants = (
-        stack(rows.select(key, at.alias("at")), history)
-        .where(F.col(key).isNotNull())
-        .groupBy(key, F.col("at").alias("_at"))
-        .agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
-    )
-    neighbours = {"earlier": greatest_before(F.col("last")), "following": least_after(F.col("first"))}
-    scanned = with_running(instants, [key], ["_at"], period_of(F.col("_at"), slice_length), **neighbours)
-    answers = scanned.select(key, "_at", F.coalesce("last", "earlier").alias("previous"), "following")
-    return balanced_join(rows.withColumn("_at", at), answers, [key, "_at"], "left").drop("_at")
+    from_list = {
+        "previous": F.array_max(F.filter("_entries", lambda entry: entry["at"] <= F.col("_at"))),
+        "following": F.array_min(F.filter("_entries", lambda entry: entry["at"] > F.col("_at"))),
+    }
+
+    def sweep(questions: DataFrame, entries: DataFrame) -> DataFrame:
+        entry = F.when(F.col("value").isNotNull(), F.struct("at", "value"))
+        instants = (
+            stack(questions, entries).groupBy(key, "at").agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
+        )
+        neighbours = {"earlier": greatest_before(F.col("last")), "following": least_after(F.col("first"))}
+        scanned = with_running(instants, [key], ["at"], period_of(F.col("at"), slice_length), **neighbours)
+        return scanned.select(key, "at", F.coalesce("last", "earlier").alias("previous"), "following")
+
+    return _look_up(rows.withColumn("_at", at), history, key, from_list, sweep, list_limit).drop("_at")
 
 
-def with_best_in_range(rows: DataFrame, history: DataFrame, key: str, at: Column, back: int, ahead: int) -> DataFrame:
+def with_best_in_range(
+    rows: DataFrame, history: DataFrame, key: str, at: Column, back: int, ahead: int, list_limit: int = LIST_LIMIT
+) -> DataFrame:
     """Range join: add as ``best`` the key's greatest history value from ``at - back`` to ``at + ahead``.
 
-    Time is cut into blocks as long as the range, so a range is the end of one block plus the start of the
-    next. One running maximum from each direction answers all ranges that start in a block.
+    For a crowded key, time is cut into blocks as long as the range, so a range is the end of one block plus
+    the start of the next. One running maximum from each direction answers all ranges that start in a block.
     """
     length = back + ahead
-    questions = rows.select(key, (at - back).alias("at"), F.lit(True).alias("asks"))
-    instants = (
-        stack(questions, history.withColumn("asks", F.lit(False)))
-        .where(F.col(key).isNotNull())
-        .groupBy(key, "at", "asks")
-        .agg(F.max("value").alias("value"))
-        .withColumn("blocks_on", F.explode(F.when(F.col("asks"), F.lit([0])).otherwise(F.lit([0, 1]))))
-        .withColumn("block", period_of(F.col("at"), length) - F.col("blocks_on"))
-        .withColumn("offset", F.pmod("at", F.lit(length)))
-    )
+    in_range = F.filter("_entries", lambda entry: (entry["at"] - F.col("_at")).between(0, length))
 
     def running_best(blocks_on: int, direction: Column) -> Column:
         frame = Window.partitionBy(key, "block").orderBy(direction, "asks").rowsBetween(Window.unboundedPreceding, 0)
         return F.max(F.when(F.col("blocks_on") == blocks_on, F.col("value"))).over(frame)
 
-    best = F.greatest(running_best(0, F.desc("offset")), running_best(1, F.asc("offset")))
-    answers = instants.withColumn("best", best).where("asks").select(key, (F.col("at") + back).alias("_at"), "best")
-    return balanced_join(rows.withColumn("_at", at), answers, [key, "_at"], "left").drop("_at")
+    def sweep(questions: DataFrame, entries: DataFrame) -> DataFrame:
+        instants = (
+            stack(questions, entries)
+            .groupBy(key, "at", F.col("value").isNull().alias("asks"))
+            .agg(F.max("value").alias("value"))
+            .withColumn("blocks_on", F.explode(F.when(F.col("asks"), F.lit([0])).otherwise(F.lit([0, 1]))))
+            .withColumn("block", period_of(F.col("at"), length) - F.col("blocks_on"))
+            .withColumn("offset", F.pmod("at", F.lit(length)))
+        )
+        best = F.greatest(running_best(0, F.desc("offset")), running_best(1, F.asc("offset")))
+        return instants.withColumn("best", best).where("asks").select(key, "at", "best")
+
+    from_list = {"best": F.array_max(in_range["value"])}
+    return _look_up(rows.withColumn("_at", at - back), history, key, from_list, sweep, list_limit).drop("_at")
+
+
+def _look_up(
+    rows: DataFrame,
+    history: DataFrame,
+    key: str,
+    from_list: Mapping[str, Column],
+    sweep: Callable[[DataFrame, DataFrame], DataFrame],
+    list_limit: int,
+) -> DataFrame:
+    """Answer each row's question about the instant ``_at``: from its key's list of ``_entries``, or by the sweep."""
+    history = history.where(F.col(key).isNotNull())
+    crowded = materialize(history.groupBy(key).count().where(F.col("count") > list_limit).select(key))
+
+    def listed(askers: DataFrame, entries: DataFrame) -> DataFrame:
+        lists = entries.groupBy(key).agg(F.collect_list(F.struct("at", "value")).alias("_entries"))
+        return balanced_join(askers, lists, [key], "left").withColumns(dict(from_list)).drop("_entries")
+
+    if crowded.isEmpty():
+        return listed(rows, history)
+
+    rows = materialize(rows)
+    sparse_rows, sparse_history = (balanced_join(side, crowded, [key], "left_anti") for side in (rows, history))
+    crowded_rows, crowded_history = (balanced_join(side, crowded, [key], "left_semi") for side in (rows, history))
+    answers = sweep(crowded_rows.select(key, F.col("_at").alias("at")), crowded_history)
+    swept = balanced_join(crowded_rows, answers.withColumnRenamed("at", "_at"), [key, "_at"], "left")
+    return listed(sparse_rows, sparse_history).unionByName(swept)
+
+
+def without_entry_within(rows: DataFrame, history: DataFrame, key: str, at: Column, reach: int) -> DataFrame:
+    """Range anti join: the rows whose key has no history entry (``key``, ``at``) at most ``reach`` from them.
+
+    The entries of a block twice as long as the reach cover one unbroken stretch of time, so only each
+    block's first and last entry are kept, and a row is compared with at most three stretches.
+    """
+    length = 2 * reach
+    blocks_covered = F.sequence(period_of(F.col("_from"), length), period_of(F.col("_to"), length))
+    stretches = (
+        history.groupBy(F.col(key).alias("_key"), period_of(F.col("at"), length))
+        .agg((F.min("at") - reach).alias("_from"), (F.max("at") + reach).alias("_to"))
+        .select("_key", "_from", "_to", F.explode(blocks_covered).alias("_block"))
+    )
+    covered = [F.col(key) == F.col("_key"), period_of(at, length) == F.col("_block")]
+    return rows.join(stretches, [*covered, at.between(F.col("_from"), F.col("_to"))], "left_anti")
 
 
 def with_chain_start(intervals: DataFrame, key: str, gap: int = 0) -> DataFrame:

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from tillflow.abuse import cases, networks
 from tillflow.abuse.rule import BURST_RULE, STANDARD_RULE, CouponRule, alerting_windows, window_profiles
 from tillflow.analytics.estimates import heavy_claimers
-from tillflow.plans.inputs import Inputs
+from tillflow.plans.inputs import Inputs, drained
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming import coupons, paths
 
 
 def _streamed_alerts(spark: SparkSession, data_dir: str, rule: CouponRule) -> DataFrame:
-    events, warehouse = Inputs(spark, data_dir).stream("event_logs"), Warehouse.scratch(spark)
-    coupons.start_coupon_alerts(events, warehouse, rule=rule, drain=True).awaitTermination()
+    warehouse = drained(coupons.start_coupon_alerts, Inputs(spark, data_dir).stream("event_logs"), rule=rule)
     return warehouse.alerts(rule.label).read().drop("dt")
 
 
@@ -37,16 +36,14 @@ def raw_logs_to_coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_item_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's five items whose coupons were claimed by most accounts."""
-    warehouse = Warehouse.scratch(spark)
-    coupons.start_coupon_trends(Inputs(spark, data_dir).stream("event_logs"), warehouse, drain=True).awaitTermination()
+    warehouse = drained(coupons.start_coupon_trends, Inputs(spark, data_dir).stream("event_logs"))
     return warehouse.coupon_trends.read()
 
 
 def coupon_to_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with the coupon that their account claimed in the ten minutes before."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    streams = inputs.stream("event_logs"), inputs.stream("order_info")
-    coupons.start_coupon_orders(*streams, warehouse, drain=True).awaitTermination()
+    inputs = Inputs(spark, data_dir)
+    warehouse = drained(coupons.start_coupon_orders, inputs.stream("event_logs"), inputs.stream("order_info"))
     return warehouse.coupon_orders.read().drop("create_date", "seq", "pos", "claim_seq")
 
 

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import loads
 from tillflow.analytics import activity, estimates, navigation
-from tillflow.plans.inputs import Inputs
+from tillflow.plans.inputs import Inputs, drained
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming import devices, paths
 
 
 def daily_active_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-launch table, as the streaming job leaves it: one launch per device and day."""
-    warehouse = Warehouse.scratch(spark)
-    devices.start_daily_actives(Inputs(spark, data_dir).stream("startup_logs"), warehouse, drain=True).awaitTermination()
+    warehouse = drained(devices.start_daily_actives, Inputs(spark, data_dir).stream("startup_logs"))
     return warehouse.first_launches.read().drop("seq")
 
 
@@ -34,16 +33,14 @@ def incremental_first_launches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_registry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device ever seen, with its first and last launch and its number of active days."""
-    warehouse = Warehouse.scratch(spark)
-    devices.start_device_register(Inputs(spark, data_dir).stream("startup_logs"), warehouse, drain=True).awaitTermination()
+    warehouse = drained(devices.start_device_register, Inputs(spark, data_dir).stream("startup_logs"))
     return devices.read_device_register(warehouse)
 
 
 def device_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's visits, separated by more than thirty minutes of silence."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    logs = inputs.stream("startup_logs"), inputs.stream("event_logs")
-    devices.start_sessions(*logs, warehouse, drain=True).awaitTermination()
+    inputs = Inputs(spark, data_dir)
+    warehouse = drained(devices.start_sessions, inputs.stream("startup_logs"), inputs.stream("event_logs"))
     return warehouse.sessions.read().drop("end_date")
 
 
@@ -88,9 +85,8 @@ def approx_active_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_live_actives_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and estimated devices of the trailing hour, every ten minutes."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    logs = inputs.stream("startup_logs"), inputs.stream("event_logs")
-    devices.start_live_actives(*logs, warehouse, drain=True).awaitTermination()
+    inputs = Inputs(spark, data_dir)
+    warehouse = drained(devices.start_live_actives, inputs.stream("startup_logs"), inputs.stream("event_logs"))
     return warehouse.live_actives.read()
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import loads
-from tillflow.abuse.rule import BURST_RULE
 from tillflow.functions.clock import arrival_ms
 from tillflow.operators.keyed import stack
-from tillflow.plans.inputs import Inputs
+from tillflow.plans.inputs import Inputs, drained
 from tillflow.records import quality
 from tillflow.records.app_logs import REJECTED
 from tillflow.records.changes import parse_entries
@@ -27,8 +26,7 @@ def _read_topics(warehouse: Warehouse, topics: Iterable[str]) -> DataFrame:
 
 def log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the raw log lines and show where each went: to a topic with its stamped payload, or to quarantine."""
-    warehouse = Warehouse.scratch(spark)
-    ingest.start_log_collection(Inputs(spark, data_dir).stream("collector_lines"), warehouse, drain=True).awaitTermination()
+    warehouse = drained(ingest.start_log_collection, Inputs(spark, data_dir).stream("collector_lines"))
     routed = _read_topics(warehouse, ingest.LOG_TOPICS.values()).select(
         "seq",
         F.col("topic").alias("route"),
@@ -43,8 +41,7 @@ def log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the change feed and list the messages that reached the order, order-line and user topics."""
-    warehouse = Warehouse.scratch(spark)
-    ingest.start_change_capture(Inputs(spark, data_dir).stream("change_feed"), warehouse, drain=True).awaitTermination()
+    warehouse = drained(ingest.start_change_capture, Inputs(spark, data_dir).stream("change_feed"))
     return (
         _read_topics(warehouse, ingest.CHANGE_TOPICS.values())
         .withColumn("fields", F.from_json("value", "MAP<STRING, STRING>"))
@@ -67,7 +64,8 @@ def decode_app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines inserted in the change feed, typed, each with its place in the feed and its arrival time."""
     lines = loads.decode_feed_lines(Inputs(spark, data_dir).table("change_feed"), Warehouse.scratch(spark))
-    return lines.select("seq", "pos", "arrival_ts", "id", "order_id", "sku_id", "sku_name", "order_price", "img_url", "sku_num")
+    fields = ["id", "order_id", "sku_id", "sku_name", "order_price", "img_url", "sku_num"]
+    return lines.select("seq", "pos", "arrival_ts", *fields)
 
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,23 +87,20 @@ def lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event stream without its resent copies."""
-    warehouse = Warehouse.scratch(spark)
-    start_event_deduplication(Inputs(spark, data_dir).stream("event_logs"), warehouse, drain=True).awaitTermination()
+    warehouse = drained(start_event_deduplication, Inputs(spark, data_dir).stream("event_logs"))
     return warehouse.unique_events.read().select("seq", "mid", "uid", "evid", "itemid", "ts")
 
 
-def late_drop_monitor_stream(
-    spark: SparkSession, data_dir: str, lateness: str = bounded.DEFAULT_LATENESS, replay_loads: int = 3
-) -> DataFrame:
-    """Replay both logs through the bounded-wait actives and burst-alert jobs: per batch, what they drop and hold."""
+def late_drop_monitor_stream(spark: SparkSession, data_dir: str, lateness: str = bounded.DEFAULT_LATENESS) -> DataFrame:
+    """Replay the logs through bounded-wait actives and deduplication: per batch, what they drop, hold and release."""
 
-    def report(source: str, job: Callable[[DataFrame], DataFrame], output_mode: str) -> DataFrame:
-        batches = monitor.replay(Inputs(spark, data_dir).table(source), job, output_mode, replay_loads)
+    def report(source: str, job: Callable[..., DataFrame], output_mode: str) -> DataFrame:
+        batches = monitor.replay(Inputs(spark, data_dir).table(source), partial(job, lateness=lateness), output_mode)
         return batches.select(F.lit(source).alias("source"), "*")
 
-    actives = partial(bounded.first_launch_updates, lateness=lateness)
-    alerts = partial(bounded.closed_window_alerts, rule=BURST_RULE, lateness=lateness)
     launches, events = side_by_side(
-        spark, lambda: report("startup_logs", actives, "update"), lambda: report("event_logs", alerts, "append")
+        spark,
+        partial(report, "startup_logs", bounded.first_launch_updates, "update"),
+        partial(report, "event_logs", bounded.first_copies, "append"),
     )
     return launches.unionByName(events)

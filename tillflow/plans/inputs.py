@@ -1,17 +1,22 @@
-"""The inputs of one data folder, raw or cleaned."""
+"""What the ready-made queries start from: the inputs of one data folder, and jobs run over all of them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.analytics.sales import join_lines, with_current_profile
 from tillflow.records.app_logs import clean_events, clean_launches, device_activity
 from tillflow.records.orders import current_lines, current_orders, current_users
 from tillflow.sources.files import read_input, stream_input
+from tillflow.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Inputs:
+    """``table`` and ``stream`` give an input as it was sent; the properties give its usable, current records."""
+
     spark: SparkSession
     folder: str
 
@@ -52,3 +57,10 @@ class Inputs:
     @property
     def sales_with_buyers(self) -> DataFrame:
         return with_current_profile(self.sales, self.users)
+
+
+def drained(start: Callable[..., StreamingQuery], *streams: DataFrame, **options) -> Warehouse:
+    """A new warehouse after a streaming job has worked off everything that its streams hold."""
+    warehouse = Warehouse.scratch(streams[0].sparkSession)
+    start(*streams, warehouse, drain=True, **options).awaitTermination()
+    return warehouse

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import loads
 from tillflow.analytics import buyers, estimates, revenue
-from tillflow.plans.inputs import Inputs
+from tillflow.plans.inputs import Inputs, drained
 from tillflow.records.changes import order_changes, parse_entries
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming import orders, paths
@@ -14,15 +14,13 @@ from tillflow.streaming import orders, paths
 
 def order_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table, as the streaming job leaves it: one row per order, phone masked, date and hour added."""
-    warehouse = Warehouse.scratch(spark)
-    orders.start_order_store(Inputs(spark, data_dir).stream("order_info"), warehouse, drain=True).awaitTermination()
+    warehouse = drained(orders.start_order_store, Inputs(spark, data_dir).stream("order_info"))
     return warehouse.orders.read().drop("seq", "pos")
 
 
 def user_dimension_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table, as the streaming job leaves it: each account's latest profile."""
-    warehouse = Warehouse.scratch(spark)
-    orders.start_user_store(Inputs(spark, data_dir).stream("user_info"), warehouse, drain=True).awaitTermination()
+    warehouse = drained(orders.start_user_store, Inputs(spark, data_dir).stream("user_info"))
     return warehouse.users.read().drop("pos")
 
 
@@ -35,15 +33,13 @@ def raw_changes_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly totals that the streaming job keeps while orders repeat and get corrected."""
-    warehouse = Warehouse.scratch(spark)
-    orders.start_live_revenue(Inputs(spark, data_dir).stream("order_info"), warehouse, drain=True).awaitTermination()
+    warehouse = drained(orders.start_live_revenue, Inputs(spark, data_dir).stream("order_info"))
     return warehouse.hourly_revenue.read()
 
 
 def order_mirror_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database's order table after all inserts, updates and deletes of the change feed."""
-    warehouse = Warehouse.scratch(spark)
-    orders.start_order_mirror(Inputs(spark, data_dir).stream("change_feed"), warehouse, drain=True).awaitTermination()
+    warehouse = drained(orders.start_order_mirror, Inputs(spark, data_dir).stream("change_feed"))
     mirrored = orders.read_order_mirror(warehouse)
     return mirrored.select("id", "user_id", "order_status", "total_amount", "create_time", "operate_time", "seq")
 

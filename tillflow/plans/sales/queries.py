@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow import loads
 from tillflow.analytics import buyers, items
 from tillflow.analytics.sales import SALE_COLUMNS, match_states, wait_outcomes
-from tillflow.plans.inputs import Inputs
+from tillflow.plans.inputs import Inputs, drained
 from tillflow.records.orders import clean_lines, clean_orders
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming import paths, sales
@@ -45,6 +45,13 @@ def raw_changes_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.sales.read().select(*SALE_COLUMNS)
 
 
+def raw_changes_to_sale_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale table as the live jobs build it from the raw change feed: capture, topics, user table and join."""
+    warehouse = Warehouse.scratch(spark)
+    paths.run_sales_path(Inputs(spark, data_dir).stream("change_feed"), warehouse, drain=True)
+    return warehouse.sales.read().select(*SALE_COLUMNS)
+
+
 def sale_detail_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale table backfilled from history, each sale with the profile that held when it arrived."""
     warehouse = Warehouse.scratch(spark)
@@ -54,16 +61,15 @@ def sale_detail_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_user_repair_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's buyer profile, and whether it was there on time, was filled in later, or is still unknown."""
-    warehouse = Warehouse.scratch(spark)
-    sales.start_buyer_repair(*map(Inputs(spark, data_dir).stream, _SALE_INPUTS), warehouse, drain=True).awaitTermination()
-    return warehouse.sale_buyers.read().select("order_detail_id", "user_id", "user_gender", "user_level", "profile_state")
+    warehouse = drained(sales.start_buyer_repair, *map(Inputs(spark, data_dir).stream, _SALE_INPUTS))
+    stored = warehouse.sale_buyers.read()
+    return stored.select("order_detail_id", "user_id", "user_gender", "user_level", "profile_state")
 
 
 def join_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and line messages that found no partner within ten minutes and so never became a sale."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    streams = inputs.stream("order_info"), inputs.stream("order_detail")
-    sales.start_join_timeouts(*streams, warehouse, drain=True).awaitTermination()
+    inputs = Inputs(spark, data_dir)
+    warehouse = drained(sales.start_join_timeouts, inputs.stream("order_info"), inputs.stream("order_detail"))
     return warehouse.unpaired_messages.read().drop("pos", "arrival_date")
 
 

@@ -10,6 +10,7 @@ from tillflow.operators.keyed import with_key_in
 from tillflow.plans.inputs import Inputs
 from tillflow.search import answers, dictionary, discovery, index, matching, relevance
 from tillflow.session import materialize
+from tillflow.storage.scopes import days_in
 from tillflow.storage.warehouse import Warehouse
 
 
@@ -29,7 +30,8 @@ def sale_keyword_hits(
     # The hits show nothing of the buyer's profile, so the user table is left empty.
     warehouse.sales.rebuild(with_current_profile(Inputs(spark, data_dir).sales, warehouse.users.read()))
     hits = matching.keyword_hits(warehouse.sales.read([day]), keyword)
-    return hits.select("order_detail_id", "order_id", "user_id", "sku_id", "sku_name", "sku_price", "token_count", "place")
+    sale = ["order_detail_id", "order_id", "user_id", "sku_id", "sku_name", "sku_price"]
+    return hits.select(*sale, "token_count", "place")
 
 
 def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,14 @@ def sale_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.vocabulary(warehouse.token_index.read())
 
 
+def indexed_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved search's hits, items and near misses, answered from the stored word index alone."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    loads.rebuild_token_index(inputs.table("order_info"), inputs.table("order_detail"), warehouse)
+    requests = inputs.table("search_requests")
+    return index.count_hits(warehouse.token_index.read(days_in(requests, "dt")), requests)
+
+
 def search_relevance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved search's ten most relevant hits by BM25."""
     inputs = Inputs(spark, data_dir)

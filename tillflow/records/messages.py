@@ -40,6 +40,7 @@ def fatal_problems(source: str) -> Problems:
 
 
 def has_any(problems: Problems) -> Column:
+    """Whether a row has at least one of the problems."""
     return reduce(operator.or_, problems.values())
 
 

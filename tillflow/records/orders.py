@@ -36,12 +36,15 @@ def clean_users(user_info: DataFrame) -> DataFrame:
 
 
 def current_orders(order_info: DataFrame) -> DataFrame:
+    """Each order as last written. A resend with a broken time does not replace it."""
     return latest_per_key(clean_orders(order_info), ["id"], WRITE_ORDER)
 
 
 def current_lines(order_detail: DataFrame) -> DataFrame:
+    """Each order line as last written."""
     return latest_per_key(clean_lines(order_detail), ["id"], WRITE_ORDER)
 
 
 def current_users(user_info: DataFrame) -> DataFrame:
+    """Each profile as last written, whenever that message arrived."""
     return latest_per_key(clean_users(user_info), ["id"], WRITE_ORDER)

@@ -10,14 +10,17 @@ from tillflow.analytics.sales import SALE_COLUMNS
 from tillflow.functions.json_text import to_object
 from tillflow.functions.numbers import percent
 from tillflow.operators.keyed import balanced_join, stack, top_per_key
-from tillflow.operators.ordered import leading_rows
+from tillflow.operators.ordered import leading_rows, number_rows
 from tillflow.records.messages import Problems, has_any, problem_names
-from tillflow.search.matching import match_requests, tally_names
+from tillflow.search.matching import HIT_ORDER, match_keyword, match_requests, tally_names
 from tillflow.session import materialize
 
 # How many of its most frequent values each facet reports.
 FACET_SIZES = {"gender": 2, "age": 120}
 
+# Up to this place, a page is cheapest to find as the top hits of each task.
+_SHALLOW_PLACES = 10_000
+
 _PAGE = ["request_id", "skipped", "last"]
 _LENGTH = ["request_id", "token_count"]
 
@@ -30,6 +33,7 @@ def _paging_problems() -> Problems:
 
 
 def pageable_requests(requests: DataFrame) -> DataFrame:
+    """The requests whose page and page size are both at least 1."""
     return requests.where(~has_any(_paging_problems()))
 
 
@@ -87,6 +91,10 @@ def facets(sales: DataFrame, requests: DataFrame) -> DataFrame:
     return ranked.where(F.col("place") <= size).select("request_id", "facet", "place", "term", "hits")
 
 
+def _all_groups() -> dict[str, Column]:
+    return {name: member for chart in buyer_groups().values() for name, member in chart.items()}
+
+
 def _buyer_stats() -> Column:
     """The dashboard's pie charts, from one column of counts per buyer group."""
 
@@ -99,7 +107,7 @@ def _buyer_stats() -> Column:
 
 def answers(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """One whole answer per pageable request: ``total``, ``stat`` (gender, then age shares) and ``detail``."""
-    groups = {name: member for chart in buyer_groups().values() for name, member in chart.items()}
+    groups = _all_groups()
     names = _matching_names(sales, requests, **groups)
     page = _page_rows(sales, names).select("request_id", "place", F.struct(*SALE_COLUMNS).alias("sale"))
     counts = names.select("request_id", F.col("sale_count").alias("total"), *groups)
@@ -115,6 +123,22 @@ def answers(sales: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def answer_one(sales: DataFrame, keyword: str, page: int, size: int) -> DataFrame:
+    """The one-row answer to a single search over all the given sales: ``total``, ``stat`` and ``detail``."""
+    if page < 1 or size < 1:
+        raise ValueError("page and size start at 1")
+    hits, skipped = match_keyword(sales.select(*SALE_COLUMNS), keyword), (page - 1) * size
+    if skipped + size <= _SHALLOW_PLACES:
+        on_page = hits.orderBy(*HIT_ORDER).offset(skipped).limit(size)
+    else:
+        on_page = number_rows(hits, [], HIT_ORDER).where(F.col("place").between(skipped + 1, skipped + size))
+    ranked_sale = F.struct(*HIT_ORDER, F.struct(*SALE_COLUMNS).alias("sale"))
+    detail = on_page.agg(F.sort_array(F.collect_list(ranked_sale))["sale"]).scalar()
+    counts = (F.count_if(member).alias(name) for name, member in _all_groups().items())
+    totals = hits.agg(F.count("*").alias("total"), *counts)
+    return totals.select("total", _buyer_stats().alias("stat"), detail.alias("detail"))
+
+
 def answer_documents(answered: DataFrame) -> DataFrame:
     """Answers as the JSON text that the dashboard shows."""
     return answered.select("request_id", to_object("total", "stat", "detail").alias("answer"))

@@ -19,8 +19,8 @@ def cut_runs(runs: DataFrame, words: DataFrame) -> DataFrame:
 
     The dictionary is joined on its words' first two characters, so it may be of any size.
     """
-    starts = F.sequence(F.lit(1), F.length("run"))
-    openings = runs.select("run", F.explode(starts).alias("start")).withColumn("head", F.substring("run", F.col("start"), 2))
+    starts = runs.select("run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("start"))
+    openings = starts.withColumn("head", F.substring("run", F.col("start"), 2))
     candidates = balanced_join(openings, words.withColumn("head", F.substring("word", 1, 2)), ["head"], "left")
     fitting = F.when(F.substr("run", "start", F.length("word")) == F.col("word"), F.col("word"))
     longest = candidates.groupBy("run", "start").agg(
@@ -48,7 +48,8 @@ def han_words(texts: DataFrame, words: DataFrame) -> DataFrame:
 
 def compare_modes(sales: DataFrame, requests: DataFrame, search_words: DataFrame) -> DataFrame:
     """Each request's hits by single characters, and those of them that also hold its whole words."""
-    hits = materialize(match_requests(tally_names(sales), requests).select("request_id", "keyword", "sku_name", "sale_count"))
+    matched = match_requests(tally_names(sales), requests)
+    hits = materialize(matched.select("request_id", "keyword", "sku_name", "sale_count"))
     texts = hits.select(F.explode(F.array("keyword", "sku_name")).alias("text")).distinct()
     cut = materialize(han_words(texts, dictionary_words(search_words)))
     hits = balanced_join(hits, cut.toDF("keyword", "wanted"), ["keyword"], "left")

@@ -4,7 +4,7 @@ A character sequence behaves as a word when its parts rarely occur apart (cohesi
 around it vary freely (branching entropy).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import han_runs
@@ -82,12 +82,14 @@ def propose_words(
 
     texts = as_texts(lines, "sku_name", False).unionByName(as_texts(requests, "keyword", True))
     occurrences = materialize(_occurrences(texts, max_length))
-    counts = occurrences.groupBy("word").agg(F.sum("times").alias("occurrences"), F.sum("searched").alias("in_keywords"))
+    counts = occurrences.groupBy("word").agg(
+        F.sum("times").alias("occurrences"), F.sum("searched").alias("in_keywords")
+    )
     candidates = counts.where((F.length("word") > 1) & (F.col("occurrences") >= min_occurrences))
 
     cut = cut_runs(candidates.select(F.col("word").alias("run")), dictionary_words(search_words))
     unknown = cut.where(F.size("pieces") == F.length("run")).select(F.col("run").alias("word"))
-    score: Column = F.col("cohesion") * F.col("freedom") * F.log1p("occurrences")
+    score = F.col("cohesion") * F.col("freedom") * F.log1p("occurrences")
     return (
         candidates.join(unknown, "word")
         .join(_cohesion(candidates, counts), "word")

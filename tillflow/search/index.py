@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import tokens
+from tillflow.operators.keyed import balanced_join
 
 
 def postings(sales: DataFrame) -> DataFrame:
@@ -30,3 +31,25 @@ def look_up(index: DataFrame, keyword: str) -> DataFrame:
     (terms,) = index.sparkSession.range(1).select(F.array_distinct(tokens(F.lit(keyword)))).first()
     found = index.where(F.col("token").isin(terms)).groupBy("dt", "order_detail_id").count()
     return found.where(F.col("count") == len(terms)).drop("count")
+
+
+def count_hits(index: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request, the sales and different items it finds, and the sales that lack just one of its tokens.
+
+    Many such ``near_misses`` beside few ``hits`` point to a keyword that the item names spell differently.
+    """
+    terms = F.array_distinct(tokens(F.col("keyword")))
+    wanted = requests.select("request_id", "dt", F.size(terms).alias("terms"), F.explode(terms).alias("token"))
+    lacking = F.col("terms") - F.col("count")
+    counts = (
+        balanced_join(index, wanted, ["dt", "token"])
+        .groupBy("request_id", "terms", "order_detail_id", "sku_id")
+        .count()
+        .groupBy("request_id")
+        .agg(
+            F.count_if(lacking == 0).alias("hits"),
+            F.countDistinct(F.when(lacking == 0, F.col("sku_id"))).alias("item_count"),
+            F.count_if(lacking == 1).alias("near_misses"),
+        )
+    )
+    return requests.select("request_id").join(counts, "request_id", "left").fillna(0)

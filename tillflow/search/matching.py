@@ -11,11 +11,15 @@ from tillflow.operators.ordered import number_rows
 HIT_ORDER = ("token_count", "order_detail_id")
 
 
+def match_keyword(sales: DataFrame, keyword: str) -> DataFrame:
+    """The sales that one keyword finds, with the ``token_count`` of their names."""
+    name_tokens = tokens(F.col("sku_name"))
+    return sales.where(holds_all(name_tokens, tokens(F.lit(keyword)))).withColumn("token_count", F.size(name_tokens))
+
+
 def keyword_hits(sales: DataFrame, keyword: str) -> DataFrame:
     """All sales that match one keyword, numbered in rank order."""
-    name_tokens = tokens(F.col("sku_name"))
-    hits = sales.where(holds_all(name_tokens, tokens(F.lit(keyword)))).withColumn("token_count", F.size(name_tokens))
-    return number_rows(hits, [], HIT_ORDER)
+    return number_rows(match_keyword(sales, keyword), [], HIT_ORDER)
 
 
 def tally_names(sales: DataFrame, *by: str, **subsets: Column) -> DataFrame:

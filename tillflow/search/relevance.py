@@ -9,7 +9,9 @@ from tillflow.search.matching import match_requests, tally_names
 from tillflow.session import materialize
 
 
-def most_relevant(sales: DataFrame, requests: DataFrame, limit: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+def most_relevant(
+    sales: DataFrame, requests: DataFrame, limit: int = 10, k1: float = 1.2, b: float = 0.75
+) -> DataFrame:
     """Each request's ``limit`` best hits. Token statistics are taken over the sales of all days.
 
     Sales of one name score alike, so names are scored and only their first lines are put forward.

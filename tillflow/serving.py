@@ -49,11 +49,7 @@ def hours_of_day(warehouse: Warehouse, metric: str, day: date) -> DataFrame:
 
 def search_sales(warehouse: Warehouse, day: date, keyword: str, page: int = 1, size: int = 10) -> DataFrame:
     """One row with the ``total`` of a day's sales that match, the buyer shares ``stat`` and the page ``detail``."""
-    if page < 1 or size < 1:
-        raise ValueError("page and size start at 1")
-    fields = {"dt": day, "keyword": keyword, "startpage": page, "page_size": size}
-    request = warehouse.spark.range(1).toDF("request_id").withColumns({name: F.lit(v) for name, v in fields.items()})
-    return answers.answers(warehouse.sales.read([day]), request).drop("request_id")
+    return answers.answer_one(warehouse.sales.read([day]), keyword, page, size)
 
 
 def replay_day(warehouse: Warehouse, day: date) -> DataFrame:

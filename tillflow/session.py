@@ -2,27 +2,42 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.storage.folders import temporary_subfolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these settings; the jobs also run in a session built elsewhere.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state lives on disk rather than on the heap, and each batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Streaming jobs plan every batch anew. Let them keep and share generated code, and describe plans briefly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def build_session(app_name: str = "tillflow", settings: dict[str, str] | None = None) -> SparkSession:
     """Create a session for the jobs. Master and resources are left to ``spark-submit`` or ``settings``."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        # Streaming jobs plan every batch anew: keep their generated code, and do not trace each expression.
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.enabled": "false",
-    }
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,15 +52,31 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/tillflow-{spark.sparkContext.applicationId}"
+
+
 def new_work_folder(spark: SparkSession) -> str:
-    """A path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/tillflow-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """A path inside the shared folder that nothing else uses."""
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_work(spark: SparkSession) -> Iterator[None]:
+    """Let the work folders taken inside the block last only until it ends, so that long runs leave nothing behind."""
+    with temporary_subfolder(spark, _application_folder(spark)) as folder:
+        outer = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a form that survives the loss of executors.
 
-    A Parquet copy, unlike ``checkpoint()``, can be read by column and tells the optimizer its true size.
+    A Parquet copy, unlike ``checkpoint()``, can be read by column and tells the optimizer its true size,
+    so Spark broadcasts it in a join only if it is small.
     """
     path = new_work_folder(rows.sparkSession)
     rows.write.parquet(path)
@@ -55,5 +86,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,42 +1,44 @@
 """Idempotent writes on plain Parquet.
 
-Every write first compares its rows with what is stored and then appends only the difference. No file is
-overwritten or deleted, so readers can run beside a writer, a repeated write adds nothing, and a write
+Every write first compares its rows with what is stored and then appends only the difference. No file of a
+table is overwritten or deleted, so readers can run beside a writer, a repeated write adds nothing, and a write
 that stopped midway is finished by running it again. Each table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 from functools import cache
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators.keyed import balanced_join, first_per_key
+from tillflow.session import materialize, short_lived_work
 from tillflow.storage.folders import exists, make_folder
+from tillflow.storage.scopes import Days, Matching, Scope, WholeDays, days_in
 
-Days = Iterable[date] | None
+_ADDED, _RETIRED = "added", "retired"
 
 _parse_schema = cache(StructType.fromDDL)
 
 
-def days_in(rows: DataFrame, day: Column | str) -> list[date]:
-    """The distinct dates of some rows: a list bounded by the calendar, not by the data's size."""
-    return sorted(found for (found,) in rows.select(day).distinct().collect() if found is not None)
-
-
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with a declared schema and one row per ``key``, split by the column ``day`` if given."""
+    """A Parquet folder with a declared schema and one row per ``key``, split by the column ``day`` if given.
+
+    Lookups skip data by the range of the key's first column, so that should be its most selective one.
+    Files that are ``sorted_by`` a column can be searched for one value of it without being read whole.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
     day: str | None = None
+    sorted_by: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -47,24 +49,27 @@ class Table:
         return [self.day] if self.day else []
 
     def exists(self) -> bool:
+        """Whether anything was ever written, if only an empty batch."""
         return exists(self.spark, self.path)
 
-    def _scan(self, folder: str, schema: str, days: Days) -> DataFrame:
-        """Read a folder; when days are given, the folders of other days are not even listed."""
-        wanted = [folder] if days is None else [f"{folder}/{self.day}={day}" for day in sorted(set(days))]
-        paths = [path for path in wanted if exists(self.spark, path)]
-        fields = _parse_schema(schema)
+    def _scan(self, folder: str, schema: str, scope: Scope) -> DataFrame:
+        fields, paths = _parse_schema(schema), []
+        if exists(self.spark, folder):
+            wanted = [folder] if scope.days is None else [f"{folder}/{self.day}={day}" for day in set(scope.days)]
+            paths = [path for path in sorted(wanted) if exists(self.spark, path)]
         if not paths:
             return self.spark.range(1).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
-        return self.spark.read.schema(fields).option("basePath", folder).parquet(*paths).select(*fields.names)
+        files = self.spark.read.schema(fields).option("basePath", folder).parquet(*paths)
+        return scope.narrow(files.select(*fields.names))
 
     def _append(self, rows: DataFrame, partitions: list[str]) -> None:
-        """Rebalancing merges small days into few files and splits large ones; sorting lets scans skip by key."""
-        order = dict.fromkeys([*partitions, *self.key])
-        clustered = rows.hint("rebalance", *partitions).sortWithinPartitions(*order)
+        """Rebalancing merges small days into few files and splits large ones over many tasks."""
+        clustered = rows.hint("rebalance", *partitions)
+        if self.sorted_by:
+            clustered = clustered.sortWithinPartitions(*partitions, *self.sorted_by)
         clustered.write.mode("append").partitionBy(*partitions).parquet(self.path)
 
-    def _empty_copy(self, path: str):
+    def _empty_copy(self, path: str) -> Self:
         if exists(self.spark, path):
             raise FileExistsError(path)
         return replace(self, path=path)
@@ -75,7 +80,12 @@ class AppendTable(Table):
     """A table in which the first row stored for a key stays. A key must always fall on the same day."""
 
     def read(self, days: Days = None) -> DataFrame:
-        return self._scan(self.path, self.schema, days)
+        """The rows of all or of the given days."""
+        return self.within(WholeDays(days))
+
+    def within(self, scope: Scope) -> DataFrame:
+        """The rows of a scope."""
+        return self._scan(self.path, self.schema, scope)
 
     def stream(self) -> DataFrame:
         """The rows as they are appended, without the day column."""
@@ -87,8 +97,8 @@ class AppendTable(Table):
         """Those of the rows whose key is not stored yet."""
         if not self.exists():
             return rows
-        stored = self.read(days_in(rows, self.day) if self.day else None)
-        return balanced_join(rows, stored.select(*self.key), self.key, "left_anti")
+        keys = rows.select(*dict.fromkeys([*self.key, *self._day_columns]))
+        return balanced_join(rows, self.within(Matching(keys, self.day)).select(*self.key), self.key, "left_anti")
 
     def append(self, rows: DataFrame, merge_copies: bool = True) -> None:
         """Store the rows with a new key.
@@ -99,10 +109,10 @@ class AppendTable(Table):
         fresh = self.unseen(rows.select(*self.columns))
         self._append(fresh.dropDuplicates(list(self.key)) if merge_copies else fresh, self._day_columns)
 
-    def compact(self, path: str) -> "AppendTable":
+    def compact(self, path: str) -> Self:
         """Copy the table to a new folder, in few large files."""
         copy = self._empty_copy(path)
-        copy._append(self.read(), self._day_columns)
+        copy.append(self.read(), merge_copies=False)
         return copy
 
 
@@ -120,68 +130,77 @@ class KeyedTable(Table):
 
     def read(self, days: Days = None) -> DataFrame:
         """The current rows of all or of the given days."""
-        return self.stored(days).drop("write_id")
+        return self.within(WholeDays(days))
 
-    def stored(self, days: Days = None) -> DataFrame:
-        """The current rows with their ``write_id``, as ``replace`` takes them."""
-        if not exists(self.spark, f"{self.path}/ledger=retired"):
-            return self.history(days)
-        identity = [*self.key, "write_id"]
-        return balanced_join(self.history(days), self._ledger("retired", days).select(*identity), identity, "left_anti")
+    def within(self, scope: Scope) -> DataFrame:
+        """The current rows of a scope."""
+        return self._stored(scope).drop("write_id")
 
-    def history(self, days: Days = None) -> DataFrame:
-        """Every row that was ever current. A retried batch finds here what its first attempt replaced."""
-        return self._ledger("added", days)
+    def history(self, scope: Scope) -> DataFrame:
+        """Every row of a scope that was ever current. A retried batch finds here what its first attempt replaced."""
+        return self._ledger(_ADDED, scope).drop("write_id")
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows by key; each replaces the stored row only if its version wins."""
         precedence = [(F.asc if self.earliest_wins else F.desc)(column) for column in self.version]
-        incoming = self._unwritten(first_per_key(rows.select(*self.columns), self.key, precedence))
+        incoming = first_per_key(rows.select(*self.columns), self.key, precedence)
         if not self.exists():
-            self._commit(incoming)
+            self._commit(self._unwritten(incoming))
             return
-        stored = self.stored(days_in(rows, self.day) if self.day in self.key else None)
-        heads = stored.select(*dict.fromkeys([*self.key, *self.version, *self._day_columns]), "write_id")
-        rivals = balanced_join(heads, incoming.select(*self.key), self.key, "left_semi")
-        by_precedence = Window.partitionBy(*self.key).orderBy(*precedence, F.asc_nulls_last("write_id"))
-        contest = incoming.unionByName(rivals, allowMissingColumns=True)
-        judged = contest.withColumn("_wins", F.row_number().over(by_precedence) == 1)
-        self._commit(judged.where(F.col("_wins") == F.col("write_id").isNull()).drop("_wins"))
-
-    def replace(self, old: DataFrame, new: DataFrame) -> None:
-        """Put ``new`` in the place of ``old``, a selection from ``stored()``. Rows in both stay as they are.
-
-        ``new`` has one row per key, and ``old`` includes whatever is stored under those keys.
-        """
-        changes = self._unwritten(new)
+        with short_lived_work(self.spark):
+            incoming = materialize(incoming)
+            compared = dict.fromkeys([*self.key, *self.version, *self._day_columns, "write_id"])
+            rivals = self._stored(self._keys_of(incoming)).select(*compared)
+            contest = self._unwritten(incoming).unionByName(rivals, allowMissingColumns=True)
+            by_precedence = Window.partitionBy(*self.key).orderBy(*precedence, F.asc_nulls_last("write_id"))
+            judged = contest.withColumn("_wins", F.row_number().over(by_precedence) == 1)
+            # What changes are the new rows that win and the stored rows that lose.
+            self._commit(judged.where(F.col("_wins") == F.col("write_id").isNull()).drop("_wins"))
+
+    def replace(self, scope: Scope, rows: DataFrame) -> None:
+        """Make a scope hold exactly ``rows``, which lie in it and have one row per key. Equal rows stay untouched."""
+        changes = self._unwritten(rows)
         if self.exists():
-            both = changes.unionByName(old.select(*self.columns, "write_id"))
+            both = changes.unionByName(self._stored(scope))
             compared = both.groupBy(*self.columns).agg(F.max("write_id").alias("write_id"), F.count("*").alias("_n"))
             changes = compared.where(F.col("_n") == 1).drop("_n")
         self._commit(changes)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make the days that occur in ``rows`` hold exactly those rows."""
-        self.replace(self.stored(days_in(rows, self.day) if self.exists() else None), rows)
+        self.replace(WholeDays(days_in(rows, self.day) if self.exists() else None), rows)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows."""
-        self.replace(self.stored(), rows)
+        self.replace(WholeDays(), rows)
 
-    def compact(self, path: str) -> "KeyedTable":
+    def compact(self, path: str) -> Self:
         """Copy the current rows to a new folder, in few large files and without their history."""
         copy = self._empty_copy(path)
         copy.rebuild(self.read())
         return copy
 
-    def _ledger(self, side: str, days: Days) -> DataFrame:
-        return self._scan(f"{self.path}/ledger={side}", f"{self.schema}, write_id STRING", days)
+    def _keys_of(self, rows: DataFrame) -> Scope:
+        """Unless the day is part of the key, a row's earlier version may lie under any day."""
+        return Matching(rows.select(*self.key), self.day if self.day in self.key else None)
+
+    def _ledger(self, side: str, scope: Scope) -> DataFrame:
+        return self._scan(f"{self.path}/ledger={side}", f"{self.schema}, write_id STRING", scope)
+
+    def _stored(self, scope: Scope) -> DataFrame:
+        added, identity = self._ledger(_ADDED, scope), [*self.key, "write_id"]
+        if not exists(self.spark, f"{self.path}/ledger={_RETIRED}"):
+            return added
+        # A retired row is named by its key alone, so a scope on other columns would miss it.
+        by_key = isinstance(scope, Matching) and set(scope.keys.columns) <= set(self.key)
+        retired = self._ledger(_RETIRED, scope if by_key else WholeDays(scope.days))
+        return balanced_join(added, retired.select(*identity), identity, "left_anti")
 
     def _unwritten(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns, F.lit(None).cast("string").alias("write_id"))
 
     def _commit(self, changes: DataFrame) -> None:
         """Add the rows without a ``write_id`` and retire those with one, in a single Spark write."""
-        ledger = F.when(F.col("write_id").isNull(), "added").otherwise("retired")
+        ledger = F.when(F.col("write_id").isNull(), _ADDED).otherwise(_RETIRED)
         entries = changes.withColumns({"ledger": ledger, "write_id": F.coalesce("write_id", F.lit(uuid.uuid4().hex))})
         self._append(entries, ["ledger", *self._day_columns])

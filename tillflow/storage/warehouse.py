@@ -53,7 +53,7 @@ class Warehouse:
             f"source STRING, {_WRITE_ORDER}, arrival_ts TIMESTAMP, reasons ARRAY<STRING>, message STRING, "
             "arrival_date DATE"
         )
-        return self.append_table(f"quarantine/{job}", schema, ["source", "seq", "pos"], "arrival_date")
+        return self.append_table(f"quarantine/{job}", schema, ["seq", "pos", "source"], "arrival_date")
 
     @property
     def log_archive(self) -> AppendTable:
@@ -63,7 +63,7 @@ class Warehouse:
     @property
     def unique_events(self) -> KeyedTable:
         schema = f"{ENVELOPE}, {text_columns(EVENT_FIELDS)}, ts BIGINT, log_date DATE"
-        key = ["log_date", "ts", *EVENT_FIELDS]
+        key = ["ts", *EVENT_FIELDS, "log_date"]
         return self.keyed_table("unique_events", schema, key, day="log_date", version=["seq"], earliest_wins=True)
 
     # Devices
@@ -72,17 +72,17 @@ class Warehouse:
     def first_launches(self) -> KeyedTable:
         schema = f"log_date DATE, {text_columns(LAUNCH_FIELDS)}, log_hour STRING, ts BIGINT, seq BIGINT"
         return self.keyed_table(
-            "first_launches", schema, ["log_date", "mid"], day="log_date", version=["ts", "seq"], earliest_wins=True
+            "first_launches", schema, ["mid", "log_date"], day="log_date", version=["ts", "seq"], earliest_wins=True
         )
 
     @property
     def loaded_launches(self) -> AppendTable:
         schema = "log_date DATE, mid STRING, load_date DATE, seq BIGINT, ts BIGINT, uid STRING, log_hour STRING"
-        return self.append_table("loaded_launches", schema, ["log_date", "mid"], "log_date")
+        return self.append_table("loaded_launches", schema, ["mid", "log_date"], "log_date")
 
     @property
     def seen_devices(self) -> AppendTable:
-        return self.append_table("seen_devices", "log_date DATE, mid STRING", ["log_date", "mid"], "log_date")
+        return self.append_table("seen_devices", "log_date DATE, mid STRING", ["mid", "log_date"], "log_date")
 
     @property
     def finished_loads(self) -> AppendTable:
@@ -162,14 +162,15 @@ class Warehouse:
     @property
     def unpaired_messages(self) -> KeyedTable:
         schema = f"side STRING, {_WRITE_ORDER}, row_id STRING, order_id STRING, arrival_ts TIMESTAMP, arrival_date DATE"
-        return self.keyed_table("unpaired_messages", schema, ["side", "seq", "pos"], day="arrival_date")
+        return self.keyed_table("unpaired_messages", schema, ["seq", "pos", "side"], day="arrival_date")
 
     # Search
 
     @property
     def token_index(self) -> KeyedTable:
         schema = "dt DATE, token STRING, order_detail_id STRING, sku_id STRING, occurrences INT"
-        return self.keyed_table("token_index", schema, ["dt", "token", "order_detail_id"], day="dt")
+        key = ["order_detail_id", "token", "dt"]
+        return self.keyed_table("token_index", schema, key, day="dt", sorted_by=["token"])
 
     @property
     def search_answers(self) -> KeyedTable:
@@ -187,7 +188,7 @@ class Warehouse:
             "alert_id STRING, mid STRING, uids ARRAY<STRING>, item_ids ARRAY<STRING>, events ARRAY<STRING>, "
             "ts BIGINT, dt DATE"
         )
-        return self.keyed_table(f"alerts/{rule_label}", schema, ["dt", "alert_id"], day="dt", version=["ts"])
+        return self.keyed_table(f"alerts/{rule_label}", schema, ["alert_id", "dt"], day="dt", version=["ts"])
 
     @property
     def coupon_trends(self) -> KeyedTable:

@@ -4,6 +4,8 @@ These jobs keep no journal to read back, so they suit high message rates. They w
 their exact counterparts; run only one of the two on a warehouse.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,17 +16,24 @@ from tillflow.analytics.sales import JOIN_WAIT_SECONDS, line_side, order_side, w
 from tillflow.functions.clock import with_date_hour
 from tillflow.records.app_logs import clean_events, clean_launches
 from tillflow.records.orders import clean_lines, clean_orders
-from tillflow.sources.schemas import LAUNCH_FIELDS
+from tillflow.records.rejects import rejected_messages
+from tillflow.sources.schemas import EVENT_FIELDS, LAUNCH_FIELDS
+from tillflow.storage.scopes import Matching
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.runner import start_job
 
 DEFAULT_LATENESS = "10 minutes"
 
 
-def _admitted(logs: DataFrame, lateness: str) -> DataFrame:
-    """Drop redelivered rows and those behind the watermark, before an aggregation blurs how many those are."""
+def _admitted(logs: DataFrame, lateness: str, identity: Sequence[str] = ("seq",)) -> DataFrame:
+    """Drop copies and the rows behind the watermark, before an aggregation blurs how many those are."""
     timed = logs.withColumn("time", F.timestamp_millis("ts")).withWatermark("time", lateness)
-    return timed.dropDuplicates(["seq", "time"])
+    return timed.dropDuplicates([*identity, "time"])
+
+
+def first_copies(event_logs: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """For append mode: each event the first time it is read. It is forgotten once a resend would be too late."""
+    return with_date_hour(_admitted(event_logs, lateness, EVENT_FIELDS).drop("time"))
 
 
 def first_launch_updates(startup_logs: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -53,7 +62,16 @@ def start_bounded_daily_actives(
 ) -> StreamingQuery:
     """Keep the first-launch table from the launches that are at most ``lateness`` behind."""
     updates, sink = first_launch_updates(startup_logs, lateness), warehouse.first_launches.upsert
-    return start_job("bounded_daily_actives", updates, warehouse, sink, drain=drain, output_mode="update")
+    job, rejects = "bounded_daily_actives", rejected_messages(startup_logs=startup_logs)
+    return start_job(job, updates, warehouse, sink, rejects=rejects, drain=drain, output_mode="update")
+
+
+def start_bounded_event_deduplication(
+    event_logs: DataFrame, warehouse: Warehouse, *, lateness: str = DEFAULT_LATENESS, drain: bool = False
+) -> StreamingQuery:
+    """Store each event once, unless it is more than ``lateness`` behind."""
+    events, sink = first_copies(event_logs, lateness), warehouse.unique_events.upsert
+    return start_job("bounded_event_deduplication", events, warehouse, sink, drain=drain)
 
 
 def start_bounded_coupon_alerts(
@@ -66,7 +84,8 @@ def start_bounded_coupon_alerts(
 ) -> StreamingQuery:
     """Keep one alert per device and minute. Alerts come ``lateness`` after their window, and are never withdrawn."""
     alerts, sink = closed_window_alerts(event_logs, rule, lateness), warehouse.alerts(rule.label).upsert
-    return start_job(f"bounded_coupon_alerts_{rule.label}", alerts, warehouse, sink, drain=drain)
+    rejects = rejected_messages(event_logs=event_logs)
+    return start_job(f"bounded_coupon_alerts_{rule.label}", alerts, warehouse, sink, rejects=rejects, drain=drain)
 
 
 def start_bounded_sales(
@@ -93,6 +112,8 @@ def start_bounded_sales(
     pairs = lines.join(orders.withColumn("salt", F.explode(F.lit(list(range(spread))))), ["order_id", "salt"])
 
     def store(batch: DataFrame) -> None:
-        warehouse.sales.upsert(with_current_profile(batch, warehouse.users.read()))
+        buyers = warehouse.users.within(Matching(batch.select(F.col("user_id").alias("id"))))
+        warehouse.sales.upsert(with_current_profile(batch, buyers))
 
-    return start_job("bounded_sales", pairs.where(in_time), warehouse, store, drain=drain)
+    rejects = rejected_messages(order_info=order_info, order_detail=order_detail)
+    return start_job("bounded_sales", pairs.where(in_time), warehouse, store, rejects=rejects, drain=drain)

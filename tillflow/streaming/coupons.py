@@ -14,8 +14,9 @@ from tillflow.records.app_logs import clean_events
 from tillflow.records.messages import WRITE_ORDER, with_position
 from tillflow.records.orders import clean_orders
 from tillflow.records.rejects import rejected_messages
+from tillflow.storage.scopes import Vicinity
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming.journal import Journal, Vicinity
+from tillflow.streaming.journal import Journal, refresh
 from tillflow.streaming.runner import start_job
 
 
@@ -35,7 +36,7 @@ def start_coupon_alerts(
 
     def update(events: DataFrame) -> None:
         nearby = journal.recall(events, Vicinity(events, ["mid"], period_ms, back=1, ahead=1))
-        Vicinity(events, ["mid"], period_ms, ahead=1).refresh(warehouse.alerts(rule.label), alerts(nearby, rule))
+        refresh(warehouse.alerts(rule.label), Vicinity(events, ["mid"], period_ms, ahead=1), alerts(nearby, rule))
 
     rejects = rejected_messages(event_logs=event_logs)
     return start_job(job, stream, warehouse, update, journal.record, rejects=rejects, drain=drain)
@@ -56,9 +57,9 @@ def start_coupon_trends(
     hour_start = F.unix_date("log_date").cast("long") * 24 * HOUR_MS + F.col("log_hour").cast("long") * HOUR_MS
 
     def update(claims: DataFrame) -> None:
-        hours = Vicinity(claims, [], HOUR_MS)
-        ranking = hourly_top_items(with_date_hour(journal.recall(claims, hours)), limit)
-        hours.refresh(warehouse.coupon_trends, ranking, hour_start)
+        of_same_hours = journal.recall(claims, Vicinity(claims, [], HOUR_MS))
+        ranking = hourly_top_items(with_date_hour(of_same_hours), limit)
+        warehouse.coupon_trends.replace(Vicinity(claims, [], HOUR_MS, at_ms=hour_start), ranking)
 
     return start_job(job, stream, warehouse, update, journal.record, drain=drain)
 
@@ -83,10 +84,11 @@ def start_coupon_orders(
 ) -> StreamingQuery:
     """Keep for each order the coupon its account claimed just before, whichever of the two is read first."""
     job, stream = "coupon_orders", _claims_and_orders(event_logs, order_info)
-    journal = Journal(warehouse, job, stream.schema, ["is_order", *WRITE_ORDER])
+    journal = Journal(warehouse, job, stream.schema, ["ts", "is_order", *WRITE_ORDER])
 
     def update(messages: DataFrame) -> None:
         nearby = journal.recall(messages, Vicinity(messages, ["user_id"], look_back_ms, back=1, ahead=1))
-        warehouse.coupon_orders.upsert(link_orders(nearby.where("is_order"), nearby.where("NOT is_order"), look_back_ms))
+        orders, claims = nearby.where("is_order"), nearby.where("NOT is_order")
+        warehouse.coupon_orders.upsert(link_orders(orders, claims, look_back_ms))
 
     return start_job(job, stream, warehouse, update, journal.record, drain=drain)

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.analytics.activity import LAUNCH_ORDER
 from tillflow.analytics.estimates import device_sketch
 from tillflow.analytics.sessions import SESSION_GAP_MS, sessions, slot_totals
-from tillflow.functions.clock import date_of, period_of, with_date_hour
-from tillflow.operators.keyed import with_key_in
+from tillflow.functions.clock import date_of, period_of
 from tillflow.records.app_logs import clean_events, clean_launches, device_activity
 from tillflow.records.rejects import rejected_messages
+from tillflow.session import materialize
+from tillflow.storage.scopes import Matching, Vicinity
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming.journal import Journal, Vicinity
+from tillflow.streaming.journal import Journal
 from tillflow.streaming.runner import start_job
 
 # 2^13 registers take 4 KB a window and give a standard error of 1.2%.
@@ -26,7 +27,8 @@ def start_daily_actives(
 ) -> StreamingQuery:
     """Keep each device's first launch of each day. An earlier launch replaces it however late it arrives."""
     launches, rejects = clean_launches(startup_logs, zone), rejected_messages(startup_logs=startup_logs)
-    return start_job("daily_actives", launches, warehouse, warehouse.first_launches.upsert, rejects=rejects, drain=drain)
+    sink = warehouse.first_launches.upsert
+    return start_job("daily_actives", launches, warehouse, sink, rejects=rejects, drain=drain)
 
 
 def start_device_register(startup_logs: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
@@ -38,7 +40,8 @@ def start_device_register(startup_logs: DataFrame, warehouse: Warehouse, *, drai
     extremes = [F.min("first_launch").alias("first_launch"), F.max("last_launch").alias("last_launch")]
 
     def register(launches: DataFrame) -> None:
-        known = with_key_in(table.history(), launches.select("mid")).select(
+        launching = Matching(launches.select("mid"))
+        known = table.history(launching).select(
             "mid", "first_launch", "last_launch", F.explode("active_dates").alias("log_date")
         )
         arriving = launches.select(
@@ -49,12 +52,13 @@ def start_device_register(startup_logs: DataFrame, warehouse: Warehouse, *, drai
         )
         active_dates = F.sort_array(F.collect_set("log_date")).alias("active_dates")
         merged = arriving.unionByName(known).groupBy("mid").agg(*extremes, active_dates)
-        table.replace(with_key_in(table.stored(), launches.select("mid")), merged)
+        table.replace(launching, merged)
 
     return start_job("device_register", clean_launches(startup_logs), warehouse, register, drain=drain)
 
 
 def read_device_register(warehouse: Warehouse) -> DataFrame:
+    """Each device with the date and channel of its first launch, the date and version of its last, and its days."""
     return warehouse.devices.read().select(
         "mid",
         date_of(F.col("first_launch.ts")).alias("first_date"),
@@ -85,23 +89,28 @@ def start_sessions(
 
     def slots_of_adjoining_visits(touched: DataFrame) -> DataFrame:
         nearby = Vicinity(touched, ["mid"], gap_ms, back=1, ahead=1)
-        recent = table.history().where(F.col("end_date") >= min(nearby.days))
+        recent = table.history(Matching(touched.select("mid"))).where(F.col("end_date") >= min(nearby.days))
         visits = recent.groupBy("mid", "start_ms").agg(F.max("end_ms").alias("end_ms"))
         return with_slots(nearby.narrow(with_slots(visits)).drop("ts").distinct()).select("mid", "ts")
 
     def update(totals: DataFrame) -> None:
         touched = totals.select("mid", "ts")
         if table.exists():
-            touched = touched.unionByName(slots_of_adjoining_visits(touched))
-        vicinity = Vicinity(touched, ["mid"], gap_ms)
-        visits = sessions(journal.recall(totals, vicinity), gap_ms)
-        vicinity.refresh(table, visits.withColumn("end_date", date_of(F.col("end_ms"))), F.col("end_ms"))
+            touched = touched.unionByName(materialize(slots_of_adjoining_visits(touched)))
+        visits = sessions(journal.recall(totals, Vicinity(touched, ["mid"], gap_ms)), gap_ms)
+        ending_there = Vicinity(touched, ["mid"], gap_ms, at_ms="end_ms")
+        table.replace(ending_there, visits.withColumn("end_date", date_of(F.col("end_ms"))))
 
     return start_job(job, stream, warehouse, update, journal.record, prepare=summarize, drain=drain)
 
 
 def start_live_actives(
-    startup_logs: DataFrame, event_logs: DataFrame, warehouse: Warehouse, *, wait: str | None = None, drain: bool = False
+    startup_logs: DataFrame,
+    event_logs: DataFrame,
+    warehouse: Warehouse,
+    *,
+    wait: str | None = None,
+    drain: bool = False,
 ) -> StreamingQuery:
     """Estimate the devices of the trailing hour every ten minutes, from one small sketch per window.
 
@@ -115,9 +124,11 @@ def start_live_actives(
         .agg(F.count("*").alias("messages"), F.hll_sketch_estimate(device_sketch(LIVE_SKETCH_BITS)).alias("devices"))
         .select(F.unix_millis("window.end").alias("window_end"), "messages", "devices")
     )
-    return start_job("live_actives", estimates, warehouse, warehouse.live_actives.upsert, drain=drain, output_mode="update")
+    sink = warehouse.live_actives.upsert
+    return start_job("live_actives", estimates, warehouse, sink, drain=drain, output_mode="update")
 
 
 def start_event_deduplication(event_logs: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
     """Store each event once. Of rows that differ only in ``seq`` and arrival, the smallest ``seq`` is kept."""
-    return start_job("event_deduplication", with_date_hour(event_logs), warehouse, warehouse.unique_events.upsert, drain=drain)
+    events = event_logs.withColumn("log_date", date_of(F.col("ts")))
+    return start_job("event_deduplication", events, warehouse, warehouse.unique_events.upsert, drain=drain)

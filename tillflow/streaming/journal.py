@@ -5,50 +5,19 @@ key with the batch and lie close to it in time, and recomputes just that part of
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.clock import DAY_MS, date_of, period_of
-from tillflow.operators.keyed import balanced_join, without_key_in
+from tillflow.functions.clock import date_of
+from tillflow.operators.keyed import without_key_in
+from tillflow.session import materialize
+from tillflow.storage.scopes import Scope, Vicinity
 from tillflow.storage.tables import KeyedTable
 from tillflow.storage.warehouse import Warehouse
 
 
-def days_between(start_ms: int, end_ms: int) -> list[date]:
-    """The UTC dates from one instant to another."""
-    return [date(1970, 1, 1) + timedelta(days) for days in range(start_ms // DAY_MS, end_ms // DAY_MS + 1)]
-
-
-class Vicinity:
-    """The periods of time, per key, from ``back`` before to ``ahead`` after those that hold a row of a batch."""
-
-    def __init__(self, batch: DataFrame, keys: Sequence[str], period_ms: int, back: int = 0, ahead: int = 0):
-        self._keys = [*keys, "_period"]
-        self._period_ms = period_ms
-        own = batch.select(*keys, period_of(F.col("ts"), period_ms).alias("_period")).distinct()
-        self._cells = own.withColumn("_period", F.explode(F.sequence(F.col("_period") - back, F.col("_period") + ahead)))
-
-    @cached_property
-    def days(self) -> set[date]:
-        start = F.col("_period") * self._period_ms
-        extents = self._cells.groupBy(date_of(start)).agg(F.min(start), F.max(start) + self._period_ms - 1).collect()
-        return {day for _, first, last in extents for day in days_between(first, last)}
-
-    def narrow(self, rows: DataFrame, at_ms: Column | None = None) -> DataFrame:
-        """The rows whose key and time, ``ts`` unless given, lie in the vicinity."""
-        placed = rows.withColumn("_period", period_of(F.col("ts") if at_ms is None else at_ms, self._period_ms))
-        return balanced_join(placed, self._cells, self._keys, "left_semi").drop("_period")
-
-    def refresh(self, table: KeyedTable, recomputed: DataFrame, at_ms: Column | None = None) -> None:
-        """Replace what a table holds in the vicinity; what is no longer among ``recomputed`` is withdrawn."""
-        stored = table.stored(self.days if table.exists() else None)
-        table.replace(self.narrow(stored, at_ms), self.narrow(recomputed, at_ms))
-
-
 class Journal:
     """The messages a job has processed, stored by the day of their ``ts``; ``identity`` tells them apart."""
 
@@ -60,9 +29,17 @@ class Journal:
         """The sink that keeps the journal."""
         self._table.append(batch.withColumn("journal_date", date_of(F.col("ts"))), merge_copies=False)
 
-    def recall(self, batch: DataFrame, vicinity: Vicinity | None = None) -> DataFrame:
-        """A batch with the earlier messages of a vicinity, or with all. The batch need not be recorded yet."""
+    def recall(self, batch: DataFrame, scope: Scope) -> DataFrame:
+        """A batch together with the earlier messages of a scope. The batch may or may not be recorded already."""
         if not self._table.exists():
             return batch
-        recorded = vicinity.narrow(self._table.read(vicinity.days)) if vicinity else self._table.read()
-        return without_key_in(recorded.drop("journal_date"), batch.select(*self._table.key)).unionByName(batch)
+        earlier = without_key_in(self._table.within(scope).drop("journal_date"), batch.select(*self._table.key))
+        return materialize(earlier).unionByName(batch)
+
+
+def refresh(table: KeyedTable, affected: Vicinity, recomputed: DataFrame) -> None:
+    """Replace the part of a table that a batch affects; what is no longer among ``recomputed`` is withdrawn.
+
+    Results beyond that part rest on only some of their messages and are ignored. A job's first batch has none.
+    """
+    table.replace(affected, affected.narrow(recomputed) if table.exists() else recomputed)

@@ -1,5 +1,6 @@
 """What a bounded wait costs: rows dropped and state held, batch by batch."""
 
+import math
 from collections.abc import Callable, Iterable
 from datetime import datetime
 
@@ -12,6 +13,7 @@ from tillflow.functions.clock import arrival_ms
 from tillflow.session import new_work_folder
 from tillflow.storage.folders import make_folder
 
+_STATE_ROWS_PER_PARTITION = 250_000
 _COUNTS = ("batch_id", "input_rows", "dropped_late", "state_rows_held", "state_rows_released")
 _REPORT = pa.schema([*((name, pa.int64()) for name in _COUNTS), ("watermark", pa.timestamp("us", "UTC"))])
 
@@ -34,17 +36,19 @@ def batch_report(spark: SparkSession, progress: Iterable[StreamingQueryProgress]
     return spark.createDataFrame(pa.Table.from_pylist(executed, _REPORT))
 
 
-def replay(history: DataFrame, job: Callable[[DataFrame], DataFrame], output_mode: str, loads: int) -> DataFrame:
+def replay(history: DataFrame, job: Callable[[DataFrame], DataFrame], output_mode: str, loads: int = 3) -> DataFrame:
     """Stream stored messages through ``job`` in the order they arrived, and report on its batches.
 
-    The messages come in ``loads`` equal spans of time. A watermark moves only between batches, so more
-    loads come closer to what the job would have dropped live.
+    The messages come in at least ``loads`` equal spans of time, and in more where one load would outgrow the
+    state store. A watermark moves only between batches, so more loads come closer to the live job's losses.
     """
     spark = history.sparkSession
-    first, last = history.agg(F.min(arrival_ms()), F.max(arrival_ms())).first()
-    if first is None:
+    messages, first, last = history.agg(F.count("*"), F.min(arrival_ms()), F.max(arrival_ms())).first()
+    if not messages:
         return batch_report(spark, [])
-    folder, span = new_work_folder(spark), (last - first) // loads + 1
+    load_size = _STATE_ROWS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    span = (last - first) // max(loads, math.ceil(messages / load_size)) + 1
+    folder = new_work_folder(spark)
     make_folder(spark, f"{folder}/landing")
     results = job(spark.readStream.schema(history.schema).parquet(f"{folder}/landing"))
     writer = results.writeStream.format("noop").outputMode(output_mode).trigger(availableNow=True)

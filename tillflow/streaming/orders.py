@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.analytics.revenue import hourly_revenue
 from tillflow.functions.numbers import money
 from tillflow.functions.text import mask_phone
-from tillflow.operators.keyed import with_key_in
 from tillflow.records import changes
 from tillflow.records.messages import WRITE_ORDER
 from tillflow.records.orders import clean_orders, clean_users
 from tillflow.records.rejects import rejected_messages
-from tillflow.storage.tables import days_in
+from tillflow.session import materialize
+from tillflow.storage.scopes import Matching
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.runner import start_job
 
@@ -31,16 +31,15 @@ def start_user_store(user_info: DataFrame, warehouse: Warehouse, *, drain: bool
 
 def start_live_revenue(order_info: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
     """Keep order count and amount per hour. Each batch re-adds the hours that its orders are or ever were in."""
-    hour = ["create_date", "create_hour"]
     schema = "id STRING, seq BIGINT, pos INT, total_amount DECIMAL(18,2), create_date DATE, create_hour STRING"
     amounts = warehouse.keyed_table("journals/live_revenue", schema, ["id"], day="create_date", version=WRITE_ORDER)
     totals = warehouse.hourly_revenue
 
     def update(orders: DataFrame) -> None:
         amounts.upsert(orders)
-        touched = with_key_in(amounts.history(), orders.select("id")).select(*hour)
-        current = with_key_in(amounts.read(days_in(touched, "create_date")), touched)
-        totals.replace(with_key_in(totals.stored(), touched), hourly_revenue(current))
+        versions = amounts.history(Matching(orders.select("id")))
+        hours = materialize(versions.select("create_date", "create_hour").distinct())
+        totals.replace(Matching(hours), hourly_revenue(amounts.within(Matching(hours, day="create_date"))))
 
     return start_job("live_revenue", clean_orders(order_info).select(*amounts.columns), warehouse, update, drain=drain)
 

@@ -28,27 +28,28 @@ def _run_stages(warehouse: Warehouse, drain: bool, *stages: Callable[..., Stream
 
 def run_actives_path(collector_lines: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> list[StreamingQuery]:
     """From raw log lines to the first-launch table."""
-    collect = partial(start_log_collection, collector_lines)
-    return _run_stages(warehouse, drain, collect, partial(start_daily_actives, routed_stream(warehouse, "startup_logs")))
+    consume = partial(start_daily_actives, routed_stream(warehouse, "startup_logs"))
+    return _run_stages(warehouse, drain, partial(start_log_collection, collector_lines), consume)
 
 
 def run_alerts_path(collector_lines: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> list[StreamingQuery]:
     """From raw log lines to stored coupon alerts."""
-    collect = partial(start_log_collection, collector_lines)
-    return _run_stages(warehouse, drain, collect, partial(start_coupon_alerts, routed_stream(warehouse, "event_logs")))
+    consume = partial(start_coupon_alerts, routed_stream(warehouse, "event_logs"))
+    return _run_stages(warehouse, drain, partial(start_log_collection, collector_lines), consume)
 
 
 def run_revenue_path(change_feed: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> list[StreamingQuery]:
     """From the change feed to the masked order table."""
-    capture = partial(start_change_capture, change_feed)
-    return _run_stages(warehouse, drain, capture, partial(start_order_store, routed_stream(warehouse, "order_info")))
+    consume = partial(start_order_store, routed_stream(warehouse, "order_info"))
+    return _run_stages(warehouse, drain, partial(start_change_capture, change_feed), consume)
 
 
 def run_users_and_sales(
     order_info: DataFrame, order_detail: DataFrame, user_info: DataFrame, warehouse: Warehouse, *, drain: bool = False
 ) -> list[StreamingQuery]:
     """From the three routed database streams to the user table and then the sale table."""
-    return _run_stages(warehouse, drain, partial(start_user_store, user_info), partial(start_sales, order_info, order_detail))
+    keep_users, keep_sales = partial(start_user_store, user_info), partial(start_sales, order_info, order_detail)
+    return _run_stages(warehouse, drain, keep_users, keep_sales)
 
 
 def run_sales_path(change_feed: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> list[StreamingQuery]:

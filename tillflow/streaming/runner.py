@@ -1,5 +1,6 @@
 """How every streaming job is started and how it handles a batch."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.session import side_by_side
+from tillflow.session import short_lived_work, side_by_side
 from tillflow.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 BATCH_INTERVAL = "5 seconds"
 
 # Spark turns adaptive execution off for stateful streams, but the batch jobs in their sinks need it against
@@ -36,14 +39,16 @@ def start_job(
         stream = stream.unionByName(rejects.select(F.struct("*").alias("_reject")), allowMissingColumns=True)
     is_reject = F.lit(False) if rejects is None else F.col("_reject").isNotNull()
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
-        with _overridden(batch.sparkSession, _SINK_SETTINGS), _cached(prepare(batch)) as rows:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with _overridden(spark, _SINK_SETTINGS), short_lived_work(spark), _cached(prepare(batch)) as rows:
             accepted, rejected = rows.agg(F.count_if(~is_reject), F.count_if(is_reject)).first()
             writes = [partial(sink, rows.where(~is_reject).drop("_reject")) for sink in sinks if accepted]
             if rejected:
                 writes.append(partial(warehouse.quarantine(name).append, rows.where(is_reject).select("_reject.*")))
             if writes:
-                side_by_side(batch.sparkSession, *writes)
+                side_by_side(spark, *writes)
+        logger.info("%s: batch %d done, %d rows taken, %d refused", name, batch_id, accepted, rejected)
 
     trigger = {"availableNow": True} if drain else {"processingTime": BATCH_INTERVAL}
     return (

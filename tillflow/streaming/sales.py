@@ -1,26 +1,29 @@
 """Jobs that join the order and order-line streams. Either side may come first, in any batch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.analytics import sales
 from tillflow.analytics.sales import JOIN_WAIT_SECONDS, LINE, ORDER, PAIR_VERSION
 from tillflow.functions.clock import SECOND_MS, arrival_date, arrival_ms
-from tillflow.operators.keyed import latest_per_key, stack, with_key_in
+from tillflow.operators.keyed import latest_per_key, stack
 from tillflow.records.messages import WRITE_ORDER
 from tillflow.records.orders import clean_lines, clean_orders, clean_users
 from tillflow.records.rejects import rejected_messages
+from tillflow.session import materialize
+from tillflow.storage.scopes import Matching, Vicinity
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming.journal import Journal, Vicinity
+from tillflow.streaming.journal import Journal, refresh
 from tillflow.streaming.runner import start_job
 
 _PROFILE = "profile"
-_IDENTITY = ["side", *WRITE_ORDER]
+_IDENTITY = ["ts", "side", *WRITE_ORDER]
 
 
-def _as_side(side: str, messages: DataFrame, *fields) -> DataFrame:
-    return messages.select(F.lit(side).alias("side"), *WRITE_ORDER, "arrival_ts", arrival_ms().alias("ts"), "id", *fields)
+def _as_side(side: str, messages: DataFrame, *fields: str) -> DataFrame:
+    labelled = messages.withColumns({"side": F.lit(side), "ts": arrival_ms()})
+    return labelled.select(*_IDENTITY, "arrival_ts", "id", *fields)
 
 
 def _of_side(side: str, messages: DataFrame) -> DataFrame:
@@ -36,14 +39,18 @@ def _both_sides(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:
     )
 
 
-def _within(batch: DataFrame, waits: int, wait_seconds: int) -> Vicinity:
-    return Vicinity(batch, ["order_id"], wait_seconds * SECOND_MS, back=waits, ahead=waits)
+def _within(batch: DataFrame, waits: int, wait_seconds: int, at_ms: Column | str = "ts") -> Vicinity:
+    return Vicinity(batch, ["order_id"], wait_seconds * SECOND_MS, back=waits, ahead=waits, at_ms=at_ms)
 
 
-def _new_pairs(journal: Journal, batch: DataFrame, wait_seconds: int) -> DataFrame:
-    """Every sale that the batch creates or improves, among some that are already known."""
+def _with_partners(journal: Journal, batch: DataFrame, wait_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The orders and the lines of a batch, with all earlier ones that could pair with them."""
     nearby = journal.recall(batch, _within(batch, 1, wait_seconds))
-    return sales.pair_within(_of_side(ORDER, nearby), _of_side(LINE, nearby), wait_seconds)
+    return _of_side(ORDER, nearby), _of_side(LINE, nearby)
+
+
+def _buyers_of(orders: DataFrame) -> Matching:
+    return Matching(orders.select(F.col("user_id").alias("id")))
 
 
 def start_sales(
@@ -60,8 +67,9 @@ def start_sales(
     rejects = rejected_messages(order_info=order_info, order_detail=order_detail)
 
     def store(batch: DataFrame) -> None:
-        pairs = _new_pairs(journal, batch, wait_seconds)
-        warehouse.sales.upsert(sales.with_current_profile(pairs, warehouse.users.read()))
+        orders, lines = _with_partners(journal, batch, wait_seconds)
+        buyers = warehouse.users.within(_buyers_of(orders))
+        warehouse.sales.upsert(sales.with_current_profile(sales.pair_messages(orders, lines, wait_seconds), buyers))
 
     return start_job(job, stream, warehouse, store, journal.record, rejects=rejects, drain=drain)
 
@@ -76,13 +84,13 @@ def start_join_timeouts(
 ) -> StreamingQuery:
     """Keep the list of orders and lines without a partner. A message is listed at once, and withdrawn if one comes."""
     job = "join_timeouts"
-    stream = _both_sides(order_info, order_detail).select(*_IDENTITY, "arrival_ts", "ts", "id", "order_id")
+    stream = _both_sides(order_info, order_detail).select(*_IDENTITY, "arrival_ts", "id", "order_id")
     journal = Journal(warehouse, job, stream.schema, _IDENTITY)
 
     def update(batch: DataFrame) -> None:
         alone = sales.unpaired(journal.recall(batch, _within(batch, 2, wait_seconds)), wait_seconds)
-        dated = alone.withColumn("arrival_date", arrival_date())
-        _within(batch, 1, wait_seconds).refresh(warehouse.unpaired_messages, dated, arrival_ms())
+        affected = _within(batch, 1, wait_seconds, at_ms=arrival_ms())
+        refresh(warehouse.unpaired_messages, affected, alone.withColumn("arrival_date", arrival_date()))
 
     return start_job(job, stream, warehouse, update, journal.record, drain=drain)
 
@@ -110,15 +118,19 @@ def start_buyer_repair(
     def profiles_in(batch: DataFrame) -> DataFrame:
         return _of_side(_PROFILE, batch).select(*profiles.columns)
 
+    def with_sales_to_revisit(pairs: DataFrame, new_profiles: DataFrame) -> DataFrame:
+        revisited = table.history(Matching(new_profiles.select(F.col("id").alias("user_id"))))
+        affected = materialize(stack(pairs, revisited).select(*pair))
+        versions = stack(affected, table.history(Matching(affected.select("order_detail_id")))).select(*pair)
+        return materialize(latest_per_key(versions, ["order_detail_id"], PAIR_VERSION))
+
     def update(batch: DataFrame) -> None:
-        pairs = _new_pairs(message_journal, messages_in(batch), wait_seconds).select(*pair)
+        pairs = sales.pair_within(*_with_partners(message_journal, messages_in(batch), wait_seconds), wait_seconds)
+        known_profiles = profiles_in(batch)
         if table.exists():
-            known = table.history().select(*pair)
-            affected = stack(pairs, with_key_in(known, profiles_in(batch).select(F.col("id").alias("user_id"))))
-            versions = stack(affected, with_key_in(known, affected.select("order_detail_id")))
-            pairs = latest_per_key(versions, ["order_detail_id"], PAIR_VERSION)
-        repaired = sales.with_repaired_profile(pairs, profile_journal.recall(profiles_in(batch)))
-        table.replace(with_key_in(table.stored(), pairs.select("order_detail_id")), repaired)
+            pairs = with_sales_to_revisit(pairs, known_profiles)
+            known_profiles = profile_journal.recall(known_profiles, _buyers_of(pairs))
+        table.replace(Matching(pairs.select("order_detail_id")), sales.with_repaired_profile(pairs, known_profiles))
 
     return start_job(
         job,
