@@ -14,7 +14,8 @@ _MOMENTS = [-4 * DAY, 0, 12 * HOUR, DAY, 3 * DAY, 9 * DAY + 7 * HOUR]
 _DELAYS = [0, 0, 0, -2, 0.000_5, 5, 5.001, 600, 600.000_001, HOUR + 1, 2 * DAY]
 _AMOUNTS = ["10.00", "10.00", "20.00", "0.10", " 7.5 ", "-10.00", "0", None, "", "N/A", "1,299.00"]
 _BAD_TIMES = [None, "", "0000-00-00 00:00:00", "2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-03-01T10:00:00"]
-_BIRTHDAYS = ["2004-03-06", "2004-03-07", "1994-03-09", "1994-03-10", "1900-01-01", "2030-01-01", "2004/03/01", "", None]
+_BIRTHDAYS_AT_BAND_EDGES = ["2004-03-06", "2004-03-07", "1994-03-09", "1994-03-10"]
+_BIRTHDAYS = [*_BIRTHDAYS_AT_BAND_EDGES, "1900-01-01", "2030-01-01", "2004/03/01", "", None]
 _NAMES = ["无线耳机", "耳机 无线 PRO", "线无机耳 pro pro", "保温水杯", "水杯 保温 350ml", "𠮷 Café-ＰＲＯ🎧", "***", "", None]
 _KEYWORDS = ["耳机无线", "无线", "水杯", "保温水杯", "PRO", "pro 耳机 耳机", "café", "cafe", "ｐｒｏ", "𠮷", "pr", "+", "", None]
 _WORDS = ["无线", "耳机", "耳机", "保温", "保温水杯", "水杯", "线无机", " 机耳", "Pro", "杯", "", None]
@@ -39,14 +40,16 @@ class _Dice(random.Random):
 def _launch(dice: _Dice) -> dict:
     second = dice.second()
     fields = {name: dice.choice(["a", "A", "b", "", None]) for name in ("area", "os", "ch", "vs")}
-    return launch(0, dice.key(25, "d"), second, uid=dice.key(40), arrival_ts=at(second + dice.choice(_DELAYS)), **fields)
+    row = launch(0, dice.key(25, "d"), second, uid=dice.key(40), **fields)
+    return row | {"arrival_ts": at(second + dice.choice(_DELAYS))}
 
 
 def _event(dice: _Dice) -> dict:
     second = dice.second(step=dice.choice([0.25, 5, 10]))
     evid = dice.choices(["coupon", "clickItem", "addCart", "COUPON", "clickItem ", None], [75, 2, 14, 3, 3, 3])[0]
     fields = {"pgid": dice.key(5), "npgid": dice.key(12), "itemid": dice.key(12)}
-    return event(0, dice.key(14, "d"), second, evid, dice.key(14), arrival_ts=at(second + dice.choice(_DELAYS)), **fields)
+    row = event(0, dice.key(14, "d"), second, evid, dice.key(14), **fields)
+    return row | {"arrival_ts": at(second + dice.choice(_DELAYS))}
 
 
 def _order(dice: _Dice) -> dict:

@@ -43,8 +43,8 @@ def event(seq: int, mid: str | None, second: float, evid: str | None, uid: str |
 
 
 def order(seq: int, order_id: str | None, second: float, amount: str | None = "10.00", **fields) -> dict:
-    created = f"{at(second):%Y-%m-%d %H:%M:%S}"
-    return {"seq": seq, "arrival_ts": at(second), "id": order_id, "create_time": created, "total_amount": amount} | fields
+    body = {"id": order_id, "create_time": f"{at(second):%Y-%m-%d %H:%M:%S}", "total_amount": amount}
+    return {"seq": seq, "arrival_ts": at(second)} | body | fields
 
 
 def line(seq: int, line_id: str | None, order_id: str | None, second: float = 0, **fields) -> dict:

@@ -2,10 +2,12 @@
 
 from functools import partial
 
+import pytest
+
 from tests.awkward_inputs import awkward_inputs
 from tests.comparison import assert_same_rows, stated_result
 from tests.rows import DAY, HOUR, at, event, input_frame, launch, line, order, tuples, write_inputs
-from tillflow.abuse.rule import STANDARD_RULE
+from tillflow.abuse.rule import BURST_RULE, STANDARD_RULE
 from tillflow.analytics.sales import SALE_COLUMNS
 from tillflow.sources.files import stream_input
 from tillflow.streaming import bounded, monitor
@@ -20,13 +22,24 @@ def test_an_earlier_launch_counts_only_within_the_lateness(spark, warehouse, tmp
     assert tuples(warehouse.first_launches.read(), "seq", "log_hour") == [(2, "09")]
 
 
-def test_closed_windows_give_the_exact_alerts(spark, warehouse, tmp_path):
+@pytest.mark.parametrize(
+    "rule, query", [(STANDARD_RULE, "coupon_alert_stream"), (BURST_RULE, "coupon_burst_alert_stream")]
+)
+def test_closed_windows_give_the_exact_alerts(spark, warehouse, tmp_path, rule, query):
     closes_all_windows = event(0, "later", 99 * DAY, "addCart")
     data_dir = write_inputs(tmp_path, event_logs=[*awkward_inputs()["event_logs"], closes_all_windows])
     events = stream_input(spark, data_dir, "event_logs")
-    bounded.start_bounded_coupon_alerts(events, warehouse, drain=True).awaitTermination()
-    stored = warehouse.alerts(STANDARD_RULE.label).read().drop("dt")
-    assert_same_rows(stored, stated_result("coupon_alert_stream", data_dir))
+    bounded.start_bounded_coupon_alerts(events, warehouse, rule=rule, drain=True).awaitTermination()
+    assert_same_rows(warehouse.alerts(rule.label).read().drop("dt"), stated_result(query, data_dir))
+
+
+def test_a_resent_event_is_stored_once_and_a_late_one_not_at_all(spark, warehouse, tmp_path):
+    first = [event(1, None, HOUR, "coupon"), event(2, "d", HOUR, "coupon")]
+    second = [event(3, None, HOUR, "coupon"), event(4, "d", HOUR, "coupon", pgid="7"), event(5, "d", 0, "coupon")]
+    for batch in (first, second):
+        events = stream_input(spark, write_inputs(tmp_path, event_logs=batch), "event_logs")
+        bounded.start_bounded_event_deduplication(events, warehouse, drain=True).awaitTermination()
+    assert tuples(warehouse.unique_events.read(), "seq") == [(1,), (2,), (4,)]
 
 
 def test_the_stream_stream_join_gives_the_exact_sales_and_forgets_old_messages(spark, warehouse, tmp_path):

@@ -88,7 +88,8 @@ def test_a_live_lookup_keeps_the_profile_it_found(deliver):
 
 
 def test_daily_loads_take_only_new_loads_and_survive_a_stop(spark, warehouse, monkeypatch):
-    launches = [launch(1, "a", 10 * HOUR), *(launch(n, mid, HOUR, arrival_ts=at(DAY)) for n, mid in [(2, "a"), (3, "b")])]
+    next_load = [launch(2, "a", HOUR, arrival_ts=at(DAY)), launch(3, "b", HOUR, arrival_ts=at(DAY))]
+    launches = [launch(1, "a", 10 * HOUR), *next_load]
     loads.apply_launch_loads(input_frame(spark, "startup_logs", launches), warehouse, through=date(2024, 3, 1))
     assert tuples(warehouse.loaded_launches.read(), "mid", "seq") == [("a", 1)]
 

@@ -41,7 +41,8 @@ def test_live_actives_resume_with_their_sketches(spark, warehouse, tmp_path, mon
     first = [launch(i, f"d{i}", 1) for i in range(20_000)] + [launch(-1, "", 90 * HOUR)]
     approx_live_actives_stream(spark, write_inputs(tmp_path, startup_logs=first))
     late = [event(i, f"d{i}", 2, "addCart") for i in range(10_000, 30_000)]
-    windows = {row[0]: row[1:] for row in tuples(approx_live_actives_stream(spark, write_inputs(tmp_path, event_logs=late)))}
+    resumed = approx_live_actives_stream(spark, write_inputs(tmp_path, event_logs=late))
+    windows = {row[0]: row[1:] for row in tuples(resumed)}
     assert len(windows) == 12
     assert windows[ms(HOUR)] == (40_000, pytest.approx(30_000, rel=0.05))
     assert windows[ms(91 * HOUR)] == (1, 1)
@@ -79,13 +80,15 @@ def test_heavy_devices(spark, data_dir):
 
 
 def test_heavy_devices_among_more_than_the_sketch_can_track(spark, tmp_path):
-    claims = [event(i, "heavy" if i % 100 == 0 else "light" if i % 210 == 1 else str(i), 1, "coupon") for i in range(50_000)]
+    devices = ("heavy" if i % 100 == 0 else "light" if i % 210 == 1 else str(i) for i in range(50_000))
+    claims = [event(seq, mid, 1, "coupon") for seq, mid in enumerate(devices)]
     _assert_heavy_devices(spark, write_inputs(tmp_path, event_logs=claims))
 
 
 def test_seen_filter(spark, data_dir):
     flags = {(day.toordinal(), mid): seen for day, mid, seen in approx_seen_filter(spark, data_dir).collect()}
-    assert set(flags) == {(day.toordinal(), mid) for day, mid in exact_rows("SELECT log_date, mid FROM launches", data_dir)}
+    launched = exact_rows("SELECT log_date, mid FROM launches", data_dir)
+    assert set(flags) == {(day.toordinal(), mid) for day, mid in launched}
     days = {day for day, _ in flags}
     assert all(seen is True for (day, mid), seen in flags.items() if (day - 1, mid) in flags)
     assert all(seen is False for (day, _), seen in flags.items() if day - 1 not in days)

@@ -36,7 +36,9 @@ def test_abuse_scores_predict_later_verdicts(spark, data_dir):
 
 def test_return_scores_predict_the_next_week(spark, data_dir):
     scored = queries.device_return_scores(spark, data_dir).toPandas()
-    last_dates = exact_rows("SELECT mid, max(log_date) FROM launches WHERE log_date < '2024-03-04' GROUP BY mid", data_dir)
+    last_dates = exact_rows(
+        "SELECT mid, max(log_date) FROM launches WHERE log_date < '2024-03-04' GROUP BY mid", data_dir
+    )
     returned = exact_rows("SELECT mid FROM launches WHERE log_date BETWEEN '2024-03-04' AND '2024-03-10'", data_dir)
     assert sorted(zip(scored.mid, scored.last_date)) == sorted(last_dates)
     assert _area_under_roc(scored.score, scored.mid.isin([mid for (mid,) in returned])) >= 0.72
@@ -59,7 +61,8 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_data, size):
 def test_segments_are_compact(spark, sample_data, size):
     data_dir, habits = str(sample_data / size), ["recency_days", "order_count", "amount"]
     segmented = queries.buyer_segments(spark, data_dir)
-    assert_same_rows(segmented.drop("segment"), stated_result("buyer_value_profiles", data_dir).select(["user_id", *habits]))
+    profiles = stated_result("buyer_value_profiles", data_dir)
+    assert_same_rows(segmented.drop("segment"), profiles.select(["user_id", *habits]))
     buyers = segmented.toPandas()
     points = np.log1p(buyers[habits].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
@@ -127,7 +130,8 @@ def test_a_surge_and_an_outage_are_the_only_anomalies(spark, tmp_path):
 
     visits = [(ch, hour, n) for ch in "ab" for hour in range(21 * 24) for n in range(devices(ch, hour))]
     launches = [launch(seq, f"{ch}{n}", hour * HOUR, ch=ch) for seq, (ch, hour, n) in enumerate(visits)]
-    orders = [order(hour, str(hour), hour * HOUR, "900" if hour == 100 else "10", province_id="7") for hour in range(504)]
+    amounts = ("900" if hour == 100 else "10" for hour in range(21 * 24))
+    orders = [order(hour, str(hour), hour * HOUR, amount, province_id="7") for hour, amount in enumerate(amounts)]
     hours = queries.metric_anomalies(spark, write_inputs(tmp_path, startup_logs=launches, order_info=orders))
     flagged = hours.where("is_anomaly AND dimension != 'all'").withColumn("up", F.col("deviation") > 0)
     assert tuples(flagged, "segment", "dt", "hour_of_day", "up") == [
@@ -140,9 +144,10 @@ def test_a_surge_and_an_outage_are_the_only_anomalies(spark, tmp_path):
 def test_words_withheld_from_the_dictionary_are_rediscovered(spark, tmp_path):
     qualities, things = ["无线", "防水", "便携", "折叠"], ["耳机", "台灯", "书架", "收纳包", "雨伞"]
     names = [f"V{model} {quality}{thing}" for quality in qualities for thing in things for model in range(3)]
+    sold = [*names, *names[:1] * 50, "", None]
     data_dir = write_inputs(
         tmp_path,
-        order_detail=[line(seq, "1", "1", sku_name=name) for seq, name in enumerate([*names, *names[:1] * 50, "", None])],
+        order_detail=[line(seq, "1", "1", sku_name=name) for seq, name in enumerate(sold)],
         search_requests=[{"request_id": 1, "keyword": "书架"}, {"request_id": 2}],
         search_words=[{"word": word} for word in ["无线", "防水", "耳机", " 台灯", "雨伞", None]],
     )

@@ -24,7 +24,8 @@ def test_distance_to_confirmed_abuse(spark, data_dir):
 
 def test_core_of_coupon_claims(spark, data_dir):
     links = exact_rows("SELECT mid, uid FROM device_events WHERE evid = 'coupon' AND uid IS NOT NULL", data_dir)
-    members = Counter(end for link in brute_force.dense_core(set(links), 3, 2) for end in zip(("device", "account"), link))
+    core = brute_force.dense_core(set(links), 3, 2)
+    members = Counter(end for link in core for end in zip(("device", "account"), link))
     assert tuples(dense_abuse_core(spark, data_dir)) == sorted((*member, count) for member, count in members.items())
 
 

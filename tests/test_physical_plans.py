@@ -5,11 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import frame, tuples
-from tillflow.analytics.sales import SALE_COLUMNS, join_lines
+from tillflow.analytics.sales import join_lines
 from tillflow.plans.catalog import QUERIES
 from tillflow.plans.inputs import Inputs
-from tillflow.search.answers import result_pages
 
 
 def _executed_plan(rows, capsys) -> str:
@@ -33,7 +31,7 @@ def test_the_lines_of_a_hot_order_are_joined_by_several_tasks(spark, sample_data
     assert "skew=true" in _executed_plan(join_lines(inputs.orders, lines), capsys)
 
 
-def test_versions_are_thinned_before_the_shuffle_and_only_needed_columns_are_read(spark, sample_data, configure, capsys):
+def test_versions_are_thinned_before_the_shuffle_and_scans_are_pruned(spark, sample_data, configure, capsys):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = _executed_plan(QUERIES["approx_order_quantiles"](spark, str(sample_data / "sf0.001")), capsys)
     assert re.search(r"WindowGroupLimit .*Partial", plan)
@@ -47,13 +45,3 @@ def test_versions_are_thinned_before_the_shuffle_and_only_needed_columns_are_rea
 def test_joins_are_on_equal_keys_and_no_python_runs_per_row(spark, sample_data, capsys, name):
     plan = _executed_plan(QUERIES[name](spark, str(sample_data / "sf0.001")), capsys)
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|SinglePartition", plan)
-
-
-def test_a_page_deep_inside_a_best_seller(spark):
-    columns = dict.fromkeys(SALE_COLUMNS, F.lit("")) | {
-        "order_detail_id": F.format_string("%06d", "id"),
-        "sku_name": F.when(F.col("id") < 10, "long lamp name").otherwise("lamp"),
-    }
-    requests = frame(spark, "request_id INT, dt STRING, keyword STRING, startpage INT, page_size INT", [(1, "", "lamp", 16_664, 3)])
-    page = result_pages(spark.range(50_000).withColumns(columns), requests)
-    assert tuples(page, "place", "order_detail_id") == [(49_990, "049999"), (49_991, "000000"), (49_992, "000001")]

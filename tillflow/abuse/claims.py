@@ -7,13 +7,18 @@ from tillflow.operators.keyed import top_per_key
 from tillflow.operators.temporal import with_best_in_range
 from tillflow.records.messages import WRITE_ORDER
 
+_HOUR = ("log_date", "log_hour")
 
-def hourly_top_items(claims: DataFrame, limit: int) -> DataFrame:
-    """Each hour's ``limit`` items whose coupons were claimed by most accounts, then most often."""
-    counted = claims.groupBy("log_date", "log_hour", "itemid").agg(
-        F.countDistinct("uid").alias("accounts"), F.count("*").alias("claims")
-    )
-    return top_per_key(counted, ["log_date", "log_hour"], [F.desc("accounts"), F.desc("claims"), "itemid"], limit)
+
+def hourly_item_counts(claims: DataFrame) -> DataFrame:
+    """Per hour and item, the different accounts that claimed its coupon and all their claims."""
+    return claims.groupBy(*_HOUR, "itemid").agg(F.countDistinct("uid").alias("accounts"), F.count("*").alias("claims"))
+
+
+def hourly_top_items(counts: DataFrame, limit: int) -> DataFrame:
+    """Each hour's ``limit`` items claimed by most accounts, then most often. An item may come with older counts too."""
+    newest = counts.groupBy(*_HOUR, "itemid").agg(*(F.max(name).alias(name) for name in ("accounts", "claims")))
+    return top_per_key(newest, _HOUR, [F.desc("accounts"), F.desc("claims"), "itemid"], limit)
 
 
 def link_orders(order_versions: DataFrame, claims: DataFrame, look_back_ms: int) -> DataFrame:

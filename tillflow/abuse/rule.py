@@ -55,6 +55,17 @@ def evidence() -> list[Column]:
     ]
 
 
+def listed_evidence(events: Column) -> dict[str, Column]:
+    """The same description, from a window's events gathered in a list in the order they happened."""
+    claims = F.filter(events, lambda event: event["evid"] == COUPON_CLAIM)
+    return {
+        "uids": F.sort_array(F.array_distinct(F.array_compact(claims["uid"]))),
+        "item_ids": F.sort_array(F.array_distinct(F.array_compact(claims["itemid"]))),
+        "events": events["evid"],
+        "viewed": F.exists(events, lambda event: event["evid"].eqNullSafe(ITEM_VIEW)),
+    }
+
+
 def window_profiles(events: DataFrame, window_seconds: int = 300) -> DataFrame:
     """What every device did in each of back-to-back windows, suspicious or not."""
     length = window_seconds * SECOND_MS

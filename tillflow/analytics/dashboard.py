@@ -1,7 +1,6 @@
 """The figures behind the dashboard: daily cards, hourly charts, and how they move from day to day."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,20 +9,20 @@ from tillflow.analytics.activity import daily_actives, hourly_actives, new_devic
 from tillflow.analytics.revenue import hourly_revenue, revenue_by
 from tillflow.functions.clock import HOURS_OF_DAY, arrival_date
 from tillflow.functions.numbers import as_total
-from tillflow.operators.keyed import latest_per_key
+from tillflow.operators.keyed import latest_per_key, stack
 from tillflow.records.messages import WRITE_ORDER
 
 CARD_LABELS = {"dau": "Active devices", "new_mid": "New devices", "order_amount": "Order amount"}
 HOURLY_METRICS = ("dau", "order_amount")
 
 
-def _stack(series: Mapping[str, DataFrame], *keys: str) -> DataFrame:
+def _as_metrics(series: Mapping[str, DataFrame], *keys: str) -> DataFrame:
     """Rows of (metric, keys, value) from frames whose columns are the keys and then the value."""
     named = (
         rows.toDF(*keys, "value").select(F.lit(metric).alias("metric"), *keys, as_total("value").alias("value"))
         for metric, rows in series.items()
     )
-    return reduce(DataFrame.unionByName, named)
+    return stack(*named)
 
 
 def value_map(key: Column, where: Column) -> Column:
@@ -34,7 +33,7 @@ def value_map(key: Column, where: Column) -> Column:
 def _daily_metrics(series: Mapping[str, DataFrame]) -> DataFrame:
     """Every metric on every day that any of them covers, 0 where it has nothing."""
     return (
-        _stack(series, "dt")
+        _as_metrics(series, "dt")
         .groupBy("dt")
         .agg(value_map(F.col("metric"), F.lit(True)).alias("values"))
         .withColumn("metric", F.explode(F.lit(list(series))))
@@ -76,7 +75,7 @@ def hourly_metrics(firsts: DataFrame, orders: DataFrame) -> DataFrame:
         "dau": hourly_actives(firsts).drop("day_devices"),
         "order_amount": hourly_revenue(orders).drop("order_count"),
     }
-    return _stack(series, "dt", "hour")
+    return _as_metrics(series, "dt", "hour")
 
 
 def _shown_twice(hourly: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Getting data in: routing, archiving, decoding, and accounting for what is lost on the way."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +85,14 @@ def lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.measure_lateness({source: Inputs(spark, data_dir).table(source) for source in ingest.LOG_TOPICS})
 
 
+def watermark_loss_sweep(
+    spark: SparkSession, data_dir: str, waits: Sequence[int] = (5, 60, 600, 3600, 86400)
+) -> DataFrame:
+    """How many launches and events a bounded job could lose if it waited for so many seconds."""
+    logs = {source: Inputs(spark, data_dir).table(source) for source in ingest.LOG_TOPICS}
+    return quality.watermark_losses(logs, waits)
+
+
 def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event stream without its resent copies."""
     warehouse = drained(start_event_deduplication, Inputs(spark, data_dir).stream("event_logs"))

@@ -1,15 +1,18 @@
 """Reports on the health of the inputs: what is rejected, what capture drops, and what arrives late."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import HOUR_MS, SECOND_MS, arrival_date, arrival_ms, date_of, real_date
+from tillflow.functions.clock import HOUR_MS, SECOND_MS, arrival_date, arrival_ms, date_of, period_of, real_date
 from tillflow.functions.numbers import money, whole_number
+from tillflow.operators.keyed import balanced_join, stack
+from tillflow.operators.ordered import greatest_before, with_running
 from tillflow.records.messages import BAD_TIME, MALFORMED, NO_KEY, Problems, fatal_problems, problem_names
 
+_BATCHES_PER_SLICE = 10_000
+
 # The fields of each stream that become null when unreadable: problem name, column and its reader.
 _TYPED_FIELDS = {
     "order_info": [("bad_amount", "total_amount", money)],
@@ -34,7 +37,7 @@ def count_problems(streams: Mapping[str, DataFrame]) -> DataFrame:
         )
         for source, messages in streams.items()
     )
-    tallies = reduce(DataFrame.unionByName, judged).distinct().groupBy("source", "arrival_date", "problems").count()
+    tallies = stack(*judged).distinct().groupBy("source", "arrival_date", "problems").count()
     return (
         tallies.withColumn("day_messages", F.sum("count").over(Window.partitionBy("source", "arrival_date")))
         .withColumn("problem", F.explode("problems"))
@@ -57,15 +60,16 @@ def audit_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def _timings(logs: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(*(rows.select(F.lit(source).alias("source"), "arrival_ts", "ts") for source, rows in logs.items()))
+
+
 def measure_lateness(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per log and day, how many rows reached the stream how long after their ``ts``."""
-    stacked = reduce(
-        DataFrame.unionByName,
-        (rows.select(F.lit(source).alias("source"), "arrival_ts", "ts") for source, rows in logs.items()),
-    )
     delay = arrival_ms() - F.col("ts")
     return (
-        stacked.withColumn("log_date", date_of(F.col("ts")))
+        _timings(logs)
+        .withColumn("log_date", date_of(F.col("ts")))
         .groupBy("source", "log_date")
         .agg(
             F.count("*").alias("messages"),
@@ -76,3 +80,27 @@ def measure_lateness(logs: Mapping[str, DataFrame]) -> DataFrame:
             F.max(delay).alias("max_delay_ms"),
         )
     )
+
+
+def watermark_losses(logs: Mapping[str, DataFrame], waits: Sequence[int], batch_seconds: int = 5) -> DataFrame:
+    """Per log and wait in seconds, the rows that a live job with that watermark delay could have dropped.
+
+    Rows are batched by their arrival. One is too late if it lies the wait or more behind the newest ``ts`` of
+    all earlier batches. Spark never drops any other row, so this is the most that the wait can lose.
+    """
+    batched = _timings(logs).withColumn("batch", period_of(arrival_ms(), batch_seconds * SECOND_MS))
+    batches = batched.groupBy("source", "batch").agg(F.max("ts").alias("newest"))
+    slice_of = period_of(F.col("batch"), _BATCHES_PER_SLICE)
+    clocks = with_running(batches, ["source"], ["batch"], slice_of, reached=greatest_before(F.col("newest")))
+
+    def outcome(seconds: int) -> Column:
+        too_late = F.count_if(F.col("ts") <= F.col("reached") - seconds * SECOND_MS)
+        return F.struct(F.lit(seconds).alias("wait_seconds"), too_late.alias("too_late"))
+
+    return (
+        balanced_join(batched, clocks, ["source", "batch"])
+        .groupBy("source")
+        .agg(F.array(*map(outcome, waits)).alias("outcomes"), F.count("*").alias("messages"))
+        .select("source", F.inline("outcomes"), "messages")
+        .withColumn("lost_share", F.col("too_late") / F.col("messages"))
+    )

@@ -59,8 +59,8 @@ def _page_rows(sales: DataFrame, names: DataFrame) -> DataFrame:
         .withColumn("ahead", through - F.col("hits"))
         .where((F.col("ahead") < F.col("last")) & (F.col("ahead") + F.col("hits") > F.col("skipped")))
     )
-    (depth,) = lengths.agg(F.max(F.least("hits", F.col("last") - F.col("ahead")))).first()
-    wanted = balanced_join(names.select("request_id", "token_count", "dt", "sku_name"), lengths, _LENGTH)
+    wanted = materialize(balanced_join(names.select(*_LENGTH, "dt", "sku_name"), lengths, _LENGTH))
+    (depth,) = wanted.agg(F.max(F.least("hits", F.col("last") - F.col("ahead")))).first()
     hits = balanced_join(sales.select(*SALE_COLUMNS), wanted, ["dt", "sku_name"])
     return (
         leading_rows(hits, _LENGTH, ["order_detail_id"], depth or 0)

@@ -19,13 +19,18 @@ def cut_runs(runs: DataFrame, words: DataFrame) -> DataFrame:
 
     The dictionary is joined on its words' first two characters, so it may be of any size.
     """
-    starts = runs.select("run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("start"))
-    openings = starts.withColumn("head", F.substring("run", F.col("start"), 2))
-    candidates = balanced_join(openings, words.withColumn("head", F.substring("word", 1, 2)), ["head"], "left")
-    fitting = F.when(F.substr("run", "start", F.length("word")) == F.col("word"), F.col("word"))
-    longest = candidates.groupBy("run", "start").agg(
-        F.coalesce(F.max(fitting), F.substr("run", "start", F.lit(1))).alias("piece")
+    (longest_word,) = words.agg(F.coalesce(F.max(F.length("word")), F.lit(1))).first()
+    # Each position carries only the few characters that a word could cover; the run itself travels once.
+    ahead = F.array_join(F.slice("characters", F.col("start"), longest_word), "")
+    openings = (
+        runs.select("run", F.sha2("run", 256).alias("run_id"), F.split("run", "").alias("characters"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("characters"))))
+        .select("run_id", F.when(F.col("start") == 1, F.col("run")).alias("run"), "start", ahead.alias("ahead"))
+        .withColumn("head", F.substring("ahead", 1, 2))
     )
+    candidates = balanced_join(openings, words.withColumn("head", F.substring("word", 1, 2)), ["head"], "left")
+    fitting = F.when(F.startswith("ahead", "word"), F.col("word")).otherwise(F.substring("ahead", 1, 1))
+    longest = candidates.groupBy("run_id", "start").agg(F.max("run").alias("run"), F.max(fitting).alias("piece"))
 
     def take(state: Column, option: Column) -> Column:
         taken = F.struct(
@@ -36,7 +41,8 @@ def cut_runs(runs: DataFrame, words: DataFrame) -> DataFrame:
 
     options = F.sort_array(F.collect_list(F.struct("start", "piece")))
     nothing_taken = F.struct(F.lit(1).alias("next"), F.array().cast("array<string>").alias("pieces"))
-    return longest.groupBy("run").agg(F.aggregate(options, nothing_taken, take)["pieces"].alias("pieces"))
+    pieces = F.aggregate(options, nothing_taken, take)["pieces"]
+    return longest.groupBy("run_id").agg(F.max("run").alias("run"), pieces.alias("pieces")).drop("run_id")
 
 
 def han_words(texts: DataFrame, words: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.abuse.rule import RULE_COLUMNS, STANDARD_RULE, CouponRule, as_alerts, evidence
+from tillflow.abuse.rule import RULE_COLUMNS, STANDARD_RULE, CouponRule, as_alerts, listed_evidence
 from tillflow.analytics.activity import LAUNCH_ORDER
 from tillflow.analytics.sales import JOIN_WAIT_SECONDS, line_side, order_side, with_current_profile
-from tillflow.functions.clock import with_date_hour
+from tillflow.functions.clock import MINUTE_MS, period_of, with_date_hour
 from tillflow.records.app_logs import clean_events, clean_launches
 from tillflow.records.orders import clean_lines, clean_orders
 from tillflow.records.rejects import rejected_messages
@@ -47,14 +47,29 @@ def first_launch_updates(startup_logs: DataFrame, lateness: str = DEFAULT_LATENE
 
 
 def closed_window_alerts(event_logs: DataFrame, rule: CouponRule, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """For append mode: an alert for each window that breaks the rule, once no event can join it any more."""
+    """For append mode: an alert for each window that breaks the rule, once its whole minute is closed.
+
+    All windows that end in the same minute share one state row per device, which holds the events of the span
+    they cover. Under the standard rule an event is thus held six times instead of thirty.
+    """
+    length, slide = rule.windows.length_ms, rule.windows.slide_ms
+    span = F.window("time", f"{rule.window_seconds + 60} seconds", "60 seconds", f"{-rule.window_seconds % 60} seconds")
+    minute_end, window_end = F.unix_millis("window.end"), F.col("window_end")
+    slides = F.sequence(period_of(minute_end - MINUTE_MS, slide), period_of(minute_end - 1, slide))
+    in_window = F.filter("held", lambda event: (event["ts"] >= window_end - length) & (event["ts"] < window_end))
+    enough_accounts = F.size(listed_evidence(F.col("held"))["uids"]) >= rule.min_accounts
     profiles = (
         _admitted(clean_events(event_logs).select(*RULE_COLUMNS), lateness)
-        .groupBy(F.window("time", f"{rule.window_seconds} seconds", f"{rule.slide_seconds} seconds"), "mid")
-        .agg(*evidence())
-        .withColumn("window_end", F.unix_millis("window.end"))
+        .groupBy(span, "mid")
+        .agg(F.sort_array(F.collect_list(F.struct("ts", "seq", "evid", "uid", "itemid"))).alias("held"))
+        .where(enough_accounts)
+        .withColumn("slide", F.explode(slides))
+        .withColumn("window_end", F.col("slide") * slide)
+        .where(window_end >= minute_end - MINUTE_MS)
+        .withColumn("held", in_window)
+        .withColumns(listed_evidence(F.col("held")))
     )
-    return as_alerts(profiles.where((F.size("uids") >= rule.min_accounts) & ~F.col("viewed")))
+    return as_alerts(profiles.where(enough_accounts & ~F.col("viewed")))
 
 
 def start_bounded_daily_actives(
@@ -82,7 +97,7 @@ def start_bounded_coupon_alerts(
     lateness: str = DEFAULT_LATENESS,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Keep one alert per device and minute. Alerts come ``lateness`` after their window, and are never withdrawn."""
+    """Keep one alert per device and minute. Alerts come ``lateness`` after their minute, and are never withdrawn."""
     alerts, sink = closed_window_alerts(event_logs, rule, lateness), warehouse.alerts(rule.label).upsert
     rejects = rejected_messages(event_logs=event_logs)
     return start_job(f"bounded_coupon_alerts_{rule.label}", alerts, warehouse, sink, rejects=rejects, drain=drain)

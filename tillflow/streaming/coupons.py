@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.abuse.claims import hourly_top_items, link_orders
+from tillflow.abuse.claims import hourly_item_counts, hourly_top_items, link_orders
 from tillflow.abuse.rule import BURST_RULE, RULE_COLUMNS, STANDARD_RULE, CouponRule, alerts, is_claim
 from tillflow.functions.clock import HOUR_MS, MINUTE_MS, with_date_hour
 from tillflow.operators.keyed import stack
@@ -50,16 +50,20 @@ def start_burst_alerts(event_logs: DataFrame, warehouse: Warehouse, *, drain: bo
 def start_coupon_trends(
     event_logs: DataFrame, warehouse: Warehouse, *, limit: int = 5, drain: bool = False
 ) -> StreamingQuery:
-    """Keep each hour's ranking of the most claimed items, ranking anew the hours that a batch adds to."""
-    job = "coupon_trends"
+    """Keep each hour's ranking of the most claimed items.
+
+    Counts only grow, so a batch recounts just its own items and sets them against those ranked before.
+    """
+    job, table = "coupon_trends", warehouse.coupon_trends
     stream = event_logs.where(is_claim() & F.col("itemid").isNotNull()).select("seq", "uid", "itemid", "ts")
     journal = Journal(warehouse, job, stream.schema, ["seq"])
     hour_start = F.unix_date("log_date").cast("long") * 24 * HOUR_MS + F.col("log_hour").cast("long") * HOUR_MS
 
     def update(claims: DataFrame) -> None:
-        of_same_hours = journal.recall(claims, Vicinity(claims, [], HOUR_MS))
-        ranking = hourly_top_items(with_date_hour(of_same_hours), limit)
-        warehouse.coupon_trends.replace(Vicinity(claims, [], HOUR_MS, at_ms=hour_start), ranking)
+        of_same_items = journal.recall(claims, Vicinity(claims, ["itemid"], HOUR_MS))
+        hours = Vicinity(claims, [], HOUR_MS, at_ms=hour_start)
+        contenders = stack(hourly_item_counts(with_date_hour(of_same_items)), table.history(hours))
+        table.replace(hours, hourly_top_items(contenders, limit))
 
     return start_job(job, stream, warehouse, update, journal.record, drain=drain)
 
