@@ -54,7 +54,7 @@ def account_exposure(events: DataFrame, orders: DataFrame, rule: CouponRule = ST
     events = suspect_events(events, rule.min_accounts)
     claims = events.where(is_claim() & F.col("uid").isNotNull())
     named = materialize(
-        rule.windows.rows_within(claims, "mid", rule.windows.each_window(alerting_runs(events, rule)))
+        rule.windows.with_first_window(claims, "mid", alerting_runs(events, rule))
         .groupBy("uid")
         .agg(F.min("window_end").alias("first_alert_ms"), F.countDistinct("mid").alias("devices"))
     )

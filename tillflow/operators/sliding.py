@@ -71,6 +71,17 @@ class SlidingWindows:
         joined = balanced_join(placed, chosen.withColumn("_block", F.explode(blocks)), [key, "_block"])
         return joined.where((F.col("ts") >= start) & (F.col("ts") < F.col("window_end"))).drop("_block")
 
+    def with_first_window(self, rows: DataFrame, key: str, runs: DataFrame) -> DataFrame:
+        """The rows that some window of the ``runs`` holds, each once, with the ``window_end`` of the earliest."""
+        first, last = (period_of(F.col(end), self.slide_ms) for end in ("first_end", "last_end"))
+        slides = (
+            runs.withColumn("_slide", F.explode(F.sequence(first - self.steps, last - 1)))
+            .groupBy(key, "_slide")
+            .agg(F.min(F.greatest("first_end", (F.col("_slide") + 1) * self.slide_ms)).alias("window_end"))
+        )
+        placed = rows.withColumn("_slide", period_of(F.col("ts"), self.slide_ms))
+        return balanced_join(placed, slides, [key, "_slide"]).drop("_slide")
+
     def _placements(self) -> Column:
         block = period_of(F.col("ts"), self.length_ms)
         step = period_of(F.pmod("ts", F.lit(self.length_ms)), self.slide_ms).cast("int")
