@@ -1,5 +1,6 @@
 """Idempotent writes: what they change, and what they leave alone."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -45,6 +46,24 @@ def test_repeated_older_and_empty_loads_write_nothing(spark, table):
     assert tuples(table.read()) == [("a", 2, TUE)]
 
 
+def test_what_a_killed_writer_left_uncommitted_never_becomes_visible(spark, table):
+    rows = frame(spark, SCHEMA, [("a", 1, MON)])
+    # This is where a finished task's files wait for their job to commit.
+    replace(table, path=f"{table.path}/_temporary/0/task_202403040000_0001_m_000000").upsert(rows)
+    table.upsert(rows)
+    assert tuples(table.read()) == [("a", 1, MON)]
+
+
+@pytest.mark.parametrize("pending, version", [("added", 1), ("retired", 2)])
+def test_a_key_has_one_row_in_the_middle_of_a_commit(spark, table, pending, version):
+    table.upsert(frame(spark, SCHEMA, [("a", 1, MON)]))
+    before = _files(table)
+    table.upsert(frame(spark, SCHEMA, [("a", 2, MON)]))
+    (not_yet_visible,) = (path for path in _files(table) - before if f"ledger={pending}" in path.parts)
+    not_yet_visible.unlink()
+    assert tuples(table.look_up(frame(spark, "id STRING", [("a",), ("b",)]))) == [("a", version, MON)]
+
+
 def test_a_withdrawn_row_can_return(spark, table):
     rows = [("a", 1, MON), (None, 1, MON), ("b", 1, TUE)]
     table.rebuild(frame(spark, SCHEMA, rows))

@@ -5,13 +5,14 @@ table is overwritten or deleted, so readers can run beside a writer, a repeated
 that stopped midway is finished by running it again. Each table has one writer at a time.
 """
 
+import secrets
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,7 @@ from tillflow.storage.folders import exists, make_folder
 from tillflow.storage.scopes import Days, Matching, Scope, WholeDays, days_in
 
 _ADDED, _RETIRED = "added", "retired"
+_STAGING_NUMBER = "mapreduce.job.application.attempt.id"
 
 _parse_schema = cache(StructType.fromDDL)
 
@@ -67,7 +69,10 @@ class Table:
         clustered = rows.hint("rebalance", *partitions)
         if self.sorted_by:
             clustered = clustered.sortWithinPartitions(*partitions, *self.sorted_by)
-        clustered.write.mode("append").partitionBy(*partitions).parquet(self.path)
+        # Hadoop commits whatever lies in a write's staging folder. In the default one, that would include the
+        # files of an earlier writer that was killed, so each write stages under a number of its own.
+        writer = clustered.write.option(_STAGING_NUMBER, secrets.randbits(31))
+        writer.mode("append").partitionBy(*partitions).parquet(self.path)
 
     def _empty_copy(self, path: str) -> Self:
         if exists(self.spark, path):
@@ -140,10 +145,13 @@ class KeyedTable(Table):
         """Every row of a scope that was ever current. A retried batch finds here what its first attempt replaced."""
         return self._ledger(_ADDED, scope).drop("write_id")
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The winning row of each of the keys, in a table kept by ``upsert``; also in the middle of a commit."""
+        return first_per_key(self.history(self._keys_of(keys)), self.key, self._precedence())
+
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows by key; each replaces the stored row only if its version wins."""
-        precedence = [(F.asc if self.earliest_wins else F.desc)(column) for column in self.version]
-        incoming = first_per_key(rows.select(*self.columns), self.key, precedence)
+        incoming = first_per_key(rows.select(*self.columns), self.key, self._precedence())
         if not self.exists():
             self._commit(self._unwritten(incoming))
             return
@@ -152,7 +160,7 @@ class KeyedTable(Table):
             compared = dict.fromkeys([*self.key, *self.version, *self._day_columns, "write_id"])
             rivals = self._stored(self._keys_of(incoming)).select(*compared)
             contest = self._unwritten(incoming).unionByName(rivals, allowMissingColumns=True)
-            by_precedence = Window.partitionBy(*self.key).orderBy(*precedence, F.asc_nulls_last("write_id"))
+            by_precedence = Window.partitionBy(*self.key).orderBy(*self._precedence(), F.asc_nulls_last("write_id"))
             judged = contest.withColumn("_wins", F.row_number().over(by_precedence) == 1)
             # What changes are the new rows that win and the stored rows that lose.
             self._commit(judged.where(F.col("_wins") == F.col("write_id").isNull()).drop("_wins"))
@@ -180,6 +188,9 @@ class KeyedTable(Table):
         copy.rebuild(self.read())
         return copy
 
+    def _precedence(self) -> list[Column]:
+        return [(F.asc if self.earliest_wins else F.desc)(column) for column in self.version]
+
     def _keys_of(self, rows: DataFrame) -> Scope:
         """Unless the day is part of the key, a row's earlier version may lie under any day."""
         return Matching(rows.select(*self.key), self.day if self.day in self.key else None)

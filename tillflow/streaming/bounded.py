@@ -18,7 +18,6 @@ from tillflow.records.app_logs import clean_events, clean_launches
 from tillflow.records.orders import clean_lines, clean_orders
 from tillflow.records.rejects import rejected_messages
 from tillflow.sources.schemas import EVENT_FIELDS, LAUNCH_FIELDS
-from tillflow.storage.scopes import Matching
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.runner import start_job
 
@@ -127,7 +126,7 @@ def start_bounded_sales(
     pairs = lines.join(orders.withColumn("salt", F.explode(F.lit(list(range(spread))))), ["order_id", "salt"])
 
     def store(batch: DataFrame) -> None:
-        buyers = warehouse.users.within(Matching(batch.select(F.col("user_id").alias("id"))))
+        buyers = warehouse.users.look_up(batch.select(F.col("user_id").alias("id")))
         warehouse.sales.upsert(with_current_profile(batch, buyers))
 
     rejects = rejected_messages(order_info=order_info, order_detail=order_detail)

@@ -49,8 +49,8 @@ def _with_partners(journal: Journal, batch: DataFrame, wait_seconds: int) -> tup
     return _of_side(ORDER, nearby), _of_side(LINE, nearby)
 
 
-def _buyers_of(orders: DataFrame) -> Matching:
-    return Matching(orders.select(F.col("user_id").alias("id")))
+def _buyers_of(orders: DataFrame) -> DataFrame:
+    return orders.select(F.col("user_id").alias("id"))
 
 
 def start_sales(
@@ -68,7 +68,7 @@ def start_sales(
 
     def store(batch: DataFrame) -> None:
         orders, lines = _with_partners(journal, batch, wait_seconds)
-        buyers = warehouse.users.within(_buyers_of(orders))
+        buyers = warehouse.users.look_up(_buyers_of(orders))
         warehouse.sales.upsert(sales.with_current_profile(sales.pair_messages(orders, lines, wait_seconds), buyers))
 
     return start_job(job, stream, warehouse, store, journal.record, rejects=rejects, drain=drain)
@@ -129,7 +129,7 @@ def start_buyer_repair(
         known_profiles = profiles_in(batch)
         if table.exists():
             pairs = with_sales_to_revisit(pairs, known_profiles)
-            known_profiles = profile_journal.recall(known_profiles, _buyers_of(pairs))
+            known_profiles = profile_journal.recall(known_profiles, Matching(_buyers_of(pairs)))
         table.replace(Matching(pairs.select("order_detail_id")), sales.with_repaired_profile(pairs, known_profiles))
 
     return start_job(
