@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.rows import frame, ms
+from tests.rows import DAY, at, frame, ms
 from tillflow.functions import clock, json_text, numbers, text
 
 
@@ -26,6 +26,13 @@ def test_only_exact_calendar_times_are_real(spark):
     _check(spark, "a STRING", lambda a: F.unix_millis(clock.real_time(a)), expected)
 
 
+def test_arrivals_outside_runs_of_days(spark):
+    days = [date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 4)]
+    expected = {-0.000_001: True, 0: False, 2 * DAY - 0.000_001: False, 2 * DAY: True, 3 * DAY: False, 4 * DAY: True}
+    by_arrival = {at(second): outside for second, outside in expected.items()}
+    _check(spark, "arrival_ts TIMESTAMP", lambda _: clock.arrived_outside(days), by_arrival)
+
+
 def test_only_exact_calendar_dates_are_real(spark):
     expected = {"1900-01-01": date(1900, 1, 1)} | dict.fromkeys(["1900-02-29", "2004/03/01", "2004-03-01 ", "2004"])
     _check(spark, "a STRING", clock.real_date, expected)

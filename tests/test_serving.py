@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 
 from tests.comparison import assert_same_rows, exact_rows, stated_result
-from tests.rows import launch, tuples, write_inputs
+from tests.rows import event, launch, ms, tuples, write_inputs
 from tillflow import serving
-from tillflow.abuse.rule import STANDARD_RULE
+from tillflow.abuse.rule import STANDARD_RULE, CouponRule
+from tillflow.analytics.revenue import hourly_revenue
 from tillflow.analytics.sales import SALE_COLUMNS
 from tillflow.cli import main
 from tillflow.plans.catalog import QUERIES
@@ -90,6 +91,24 @@ def test_jobs_chain_through_the_topics(warehouse, awkward_data):
     assert_same_rows(warehouse.sales.read().select(*SALE_COLUMNS), stated_result("raw_changes_to_sales", awkward_data))
 
 
+def test_a_path_runs_all_its_stages_and_its_table_can_be_compacted(warehouse, awkward_data, tmp_path):
+    main(["path", "revenue", "--drain", "--data", awkward_data, "--warehouse", warehouse.root])
+    compacted = Warehouse(warehouse.spark, str(tmp_path / "compacted"))
+    main(["compact", "orders", "--warehouse", warehouse.root, "--output", compacted.orders.path])
+    assert_same_rows(hourly_revenue(compacted.orders.read()), stated_result("raw_changes_to_revenue", awkward_data))
+
+
+def test_options_reach_the_jobs_that_take_them(warehouse, tmp_path):
+    claims = [event(seq, "d", seq, "coupon", str(seq)) for seq in (1, 2)]
+    data_dir = write_inputs(tmp_path, startup_logs=[launch(1, "d", 0)], event_logs=claims)
+    where = ["--data", data_dir, "--warehouse", warehouse.root]
+    main(["load", "first_launches", "coupon_alerts", "--zone", "Asia/Shanghai", "--rule", "20,10,2", *where])
+    assert tuples(warehouse.first_launches.read(), "log_hour") == [("08",)]
+    assert tuples(warehouse.alerts(CouponRule(20, 10, 2).label).read(), "uids", "ts") == [(["1", "2"], ms(20))]
+    with pytest.raises(SystemExit, match="--zone"):
+        main(["load", "orders", "--zone", "Asia/Shanghai", *where])
+
+
 def test_a_continuous_job_picks_up_new_files(spark, warehouse, tmp_path):
     query = start_daily_actives(stream_input(spark, write_inputs(tmp_path), "startup_logs"), warehouse)
     try:

@@ -29,6 +29,7 @@ class CouponRule:
 
     @property
     def label(self) -> str:
+        """Names the rule's table and checkpoint, so that several rules can run on one warehouse."""
         return f"{self.window_seconds}s_every_{self.slide_seconds}s_{self.min_accounts}_accounts"
 
 

@@ -1,5 +1,8 @@
 """Dates, hours and ages. No result depends on the session's time zone or on the wall clock."""
 
+from collections.abc import Collection
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +54,16 @@ def arrival_date() -> Column:
     return date_of(arrival_ms())
 
 
+def arrived_outside(days: Collection[date]) -> Column:
+    """Whether a message was received on none of the UTC dates, as ranges of time that a Parquet scan can skip."""
+    starts = {datetime.combine(day, time(), UTC) for day in days}
+    ends = {start + timedelta(days=1) for start in starts}
+    outside = F.lit(True)
+    for start, end in zip(sorted(starts - ends), sorted(ends - starts)):
+        outside &= (F.col("arrival_ts") < start) | (F.col("arrival_ts") >= end)
+    return outside
+
+
 def real_date(text: Column) -> Column:
     """The date written exactly as yyyy-MM-dd; null for any other text and for days the calendar lacks."""
     return F.when(text.rlike(rf"\A{_DATE_SHAPE}\z"), text.try_cast("date"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillflow.abuse.rule import STANDARD_RULE, CouponRule, alerts
 from tillflow.analytics import estimates, sales
 from tillflow.analytics.activity import LAUNCH_ORDER, device_days
-from tillflow.functions.clock import arrival_date
+from tillflow.functions.clock import arrival_date, arrived_outside
 from tillflow.operators.keyed import first_per_key
 from tillflow.records import app_logs, changes
 from tillflow.records.orders import clean_lines, clean_orders, clean_users, current_lines, current_orders, current_users
@@ -71,7 +71,7 @@ def apply_launch_loads(startup_logs: DataFrame, warehouse: Warehouse, through: d
     launches = app_logs.clean_launches(startup_logs).withColumn("load_date", arrival_date())
     if through is not None:
         launches = launches.where(F.col("load_date") <= through)
-    pending = warehouse.finished_loads.unseen(launches)
+    pending = launches.where(arrived_outside(days_in(warehouse.finished_loads.read(), "load_date")))
     firsts = first_per_key(pending, ["mid", "log_date"], ["load_date", *LAUNCH_ORDER])
     unseen = materialize(warehouse.seen_devices.unseen(firsts).select(*warehouse.loaded_launches.columns))
     warehouse.loaded_launches.append(unseen, merge_copies=False)

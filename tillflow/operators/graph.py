@@ -30,6 +30,7 @@ def _materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their leaders; a node without one stays."""
     labelled = balanced_join(rows, leaders.toDF(column, "_leader"), [column], "left")
     return labelled.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 

@@ -60,6 +60,8 @@ def _meetings(members: DataFrame) -> DataFrame:
 
 
 def _shared_but_held_back(candidates: DataFrame, held_back: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Per candidate pair, count the shared elements in which the two did not meet because one held them back."""
+
     def found(holder: str, other: str) -> DataFrame:
         held = balanced_join(candidates.select(*_PAIR), held_back.toDF(holder, "element"), [holder])
         return balanced_join(held, crowded.withColumnRenamed("owner", other), [other, "element"], "left_semi")

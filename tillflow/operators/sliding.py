@@ -28,6 +28,7 @@ class SlidingWindows:
 
     @property
     def steps(self) -> int:
+        """How many windows hold any one instant."""
         return self.length_ms // self.slide_ms
 
     def count_runs(
@@ -83,6 +84,7 @@ class SlidingWindows:
         return balanced_join(placed, slides, [key, "_slide"]).drop("_slide")
 
     def _placements(self) -> Column:
+        """A row's two blocks, with the steps in which it is present there."""
         block = period_of(F.col("ts"), self.length_ms)
         step = period_of(F.pmod("ts", F.lit(self.length_ms)), self.slide_ms).cast("int")
 

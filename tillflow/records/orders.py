@@ -1,4 +1,4 @@
-"""Orders, order lines and user profiles: every usable version (``clean_``) and the latest one (``current_``)."""
+"""Orders, lines and profiles: all messages (``typed_``), the usable (``clean_``) and the latest (``current_``)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from tillflow.operators.keyed import latest_per_key
 from tillflow.records.messages import WRITE_ORDER, usable, with_position
 
 
-def clean_orders(order_info: DataFrame) -> DataFrame:
-    """Order messages with an id and a real time: phone masked, amount typed, date and hour added."""
-    return with_position(usable(order_info, "order_info")).withColumns(
+def typed_orders(order_info: DataFrame) -> DataFrame:
+    """Order messages with the phone masked, the amount typed, and date and hour added."""
+    return with_position(order_info).withColumns(
         {
             "consignee_tel": mask_phone(F.col("consignee_tel")),
             "total_amount": money(F.col("total_amount")),
@@ -23,16 +23,31 @@ def clean_orders(order_info: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(order_detail: DataFrame) -> DataFrame:
-    """Order-line messages with an id, their price and quantity typed."""
-    return with_position(usable(order_detail, "order_detail")).withColumns(
+def typed_lines(order_detail: DataFrame) -> DataFrame:
+    """Order-line messages with their price and quantity typed."""
+    return with_position(order_detail).withColumns(
         {"order_price": money(F.col("order_price")), "sku_num": whole_number(F.col("sku_num"))}
     )
 
 
+def typed_users(user_info: DataFrame) -> DataFrame:
+    """Profile messages with their birthday typed."""
+    return with_position(user_info).withColumn("birthday", real_date(F.col("birthday")))
+
+
+def clean_orders(order_info: DataFrame) -> DataFrame:
+    """The typed order messages that have an id and a real time."""
+    return typed_orders(usable(order_info, "order_info"))
+
+
+def clean_lines(order_detail: DataFrame) -> DataFrame:
+    """The typed order-line messages that have an id."""
+    return typed_lines(usable(order_detail, "order_detail"))
+
+
 def clean_users(user_info: DataFrame) -> DataFrame:
-    """Profile messages with an id, their birthday typed."""
-    return with_position(usable(user_info, "user_info")).withColumn("birthday", real_date(F.col("birthday")))
+    """The typed profile messages that have an id."""
+    return typed_users(usable(user_info, "user_info"))
 
 
 def current_orders(order_info: DataFrame) -> DataFrame:

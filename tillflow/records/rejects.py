@@ -9,27 +9,45 @@ from tillflow.functions.text import mask_phone
 from tillflow.operators.keyed import stack
 from tillflow.records.messages import Problems, fatal_problems, has_any, problem_names, with_position
 
+# The column in which a refused message carries its quarantine record; it is null for all others.
+REJECT = "reject"
 
-def reject_records(messages: DataFrame, source: str, problems: Problems, content: Column) -> DataFrame:
-    """One record for each message that has any of the ``problems``."""
-    return with_position(messages.where(has_any(problems))).select(
+_ENVELOPE = ("seq", "pos", "arrival_ts")
+
+
+def _record(source: str, problems: Problems, content: Column) -> list[Column | str]:
+    return [
         F.lit(source).alias("source"),
-        "seq",
-        "pos",
-        "arrival_ts",
+        *_ENVELOPE,
         problem_names(problems).alias("reasons"),
         content.alias("message"),
         arrival_date().alias("arrival_date"),
-    )
+    ]
+
+
+def _masked_body(messages: DataFrame) -> Column:
+    names = (name for name in messages.columns if name not in _ENVELOPE)
+    return to_object(*(mask_phone(F.col(name)).alias(name) if name == "consignee_tel" else name for name in names))
+
+
+def reject_records(messages: DataFrame, source: str, problems: Problems, content: Column) -> DataFrame:
+    """One record for each message that has any of the ``problems``."""
+    return with_position(messages.where(has_any(problems))).select(*_record(source, problems, content))
 
 
 def rejected_messages(**streams: DataFrame) -> DataFrame:
     """Records for the unusable messages of routed streams, given by name. Phone numbers are masked here too."""
+    records = (reject_records(rows, name, fatal_problems(name), _masked_body(rows)) for name, rows in streams.items())
+    return stack(*records)
+
+
+def screened(messages: DataFrame, source: str) -> DataFrame:
+    """All messages of a routed stream with the column ``REJECT``, so one pass serves a job and its quarantine."""
+    problems = fatal_problems(source)
+    record = F.struct(*_record(source, problems, _masked_body(messages)))
+    return with_position(messages).withColumn(REJECT, F.when(has_any(problems), record))
 
-    def records(source: str, messages: DataFrame) -> DataFrame:
-        if "consignee_tel" in messages.columns:
-            messages = messages.withColumn("consignee_tel", mask_phone(F.col("consignee_tel")))
-        body = [name for name in messages.columns if name not in ("seq", "pos", "arrival_ts")]
-        return reject_records(messages, source, fatal_problems(source), to_object(*body))
 
-    return stack(*(records(source, messages) for source, messages in streams.items()))
+def beside_rejects(results: DataFrame, **streams: DataFrame) -> DataFrame:
+    """Results that cannot carry ``REJECT`` through, such as aggregates, together with their inputs' records."""
+    return stack(results, rejected_messages(**streams).select(F.struct("*").alias(REJECT)))

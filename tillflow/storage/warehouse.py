@@ -28,27 +28,34 @@ class Warehouse:
 
     @classmethod
     def table_names(cls) -> list[str]:
+        """The tables that exist once per warehouse, by the name of their property."""
         return [name for name, member in vars(cls).items() if isinstance(member, property)]
 
     def append_table(self, name: str, schema: str, key: Sequence[str], day: str | None = None) -> AppendTable:
+        """A table under the root that only gains rows."""
         return AppendTable(self.spark, f"{self.root}/{name}", schema, key, day)
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str], **layout) -> KeyedTable:
+        """A table under the root whose rows can be replaced; ``layout`` holds its further fields."""
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, **layout)
 
     def checkpoint(self, job: str) -> str:
+        """Where a streaming job records how far it has read."""
         return f"{self.root}/checkpoints/{job}"
 
     def model(self, name: str) -> str:
+        """Where a fitted model is saved."""
         return f"{self.root}/models/{name}"
 
     # Messages
 
     def topic(self, name: str) -> AppendTable:
+        """The JSON messages routed to one stream, with their position in the raw feed."""
         schema = f"{_WRITE_ORDER}, arrival_ts TIMESTAMP, value STRING, arrival_date DATE"
         return self.append_table(f"topics/{name}", schema, ["seq", "pos"], "arrival_date")
 
     def quarantine(self, job: str) -> AppendTable:
+        """The messages that a job refused, and why."""
         schema = (
             f"source STRING, {_WRITE_ORDER}, arrival_ts TIMESTAMP, reasons ARRAY<STRING>, message STRING, "
             "arrival_date DATE"
@@ -57,11 +64,13 @@ class Warehouse:
 
     @property
     def log_archive(self) -> AppendTable:
+        """Every raw log line exactly as it was received."""
         schema = "seq BIGINT, log_date DATE, arrival_ts TIMESTAMP, value STRING"
         return self.append_table("log_archive", schema, ["seq"], "log_date")
 
     @property
     def unique_events(self) -> KeyedTable:
+        """Each event once, under the smallest position of its copies."""
         schema = f"{ENVELOPE}, {text_columns(EVENT_FIELDS)}, ts BIGINT, log_date DATE"
         key = ["ts", *EVENT_FIELDS, "log_date"]
         return self.keyed_table("unique_events", schema, key, day="log_date", version=["seq"], earliest_wins=True)
@@ -70,6 +79,7 @@ class Warehouse:
 
     @property
     def first_launches(self) -> KeyedTable:
+        """Each device's earliest launch of each day: one row per daily active device."""
         schema = f"log_date DATE, {text_columns(LAUNCH_FIELDS)}, log_hour STRING, ts BIGINT, seq BIGINT"
         return self.keyed_table(
             "first_launches", schema, ["mid", "log_date"], day="log_date", version=["ts", "seq"], earliest_wins=True
@@ -77,19 +87,23 @@ class Warehouse:
 
     @property
     def loaded_launches(self) -> AppendTable:
+        """First launches as daily loads found them; a later load never corrects an earlier one."""
         schema = "log_date DATE, mid STRING, load_date DATE, seq BIGINT, ts BIGINT, uid STRING, log_hour STRING"
         return self.append_table("loaded_launches", schema, ["mid", "log_date"], "log_date")
 
     @property
     def seen_devices(self) -> AppendTable:
+        """The devices that daily loads have already stored for each day."""
         return self.append_table("seen_devices", "log_date DATE, mid STRING", ["mid", "log_date"], "log_date")
 
     @property
     def finished_loads(self) -> AppendTable:
+        """The days of arrivals that have been applied in full."""
         return self.append_table("finished_loads", "load_date DATE", ["load_date"])
 
     @property
     def devices(self) -> KeyedTable:
+        """The register of every device ever seen."""
         schema = (
             "mid STRING, first_launch STRUCT<ts BIGINT, seq BIGINT, ch STRING>, "
             "last_launch STRUCT<ts BIGINT, seq BIGINT, vs STRING>, active_dates ARRAY<DATE>"
@@ -98,6 +112,7 @@ class Warehouse:
 
     @property
     def sessions(self) -> KeyedTable:
+        """Visits, under the day of their last message so far."""
         schema = (
             "mid STRING, start_ms BIGINT, end_ms BIGINT, launches BIGINT, event_count BIGINT, claims BIGINT, "
             "accounts BIGINT, end_date DATE"
@@ -106,16 +121,19 @@ class Warehouse:
 
     @property
     def live_actives(self) -> KeyedTable:
+        """Messages and estimated devices of each trailing hour."""
         schema = "window_end BIGINT, messages BIGINT, devices BIGINT"
         return self.keyed_table("live_actives", schema, ["window_end"], version=["messages"])
 
     @property
     def device_sketches(self) -> KeyedTable:
+        """One mergeable sketch of the active devices per day and operating system."""
         schema = "log_date DATE, os STRING, sketch BINARY"
         return self.keyed_table("device_sketches", schema, ["log_date", "os"], day="log_date")
 
     @property
     def seen_filters(self) -> KeyedTable:
+        """Each day's devices as a Bloom filter, one row per 64-bit word."""
         schema = "log_date DATE, word_count BIGINT, word BIGINT, bits BIGINT"
         return self.keyed_table("seen_filters", schema, ["log_date", "word"], day="log_date")
 
@@ -123,26 +141,31 @@ class Warehouse:
 
     @property
     def orders(self) -> KeyedTable:
+        """The latest inserted version of each order, with the phone number masked."""
         schema = f"{_ORDER_ROW}, create_date DATE, create_hour STRING, {_WRITE_ORDER}"
         return self.keyed_table("orders", schema, ["id"], day="create_date", version=["seq", "pos"])
 
     @property
     def order_mirror(self) -> KeyedTable:
+        """The last change of each order, deletes included."""
         schema = f"{_ORDER_ROW}, {_WRITE_ORDER}, deleted BOOLEAN"
         return self.keyed_table("order_mirror", schema, ["id"], version=["seq", "pos"])
 
     @property
     def hourly_revenue(self) -> KeyedTable:
+        """Order count and amount of each hour that has orders."""
         schema = "create_date DATE, create_hour STRING, order_count BIGINT, amount DECIMAL(28,2)"
         return self.keyed_table("hourly_revenue", schema, ["create_date", "create_hour"])
 
     @property
     def users(self) -> KeyedTable:
+        """Each account's latest profile."""
         schema = f"id STRING, login_name STRING, user_level STRING, birthday DATE, gender STRING, {_WRITE_ORDER}"
         return self.keyed_table("users", schema, ["id"], version=["seq", "pos"])
 
     @property
     def sales(self) -> KeyedTable:
+        """One row per order line with its order and buyer, and the positions of the messages it was made from."""
         schema = (
             "order_detail_id STRING, order_id STRING, order_status STRING, create_time STRING, user_id STRING, "
             "sku_id STRING, user_gender STRING, user_age INT, user_level STRING, sku_price DECIMAL(18,2), "
@@ -153,6 +176,7 @@ class Warehouse:
 
     @property
     def sale_buyers(self) -> KeyedTable:
+        """The profile given to each sale, and whether it came on time."""
         schema = (
             "order_detail_id STRING, user_id STRING, user_gender STRING, user_level STRING, profile_state STRING, "
             f"dt DATE, order_arrival TIMESTAMP, line_arrival TIMESTAMP, {_PAIR_VERSION}"
@@ -161,6 +185,7 @@ class Warehouse:
 
     @property
     def unpaired_messages(self) -> KeyedTable:
+        """The order and line messages that have no partner so far."""
         schema = f"side STRING, {_WRITE_ORDER}, row_id STRING, order_id STRING, arrival_ts TIMESTAMP, arrival_date DATE"
         return self.keyed_table("unpaired_messages", schema, ["seq", "pos", "side"], day="arrival_date")
 
@@ -168,22 +193,26 @@ class Warehouse:
 
     @property
     def token_index(self) -> KeyedTable:
+        """Which sales hold which tokens in their item name."""
         schema = "dt DATE, token STRING, order_detail_id STRING, sku_id STRING, occurrences INT"
         key = ["order_detail_id", "token", "dt"]
         return self.keyed_table("token_index", schema, key, day="dt", sorted_by=["token"])
 
     @property
     def search_answers(self) -> KeyedTable:
+        """The JSON answer to each saved search."""
         return self.keyed_table("search_answers", "request_id BIGINT, answer STRING", ["request_id"])
 
     @property
     def refused_searches(self) -> AppendTable:
+        """The saved searches that cannot be paged, and why."""
         schema = "request_id BIGINT, dt DATE, keyword STRING, startpage INT, page_size INT, reasons ARRAY<STRING>"
         return self.append_table("refused_searches", schema, ["request_id"])
 
     # Coupons
 
     def alerts(self, rule_label: str) -> KeyedTable:
+        """The alerts of one coupon rule, at most one per device and minute."""
         schema = (
             "alert_id STRING, mid STRING, uids ARRAY<STRING>, item_ids ARRAY<STRING>, events ARRAY<STRING>, "
             "ts BIGINT, dt DATE"
@@ -192,11 +221,13 @@ class Warehouse:
 
     @property
     def coupon_trends(self) -> KeyedTable:
+        """Each hour's most claimed items."""
         schema = "log_date DATE, log_hour STRING, place INT, itemid STRING, accounts BIGINT, claims BIGINT"
         return self.keyed_table("coupon_trends", schema, ["log_date", "log_hour", "place"], day="log_date")
 
     @property
     def coupon_orders(self) -> KeyedTable:
+        """The orders that followed a coupon claim, with that claim."""
         schema = (
             "order_id STRING, user_id STRING, total_amount DECIMAL(18,2), mid STRING, itemid STRING, "
             f"claim_ms BIGINT, wait_ms BIGINT, create_date DATE, {_WRITE_ORDER}, claim_seq BIGINT"

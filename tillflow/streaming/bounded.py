@@ -5,6 +5,7 @@ their exact counterparts; run only one of the two on a warehouse.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.abuse.rule import RULE_COLUMNS, STANDARD_RULE, CouponRule, as_alerts, listed_evidence
 from tillflow.analytics.activity import LAUNCH_ORDER
-from tillflow.analytics.sales import JOIN_WAIT_SECONDS, line_side, order_side, with_current_profile
+from tillflow.analytics.sales import JOIN_WAIT_SECONDS, line_side, order_side
 from tillflow.functions.clock import MINUTE_MS, period_of, with_date_hour
 from tillflow.records.app_logs import clean_events, clean_launches
 from tillflow.records.orders import clean_lines, clean_orders
-from tillflow.records.rejects import rejected_messages
+from tillflow.records.rejects import beside_rejects
 from tillflow.sources.schemas import EVENT_FIELDS, LAUNCH_FIELDS
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.runner import start_job
+from tillflow.streaming.sales import store_sales
 
 DEFAULT_LATENESS = "10 minutes"
 
@@ -75,9 +77,9 @@ def start_bounded_daily_actives(
     startup_logs: DataFrame, warehouse: Warehouse, *, lateness: str = DEFAULT_LATENESS, drain: bool = False
 ) -> StreamingQuery:
     """Keep the first-launch table from the launches that are at most ``lateness`` behind."""
-    updates, sink = first_launch_updates(startup_logs, lateness), warehouse.first_launches.upsert
-    job, rejects = "bounded_daily_actives", rejected_messages(startup_logs=startup_logs)
-    return start_job(job, updates, warehouse, sink, rejects=rejects, drain=drain, output_mode="update")
+    updates = beside_rejects(first_launch_updates(startup_logs, lateness), startup_logs=startup_logs)
+    sink = warehouse.first_launches.upsert
+    return start_job("bounded_daily_actives", updates, warehouse, sink, drain=drain, output_mode="update")
 
 
 def start_bounded_event_deduplication(
@@ -97,9 +99,9 @@ def start_bounded_coupon_alerts(
     drain: bool = False,
 ) -> StreamingQuery:
     """Keep one alert per device and minute. Alerts come ``lateness`` after their minute, and are never withdrawn."""
-    alerts, sink = closed_window_alerts(event_logs, rule, lateness), warehouse.alerts(rule.label).upsert
-    rejects = rejected_messages(event_logs=event_logs)
-    return start_job(f"bounded_coupon_alerts_{rule.label}", alerts, warehouse, sink, rejects=rejects, drain=drain)
+    alerts = beside_rejects(closed_window_alerts(event_logs, rule, lateness), event_logs=event_logs)
+    sink = warehouse.alerts(rule.label).upsert
+    return start_job(f"bounded_coupon_alerts_{rule.label}", alerts, warehouse, sink, drain=drain)
 
 
 def start_bounded_sales(
@@ -124,10 +126,5 @@ def start_bounded_sales(
     reach = F.expr(f"INTERVAL {int(wait_seconds)} SECONDS")
     in_time = F.col("line_arrival").between(F.col("order_arrival") - reach, F.col("order_arrival") + reach)
     pairs = lines.join(orders.withColumn("salt", F.explode(F.lit(list(range(spread))))), ["order_id", "salt"])
-
-    def store(batch: DataFrame) -> None:
-        buyers = warehouse.users.look_up(batch.select(F.col("user_id").alias("id")))
-        warehouse.sales.upsert(with_current_profile(batch, buyers))
-
-    rejects = rejected_messages(order_info=order_info, order_detail=order_detail)
-    return start_job("bounded_sales", pairs.where(in_time), warehouse, store, rejects=rejects, drain=drain)
+    timely = beside_rejects(pairs.where(in_time), order_info=order_info, order_detail=order_detail)
+    return start_job("bounded_sales", timely, warehouse, partial(store_sales, warehouse=warehouse), drain=drain)

@@ -10,10 +10,9 @@ from tillflow.abuse.claims import hourly_item_counts, hourly_top_items, link_ord
 from tillflow.abuse.rule import BURST_RULE, RULE_COLUMNS, STANDARD_RULE, CouponRule, alerts, is_claim
 from tillflow.functions.clock import HOUR_MS, MINUTE_MS, with_date_hour
 from tillflow.operators.keyed import stack
-from tillflow.records.app_logs import clean_events
 from tillflow.records.messages import WRITE_ORDER, with_position
 from tillflow.records.orders import clean_orders
-from tillflow.records.rejects import rejected_messages
+from tillflow.records.rejects import REJECT, screened
 from tillflow.storage.scopes import Vicinity
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.journal import Journal, refresh
@@ -29,8 +28,8 @@ def start_coupon_alerts(
     the window's events arrive, however late.
     """
     job = f"coupon_alerts_{rule.label}"
-    stream = clean_events(event_logs).select(*RULE_COLUMNS)
-    journal = Journal(warehouse, job, stream.schema, ["seq"])
+    stream = screened(event_logs, "event_logs").select(*RULE_COLUMNS, REJECT)
+    journal = Journal(warehouse, job, stream, ["seq"])
     # Whole minutes, so that all windows that compete for one alert id end in the same period.
     period_ms = math.ceil(rule.windows.length_ms / MINUTE_MS) * MINUTE_MS
 
@@ -38,8 +37,7 @@ def start_coupon_alerts(
         nearby = journal.recall(events, Vicinity(events, ["mid"], period_ms, back=1, ahead=1))
         refresh(warehouse.alerts(rule.label), Vicinity(events, ["mid"], period_ms, ahead=1), alerts(nearby, rule))
 
-    rejects = rejected_messages(event_logs=event_logs)
-    return start_job(job, stream, warehouse, update, journal.record, rejects=rejects, drain=drain)
+    return start_job(job, stream, warehouse, update, journal.record, drain=drain)
 
 
 def start_burst_alerts(event_logs: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
@@ -56,7 +54,7 @@ def start_coupon_trends(
     """
     job, table = "coupon_trends", warehouse.coupon_trends
     stream = event_logs.where(is_claim() & F.col("itemid").isNotNull()).select("seq", "uid", "itemid", "ts")
-    journal = Journal(warehouse, job, stream.schema, ["seq"])
+    journal = Journal(warehouse, job, stream, ["seq"])
     hour_start = F.unix_date("log_date").cast("long") * 24 * HOUR_MS + F.col("log_hour").cast("long") * HOUR_MS
 
     def update(claims: DataFrame) -> None:
@@ -88,7 +86,7 @@ def start_coupon_orders(
 ) -> StreamingQuery:
     """Keep for each order the coupon its account claimed just before, whichever of the two is read first."""
     job, stream = "coupon_orders", _claims_and_orders(event_logs, order_info)
-    journal = Journal(warehouse, job, stream.schema, ["ts", "is_order", *WRITE_ORDER])
+    journal = Journal(warehouse, job, stream, ["ts", "is_order", *WRITE_ORDER])
 
     def update(messages: DataFrame) -> None:
         nearby = journal.recall(messages, Vicinity(messages, ["user_id"], look_back_ms, back=1, ahead=1))

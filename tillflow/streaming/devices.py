@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.analytics.activity import LAUNCH_ORDER
 from tillflow.analytics.estimates import device_sketch
 from tillflow.analytics.sessions import SESSION_GAP_MS, sessions, slot_totals
-from tillflow.functions.clock import date_of, period_of
+from tillflow.functions.clock import date_of, period_of, with_date_hour
 from tillflow.records.app_logs import clean_events, clean_launches, device_activity
-from tillflow.records.rejects import rejected_messages
+from tillflow.records.rejects import screened
 from tillflow.session import materialize
 from tillflow.storage.scopes import Matching, Vicinity
+from tillflow.storage.tables import KeyedTable
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.journal import Journal
 from tillflow.streaming.runner import start_job
@@ -26,9 +27,8 @@ def start_daily_actives(
     startup_logs: DataFrame, warehouse: Warehouse, *, zone: str | None = None, drain: bool = False
 ) -> StreamingQuery:
     """Keep each device's first launch of each day. An earlier launch replaces it however late it arrives."""
-    launches, rejects = clean_launches(startup_logs, zone), rejected_messages(startup_logs=startup_logs)
-    sink = warehouse.first_launches.upsert
-    return start_job("daily_actives", launches, warehouse, sink, rejects=rejects, drain=drain)
+    launches = with_date_hour(screened(startup_logs, "startup_logs"), zone)
+    return start_job("daily_actives", launches, warehouse, warehouse.first_launches.upsert, drain=drain)
 
 
 def start_device_register(startup_logs: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
@@ -69,6 +69,16 @@ def read_device_register(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _slots_of_adjoining_visits(table: KeyedTable, touched: DataFrame, gap_ms: int) -> DataFrame:
+    """All slots (``mid``, ``ts``) of the stored visits that new rows could extend, so these are recomputed whole."""
+    each_slot = F.explode(F.sequence(period_of(F.col("start_ms"), gap_ms) * gap_ms, "end_ms", F.lit(gap_ms)))
+    nearby = Vicinity(touched, ["mid"], gap_ms, back=1, ahead=1)
+    recent = table.history(Matching(touched.select("mid"))).where(F.col("end_date") >= min(nearby.days))
+    visits = recent.groupBy("mid", "start_ms").agg(F.max("end_ms").alias("end_ms"))
+    adjoining = nearby.narrow(visits.withColumn("ts", each_slot)).drop("ts").distinct()
+    return adjoining.select("mid", each_slot.alias("ts"))
+
+
 def start_sessions(
     startup_logs: DataFrame,
     event_logs: DataFrame,
@@ -81,22 +91,12 @@ def start_sessions(
     job, table = "sessions", warehouse.sessions
     stream = device_activity(clean_launches(startup_logs), clean_events(event_logs)).drop("log_date")
     summarize = partial(slot_totals, gap_ms=gap_ms)
-    journal = Journal(warehouse, job, summarize(stream).schema, ["launch_seq", "event_seq"])
-
-    def with_slots(visits: DataFrame) -> DataFrame:
-        slots = F.sequence(period_of(F.col("start_ms"), gap_ms) * gap_ms, "end_ms", F.lit(gap_ms))
-        return visits.withColumn("ts", F.explode(slots))
-
-    def slots_of_adjoining_visits(touched: DataFrame) -> DataFrame:
-        nearby = Vicinity(touched, ["mid"], gap_ms, back=1, ahead=1)
-        recent = table.history(Matching(touched.select("mid"))).where(F.col("end_date") >= min(nearby.days))
-        visits = recent.groupBy("mid", "start_ms").agg(F.max("end_ms").alias("end_ms"))
-        return with_slots(nearby.narrow(with_slots(visits)).drop("ts").distinct()).select("mid", "ts")
+    journal = Journal(warehouse, job, summarize(stream), ["launch_seq", "event_seq"])
 
     def update(totals: DataFrame) -> None:
         touched = totals.select("mid", "ts")
         if table.exists():
-            touched = touched.unionByName(materialize(slots_of_adjoining_visits(touched)))
+            touched = touched.unionByName(materialize(_slots_of_adjoining_visits(table, touched, gap_ms)))
         visits = sessions(journal.recall(totals, Vicinity(touched, ["mid"], gap_ms)), gap_ms)
         ending_there = Vicinity(touched, ["mid"], gap_ms, at_ms="end_ms")
         table.replace(ending_there, visits.withColumn("end_date", date_of(F.col("end_ms"))))

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillflow.functions.clock import date_of
 from tillflow.operators.keyed import without_key_in
+from tillflow.records.rejects import REJECT
 from tillflow.session import materialize
 from tillflow.storage.scopes import Scope, Vicinity
 from tillflow.storage.tables import KeyedTable
@@ -19,11 +19,13 @@ from tillflow.storage.warehouse import Warehouse
 
 
 class Journal:
-    """The messages a job has processed, stored by the day of their ``ts``; ``identity`` tells them apart."""
+    """The accepted messages of a stream, stored by the day of their ``ts``; ``identity`` tells them apart."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, identity: Sequence[str]):
-        columns = f"{schema.toNullable().toDDL()}, journal_date DATE"
-        self._table = warehouse.append_table(f"journals/{name}", columns, identity, "journal_date")
+    def __init__(self, warehouse: Warehouse, name: str, stream: DataFrame, identity: Sequence[str]):
+        fields = stream.drop(REJECT).schema.toNullable()
+        self.columns = fields.names
+        schema = f"{fields.toDDL()}, journal_date DATE"
+        self._table = warehouse.append_table(f"journals/{name}", schema, identity, "journal_date")
 
     def record(self, batch: DataFrame) -> None:
         """The sink that keeps the journal."""

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.analytics.revenue import hourly_revenue
-from tillflow.functions.numbers import money
-from tillflow.functions.text import mask_phone
 from tillflow.records import changes
 from tillflow.records.messages import WRITE_ORDER
-from tillflow.records.orders import clean_orders, clean_users
-from tillflow.records.rejects import rejected_messages
+from tillflow.records.orders import clean_orders, typed_orders, typed_users
+from tillflow.records.rejects import screened
 from tillflow.session import materialize
 from tillflow.storage.scopes import Matching
 from tillflow.storage.warehouse import Warehouse
@@ -19,14 +17,14 @@ from tillflow.streaming.runner import start_job
 
 def start_order_store(order_info: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
     """Keep the latest version of every order under its day. No output holds an unmasked phone number."""
-    orders, rejects = clean_orders(order_info), rejected_messages(order_info=order_info)
-    return start_job("order_store", orders, warehouse, warehouse.orders.upsert, rejects=rejects, drain=drain)
+    orders = typed_orders(screened(order_info, "order_info"))
+    return start_job("order_store", orders, warehouse, warehouse.orders.upsert, drain=drain)
 
 
 def start_user_store(user_info: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
     """Keep the latest whole profile of every account, for the sale jobs to look up."""
-    users, rejects = clean_users(user_info), rejected_messages(user_info=user_info)
-    return start_job("user_store", users, warehouse, warehouse.users.upsert, rejects=rejects, drain=drain)
+    users = typed_users(screened(user_info, "user_info"))
+    return start_job("user_store", users, warehouse, warehouse.users.upsert, drain=drain)
 
 
 def start_live_revenue(order_info: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
@@ -51,12 +49,8 @@ def start_order_mirror(
     job = "order_mirror"
 
     def mirror(entries: DataFrame) -> None:
-        typed = {
-            "consignee_tel": mask_phone(F.col("consignee_tel")),
-            "total_amount": money(F.col("total_amount")),
-            "deleted": F.col("change_type") == changes.DELETE,
-        }
-        warehouse.order_mirror.upsert(changes.order_changes(entries).withColumns(typed))
+        changed = typed_orders(changes.order_changes(entries))
+        warehouse.order_mirror.upsert(changed.withColumn("deleted", F.col("change_type") == changes.DELETE))
 
     return start_job(
         job,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.records.rejects import REJECT
 from tillflow.session import short_lived_work, side_by_side
 from tillflow.storage.warehouse import Warehouse
 
@@ -27,25 +28,22 @@ def start_job(
     warehouse: Warehouse,
     *sinks: Callable[[DataFrame], None],
     drain: bool,
-    rejects: DataFrame | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand every non-empty batch of the stream, after ``prepare``, to sinks that do not depend on each other.
 
-    ``rejects`` is a stream of quarantine records. It advances under the same checkpoint as the job itself.
+    Rows that carry a record in the column ``REJECT`` go to the job's quarantine instead.
     """
-    if rejects is not None:
-        stream = stream.unionByName(rejects.select(F.struct("*").alias("_reject")), allowMissingColumns=True)
-    is_reject = F.lit(False) if rejects is None else F.col("_reject").isNotNull()
+    is_reject = F.col(REJECT).isNotNull() if REJECT in stream.columns else F.lit(False)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with _overridden(spark, _SINK_SETTINGS), short_lived_work(spark), _cached(prepare(batch)) as rows:
             accepted, rejected = rows.agg(F.count_if(~is_reject), F.count_if(is_reject)).first()
-            writes = [partial(sink, rows.where(~is_reject).drop("_reject")) for sink in sinks if accepted]
+            writes = [partial(sink, rows.where(~is_reject).drop(REJECT)) for sink in sinks if accepted]
             if rejected:
-                writes.append(partial(warehouse.quarantine(name).append, rows.where(is_reject).select("_reject.*")))
+                writes.append(partial(warehouse.quarantine(name).append, rows.where(is_reject).select(f"{REJECT}.*")))
             if writes:
                 side_by_side(spark, *writes)
         logger.info("%s: batch %d done, %d rows taken, %d refused", name, batch_id, accepted, rejected)

@@ -9,8 +9,8 @@ from tillflow.analytics.sales import JOIN_WAIT_SECONDS, LINE, ORDER, PAIR_VERSIO
 from tillflow.functions.clock import SECOND_MS, arrival_date, arrival_ms
 from tillflow.operators.keyed import latest_per_key, stack
 from tillflow.records.messages import WRITE_ORDER
-from tillflow.records.orders import clean_lines, clean_orders, clean_users
-from tillflow.records.rejects import rejected_messages
+from tillflow.records.orders import typed_lines, typed_orders, typed_users
+from tillflow.records.rejects import REJECT, screened
 from tillflow.session import materialize
 from tillflow.storage.scopes import Matching, Vicinity
 from tillflow.storage.warehouse import Warehouse
@@ -23,7 +23,7 @@ _IDENTITY = ["ts", "side", *WRITE_ORDER]
 
 def _as_side(side: str, messages: DataFrame, *fields: str) -> DataFrame:
     labelled = messages.withColumns({"side": F.lit(side), "ts": arrival_ms()})
-    return labelled.select(*_IDENTITY, "arrival_ts", "id", *fields)
+    return labelled.select(*_IDENTITY, "arrival_ts", "id", *fields, REJECT)
 
 
 def _of_side(side: str, messages: DataFrame) -> DataFrame:
@@ -32,10 +32,11 @@ def _of_side(side: str, messages: DataFrame) -> DataFrame:
 
 def _both_sides(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:
     """Order and line messages as one stream, reduced to what sales are made of and timed by their arrival."""
-    orders = clean_orders(order_info).withColumn("order_id", F.col("id"))
+    orders = typed_orders(screened(order_info, "order_info")).withColumn("order_id", F.col("id"))
+    lines = typed_lines(screened(order_detail, "order_detail"))
     return stack(
         _as_side(ORDER, orders, "order_id", "order_status", "create_time", "create_date", "user_id"),
-        _as_side(LINE, clean_lines(order_detail), "order_id", "sku_id", "sku_name", "order_price", "sku_num"),
+        _as_side(LINE, lines, "order_id", "sku_id", "sku_name", "order_price", "sku_num"),
     )
 
 
@@ -49,8 +50,13 @@ def _with_partners(journal: Journal, batch: DataFrame, wait_seconds: int) -> tup
     return _of_side(ORDER, nearby), _of_side(LINE, nearby)
 
 
-def _buyers_of(orders: DataFrame) -> DataFrame:
-    return orders.select(F.col("user_id").alias("id"))
+def _buyers_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("user_id").alias("id"))
+
+
+def store_sales(pairs: DataFrame, warehouse: Warehouse) -> None:
+    """Merge paired lines and orders into the sale table, each with the profile now stored for its buyer."""
+    warehouse.sales.upsert(sales.with_current_profile(pairs, warehouse.users.look_up(_buyers_of(pairs))))
 
 
 def start_sales(
@@ -63,15 +69,14 @@ def start_sales(
 ) -> StreamingQuery:
     """Keep the sale table: each line with its order and with the profile stored for the buyer at that moment."""
     job, stream = "sales", _both_sides(order_info, order_detail)
-    journal = Journal(warehouse, job, stream.schema, _IDENTITY)
-    rejects = rejected_messages(order_info=order_info, order_detail=order_detail)
+    journal = Journal(warehouse, job, stream, _IDENTITY)
 
     def store(batch: DataFrame) -> None:
         orders, lines = _with_partners(journal, batch, wait_seconds)
-        buyers = warehouse.users.look_up(_buyers_of(orders))
-        warehouse.sales.upsert(sales.with_current_profile(sales.pair_messages(orders, lines, wait_seconds), buyers))
+        # The pairs are finished first, so that profiles stored in the meantime are found too.
+        store_sales(materialize(sales.pair_messages(orders, lines, wait_seconds)), warehouse)
 
-    return start_job(job, stream, warehouse, store, journal.record, rejects=rejects, drain=drain)
+    return start_job(job, stream, warehouse, store, journal.record, drain=drain)
 
 
 def start_join_timeouts(
@@ -84,8 +89,8 @@ def start_join_timeouts(
 ) -> StreamingQuery:
     """Keep the list of orders and lines without a partner. A message is listed at once, and withdrawn if one comes."""
     job = "join_timeouts"
-    stream = _both_sides(order_info, order_detail).select(*_IDENTITY, "arrival_ts", "id", "order_id")
-    journal = Journal(warehouse, job, stream.schema, _IDENTITY)
+    stream = _both_sides(order_info, order_detail).select(*_IDENTITY, "arrival_ts", "id", "order_id", REJECT)
+    journal = Journal(warehouse, job, stream, _IDENTITY)
 
     def update(batch: DataFrame) -> None:
         alone = sales.unpaired(journal.recall(batch, _within(batch, 2, wait_seconds)), wait_seconds)
@@ -107,16 +112,16 @@ def start_buyer_repair(
     """Store each sale at once with the profile known for it, and revisit a buyer's sales when a profile arrives."""
     job, table = "buyer_repair", warehouse.sale_buyers
     messages = _both_sides(order_info, order_detail)
-    profiles = _as_side(_PROFILE, clean_users(user_info), "gender", "user_level", "birthday")
-    message_journal = Journal(warehouse, job, messages.schema, _IDENTITY)
-    profile_journal = Journal(warehouse, f"{job}_profiles", profiles.schema, _IDENTITY)
+    profiles = _as_side(_PROFILE, typed_users(screened(user_info, "user_info")), "gender", "user_level", "birthday")
+    message_journal = Journal(warehouse, job, messages, _IDENTITY)
+    profile_journal = Journal(warehouse, f"{job}_profiles", profiles, _IDENTITY)
     pair = ["order_detail_id", "user_id", "dt", "order_arrival", "line_arrival", *PAIR_VERSION]
 
     def messages_in(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("side") != _PROFILE).select(*messages.columns)
+        return batch.where(F.col("side") != _PROFILE).select(*message_journal.columns)
 
     def profiles_in(batch: DataFrame) -> DataFrame:
-        return _of_side(_PROFILE, batch).select(*profiles.columns)
+        return _of_side(_PROFILE, batch).select(*profile_journal.columns)
 
     def with_sales_to_revisit(pairs: DataFrame, new_profiles: DataFrame) -> DataFrame:
         revisited = table.history(Matching(new_profiles.select(F.col("id").alias("user_id"))))
