@@ -15,7 +15,7 @@ from tillflow.records import app_logs, changes
 from tillflow.records.orders import clean_lines, clean_orders, clean_users, current_lines, current_orders, current_users
 from tillflow.records.rejects import rejected_messages
 from tillflow.search import answers, index
-from tillflow.session import materialize
+from tillflow.session import materialize, side_by_side
 from tillflow.storage.scopes import days_in
 from tillflow.storage.warehouse import Warehouse
 
@@ -123,6 +123,12 @@ def rebuild_token_index(order_info: DataFrame, order_detail: DataFrame, warehous
 
 def answer_saved_searches(search_requests: DataFrame, warehouse: Warehouse) -> None:
     """Answer requests from the stored sales as JSON documents, setting aside those that cannot be paged."""
-    warehouse.refused_searches.append(answers.refused_requests(search_requests))
-    searched = warehouse.sales.read(days_in(search_requests, "dt"))
-    warehouse.search_answers.rebuild(answers.answer_documents(answers.answers(searched, search_requests)))
+
+    def set_aside() -> None:
+        warehouse.refused_searches.append(answers.refused_requests(search_requests))
+
+    def answer() -> None:
+        searched = warehouse.sales.read(days_in(search_requests, "dt"))
+        warehouse.search_answers.rebuild(answers.answer_documents(answers.answers(searched, search_requests)))
+
+    side_by_side(warehouse.spark, set_aside, answer)
