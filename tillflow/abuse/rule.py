@@ -46,18 +46,14 @@ def _of_claims(column: str) -> Column:
     return F.when(is_claim(), F.col(column))
 
 
-def evidence() -> list[Column]:
-    """Aggregates that describe a device's window: accounts and items of its claims, and all its actions."""
-    return [
-        F.sort_array(F.collect_set(_of_claims("uid"))).alias("uids"),
-        F.sort_array(F.collect_set(_of_claims("itemid"))).alias("item_ids"),
-        F.sort_array(F.collect_list(F.struct("ts", "seq", "evid")))["evid"].alias("events"),
-        F.bool_or(F.col("evid").eqNullSafe(ITEM_VIEW)).alias("viewed"),
-    ]
-
-
-def listed_evidence(events: Column) -> dict[str, Column]:
-    """The same description, from a window's events gathered in a list in the order they happened."""
+def event_list() -> Column:
+    """Aggregate: a device's events of one window, in the order they happened."""
+    event = F.struct("ts", "seq", "evid", _of_claims("uid").alias("uid"), _of_claims("itemid").alias("itemid"))
+    return F.sort_array(F.collect_list(event))
+
+
+def evidence(events: Column) -> dict[str, Column]:
+    """What an ``event_list`` shows: the accounts and items of its claims, all its actions, and if any is a view."""
     claims = F.filter(events, lambda event: event["evid"] == COUPON_CLAIM)
     return {
         "uids": F.sort_array(F.array_distinct(F.array_compact(claims["uid"]))),
@@ -67,11 +63,16 @@ def listed_evidence(events: Column) -> dict[str, Column]:
     }
 
 
+def _profiles(placed: DataFrame) -> DataFrame:
+    listed = placed.groupBy("mid", "window_end").agg(event_list().alias("held"))
+    return listed.withColumns(evidence(F.col("held"))).drop("held")
+
+
 def window_profiles(events: DataFrame, window_seconds: int = 300) -> DataFrame:
     """What every device did in each of back-to-back windows, suspicious or not."""
     length = window_seconds * SECOND_MS
     window_end = (period_of(F.col("ts"), length) + 1) * length
-    return events.groupBy("mid", window_end.alias("window_end")).agg(*evidence())
+    return _profiles(events.withColumn("window_end", window_end))
 
 
 def suspect_events(events: DataFrame, min_accounts: int) -> DataFrame:
@@ -128,5 +129,4 @@ def alerts(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
         .agg(F.max("window_end").alias("window_end"))
         .select("mid", "window_end")
     )
-    held = rule.windows.rows_within(events, "mid", last_of_minute)
-    return as_alerts(held.groupBy("mid", "window_end").agg(*evidence()))
+    return as_alerts(_profiles(rule.windows.rows_within(events, "mid", last_of_minute)))

@@ -1,5 +1,7 @@
 """Strict reading and light editing of JSON messages."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,12 @@ def with_parsed_object(rows: DataFrame, name: str, text: Column, members: str) -
     """Add the top-level ``members`` (DDL) of a text as the struct ``name``, null unless it is exactly one object.
 
     ``from_json`` stops after the first value and would accept whatever follows it. The text is therefore
-    parsed as the head of a list that ends in a seal, which is only reached if nothing stands in between.
+    parsed as the head of a list that ends in a random seal, which is only reached if nothing stands in between.
     A member of an unexpected type reads as null and does not spoil the object.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    parsed = F.from_json(sealed, f"items ARRAY<STRUCT<{members}, _seal STRING>>, _error STRING", _STRICT)
+    seal = secrets.randbits(48)
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"_seal":{seal}}}]}}'))
+    parsed = F.from_json(sealed, f"items ARRAY<STRUCT<{members}, _seal BIGINT>>, _error STRING", _STRICT)
     syntax_only = F.from_json(sealed, "_unused STRING, _error STRING", _STRICT)
 
     items = F.col("_parsed.items")

@@ -28,4 +28,4 @@ def han_runs(text: Column) -> Column:
 
 def holds_all(found: Column, wanted: Column) -> Column:
     """Whether every wanted token was found. Asking for no token at all matches nothing."""
-    return (F.size(wanted) > 0) & (F.size(F.array_except(wanted, found)) == 0)
+    return (F.size(wanted) > 0) & F.forall(wanted, lambda token: F.array_contains(found, token))

@@ -13,8 +13,10 @@ HIT_ORDER = ("token_count", "order_detail_id")
 
 def match_keyword(sales: DataFrame, keyword: str) -> DataFrame:
     """The sales that one keyword finds, with the ``token_count`` of their names."""
-    name_tokens = tokens(F.col("sku_name"))
-    return sales.where(holds_all(name_tokens, tokens(F.lit(keyword)))).withColumn("token_count", F.size(name_tokens))
+    terms, name_tokens = F.array_distinct(tokens(F.lit(keyword))), tokens(F.col("sku_name"))
+    # A plain substring test rules out most names before any is cut into tokens.
+    may_match = F.forall(terms, lambda term: F.lower("sku_name").contains(term))
+    return sales.where(may_match & holds_all(name_tokens, terms)).withColumn("token_count", F.size(name_tokens))
 
 
 def keyword_hits(sales: DataFrame, keyword: str) -> DataFrame:

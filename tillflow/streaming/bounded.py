@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.abuse.rule import RULE_COLUMNS, STANDARD_RULE, CouponRule, as_alerts, listed_evidence
+from tillflow.abuse.rule import RULE_COLUMNS, STANDARD_RULE, CouponRule, as_alerts, event_list, evidence
 from tillflow.analytics.activity import LAUNCH_ORDER
 from tillflow.analytics.sales import JOIN_WAIT_SECONDS, line_side, order_side
 from tillflow.functions.clock import MINUTE_MS, period_of, with_date_hour
@@ -58,17 +58,17 @@ def closed_window_alerts(event_logs: DataFrame, rule: CouponRule, lateness: str
     minute_end, window_end = F.unix_millis("window.end"), F.col("window_end")
     slides = F.sequence(period_of(minute_end - MINUTE_MS, slide), period_of(minute_end - 1, slide))
     in_window = F.filter("held", lambda event: (event["ts"] >= window_end - length) & (event["ts"] < window_end))
-    enough_accounts = F.size(listed_evidence(F.col("held"))["uids"]) >= rule.min_accounts
+    enough_accounts = F.size(evidence(F.col("held"))["uids"]) >= rule.min_accounts
     profiles = (
         _admitted(clean_events(event_logs).select(*RULE_COLUMNS), lateness)
         .groupBy(span, "mid")
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "seq", "evid", "uid", "itemid"))).alias("held"))
+        .agg(event_list().alias("held"))
         .where(enough_accounts)
         .withColumn("slide", F.explode(slides))
         .withColumn("window_end", F.col("slide") * slide)
         .where(window_end >= minute_end - MINUTE_MS)
         .withColumn("held", in_window)
-        .withColumns(listed_evidence(F.col("held")))
+        .withColumns(evidence(F.col("held")))
     )
     return as_alerts(profiles.where(enough_accounts & ~F.col("viewed")))
 
