@@ -13,7 +13,7 @@ from tillflow.functions.clock import arrival_date, arrived_outside
 from tillflow.operators.keyed import first_per_key
 from tillflow.records import app_logs, changes
 from tillflow.records.orders import clean_lines, clean_orders, clean_users, current_lines, current_orders, current_users
-from tillflow.records.rejects import rejected_messages
+from tillflow.records.rejects import reject_records, rejected_messages
 from tillflow.search import answers, index
 from tillflow.session import materialize, side_by_side
 from tillflow.storage.scopes import days_in
@@ -28,7 +28,7 @@ def archive_logs(collector_lines: DataFrame, warehouse: Warehouse) -> None:
 def decode_logs(collector_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The typed records of raw lines; those that are malformed or name no device go to quarantine."""
     routed = materialize(app_logs.route_lines(collector_lines.distinct()))
-    warehouse.quarantine("decode_logs").append(app_logs.rejected_lines(routed, require_device=True))
+    warehouse.quarantine("decode_logs").append(reject_records(app_logs.screened_lines(routed, require_device=True)))
     return app_logs.decode_lines(routed)
 
 
@@ -36,7 +36,8 @@ def _read_feed(change_feed: DataFrame, tables: list[str], warehouse: Warehouse,
     """Parse the feed once, quarantine what is unusable, and return the captured rows of each table."""
     entries = materialize(changes.parse_entries(change_feed.distinct()))
     captured = {table: changes.changed_rows(entries, table) for table in tables}
-    warehouse.quarantine(job).append(changes.rejected_entries(entries).unionByName(rejected_messages(**captured)))
+    unreadable = reject_records(changes.screened_entries(entries))
+    warehouse.quarantine(job).append(unreadable.unionByName(rejected_messages(**captured)))
     return list(captured.values())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.clock import arrival_date, arrival_ms, with_date_hour
 from tillflow.functions.json_text import set_number_member, with_parsed_object
 from tillflow.records.messages import MALFORMED, NO_KEY, usable
-from tillflow.records.rejects import reject_records
+from tillflow.records.rejects import with_reject
 from tillflow.sources.schemas import EVENT_FIELDS, LAUNCH_FIELDS, text_columns
 
 STARTUP, EVENT, REJECTED = "startup", "event", "rejected"
@@ -46,13 +46,13 @@ def archive_records(lines: DataFrame) -> DataFrame:
     return lines.select("seq", arrival_date().alias("log_date"), "arrival_ts", "value")
 
 
-def rejected_lines(routed: DataFrame, require_device: bool = False) -> DataFrame:
-    """Quarantine records for the malformed lines and, if asked, for those that name no device."""
+def screened_lines(routed: DataFrame, require_device: bool = False) -> DataFrame:
+    """All lines, with a quarantine record on the malformed and, if asked, on those that name no device."""
     malformed = F.col("route") == REJECTED
     problems = {MALFORMED: malformed}
     if require_device:
         problems[NO_KEY] = ~malformed & F.col("members.mid").isNull()
-    return reject_records(routed, "collector_lines", problems, F.col("value"))
+    return with_reject(routed, "collector_lines", problems, F.col("value"))
 
 
 def decode_lines(routed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.json_text import with_parsed_object
 from tillflow.records.messages import MALFORMED
-from tillflow.records.rejects import reject_records
+from tillflow.records.rejects import with_reject
 from tillflow.sources.schemas import LINE_FIELDS, ORDER_FIELDS, USER_FIELDS
 
 SHOP_DATABASE = "shop"
@@ -51,9 +51,9 @@ def parse_entries(feed: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
     )
 
 
-def rejected_entries(entries: DataFrame) -> DataFrame:
-    """Quarantine records for the entries that could not be read."""
-    return reject_records(entries, "change_feed", {MALFORMED: F.col("malformed")}, F.col("unread_text"))
+def screened_entries(entries: DataFrame) -> DataFrame:
+    """All entries, with a quarantine record on those that could not be read."""
+    return with_reject(entries, "change_feed", {MALFORMED: F.col("malformed")}, F.col("unread_text"))
 
 
 def _each_row(entries: DataFrame) -> DataFrame:

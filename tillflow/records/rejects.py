@@ -15,37 +15,34 @@ REJECT = "reject"
 _ENVELOPE = ("seq", "pos", "arrival_ts")
 
 
-def _record(source: str, problems: Problems, content: Column) -> list[Column | str]:
-    return [
+def with_reject(messages: DataFrame, source: str, problems: Problems, content: Column) -> DataFrame:
+    """Add ``REJECT`` for the messages with any of the ``problems``, so one pass serves a job and its quarantine."""
+    record = F.struct(
         F.lit(source).alias("source"),
         *_ENVELOPE,
         problem_names(problems).alias("reasons"),
         content.alias("message"),
         arrival_date().alias("arrival_date"),
-    ]
+    )
+    return with_position(messages).withColumn(REJECT, F.when(has_any(problems), record))
 
 
-def _masked_body(messages: DataFrame) -> Column:
+def screened(messages: DataFrame, source: str) -> DataFrame:
+    """All messages of a routed stream, the unusable ones with a ``REJECT`` in which phone numbers are masked."""
     names = (name for name in messages.columns if name not in _ENVELOPE)
-    return to_object(*(mask_phone(F.col(name)).alias(name) if name == "consignee_tel" else name for name in names))
+    body = to_object(*(mask_phone(F.col(name)).alias(name) if name == "consignee_tel" else name for name in names))
+    return with_reject(messages, source, fatal_problems(source), body)
 
 
-def reject_records(messages: DataFrame, source: str, problems: Problems, content: Column) -> DataFrame:
-    """One record for each message that has any of the ``problems``."""
-    return with_position(messages.where(has_any(problems))).select(*_record(source, problems, content))
+def reject_records(messages: DataFrame) -> DataFrame:
+    """The quarantine records that some messages carry."""
+    return messages.where(F.col(REJECT).isNotNull()).select(f"{REJECT}.*")
 
 
 def rejected_messages(**streams: DataFrame) -> DataFrame:
-    """Records for the unusable messages of routed streams, given by name. Phone numbers are masked here too."""
-    records = (reject_records(rows, name, fatal_problems(name), _masked_body(rows)) for name, rows in streams.items())
-    return stack(*records)
-
-
-def screened(messages: DataFrame, source: str) -> DataFrame:
-    """All messages of a routed stream with the column ``REJECT``, so one pass serves a job and its quarantine."""
-    problems = fatal_problems(source)
-    record = F.struct(*_record(source, problems, _masked_body(messages)))
-    return with_position(messages).withColumn(REJECT, F.when(has_any(problems), record))
+    """The quarantine records of routed streams, given by name."""
+    unusable = {name: messages.where(has_any(fatal_problems(name))) for name, messages in streams.items()}
+    return stack(*(reject_records(screened(messages, name)) for name, messages in unusable.items()))
 
 
 def beside_rejects(results: DataFrame, **streams: DataFrame) -> DataFrame:

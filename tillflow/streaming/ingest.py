@@ -10,7 +10,7 @@ from tillflow.functions.clock import arrival_date
 from tillflow.records import app_logs, changes
 from tillflow.records.messages import decode_messages
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming.runner import start_job
+from tillflow.streaming.runner import Sink, start_job
 
 LOG_COLLECTION, CHANGE_CAPTURE = "log_collection", "change_capture"
 
@@ -20,7 +20,7 @@ CHANGE_TOPICS = {table: topic for table, (topic, _) in changes.CAPTURE_RULES.ite
 TOPICS = LOG_TOPICS | CHANGE_TOPICS
 
 
-def _topic_sink(warehouse: Warehouse, topic: str, to_messages: Callable[[DataFrame], DataFrame]):
+def _topic_sink(warehouse: Warehouse, topic: str, to_messages: Callable[[DataFrame], DataFrame]) -> Sink:
     def sink(batch: DataFrame) -> None:
         messages = to_messages(batch).where(F.col("topic") == topic)
         warehouse.topic(topic).append(messages.withColumn("arrival_date", arrival_date()))
@@ -32,11 +32,10 @@ def start_log_collection(collector_lines: DataFrame, warehouse: Warehouse, *, dr
     """Stamp log lines and route them to the launch and event topics; archive all and quarantine the malformed."""
     return start_job(
         LOG_COLLECTION,
-        app_logs.route_lines(collector_lines, members=["type"]),
+        app_logs.screened_lines(app_logs.route_lines(collector_lines, members=["type"])),
         warehouse,
-        lambda routed: warehouse.log_archive.append(app_logs.archive_records(routed)),
-        lambda routed: warehouse.quarantine(LOG_COLLECTION).append(app_logs.rejected_lines(routed)),
         *(_topic_sink(warehouse, topic, app_logs.stamped_messages) for topic in LOG_TOPICS.values()),
+        archive=lambda lines: warehouse.log_archive.append(app_logs.archive_records(lines)),
         drain=drain,
     )
 
@@ -47,9 +46,8 @@ def start_change_capture(
     """Publish new orders, new order lines and user profiles to their topics, one message per changed row."""
     return start_job(
         CHANGE_CAPTURE,
-        changes.parse_entries(change_feed, database),
+        changes.screened_entries(changes.parse_entries(change_feed, database)),
         warehouse,
-        lambda entries: warehouse.quarantine(CHANGE_CAPTURE).append(changes.rejected_entries(entries)),
         *(_topic_sink(warehouse, topic, changes.captured_messages) for topic in CHANGE_TOPICS.values()),
         drain=drain,
     )

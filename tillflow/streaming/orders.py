@@ -46,20 +46,13 @@ def start_order_mirror(
     change_feed: DataFrame, warehouse: Warehouse, *, database: str = changes.SHOP_DATABASE, drain: bool = False
 ) -> StreamingQuery:
     """Follow inserts, updates and deletes of orders. A delete is stored too, so no older change can undo it."""
-    job = "order_mirror"
 
     def mirror(entries: DataFrame) -> None:
         changed = typed_orders(changes.order_changes(entries))
         warehouse.order_mirror.upsert(changed.withColumn("deleted", F.col("change_type") == changes.DELETE))
 
-    return start_job(
-        job,
-        changes.parse_entries(change_feed, database),
-        warehouse,
-        mirror,
-        lambda entries: warehouse.quarantine(job).append(changes.rejected_entries(entries)),
-        drain=drain,
-    )
+    stream = changes.screened_entries(changes.parse_entries(change_feed, database))
+    return start_job("order_mirror", stream, warehouse, mirror, drain=drain)
 
 
 def read_order_mirror(warehouse: Warehouse) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.records.rejects import REJECT
+from tillflow.records.rejects import REJECT, reject_records
 from tillflow.session import short_lived_work, side_by_side
 from tillflow.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+Sink = Callable[[DataFrame], None]
+
 BATCH_INTERVAL = "5 seconds"
 
 # Spark turns adaptive execution off for stateful streams, but the batch jobs in their sinks need it against
@@ -26,14 +28,15 @@ def start_job(
     name: str,
     stream: DataFrame,
     warehouse: Warehouse,
-    *sinks: Callable[[DataFrame], None],
+    *sinks: Sink,
     drain: bool,
+    archive: Sink | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand every non-empty batch of the stream, after ``prepare``, to sinks that do not depend on each other.
 
-    Rows that carry a record in the column ``REJECT`` go to the job's quarantine instead.
+    Rows that carry a record in the column ``REJECT`` go to the job's quarantine instead. ``archive`` gets both.
     """
     is_reject = F.col(REJECT).isNotNull() if REJECT in stream.columns else F.lit(False)
 
@@ -43,7 +46,9 @@ def start_job(
             accepted, rejected = rows.agg(F.count_if(~is_reject), F.count_if(is_reject)).first()
             writes = [partial(sink, rows.where(~is_reject).drop(REJECT)) for sink in sinks if accepted]
             if rejected:
-                writes.append(partial(warehouse.quarantine(name).append, rows.where(is_reject).select(f"{REJECT}.*")))
+                writes.append(partial(warehouse.quarantine(name).append, reject_records(rows)))
+            if archive and (accepted or rejected):
+                writes.append(partial(archive, rows))
             if writes:
                 side_by_side(spark, *writes)
         logger.info("%s: batch %d done, %d rows taken, %d refused", name, batch_id, accepted, rejected)
