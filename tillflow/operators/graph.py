@@ -35,7 +35,7 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``node`` joined to another by the edges (``a``, ``b``), one ``leader`` of its component.
 
     In each pass every node picks, by a fresh hash, a leader among the nodes it is known to reach, and
@@ -43,10 +43,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shape, so the number of passes is logarithmic (randomized contraction; Bögeholz, Brand and Todor, 2020).
     """
     edges, remaining = _materialize_counted(edges.where(F.col("a") != F.col("b")).distinct())
-    merges = []
+    merges, kind = [], edges.schema["a"].dataType.simpleString()
     while remaining:
         ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(len(merges))) for end in "ab"})
-        proposals = ranked.mapInPandas(graph_tasks.propose_leaders, "node STRING, rank BIGINT, leader STRING")
+        # The more edges a task sees together, the more nodes it merges in one pass.
+        shares = ranked.coalesce(remaining // links_per_task + 1)
+        proposals = shares.mapInPandas(graph_tasks.propose_leaders, f"node {kind}, rank BIGINT, leader {kind}")
         best = F.min(F.struct("rank", "leader"))["leader"]
         merges.append(materialize(proposals.groupBy("node").agg(best.alias("leader"))))
         merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).where(F.col("a") != F.col("b"))
