@@ -1,12 +1,12 @@
 """Grouping near-duplicate documents by the exact Jaccard similarity of their word shingles.
 
 Equal texts are first reduced to one *node*. Nodes are indexed under their prefix signatures: single rare tokens, and
-combinations of two or three frequent ones (see ``shingles``). Only nodes that share a signature can be similar, and
-they are verified in two steps so that a crowd of near copies never yields all of its pairs:
+combinations of two or three frequent ones (see ``shingles``). Only nodes that share enough signatures can be similar,
+and they are verified in two steps so that a crowd of near copies never yields all of its pairs:
 
 1. Each node is compared with its *home*, the most typical node that it shares a signature with. The nodes of one
    home form two *cells*: those that resemble it, which are thereby connected, and the others.
-2. Cells are cut into blocks of bounded size. Blocks that share a signature are compared in full, unless both belong
+2. Cells are cut into blocks of bounded size. Blocks that share enough are compared in full, unless both belong
    to the same connected cell, and return only the links that connect something new.
 """
 
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from tillflow.llm.arrays import as_lists, owners
 from tillflow.llm.bloom import count_marks, frequent_keys, tally_marks
 from tillflow.llm.documents import KEY, documents_in, key_columns, keyed_texts, one_row_per, original_id
-from tillflow.llm.shingles import LARGEST_COMBINATION, prefix_signatures, shingle_sets, spanning_links
+from tillflow.llm.shingles import prefix_signatures, shingle_sets, signatures_needed, spanning_links
 from tillflow.llm.words import row_chunks
-from tillflow.llm.work import settle, settle_result
+from tillflow.llm.work import scratch_space, settle, settle_result
 from tillflow.operators.graph import connected_components
-from tillflow.operators.keyed import balanced_join, first_per_key
+from tillflow.operators.keyed import balanced_join, first_per_key, with_key_in
 
 _MARKS_WHEN_FREQUENT = 4
 _NODE_BITS = 56
@@ -56,7 +56,7 @@ def _digest() -> Column:
 
 
 def _postings(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each ``signature`` of each ``node``, with the node's ``size``, its ``room`` and its ``rarity`` from 0 to 127."""
+    """Each ``signature`` with its ``room``, and its ``node`` with ``size``, ``needed`` and a ``rarity`` up to 127."""
     stride = max(settings.pair_frequency // _MARKS_WHEN_FREQUENT, 1)
 
     def mark_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,53 +72,63 @@ def _postings(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
             tokens, sizes = shingle_sets(chunk["text"], settings.shingle_words)
             classes = np.ones(len(tokens), np.int8)
             frequent = np.flatnonzero(in_pairs.holds(tokens))
-            classes[frequent] = np.where(in_triples.holds(tokens[frequent]), LARGEST_COMBINATION, 2)
-            rarity = 127 - 127 * np.bincount(owners(sizes)[frequent], minlength=len(sizes)) // np.maximum(sizes, 1)
+            classes[frequent] = np.where(in_triples.holds(tokens[frequent]), 3, 2)
+            rare = sizes - np.bincount(owners(sizes)[frequent], minlength=len(sizes))
+            needed, rarity = signatures_needed(sizes, settings.percent), -(-127 * rare // np.maximum(sizes, 1))
+            about = pa.record_batch({"node": chunk["node"], "size": sizes, "needed": needed, "rarity": rarity})
             for signatures, sets, room in prefix_signatures(tokens, sizes, classes, settings.percent):
-                about = {"node": chunk["node"].take(sets), "size": sizes[sets], "rarity": rarity[sets]}
-                yield pa.record_batch({"signature": signatures, **about, "room": room})
+                yield about.take(sets).append_column("signature", signatures).append_column("room", room)
 
-    schema = "signature BIGINT, node BIGINT, size BIGINT, rarity BIGINT, room BIGINT"
+    schema = "node BIGINT, size BIGINT, needed BIGINT, rarity BIGINT, signature BIGINT, room BIGINT"
     return settle(nodes.select("node", "text").mapInArrow(sign, schema))
 
 
 def _shared_postings(postings: DataFrame) -> DataFrame:
-    """The postings that may meet a partner of a fitting size, with the ``pivot`` of their signature.
+    """The shared postings of nodes that have enough, with their signature's ``pivot`` if a partner's size may fit.
 
     A pivot is a node with its rarity in the high bits, so that the least is the most typical node.
     """
+    repeated = settle(postings.groupBy("signature").count().where(F.col("count") > 1).select("signature"))
+    met = settle(balanced_join(postings, repeated, ["signature"], "left_semi"))
+    hopeful = settle(met.groupBy("node", "needed").count().where(F.col("count") >= F.col("needed")).select("node"))
+    postings = met.join(hopeful, "node", "left_semi")
     lists = postings.groupBy("signature").agg(
         F.count("*").alias("length"),
         F.min(F.shiftleft("rarity", _NODE_BITS) + F.col("node")).alias("pivot"),
         F.min("size").alias("least_size"),
         F.max("room").alias("most_room"),
     )
-    shared = settle(lists.where((F.col("length") > 1) & (F.col("least_size") <= F.col("most_room"))))
     fits = (F.col("room") >= F.col("least_size")) & (F.col("size") <= F.col("most_room"))
-    return settle(balanced_join(postings, shared, ["signature"]).where(fits).select("signature", "node", "pivot"))
+    shared = balanced_join(postings, lists.where(F.col("length") > 1), ["signature"])
+    return shared.select("signature", "node", "needed", F.when(fits, F.col("pivot")).alias("pivot"))
 
 
-def _compare_with_homes(nodes: DataFrame, shared: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The ``tokens`` of each candidate ``node``, its ``home``, and whether the two are ``linked``."""
+def _candidate_sets(nodes: DataFrame, shared: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The ``tokens`` and the ``home`` of each ``node`` that may have a partner."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in row_chunks(batches):
             tokens, sizes = shingle_sets(chunk["text"], settings.shingle_words)
             yield chunk.drop_columns("text").append_column("tokens", as_lists(tokens.view(np.int64), sizes))
 
-    homes = shared.groupBy("node").agg(F.min("pivot").bitwiseAND((1 << _NODE_BITS) - 1).alias("home"))
+    home = F.min("pivot").bitwiseAND((1 << _NODE_BITS) - 1).alias("home")
+    homes = shared.where(F.col("pivot").isNotNull()).groupBy("node").agg(home)
     texts = nodes.join(homes, "node").select("node", "home", "text")
-    sets = settle(texts.mapInArrow(tokenize, "node BIGINT, home BIGINT, tokens ARRAY<BIGINT>"))
-    paired = balanced_join(sets, sets.select("node", "tokens").toDF("home", "home_tokens"), ["home"], "left")
+    return texts.mapInArrow(tokenize, "node BIGINT, home BIGINT, tokens ARRAY<BIGINT>")
+
+
+def _compare_with_homes(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each ``node`` with its ``size``, its ``home``, and whether the two are ``linked``."""
+    homes = with_key_in(sets.select("node", "tokens").toDF("home", "home_tokens"), sets.select("home"))
+    paired = balanced_join(sets, settle(homes), ["home"], "left").withColumn("size", F.size("tokens").cast("long"))
     overlap = F.array_size(F.array_intersect("tokens", "home_tokens")).cast("long")
-    both = F.array_size("tokens").cast("long") + F.array_size("home_tokens")
-    linked = F.coalesce((100 + settings.percent) * overlap >= settings.percent * both, F.lit(False))
-    return paired.select("node", "home", linked.alias("linked"), "tokens")
+    similar = (100 + settings.percent) * overlap >= settings.percent * (F.col("size") + F.array_size("home_tokens"))
+    return paired.select("node", "size", "home", F.coalesce(similar, F.lit(False)).alias("linked"))
 
 
 def _cut_blocks(members: DataFrame, block_tokens: int) -> DataFrame:
     """The ``cell`` of each ``node``, and the ``part`` of it that is the node's block. Lighter cells sort first."""
-    cells = members.groupBy("home", "linked").agg(F.sum(F.size("tokens") + _TOKENS_PER_MEMBER).alias("weight"))
+    cells = members.groupBy("home", "linked").agg(F.sum(F.col("size") + _TOKENS_PER_MEMBER).alias("weight"))
     return balanced_join(members, cells, ["home", "linked"]).select(
         "node",
         F.struct("weight", "home", "linked").alias("cell"),
@@ -127,32 +137,40 @@ def _cut_blocks(members: DataFrame, block_tokens: int) -> DataFrame:
 
 
 def _open_block_pairs(shared: DataFrame, places: DataFrame) -> DataFrame:
-    """The pairs of blocks that share a signature and are not known to be connected."""
-    blocks = settle(shared.join(places, "node").select("signature", "cell", "part").distinct())
-    others = blocks.toDF("signature", "other_cell", "other_part")
+    """The pairs of blocks that share enough signatures and are not known to be connected."""
+    needed = F.min("needed").alias("needed")
+    blocks = settle(shared.join(places, "node").groupBy("signature", "cell", "part").agg(needed))
+    others = blocks.toDF("signature", "other_cell", "other_part", "other_needed")
     same_cell = F.col("cell") == F.col("other_cell")
     # Pairing with cells first rules out a connected cell as a whole, without listing the pairs of its blocks.
-    with_cells = balanced_join(blocks, others.drop("other_part").distinct(), ["signature"]).where(
+    with_cells = balanced_join(blocks, others.select("signature", "other_cell").distinct(), ["signature"]).where(
         (F.col("cell") < F.col("other_cell")) | (same_cell & ~F.col("cell.linked"))
     )
-    with_blocks = balanced_join(with_cells, others, ["signature", "other_cell"])
-    return with_blocks.where(~same_cell | (F.col("part") <= F.col("other_part"))).drop("signature").distinct()
+    return (
+        balanced_join(with_cells, others, ["signature", "other_cell"])
+        .where(~same_cell | (F.col("part") <= F.col("other_part")))
+        .groupBy("cell", "part", "other_cell", "other_part")
+        .agg((F.count("*") >= F.greatest(F.min("needed"), F.min("other_needed"))).alias("enough"))
+        .where("enough")
+    )
 
 
-def _compare_blocks(members: DataFrame, shared: DataFrame, settings: JoinSettings) -> DataFrame:
+def _compare_blocks(sets: DataFrame, members: DataFrame, shared: DataFrame, settings: JoinSettings) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
             for block, other in zip(batch["sets"], batch["other_sets"]):
-                (nodes, sets), (other_nodes, other_sets) = block.values.flatten(), other.values.flatten()
-                found = spanning_links(sets, other_sets, settings.percent)
+                (nodes, tokens), (other_nodes, other_tokens) = block.values.flatten(), other.values.flatten()
+                found = spanning_links(tokens, other_tokens, settings.percent)
                 links += [(nodes[a].as_py(), other_nodes[b].as_py()) for a, b in found]
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
     places = settle(_cut_blocks(members, settings.block_tokens))
+    open_pairs = settle(_open_block_pairs(shared, places))
+    wanted = with_key_in(places, open_pairs.select("cell", "part").union(open_pairs.select("other_cell", "other_part")))
     gathered = F.collect_list(F.struct("node", "tokens")).alias("sets")
-    blocks = settle(members.join(places, "node").groupBy("cell", "part").agg(gathered))
-    halves = balanced_join(_open_block_pairs(shared, places), blocks, ["cell", "part"])
+    blocks = settle(sets.join(wanted, "node").groupBy("cell", "part").agg(gathered))
+    halves = balanced_join(open_pairs, blocks, ["cell", "part"])
     pairs = balanced_join(halves, blocks.toDF("other_cell", "other_part", "other_sets"), ["other_cell", "other_part"])
     return pairs.select("sets", "other_sets").mapInArrow(compare, "a BIGINT, b BIGINT")
 
@@ -161,16 +179,19 @@ def _groups_of_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """For the ``digest`` of each text with words: ``n_shingles``, and the key of its group's ``first`` document."""
     spark = docs.sparkSession
     different = first_per_key(keyed_texts(docs).select("*", _digest()), ["digest"], KEY)
-    nodes = settle(different.withColumn("node", F.monotonically_increasing_id()))
-    postings = _postings(nodes, settings)
-    shared = _shared_postings(postings)
-    members = settle_result(spark, lambda: _compare_with_homes(nodes, shared, settings))
-    further = settle_result(spark, lambda: _compare_blocks(members, shared, settings))
+    with scratch_space(spark) as keep:
+        nodes = settle(different.withColumn("node", F.monotonically_increasing_id()))
+        with scratch_space(spark):
+            postings = _postings(nodes, settings)
+            shared = keep(_shared_postings(postings))
+            sizes = postings.groupBy("node").agg(F.max("size").alias("n_shingles"))
+            sized = keep(nodes.drop("text").join(sizes, "node"))
+        sets = keep(_candidate_sets(nodes, shared, settings))
+    members = settle_result(spark, lambda: _compare_with_homes(sets, settings))
+    further = settle_result(spark, lambda: _compare_blocks(sets, members, shared, settings))
     leaders = connected_components(further.union(members.where("linked").select("node", "home")))
 
-    sizes = postings.groupBy("node").agg(F.max("size").alias("n_shingles"))
-    led = nodes.drop("text").join(sizes, "node").join(leaders, "node", "left")
-    led = settle(led.withColumn("leader", F.coalesce("leader", "node")))
+    led = settle(sized.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node")))
     firsts = led.groupBy("leader").agg(F.min(F.struct(*KEY)).alias("first"))
     return balanced_join(led, firsts, ["leader"]).select("digest", "n_shingles", "first")
 

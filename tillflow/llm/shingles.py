@@ -14,6 +14,7 @@ from tillflow.llm.arrays import bounds_of, chain, distinct, flat_lists, owners,
 from tillflow.llm.words import Words, gram_hashes
 
 LARGEST_COMBINATION = 3
+_OVERLAP_PER_EXTENSION = 9
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -29,6 +30,20 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return tokens[firsts], np.diff(np.searchsorted(firsts, bounds))
 
 
+def _least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
+    return -(-percent * sizes // 100)
+
+
+def _extension(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How far a prefix goes beyond the tokens that a partner may miss."""
+    return 1 + _least_overlap(sizes, percent) // _OVERLAP_PER_EXTENSION
+
+
+def signatures_needed(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many signatures a set shares at least with any partner. A common sentence or two give far fewer."""
+    return _extension(_least_overlap(sizes, percent), percent)
+
+
 def _combinations(tokens: np.ndarray, places: np.ndarray, lasts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash and last token of each choice of ``k`` tokens of one group that ends at one of ``lasts``."""
     hashes, at = tokens[lasts], lasts
@@ -42,50 +57,46 @@ def _combinations(tokens: np.ndarray, places: np.ndarray, lasts: np.ndarray, k:
 def prefix_signatures(
     tokens: np.ndarray, sizes: np.ndarray, classes: np.ndarray, percent: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Signatures of which two sets of at least ``percent`` similarity share one (k-wise; Wang and others, 2016).
+    """Signatures of which similar sets share at least ``signatures_needed`` (k-wise; Wang and others, 2016).
 
     Tokens are ordered by frequency class, then hash. A token of class 1 is a signature by itself. Tokens of class k
     are divided into groups by hash, and every k of one group form a signature. A partner that shares no signature
     has at most k - 1 tokens of each group, so each further token is one that it *misses*. The prefix is extended
-    until a partner would miss more tokens than the similarity allows.
+    until a partner would miss clearly more tokens than ``percent`` similarity allows.
 
     The number of groups grows with the set, which keeps combinations few. It is that of the smaller set's size band,
     so a set is signed for every band that a smaller partner could be in.
 
     Yields signatures, their sets, and their ``room``: the largest partner for which this can be the first one shared.
     """
-
-    def least_overlap(size: np.ndarray) -> np.ndarray:
-        return -(-percent * size // 100)
-
     owner = owners(sizes)
     order = np.argsort(owner * (LARGEST_COMBINATION + 1) + classes, kind="stable")
     tokens, classes = tokens[order], classes[order]
-    may_miss = sizes - least_overlap(sizes)
+    length = sizes - _least_overlap(sizes, percent) + _extension(sizes, percent)
     rare = np.bincount(owner[classes == 1], minlength=len(sizes))
 
     def signed(hashes: np.ndarray, sets: np.ndarray, missed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return hashes.view(np.int64), sets, (sizes[sets] - missed) * (100 + percent) // percent - sizes[sets]
 
-    starts, singles = bounds_of(sizes)[:-1], np.minimum(rare, may_miss + 1)
+    starts, singles = bounds_of(sizes)[:-1], np.minimum(rare, length)
     yield signed(tokens[ranges(starts, singles)], owners(singles), ranges(0, singles))
 
     spared_per_group = sum(range(LARGEST_COMBINATION))
     for halvings in count():
         band = (1 << np.frexp(sizes)[1].astype(np.int64)) >> (1 + halvings)
-        frequent = np.where((rare <= may_miss) & (2 * band > least_overlap(sizes)), sizes - rare, 0)
+        frequent = np.where((rare < length) & (2 * band > _least_overlap(sizes, percent)), sizes - rare, 0)
         if not frequent.any():
             return
         at, owner = ranges(starts + rare, frequent), owners(frequent)
         # So few groups that the prefix always ends within the set. A band too small for any uses single tokens.
-        groups = ((least_overlap(band) - 1) // spared_per_group)[owner]
+        groups = ((_least_overlap(band, percent) - _extension(band, percent)) // spared_per_group)[owner]
         arity = np.where(groups > 0, classes[at], 1)
         group = (tokens[at] >> 32).view(np.int64) * groups >> 32
         places = ranges(0, np.diff(run_bounds(owner, classes[at], group)))
         counts = places >= arity - 1
         running = bounds_of(counts)
         missed = running[:-1] - (running[bounds_of(frequent)[:-1]] - rare)[owner]
-        in_prefix = counts & (missed <= may_miss[owner])
+        in_prefix = counts & (missed < length[owner])
         for k in range(1, LARGEST_COMBINATION + 1):
             hashes, lasts = _combinations(tokens[at], places, np.flatnonzero(in_prefix & (arity == k)), k)
             yield signed(hashes, owner[lasts], missed[lasts])

@@ -1,6 +1,8 @@
 """Intermediate results of corpus-sized jobs: stored in the shared folder, and given up as soon as possible."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +33,18 @@ def settle(rows: DataFrame) -> DataFrame:
     return _store(rows, new_work_folder(rows.sparkSession))
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is settled inside the block when it ends. Yields a ``settle`` for the results that outlast it."""
+    folder, numbers = new_work_folder(spark), count()
+    with short_lived_work(spark):
+        yield lambda rows: _store(rows, f"{folder}/{next(numbers)}")
+
+
 def settle_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and remove whatever it stored on the way."""
-    path = new_work_folder(spark)
-    with short_lived_work(spark):
-        return _store(compute(), path)
+    with scratch_space(spark) as keep:
+        return keep(compute())
 
 
 def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
