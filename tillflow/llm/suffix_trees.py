@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillflow.llm.arrays import distinct, owners, ranges
+from tillflow.llm.arrays import distinct, owners, ranges, run_bounds
 from tillflow.llm.words import Words, gram_hashes
 
 
@@ -79,11 +79,15 @@ def later_repeats(leaves: pa.RecordBatch, shape: WindowShape) -> tuple[pa.Record
     rightwards = Subtree(_paths(heads[deep], rest, shape.slack, backwards=False))
     leftwards = Subtree(_paths(heads[deep], lead, shape.slack, backwards=True))
 
-    repeated = np.ones((shape.slack + 1, len(deep)), bool)
+    # A repeated row sends the same suffix twice, which is one occurrence.
+    suffix = owners(np.diff(run_bounds(ids[deep], variants[deep], anchors[deep])))
+    earliest = np.zeros((shape.slack + 1, len(deep)), np.int64)
     for before in range(shape.slack + 1):
         window = rightwards.nodes(1 + shape.slack - before) * len(deep) + leftwards.nodes(1 + before)
-        repeated[before, np.unique(window, return_index=True)[1]] = False
+        _, firsts, which = np.unique(window, return_index=True, return_inverse=True)
+        earliest[before] = firsts[which]
 
+    repeated = suffix[earliest] != suffix
     found = repeated.any(axis=0)
     spans = {
         "id": ids[deep],
@@ -92,5 +96,5 @@ def later_repeats(leaves: pa.RecordBatch, shape: WindowShape) -> tuple[pa.Record
         "end": anchors[deep] + shape.words - repeated.argmax(axis=0),
     }
     needed = np.ones(len(heads), bool)
-    needed[deep] = repeated.sum(axis=0) <= lead.counts + rest.counts - shape.slack
+    needed[deep] = (earliest != np.arange(len(deep))).sum(axis=0) <= lead.counts + rest.counts - shape.slack
     return pa.record_batch(spans).filter(found), leaves.filter(needed)
