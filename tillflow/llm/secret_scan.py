@@ -38,10 +38,10 @@ GENERIC_RULES = (
 # The published formats of widespread keys and tokens.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
-    Rule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
-    Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
+    Rule("github_token", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("google_key", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
+    Rule("stripe_key", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("url_password", r"://[^\s/:@]+:[^\s/:@]{6,}@"),
 )
