@@ -166,6 +166,15 @@ def test_seed_distances_in_tasks_and_by_joins(spark, chain, links_per_task):
     assert tuples(found, "owner", "hops", "nearest") == brute_force.seed_distances(links, seeds)
 
 
+def test_the_links_of_a_large_component_are_not_stored_again_at_every_hop(spark, monkeypatch):
+    stored, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
+    links = _chain(24)
+    found = graph.seed_distances(frame(spark, LINKS, list(links)), frame(spark, "owner STRING", [("d0",)]), 1)
+    assert tuples(found, "owner", "hops", "nearest") == brute_force.seed_distances(links, {"d0"})
+    assert stored.count(["owner", "element"]) <= 6
+
+
 def test_roots_of_deep_chains_and_loops(spark):
     chain = [(str(i), str(i - 1)) for i in range(130)]
     loops = [("self", "self"), ("a", "b"), ("b", "c"), ("c", "a"), ("tail", "a")]

@@ -1,26 +1,29 @@
 """Graph algorithms as repeated joins and aggregations, each run until nothing changes.
 
 ``links`` are the distinct edges of a two-sided graph, with text columns ``owner`` and ``element``.
-Peeling and searching advance one step per pass, which is slow on long chains. Every few passes the
-components that are small enough are therefore finished inside tasks, and only the large ones go on.
+Peeling and searching advance one step per pass. The links are stored once, and a pass writes only degrees or the
+frontier. That is still slow on long chains, so after the first few passes, and again whenever the graph has halved,
+the components that are small enough are finished inside tasks and only the large ones go on.
 """
 
-from itertools import count
+import math
+from itertools import count, permutations
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillflow.operators import graph_tasks
-from tillflow.operators.keyed import balanced_join, stack
+from tillflow.operators.keyed import balanced_join, stack, without_key_in
 from tillflow.session import materialize
 
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(graph_tasks)
 
 LINKS_PER_TASK = 200_000
-_PEELS_BETWEEN_SPLITS = 2
-_HOPS_BETWEEN_SPLITS = 6
+_SIDES = ("owner", "element")
+_PEELS_BEFORE_FIRST_SPLIT = 2
+_HOPS_BEFORE_FIRST_SPLIT = 6
 _STEPS_BETWEEN_CHECKS = 5
 
 
@@ -79,25 +82,38 @@ def _split_by_size(links: DataFrame, links_per_task: int) -> tuple[GroupedData,
     return small, balanced_join(tagged, large, ["component"], "left_semi").drop("component") if large_count else None
 
 
+def _ends(links: DataFrame, side: str, degree: int) -> DataFrame:
+    return links.select(F.lit(side).alias("side"), F.col(side).alias("node"), F.lit(degree).alias("degree"))
+
+
+def _touching(links: DataFrame, nodes: DataFrame, side: str) -> DataFrame:
+    return balanced_join(links, nodes.where(F.col("side") == side).select("node").toDF(side), [side], "left_semi")
+
+
+def _peel(links: DataFrame, min_links: dict[str, int], most_passes: int | None) -> tuple[DataFrame, bool]:
+    """Remove weak nodes until none is left or half of the links are gone. Says whether none is left."""
+    degree = F.sum("degree").alias("degree")
+    degrees = materialize(stack(*(_ends(links, side, 1) for side in _SIDES)).groupBy("side", "node").agg(degree))
+    is_weak = F.col("degree") < F.coalesce(*(F.when(F.col("side") == side, min_links[side]) for side in _SIDES))
+    at_start = links.count()
+    for passes in count():
+        weak, ends = degrees.agg(F.count_if(is_weak), F.sum("degree")).first()
+        if not weak or passes == most_passes or ends <= at_start:
+            return _touching(_touching(links, degrees, "owner"), degrees, "element"), not weak
+        losses = (_ends(_touching(links, degrees.where(is_weak), side), far, -1) for side, far in permutations(_SIDES))
+        changed = stack(degrees.where(~is_weak), *losses).groupBy("side", "node").agg(degree)
+        degrees = materialize(changed.where(F.col("degree") > 0))
+
+
 def dense_core(links: DataFrame, min_links: dict[str, int], links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """The links of the largest subgraph in which each ``owner`` and ``element`` has its side's ``min_links``."""
-    links, remaining = _materialize_counted(links)
-    settled = []
-    for passes in count(1):
-        peeled = links
-        for side, least in min_links.items():
-            well_linked = peeled.groupBy(side).count().where(F.col("count") >= least)
-            peeled = balanced_join(peeled, well_linked, [side], "left_semi")
-        links, kept = _materialize_counted(peeled)
-        if kept in (0, remaining):
-            settled.append(links)
-            break
-        remaining = kept
-        if passes % _PEELS_BETWEEN_SPLITS == 0:
-            small, links = _split_by_size(links, links_per_task)
-            settled.append(small.applyInPandas(lambda rows: graph_tasks.finish_peeling(rows, min_links), peeled.schema))
-            if links is None:
-                break
+    settled, schema = [], links.schema
+    while links is not None:
+        links, finished = _peel(materialize(links), min_links, None if settled else _PEELS_BEFORE_FIRST_SPLIT)
+        if finished:
+            return stack(*settled, links)
+        small, links = _split_by_size(materialize(links), links_per_task)
+        settled.append(small.applyInPandas(lambda rows: graph_tasks.finish_peeling(rows, min_links), schema))
     return stack(*settled)
 
 
@@ -106,23 +122,27 @@ def seed_distances(links: DataFrame, seeds: DataFrame, links_per_task: int = LIN
 
     Of equally near seeds the smallest is named.
     """
-    frontier = seeds.select("owner", F.col("owner").alias("nearest"))
-    reached = [frontier.withColumn("hops", F.lit(0))]
-    on_frontier = F.col("nearest").isNotNull()
-    for hops in count():
-        state = materialize(balanced_join(links, frontier, ["owner"], "left"))
-        if state.where(on_frontier).isEmpty():
+    links, nearest = materialize(links), F.min("nearest").alias("nearest")
+    layers = [materialize(seeds.select("owner", F.col("owner").alias("nearest")))]
+    reached, until_halved = [layers[0].withColumn("hops", F.lit(0))], math.inf
+    for hops in count(1):
+        via = balanced_join(links, layers[-1], ["owner"]).groupBy("element").agg(nearest)
+        neighbours = balanced_join(links, via, ["element"]).groupBy("owner").agg(nearest)
+        # A neighbour of the frontier is new unless it lies in one of the last two layers.
+        frontier, size = _materialize_counted(without_key_in(neighbours, stack(*layers[-2:]).select("owner")))
+        if not size:
             break
-        if hops:
-            reached.append(state.where(on_frontier).select("owner", "nearest", F.lit(hops).alias("hops")).distinct())
-        if hops and hops % _HOPS_BETWEEN_SPLITS == 0:
-            small, state = _split_by_size(state, links_per_task)
+        reached.append(frontier.withColumn("hops", F.lit(hops)))
+        until_halved -= size
+        if hops == _HOPS_BEFORE_FIRST_SPLIT or until_halved <= 0:
+            ahead = balanced_join(without_key_in(links, stack(*layers).select("owner")), frontier, ["owner"], "left")
+            small, large = _split_by_size(materialize(ahead), links_per_task)
             reached.append(_finish_search(small, hops))
-            if state is None:
+            if large is None:
                 break
-        via = state.where(on_frontier).groupBy("element").agg(F.min("nearest").alias("nearest"))
-        links = state.where(~on_frontier).drop("nearest")
-        frontier = balanced_join(links, via, ["element"]).groupBy("owner").agg(F.min("nearest").alias("nearest"))
+            links, layers = materialize(large.drop("nearest")), []
+            until_halved = links.select("owner").distinct().count() / 2
+        layers.append(frontier)
     return stack(*reached)
 
 
