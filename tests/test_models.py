@@ -153,3 +153,19 @@ def test_words_withheld_from_the_dictionary_are_rediscovered(spark, tmp_path):
     )
     proposed = dict(tuples(search_word_discovery(spark, data_dir), "word", "in_keywords"))
     assert proposed == {"便携": 0, "折叠": 0, "台灯": 0, "书架": 1, "收纳包": 0}
+
+
+def test_words_of_any_length_are_discovered(spark, tmp_path):
+    qualities, things = ["无线", "防水", "便携", "折叠"], ["蒸汽挂烫机", "超声波眼镜清洗仪器盒", "台灯"]
+    names = [f"V{model} {quality}{thing}" for quality in qualities for thing in things for model in range(2)]
+    lines = [line(seq, "1", "1", sku_name=name) for seq, name in enumerate(names)]
+    data_dir = write_inputs(tmp_path, order_detail=lines, search_words=[{"word": word} for word in qualities])
+    assert tuples(search_word_discovery(spark, data_dir), "word", "cohesion") == sorted((thing, 1) for thing in things)
+
+
+def test_every_hour_of_a_two_week_outage_is_flagged(spark, tmp_path):
+    visits = [(ch, hour, n) for ch in "ab" for hour in range(56 * 24) for n in range(20)]
+    running = [(ch, hour, n) for ch, hour, n in visits if ch == "a" or not 20 * 24 <= hour < 34 * 24]
+    launches = [launch(seq, f"{ch}{n}", hour * HOUR, ch=ch) for seq, (ch, hour, n) in enumerate(running)]
+    hours = queries.metric_anomalies(spark, write_inputs(tmp_path, startup_logs=launches)).where("segment = 'b'")
+    assert tuples(hours.groupBy("value", "is_anomaly").count()) == [(0, True, 336), (20, False, 1008)]

@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import HOURS_OF_DAY
+from tillflow.operators.keyed import balanced_join
 from tillflow.session import materialize
 
 _SERIES = ["metric", "dimension", "segment"]
-# A series that falls silent is watched for this many days before it counts as ended.
-_SILENT_DAYS = 7
-# Nine in ten values of a normal distribution lie within this many standard deviations.
-_NORMAL_P90 = 1.645
+# Half of the values of a normal distribution lie within this many standard deviations.
+_NORMAL_MEDIAN = 0.6745
 
 
 def forecast_week(launches: DataFrame, start: date) -> DataFrame:
@@ -77,18 +76,13 @@ def hourly_series(launches: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _with_silent_hours(series: DataFrame) -> DataFrame:
-    """Add zeros for the hours in which a running series had nothing, up to the last hour of its metric."""
+    """Add zeros for the hours in which a series had nothing, from its first day on, on every day of its metric."""
     moment = F.struct("dt", "hour_of_day")
-    ends = series.groupBy("metric").agg(F.max(moment).alias("end"))
-    next_day = F.lead("dt").over(Window.partitionBy(*_SERIES).orderBy("dt"))
-    watched_until = F.least(F.date_sub(next_day, 1), F.date_add("dt", _SILENT_DAYS))
+    calendars = series.groupBy("metric").agg(F.collect_set("dt").alias("days"), F.max(moment).alias("end"))
     hours = (
-        series.select(*_SERIES, "dt")
-        .distinct()
-        .withColumn("until", watched_until)
-        .withColumn("dt", F.explode(F.sequence("dt", "until")))
+        balanced_join(series.groupBy(*_SERIES).agg(F.min("dt").alias("first_day")), calendars, ["metric"])
+        .withColumn("dt", F.explode(F.filter("days", lambda day: day >= F.col("first_day"))))
         .withColumn("hour_of_day", F.explode(F.lit(HOURS_OF_DAY)))
-        .join(ends, "metric")
         .where(moment <= F.col("end"))
         .select(*_SERIES, "dt", "hour_of_day", F.lit(0).alias("parts"), F.lit(0.0).alias("value"))
     )
@@ -104,6 +98,7 @@ def flag_anomalies(series: DataFrame, threshold: float = 4.0) -> DataFrame:
 
     Deviations are compared on square roots, where the noise of a count does not grow with its size. They are
     given in robust standard deviations of the series, which are never taken as less than pure chance produces.
+    These come from the median residual, so that even an incident of weeks does not pass for noise.
     """
 
     def within(*keys: Column | str):
@@ -115,7 +110,7 @@ def flag_anomalies(series: DataFrame, threshold: float = 4.0) -> DataFrame:
     volume = F.sum(F.abs("value"))
     hour_share = F.coalesce(F.try_divide(volume.over(within("hour_of_day")), volume.over(within())), F.lit(0.0))
     chance_noise = 0.5 * F.sqrt(volume.over(within()) / F.sum("parts").over(within()))
-    observed_noise = F.percentile(F.abs("residual"), 0.9).over(within()) / _NORMAL_P90
+    observed_noise = F.median(F.abs("residual")).over(within()) / _NORMAL_MEDIAN
     deviation = F.coalesce(F.try_divide("residual", F.greatest(chance_noise, observed_noise)), F.lit(0.0))
     return (
         _with_silent_hours(materialize(series))

@@ -4,27 +4,41 @@ A character sequence behaves as a word when its parts rarely occur apart (cohesi
 around it vary freely (branching entropy).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import han_runs
-from tillflow.operators.keyed import balanced_join
+from tillflow.operators.keyed import balanced_join, stack, with_key_in
 from tillflow.search.dictionary import cut_runs, dictionary_words
 from tillflow.session import materialize
 
+_FIRST_LENGTHS = 4
 
-def _occurrences(texts: DataFrame, max_length: int) -> DataFrame:
-    """Every sequence of up to ``max_length`` Han characters with its neighbours, empty at the edge of a run."""
-    start, length = F.col("start"), F.col("length")
+
+def _positions(texts: DataFrame) -> DataFrame:
+    """Every ``start`` in every different ``run`` of Han characters, with how often the run occurs."""
     return (
         texts.distinct()
         .select(F.explode(han_runs(F.col("text"))).alias("run"), "is_keyword")
         .groupBy("run")
         .agg(F.count("*").alias("times"), F.count_if("is_keyword").alias("searched"))
+        .transform(materialize)
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("run"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_length), F.length("run") - start + 1))))
+    )
+
+
+def _ahead(length: Column | int) -> Column:
+    return F.substr("run", F.col("start"), F.lit(length))
+
+
+def _occurrences(positions: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """The sequences of these lengths with their neighbours, which are empty at the edge of a run."""
+    start, length, room = F.col("start"), F.col("length"), F.length("run") - F.col("start") + 1
+    return (
+        positions.where(room >= shortest)
+        .withColumn("length", F.explode(F.sequence(F.lit(shortest), F.least(F.lit(longest), room))))
         .groupBy(
-            F.substr("run", start, length).alias("word"),
+            _ahead(length).alias("word"),
             F.when(start > 1, F.substr("run", start - 1, F.lit(1))).otherwise("").alias("before"),
             F.substr("run", start + length, F.lit(1)).alias("after"),
         )
@@ -32,6 +46,23 @@ def _occurrences(texts: DataFrame, max_length: int) -> DataFrame:
     )
 
 
+def _grow(positions: DataFrame, min_occurrences: int) -> DataFrame:
+    """The occurrences of all sequences that could be words, doubling the length while any such remain.
+
+    A longer word begins with a sequence that is frequent too, and that does not always follow the same character.
+    """
+    found, shortest, longest = [], 1, _FIRST_LENGTHS
+    may_open_word = (F.sum("times") >= min_occurrences) & ((F.min("before") == "") | (F.min("before") < F.max("before")))
+    while True:
+        found.append(materialize(_occurrences(positions, shortest, longest)))
+        beginnings = found[-1].where(F.length("word") == longest).groupBy("word").agg(may_open_word.alias("grows"))
+        growing = materialize(beginnings.where("grows").select("word"))
+        if growing.isEmpty():
+            return stack(*found)
+        positions = with_key_in(positions.withColumn("word", _ahead(longest)), growing).drop("word")
+        shortest, longest = longest + 1, 2 * longest
+
+
 def _freedom(occurrences: DataFrame) -> DataFrame:
     """The entropy of a sequence's neighbours on its less varied side; each edge of a run counts as a new one."""
     times = F.col("times")
@@ -47,13 +78,19 @@ def _freedom(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _cohesion(candidates: DataFrame, counts: DataFrame) -> DataFrame:
+def _cohesion(candidates: DataFrame, counts: DataFrame, positions: DataFrame) -> DataFrame:
     """At a sequence's weakest seam, the share of its rarer half's occurrences that lie inside the sequence."""
     halves = F.array(F.left("word", F.col("seam")), F.substr("word", F.col("seam") + 1))
     parts = candidates.withColumn("seam", F.explode(F.sequence(F.lit(1), F.length("word") - 1))).withColumn(
         "part", F.explode(halves)
     )
-    part_counts = counts.select(F.col("word").alias("part"), F.col("occurrences").alias("part_occurrences"))
+    # Short sequences were all counted. A longer part is looked for wherever its first characters are.
+    long_parts = parts.where(F.length("part") > _FIRST_LENGTHS).select("part").distinct()
+    sought = long_parts.withColumn("opening", F.left("part", F.lit(_FIRST_LENGTHS)))
+    sightings = balanced_join(positions.withColumn("opening", _ahead(_FIRST_LENGTHS)), sought, ["opening"])
+    long_counts = sightings.where(_ahead(F.length("part")) == F.col("part")).groupBy("part").agg(F.sum("times"))
+    short_counts = counts.where(F.length("word") <= _FIRST_LENGTHS).select("word", "occurrences")
+    part_counts = short_counts.union(long_counts).toDF("part", "part_occurrences")
     return (
         balanced_join(parts, part_counts, ["part"])
         .groupBy("word", "seam")
@@ -67,12 +104,11 @@ def propose_words(
     lines: DataFrame,
     requests: DataFrame,
     search_words: DataFrame,
-    max_length: int = 4,
     min_occurrences: int = 3,
     min_cohesion: float = 0.5,
     min_freedom: float = 0.6,
 ) -> DataFrame:
-    """Score the sequences that act as units in item names and keywords and hold no dictionary word yet.
+    """Score the sequences of any length that act as units in item names and keywords and hold no dictionary word yet.
 
     Each different name or keyword counts once, so a best seller cannot turn its own name into a word.
     """
@@ -81,19 +117,20 @@ def propose_words(
         return rows.select(F.col(column).alias("text"), F.lit(is_keyword).alias("is_keyword"))
 
     texts = as_texts(lines, "sku_name", False).unionByName(as_texts(requests, "keyword", True))
-    occurrences = materialize(_occurrences(texts, max_length))
+    positions = _positions(texts)
+    occurrences = _grow(positions, min_occurrences)
     counts = occurrences.groupBy("word").agg(
         F.sum("times").alias("occurrences"), F.sum("searched").alias("in_keywords")
     )
-    candidates = counts.where((F.length("word") > 1) & (F.col("occurrences") >= min_occurrences))
+    frequent = counts.where((F.length("word") > 1) & (F.col("occurrences") >= min_occurrences))
+    free = materialize(frequent.join(_freedom(occurrences), "word").where(F.col("freedom") >= min_freedom))
 
-    cut = cut_runs(candidates.select(F.col("word").alias("run")), dictionary_words(search_words))
+    cut = cut_runs(free.select(F.col("word").alias("run")), dictionary_words(search_words))
     unknown = cut.where(F.size("pieces") == F.length("run")).select(F.col("run").alias("word"))
+    candidates = materialize(free.join(unknown, "word"))
     score = F.col("cohesion") * F.col("freedom") * F.log1p("occurrences")
     return (
-        candidates.join(unknown, "word")
-        .join(_cohesion(candidates, counts), "word")
-        .join(_freedom(occurrences), "word")
-        .where((F.col("cohesion") >= min_cohesion) & (F.col("freedom") >= min_freedom))
-        .withColumn("score", score)
+        candidates.join(_cohesion(candidates, counts, positions), "word")
+        .where(F.col("cohesion") >= min_cohesion)
+        .select("word", "occurrences", "in_keywords", "cohesion", "freedom", score.alias("score"))
     )
