@@ -101,3 +101,11 @@ def test_setting_a_member_keeps_all_others(spark):
     edited = _apply(spark, "a STRING", lambda a: json_text.set_number_member(a, "ts", F.lit(5)), objects)
     assert list(map(json.loads, edited)) == [json.loads(original) | {"ts": 5} for original in objects]
     assert all([name for name, _ in json.loads(one, object_pairs_hook=list)].count("ts") == 1 for one in edited)
+
+
+def test_members_beside_a_replaced_one_keep_their_text(spark):
+    others = '"big":' + "1234567890" * 4 + '12,"huge":1e400,"twice":{"a":1,"a":[2,{"ts":3}]},"text":"\\\\\\",\\"ts\\":{"'
+    spellings = ['"ts":1', ' "ts" : {"a":[1,2]} ', '"\\u0074s":"x"', '"t\\u0073":1,"ts":2']
+    objects = [f"{{{member},{others}}}" for member in spellings] + [f"{{{others},{member}}}" for member in spellings]
+    edited = _apply(spark, "a STRING", lambda a: json_text.set_number_member(a, "ts", F.lit(5)), objects)
+    assert set(edited) == {f'{{{others},"ts":5}}'} and json.loads(edited[0])["ts"] == 5

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
+# A string, a bracket or comma, or whatever lies between those.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],]|[^"{}\[\],]++'
 
 
 def with_parsed_object(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:
@@ -35,14 +37,34 @@ def _once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def _without_member(json_object: Column, key: str) -> Column:
+    """The text of a well-formed object less the top-level members whose quoted name matches the pattern ``key``."""
+
+    def state(depth: Column, member: Column, kept: Column) -> Column:
+        return F.struct(depth.alias("depth"), member.alias("member"), kept.alias("kept"))
+
+    def advance(read: Column, token: Column) -> Column:
+        depth = read.depth + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        between_members = (read.depth == 0) | ((read.depth == 1) & token.isin(",", "}"))
+        stays = between_members & read.member.rlike(rf'\A\s*+(?!{key})"')
+        return state(
+            depth,
+            F.when(between_members, "").otherwise(F.concat(read.member, token)),
+            F.when(stays, F.array_append(read.kept, read.member)).otherwise(read.kept),
+        )
+
+    tokens = F.regexp_extract_all(json_object, F.lit(_TOKEN), 0)
+    nothing = state(F.lit(0), F.lit(""), F.array().cast("array<string>"))
+    return F.concat(F.lit("{"), F.array_join(F.aggregate(tokens, nothing, advance).kept, ","), F.lit("}"))
+
+
 def set_number_member(json_object: Column, name: str, number: Column) -> Column:
-    """A well-formed JSON object with its top-level member ``name`` set to ``number``.
+    """A well-formed JSON object with its top-level member ``name``, a plain word, set to ``number``.
 
-    Only objects that may already hold the member are parsed and rewritten; the others keep their text.
+    All other members keep their text, so no number is rounded. The name is also found if it is written with escapes.
     """
-    members = F.from_json(json_object, "MAP<STRING, VARIANT>")
-    others = F.to_json(F.map_filter(members, lambda key, _: key != name))
-    base = F.coalesce(F.when(json_object.contains(f'"{name}"'), others), json_object)
+    key = '"' + "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) + '"'
+    base = F.when(json_object.rlike(key), _without_member(json_object, key)).otherwise(json_object)
     extended = F.regexp_replace(base, F.lit(r"\}\s*\z"), F.concat(F.lit(f',"{name}":'), number, F.lit("}")))
     return F.regexp_replace(extended, r"\A\s*\{\s*,", "{")
 
