@@ -40,13 +40,19 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(orders: DataFrame, quantiles: Mapping[str, float], rank_error: float = 0.0005) -> DataFrame:
-    """Each day's named quantiles of the readable order amounts, off by at most ``rank_error`` in rank."""
-    estimates = F.percentile_approx("total_amount", list(quantiles.values()), int(1 / rank_error))
-    return (
-        orders.where(F.col("total_amount").isNotNull())
-        .groupBy("create_date")
-        .agg(F.count("*").alias("order_count"), *(estimates[i].alias(name) for i, name in enumerate(quantiles)))
+    """Each day's named quantiles of the readable order amounts, off by at most ``rank_error`` in rank.
+
+    The sketch holds doubles, which cannot carry every amount, so each estimate is traced back to a real one.
+    """
+    amounts = orders.select("create_date", "total_amount").dropna(subset="total_amount")
+    rough = F.col("total_amount").cast("double")
+    estimates = F.percentile_approx(rough, list(quantiles.values()), int(1 / rank_error)).alias("estimates")
+    real = (
+        F.min(F.when(rough == F.col("estimates")[at], F.col("total_amount"))).alias(name)
+        for at, name in enumerate(quantiles)
     )
+    estimated = balanced_join(amounts, amounts.groupBy("create_date").agg(estimates), ["create_date"])
+    return estimated.groupBy("create_date").agg(F.count("*").alias("order_count"), *real)
 
 
 def heavy_claimers(events: DataFrame, min_share: float = 0.01) -> DataFrame:

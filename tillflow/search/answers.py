@@ -9,7 +9,7 @@ from tillflow.analytics.buyers import buyer_groups
 from tillflow.analytics.sales import SALE_COLUMNS
 from tillflow.functions.json_text import to_object
 from tillflow.functions.numbers import percent
-from tillflow.operators.keyed import balanced_join, stack, top_per_key
+from tillflow.operators.keyed import MAP_SIDE_LIMIT, balanced_join, stack, top_per_key
 from tillflow.operators.ordered import leading_rows, number_rows
 from tillflow.records.messages import Problems, has_any, problem_names
 from tillflow.search.matching import HIT_ORDER, match_keyword, match_requests, tally_names
@@ -60,10 +60,17 @@ def _page_rows(sales: DataFrame, names: DataFrame) -> DataFrame:
         .where((F.col("ahead") < F.col("last")) & (F.col("ahead") + F.col("hits") > F.col("skipped")))
     )
     wanted = materialize(balanced_join(names.select(*_LENGTH, "dt", "sku_name"), lengths, _LENGTH))
-    (depth,) = wanted.agg(F.max(F.least("hits", F.col("last") - F.col("ahead")))).first()
-    hits = balanced_join(sales.select(*SALE_COLUMNS), wanted, ["dt", "sku_name"])
+    depth = F.least("hits", F.col("last") - F.col("ahead"))
+    is_deep = depth > MAP_SIDE_LIMIT
+
+    def ranked(deep: bool, limit: int) -> DataFrame:
+        hits = balanced_join(sales.select(*SALE_COLUMNS), wanted.where(is_deep == deep), ["dt", "sku_name"])
+        return leading_rows(hits, _LENGTH, ["order_detail_id"], limit)
+
+    # Only the requests that reach deep into their hits pay for sorting all of them.
+    kinds = wanted.groupBy(is_deep).agg(F.max(depth)).collect() or [(False, 0)]
     return (
-        leading_rows(hits, _LENGTH, ["order_detail_id"], depth or 0)
+        stack(*(ranked(*kind) for kind in kinds))
         .withColumn("place", F.col("ahead") + F.col("place"))
         .where((F.col("place") > F.col("skipped")) & (F.col("place") <= F.col("last")))
         .select("request_id", "place", *SALE_COLUMNS)

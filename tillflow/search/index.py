@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tillflow.functions.text import tokens
 from tillflow.operators.keyed import balanced_join
 
+# Up to so many different tokens are handed to the scan of the index; with more, little of it could be skipped.
+_FILTER_TOKENS = 1_000
+
 
 def postings(sales: DataFrame) -> DataFrame:
     """One row per sale and distinct token of its item name, with how often the token occurs there."""
@@ -36,10 +39,14 @@ def look_up(index: DataFrame, keyword: str) -> DataFrame:
 def count_hits(index: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the sales and different items it finds, and the sales that lack just one of its tokens.
 
-    Many such ``near_misses`` beside few ``hits`` point to a keyword that the item names spell differently.
+    Many such ``near_misses`` beside few ``hits`` point to a keyword that the item names spell differently. A near
+    miss holds at least one of the tokens, so a keyword of one token has none: every other sale would be one.
     """
     terms = F.array_distinct(tokens(F.col("keyword")))
     wanted = requests.select("request_id", "dt", F.size(terms).alias("terms"), F.explode(terms).alias("token"))
+    sought = [token for (token,) in wanted.select("token").distinct().limit(_FILTER_TOKENS + 1).collect()]
+    if len(sought) <= _FILTER_TOKENS:
+        index = index.where(F.col("token").isin(sought))
     lacking = F.col("terms") - F.col("count")
     counts = (
         balanced_join(index, wanted, ["dt", "token"])
