@@ -111,6 +111,12 @@ def _feed_entry(dice: _Dice, table: str, rows: list[dict]) -> dict:
     return message(0, _spoiled(dice, body)) | {"arrival_ts": rows[0]["arrival_ts"]}
 
 
+def _in_loads(dice: _Dice, rows: list[dict]) -> list[dict]:
+    """Three loads that part at a midnight and at a noon, which some messages miss."""
+    due = (sum(row["arrival_ts"] >= at(second) for second in (0, 12 * HOUR)) for row in rows)
+    return dice.numbered([row | {"load_no": load + (dice.random() < 0.3)} for row, load in zip(rows, due)], True)
+
+
 def awkward_inputs(seed: int = 1) -> dict[str, list[dict]]:
     dice = _Dice(seed)
     launches = [_launch(dice) for _ in range(250)]
@@ -153,4 +159,6 @@ def awkward_inputs(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "search_words": [{"word": word} for word in _WORDS],
         "provinces": [{"province_id": str(number), "province_name": f"P{number}"} for number in (0, 1, 2, 8, 9)],
+        "order_info_loads": _in_loads(dice, orders),
+        "order_detail_loads": _in_loads(dice, lines),
     }

@@ -1,5 +1,6 @@
 """Building small inputs by hand."""
 
+import json
 import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -59,6 +60,13 @@ def message(seq: int, value: str | None, second: float = 0) -> dict:
     return {"seq": seq, "arrival_ts": at(second), "value": value}
 
 
+def change(seq: int, table: str, kind: str, *rows: dict, second: float = 0) -> dict:
+    """A feed entry that changes rows of the shop's database, given as messages of their routed stream."""
+    data = [{name: value for name, value in row.items() if name not in ("seq", "arrival_ts")} for row in rows]
+    entry = {"database": "shop", "table": table, "entry_type": "ROWDATA", "type": kind, "data": data}
+    return message(seq, json.dumps(entry), second)
+
+
 def input_table(name: str, rows: list[dict]) -> pa.Table:
     columns = (column.split() for column in INPUT_SCHEMAS[name].split(", "))
     return pa.Table.from_pylist(rows, pa.schema([(column.strip("`"), _ARROW_TYPES[kind]) for column, kind in columns]))

@@ -1,25 +1,24 @@
 """Jobs with a watermark agree with the exact ones on timely rows, drop the rest, and let go of their state."""
 
-from functools import partial
-
 import pytest
 
 from tests.awkward_inputs import awkward_inputs
 from tests.comparison import assert_same_rows, stated_result
-from tests.rows import DAY, HOUR, at, event, input_frame, launch, line, order, tuples, write_inputs
+from tests.rows import DAY, HOUR, at, event, launch, line, ms, order, tuples, write_inputs
 from tillflow.abuse.rule import BURST_RULE, STANDARD_RULE
 from tillflow.analytics.sales import SALE_COLUMNS
+from tillflow.plans.ingest.queries import late_drop_monitor_stream
 from tillflow.sources.files import stream_input
-from tillflow.streaming import bounded, monitor
+from tillflow.streaming import bounded
 from tillflow.streaming.orders import start_user_store
 
 
-def test_an_earlier_launch_counts_only_within_the_lateness(spark, warehouse, tmp_path):
-    batches = [[launch(1, "d", 10 * HOUR)], [launch(2, "d", 9.5 * HOUR)], [launch(3, "d", 8 * HOUR)]]
+def test_an_earlier_launch_counts_only_until_the_watermark_ends_its_day(spark, warehouse, tmp_path):
+    batches = [[launch(1, "d", 10 * HOUR)], [launch(2, "d", 9.5 * HOUR), launch(3, "d", 25 * HOUR)], [launch(4, "d", 0)]]
     for batch in batches:
         launches = stream_input(spark, write_inputs(tmp_path, startup_logs=batch), "startup_logs")
         bounded.start_bounded_daily_actives(launches, warehouse, lateness="1 hour", drain=True).awaitTermination()
-    assert tuples(warehouse.first_launches.read(), "seq", "log_hour") == [(2, "09")]
+    assert tuples(warehouse.first_launches.read(), "seq", "log_hour") == [(2, "09"), (3, "01")]
 
 
 @pytest.mark.parametrize(
@@ -42,28 +41,52 @@ def test_a_resent_event_is_stored_once_and_a_late_one_not_at_all(spark, warehous
     assert tuples(warehouse.unique_events.read(), "seq") == [(1,), (2,), (4,)]
 
 
-def test_the_stream_stream_join_gives_the_exact_sales_and_forgets_old_messages(spark, warehouse, tmp_path):
-    def drain(data_dir: str):
+def _held(warehouse, job: str) -> list[int]:
+    (journal,) = {table.path: table for table in warehouse.opened_tables() if f"journals/{job}" in table.path}.values()
+    return sorted(row.seq for row in journal.read().collect())
+
+
+def test_a_late_event_counts_only_in_windows_that_are_still_open(spark, warehouse, tmp_path):
+    def ends_after(*events: dict) -> list[float]:
+        stream = stream_input(spark, write_inputs(tmp_path, event_logs=list(events)), "event_logs")
+        bounded.start_bounded_coupon_alerts(stream, warehouse, drain=True).awaitTermination()
+        return [(end - ms(0)) / 1000 for (end,) in tuples(warehouse.alerts(STANDARD_RULE.label).read(), "ts")]
+
+    claims = [event(seq, "d", seq, "coupon", str(seq)) for seq in (1, 2, 3)]
+    assert ends_after(*claims, event(4, "clock", 670, None), event(5, None, DAY, None)) == [50, 70]
+    assert ends_after(event(6, "d", 95, "clickItem"), event(7, "clock", HOUR, None)) == [50, 90]
+    assert ends_after(event(8, "d", 0, "clickItem")) == [50, 90]
+    # Only the batch with the newest event is still held.
+    assert _held(warehouse, "bounded_coupon_alerts") == [6, 7]
+
+
+def test_the_bounded_join_gives_the_exact_sales_and_forgets_old_messages(spark, warehouse, tmp_path):
+    def drain(data_dir: str) -> None:
         streams = (stream_input(spark, data_dir, name) for name in ("order_info", "order_detail"))
-        query = bounded.start_bounded_sales(*streams, warehouse, spread=2, drain=True)
-        query.awaitTermination()
-        return query
+        bounded.start_bounded_sales(*streams, warehouse, drain=True).awaitTermination()
 
     data_dir = write_inputs(tmp_path, **awkward_inputs())
     start_user_store(stream_input(spark, data_dir, "user_info"), warehouse, drain=True).awaitTermination()
-    drain(write_inputs(tmp_path, order_detail=[line(-1, "waits", "last", 99 * DAY)]))
-    # After a restart the watermark moves on only once both sides have sent something.
-    last = {"order_info": [order(-1, "last", 99 * DAY + 600)], "order_detail": [line(-2, "beside", "last", 99 * DAY)]}
-    query = drain(write_inputs(tmp_path, **last))
-    assert_same_rows(warehouse.sales.read().select(*SALE_COLUMNS), stated_result("sale_detail_stream", data_dir))
-    # What is still held are the last two lines, and their order once per salt.
-    assert monitor.batch_report(spark, query.recentProgress).tail(1)[0].state_rows_held == 4
-
-
-def test_a_replay_counts_dropped_rows_and_released_state(spark):
-    too_late = [launch(seq, "b", HOUR, arrival_ts=at(6 * DAY)) for seq in (4, 5)]
-    history = input_frame(spark, "startup_logs", [launch(day, "a", day * DAY) for day in (0, 3, 6)] + too_late)
-    report = monitor.replay(history, partial(bounded.first_launch_updates, lateness="1 hour"), "update", loads=3)
-    batches = report.orderBy("batch_id").toPandas()
-    assert (batches.input_rows.sum(), batches.dropped_late.sum()) == (5, 2)
-    assert (batches.state_rows_released.sum(), batches.state_rows_held.iloc[-1]) == (4, 2)
+    drain(write_inputs(tmp_path, order_detail=[line(-1, "waits", "last", 99 * DAY + 0.000_5)]))
+    drain(write_inputs(tmp_path, order_info=[order(-2, "last", 99 * DAY + 0.000_5)]))
+    expected = stated_result("sale_detail_stream", data_dir)
+    drain(write_inputs(tmp_path, order_detail=[line(-3, "at the watermark", "last", 99 * DAY - 600 + 0.000_5)]))
+    assert_same_rows(warehouse.sales.read().select(*SALE_COLUMNS), expected)
+    assert _held(warehouse, "bounded_sales") == [-2, -1]
+
+
+@pytest.mark.parametrize("partitions", ["1", "3"])
+def test_the_monitor_counts_drops_and_state_for_each_day_of_arrivals(spark, tmp_path, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    on_day_four = {"arrival_ts": at(4 * DAY)}
+    launches = [launch(1, "a", HOUR), launch(2, "a", 2 * HOUR), launch(3, "a", DAY + HOUR)]
+    launches += [launch(seq, "b", second, **on_day_four) for seq, second in ((4, 0), (5, 1), (6, DAY))]
+    events = [event(1, "a", HOUR, None), event(2, "a", 3_000, None, **on_day_four), event(3, "a", 3_001, None, **on_day_four)]
+    report = late_drop_monitor_stream(spark, write_inputs(tmp_path, startup_logs=launches, event_logs=events))
+    assert tuples(report, "source", "batch_id", "input_rows", "dropped_late", "state_rows_held", "state_rows_released") == [
+        ("event_logs", 0, 1, 0, 1, 0),
+        ("event_logs", 1, 2, 1, 2, 0),
+        ("startup_logs", 0, 2, 0, 1, 0),
+        ("startup_logs", 1, 1, 0, 2, 0),
+        ("startup_logs", 2, 3, 2, 2, 1),
+    ]

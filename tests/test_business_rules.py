@@ -1,11 +1,13 @@
 """The shop's definitions, each on the smallest input that shows it."""
 
+import math
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from tests.rows import DAY, HOUR, at, event, input_frame, launch, line, ms, order, profile, tuples, write_inputs
+from tests.rows import DAY, HOUR, at, change, event, input_frame, launch, line, ms, order, profile, tuples, write_inputs
 from tillflow import loads
 from tillflow.abuse import rule
 from tillflow.analytics.sales import pair_within
@@ -87,6 +89,27 @@ def test_a_live_lookup_keeps_the_profile_it_found(deliver):
     assert tuples(stored, "order_id", "user_gender", "profile_seq") == [("a", None, None), ("b", "F", 5)]
 
 
+def test_neither_a_sibling_line_nor_a_repeated_batch_changes_a_stored_profile(deliver, warehouse):
+    def levels(**tables) -> list[tuple]:
+        return tuples(deliver("sale_detail_stream", **tables), "order_detail_id", "user_level")
+
+    first = {"order_info": [order(1, "1", 0, user_id="u")], "order_detail": [line(1, "a", "1")]}
+    assert levels(user_info=[profile(1, "u", user_level="1")], **first) == [("a", "1")]
+    for commit in Path(warehouse.checkpoint("sales"), "commits").iterdir():
+        commit.unlink()
+    assert levels(user_info=[profile(2, "u", user_level="9")]) == [("a", "1")]
+    assert levels(order_detail=[line(2, "b", "1")]) == [("a", "1"), ("b", "9")]
+
+
+def test_a_midday_load_loses_no_afternoon_device(spark, warehouse):
+    launches = [launch(1, "yesterday", -HOUR), launch(2, "morning", 9 * HOUR)]
+    loads.apply_launch_loads(input_frame(spark, "startup_logs", launches), warehouse)
+    assert tuples(warehouse.loaded_launches.read(), "mid") == [("yesterday",)]
+    launches += [launch(3, "afternoon", 15 * HOUR), launch(4, "tomorrow", DAY)]
+    loads.apply_launch_loads(input_frame(spark, "startup_logs", launches), warehouse)
+    assert tuples(warehouse.loaded_launches.read(), "mid") == [("afternoon",), ("morning",), ("yesterday",)]
+
+
 def test_daily_loads_take_only_new_loads_and_survive_a_stop(spark, warehouse, monkeypatch):
     next_load = [launch(2, "a", HOUR, arrival_ts=at(DAY)), launch(3, "b", HOUR, arrival_ts=at(DAY))]
     launches = [launch(1, "a", 10 * HOUR), *next_load]
@@ -103,7 +126,73 @@ def test_daily_loads_take_only_new_loads_and_survive_a_stop(spark, warehouse, mo
     with_straggler = input_frame(spark, "startup_logs", [*launches, launch(4, "in a finished load", 0)])
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(AppendTable, "append", stop_before_marking)
-        loads.apply_launch_loads(with_straggler, warehouse)
-    loads.apply_launch_loads(with_straggler, warehouse)
+        loads.apply_launch_loads(with_straggler, warehouse, through=date(2024, 3, 2))
+    loads.apply_launch_loads(with_straggler, warehouse, through=date(2024, 3, 2))
     assert tuples(warehouse.loaded_launches.read(), "mid", "seq") == [("a", 1), ("b", 3)]
     assert tuples(warehouse.seen_devices.read(), "mid") == [("a",), ("b",)]
+
+
+def test_net_revenue_loses_what_was_last_cancelled_or_deleted(deliver):
+    kept, cancelled, deleted, revived = (order(0, name, 0, amount) for name, amount in zip("abcd", "1248"))
+    feed = [
+        change(1, "order_info", "INSERT", kept, cancelled, deleted, revived),
+        change(2, "order_info", "UPDATE", *(row | {"order_status": "cancelled"} for row in (cancelled, revived))),
+        change(3, "order_info", "DELETE", deleted, order(0, "never inserted", 0, "16")),
+        change(4, "order_info", "UPDATE", revived | {"order_status": "paid", "total_amount": "32"}),
+    ]
+    assert tuples(deliver("net_revenue", change_feed=feed)) == [(date(2024, 3, 1), 4, 15, 2, 6, 9)]
+
+
+def test_a_day_is_restated_by_what_arrives_from_its_closing_midnight_on(deliver):
+    launches = [launch(1, "a", HOUR), launch(2, "b", HOUR, arrival_ts=at(DAY)), launch(3, "a", 2 * DAY)]
+    orders = [order(1, "1", HOUR, "5"), order(2, "1", DAY, "7"), order(3, "2", HOUR, "1", arrival_ts=at(DAY - 1))]
+    assert tuples(deliver("late_data_restatement", startup_logs=launches, order_info=orders)) == [
+        (date(2024, 3, 1), 1, 2, 6, 1, True),
+        (date(2024, 3, 2), 0, 0, 7, 7, False),
+        (date(2024, 3, 3), 1, 1, 0, 0, False),
+    ]
+
+
+def test_the_funnel_counts_steps_only_in_their_order(deliver):
+    steps = {"all": (1, 1, 2, 3), "ordered early": (1, 2, 4, 3), "carted early": (1, 3, 2, 4), "viewed early": (2, 1, 3, 4)}
+    launches = [launch(seq, None, times[0], uid=uid) for seq, (uid, times) in enumerate(steps.items())]
+    events = [event(0, None, times[step], evid, uid) for uid, times in steps.items() for step, evid in ((1, "clickItem"), (2, "addCart"))]
+    orders = [order(seq, uid, times[3], user_id=uid) for seq, (uid, times) in enumerate(steps.items())]
+    funnel = deliver("launch_to_order_funnel", startup_logs=launches, event_logs=events, order_info=orders)
+    assert tuples(funnel) == [(date(2024, 3, 1), 4, 3, 2, 1)]
+
+
+def _lamp_shop(*keywords: str) -> dict:
+    names = ["red lamp", "lamp lamp oil can", "red cup", "***"]
+    return {
+        "order_info": [order(1, "1", 0)],
+        "order_detail": [line(seq, str(seq), "1", sku_id="item", sku_name=name) for seq, name in enumerate(names)],
+        "search_requests": [{"request_id": n, "dt": date(2024, 3, 1), "keyword": word} for n, word in enumerate(keywords)],
+    }
+
+
+def test_relevance_weighs_repeats_against_length(deliver):
+    rarity = math.log(1 + 1.5 / 2.5)
+    ranked = tuples(deliver("search_relevance_ranking", **_lamp_shop("LAMP")), "place", "order_detail_id", "score")
+    assert ranked == [(1, "1", pytest.approx(rarity * 4.4 / 3.65)), (2, "0", pytest.approx(rarity * 2.2 / 1.975))]
+
+
+def test_a_near_miss_lacks_one_token_and_holds_another(deliver, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    counts = deliver("indexed_search_counts", **_lamp_shop("lamp", "red lamp", "red oil lamp"))
+    assert tuples(counts) == [(0, 2, 1, 0), (1, 1, 1, 2), (2, 0, 0, 2)]
+    counts.explain()
+    assert "PushedFilters: [In(token, [lamp,oil,red])" in capsys.readouterr().out
+
+
+def test_a_watermark_loses_rows_behind_earlier_batches_only(deliver):
+    seconds = [(100, 100), (101, 0), (105, 95), (105, 96), (110, 40)]
+    launches = [launch(seq, "d", ts, arrival_ts=at(arrived)) for seq, (arrived, ts) in enumerate(seconds)]
+    losses = tuples(deliver("watermark_loss_sweep", startup_logs=launches), "wait_seconds", "too_late", "messages")
+    assert losses == [(5, 2, 5), (60, 1, 5), (600, 0, 5), (3600, 0, 5), (86400, 0, 5)]
+
+
+def test_quantiles_are_real_amounts_however_large(deliver):
+    amounts = ["1234567890123456.78", "9999999999999999.99"]
+    orders = [order(day, str(day), day * DAY, amount) for day, amount in enumerate(amounts)]
+    assert tuples(deliver("approx_order_quantiles", order_info=orders), "p50") == [(Decimal(a),) for a in amounts]

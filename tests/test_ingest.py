@@ -6,15 +6,34 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_inputs import awkward_inputs
-from tests.rows import DAY, at, event, frame, input_frame, launch, line, message, order, profile, tuples, write_inputs
+from tests.comparison import assert_same_rows, stated_result
+from tests.rows import (
+    DAY,
+    at,
+    event,
+    frame,
+    input_frame,
+    launch,
+    line,
+    message,
+    ms,
+    order,
+    profile,
+    tuples,
+    write_inputs,
+)
 from tillflow import loads, serving
+from tillflow.abuse.rule import BURST_RULE
+from tillflow.analytics.revenue import hourly_revenue
 from tillflow.plans.ingest.queries import log_ingest_stream
 from tillflow.sources import kafka
 from tillflow.sources.files import read_input, stream_input
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming import coupons, devices, orders, paths
+from tillflow.streaming import bounded, coupons, devices, orders, paths
+from tillflow.streaming.ingest import routed_stream
 
 
 def _routed_by_hand(row: dict) -> tuple:
@@ -109,4 +128,44 @@ def test_kafka_records_take_the_shape_of_an_input(spark):
     rows = [(b'{"id":"9","gender":"F"}', 0, 1, at(0)), (b"{bad", 1, 0, at(0))]
     records = frame(spark, "value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP", rows)
     assert tuples(kafka.as_input(records, "user_info"), "seq", "id", "gender") == [(1, None, None), (65536, "9", "F")]
-    assert tuples(kafka.as_records(kafka.as_input(records, "change_feed")), "key") == [(None,), ("9",)]
+
+
+def test_published_records_keep_their_order_and_arrival_time_on_any_partition(spark):
+    versions = [(7, 0, at(0.000_001), '{"id":"9","gender":"F"}'), (7, 1, at(0.000_001), '{"id":"9","gender":"M"}')]
+    versions.append((8, 0, at(DAY), '{"id":"9","gender":"U"}'))
+    records = kafka.as_records(frame(spark, "seq BIGINT, pos INT, arrival_ts TIMESTAMP, value STRING", versions))
+    assert tuples(records, "key") == [(None,)] * 3
+    assigned = {"partition": F.hash("value") % 2, "offset": -F.monotonically_increasing_id() % 99, "timestamp": F.now()}
+    received = kafka.as_input(records.withColumns(assigned), "user_info")
+    rows = received.select("seq", "pos", "arrival_ts", "gender").orderBy("seq", "pos").toArrow().to_pylist()
+    assert [tuple(row.values()) for row in rows] == [(*sent, json.loads(text)["gender"]) for *sent, text in versions]
+
+
+def test_logs_without_a_time_and_malformed_messages_are_quarantined_while_the_job_goes_on(spark, warehouse):
+    claims = [json.dumps({"mid": "d", "uid": uid, "evid": "coupon", "ts": ms(1)}) for uid in "123"]
+    refused = ['{"mid":"d"}', '{"mid":"d","ts":"soon"}', f'{{"mid":"d","ts":{2**63 - 1}}}', '{"mid":"d","ts":1', None]
+    values = {"event": claims + refused, "order": ['{"id":"1","consignee_tel":"10012345678"']}
+    for topic, texts in values.items():
+        rows = [(seq, 0, at(0), text, date(2024, 3, 1)) for seq, text in enumerate(texts)]
+        warehouse.topic(topic).append(frame(spark, warehouse.topic(topic).schema, rows))
+    events = routed_stream(warehouse, "event_logs")
+    others = coupons.start_coupon_trends, devices.start_event_deduplication, bounded.start_bounded_coupon_alerts
+    running = [start(events, warehouse, drain=True) for start in (coupons.start_burst_alerts, *others)]
+    for query in [*running, orders.start_order_store(routed_stream(warehouse, "order_info"), warehouse, drain=True)]:
+        query.awaitTermination()
+
+    assert tuples(warehouse.alerts(BURST_RULE.label).read(), "ts") == [(ms(5),)]
+    quarantined = tuples(warehouse.quarantine(f"coupon_alerts_{BURST_RULE.label}").read(), "seq", "reasons", "message")
+    assert [reasons for _, reasons, _ in quarantined] == [["bad_time"]] * 3 + [["malformed"]] * 2
+    assert quarantined[3][2] == refused[3]
+    masked = '{"id":"1","consignee_tel":"100****5678"'
+    assert tuples(warehouse.quarantine("order_store").read(), "reasons", "message") == [(["malformed"], masked)]
+
+
+def test_a_backlog_is_worked_off_in_several_batches_with_the_same_result(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.shuffle.partitions": "2"})
+    for third in range(3):
+        data_dir = write_inputs(tmp_path, change_feed=awkward_inputs()["change_feed"][third::3])
+    stages = paths.run_revenue_path(stream_input(spark, data_dir, "change_feed"), warehouse, drain=True)
+    assert all(len(stage.recentProgress) > 1 for stage in stages)
+    assert_same_rows(hourly_revenue(warehouse.orders.read()), stated_result("raw_changes_to_revenue", data_dir))

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from tests.comparison import assert_same_rows, exact_rows, stated_result
-from tests.rows import event, launch, ms, tuples, write_inputs
+from tests.rows import DAY, HOUR, event, launch, ms, tuples, write_inputs
 from tillflow import serving
 from tillflow.abuse.rule import STANDARD_RULE, CouponRule
 from tillflow.analytics.revenue import hourly_revenue
@@ -41,6 +41,20 @@ def test_cards_with_and_without_the_device_register(filled, awkward_data):
     assert tuples(serving.cards_of_day(filled, QUIET_DAY), "value") == [(0,)] * 3
 
 
+def test_cards_follow_the_zone_ignore_a_stale_register_and_read_one_day(warehouse, tmp_path):
+    def run(job: str, *options: str, **tables) -> None:
+        main(["stream", job, *options, "--data", write_inputs(tmp_path, **tables), "--warehouse", warehouse.root, "--drain"])
+
+    run("device_register", startup_logs=[launch(1, "evening", -HOUR), launch(2, "returning", -DAY)])
+    run("daily_actives", "--zone", "Asia/Shanghai", startup_logs=[launch(3, "returning", 0), launch(4, "new", 0)])
+    cards = serving.cards_of_day(warehouse, BUSY_DAY)
+    assert tuples(cards, "id", "value") == [("dau", 3), ("new_mid", 2), ("order_amount", 0)]
+    assert tuples(serving.cards_of_day(warehouse, date(2024, 2, 29)), "value") == [(0,), (1,), (1,)]
+    assert {path.split("/")[-2] for path in serving.new_devices_of_day(warehouse, BUSY_DAY).inputFiles()} == {
+        f"log_date={BUSY_DAY}"
+    }
+
+
 def test_hours_of_one_metric(filled, awkward_data):
     for expected in _stated_for_busy_day("dashboard_hour_maps", awkward_data):
         answer = serving.hours_of_day(filled, expected["metric"], BUSY_DAY).first()

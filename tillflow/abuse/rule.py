@@ -46,14 +46,14 @@ def _of_claims(column: str) -> Column:
     return F.when(is_claim(), F.col(column))
 
 
-def event_list() -> Column:
+def _event_list() -> Column:
     """Aggregate: a device's events of one window, in the order they happened."""
     event = F.struct("ts", "seq", "evid", _of_claims("uid").alias("uid"), _of_claims("itemid").alias("itemid"))
     return F.sort_array(F.collect_list(event))
 
 
-def evidence(events: Column) -> dict[str, Column]:
-    """What an ``event_list`` shows: the accounts and items of its claims, all its actions, and if any is a view."""
+def _evidence(events: Column) -> dict[str, Column]:
+    """What an ``_event_list`` shows: the accounts and items of its claims, all its actions, and if any is a view."""
     claims = F.filter(events, lambda event: event["evid"] == COUPON_CLAIM)
     return {
         "uids": F.sort_array(F.array_distinct(F.array_compact(claims["uid"]))),
@@ -64,8 +64,8 @@ def evidence(events: Column) -> dict[str, Column]:
 
 
 def _profiles(placed: DataFrame) -> DataFrame:
-    listed = placed.groupBy("mid", "window_end").agg(event_list().alias("held"))
-    return listed.withColumns(evidence(F.col("held"))).drop("held")
+    listed = placed.groupBy("mid", "window_end").agg(_event_list().alias("held"))
+    return listed.withColumns(_evidence(F.col("held"))).drop("held")
 
 
 def window_profiles(events: DataFrame, window_seconds: int = 300) -> DataFrame:
@@ -108,25 +108,34 @@ def alerting_windows(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> Dat
     return windows.select("mid", "window_end", "accounts", "item_count", "claims", "event_count")
 
 
-def as_alerts(profiles: DataFrame) -> DataFrame:
+def _as_alerts(profiles: DataFrame, *evidence_columns: str) -> DataFrame:
     """Alert rows from profiles of alerting windows. An alert is dated, and named, by its window's end."""
     end = F.col("window_end")
-    alert_id = F.concat("mid", F.lit("_"), period_of(end, MINUTE_MS))
-    return profiles.select(
-        alert_id.alias("alert_id"), "mid", "uids", "item_ids", "events", end.alias("ts"), date_of(end).alias("dt")
-    )
+    alert_id = F.concat("mid", F.lit("_"), period_of(end, MINUTE_MS)).alias("alert_id")
+    return profiles.select(alert_id, "mid", *evidence_columns, end.alias("ts"), date_of(end).alias("dt"))
+
+
+def _in_reported_windows(events: DataFrame, rule: CouponRule, ending: range | None) -> DataFrame:
+    """The events of each device's last alerting window of each minute, with its ``window_end``."""
+    events = suspect_events(events, rule.min_accounts)
+    windows = rule.windows.each_window(alerting_runs(events, rule))
+    if ending is not None:
+        windows = windows.where((F.col("window_end") >= ending.start) & (F.col("window_end") < ending.stop))
+    minutes = windows.groupBy("mid", period_of(F.col("window_end"), MINUTE_MS))
+    last_of_minute = materialize(minutes.agg(F.max("window_end").alias("window_end")).select("mid", "window_end"))
+    return rule.windows.rows_within(events, "mid", last_of_minute)
 
 
-def alerts(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
-    """One alert per device and minute, for the last alerting window that ends in it.
+def alerts(events: DataFrame, rule: CouponRule = STANDARD_RULE, ending: range | None = None) -> DataFrame:
+    """One alert per device and minute, for the last alerting window that ends in it, and in ``ending`` if given.
 
     Windows are judged on counts alone; lists of evidence are gathered only for those that are kept.
     """
-    events = suspect_events(events, rule.min_accounts)
-    last_of_minute = materialize(
-        rule.windows.each_window(alerting_runs(events, rule))
-        .groupBy("mid", period_of(F.col("window_end"), MINUTE_MS))
-        .agg(F.max("window_end").alias("window_end"))
-        .select("mid", "window_end")
-    )
-    return as_alerts(_profiles(rule.windows.rows_within(events, "mid", last_of_minute)))
+    return _as_alerts(_profiles(_in_reported_windows(events, rule, ending)), "uids", "item_ids", "events")
+
+
+def brief_alerts(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
+    """The same alerts with their accounts and an ``event_count``, so that no device's events are gathered in a row."""
+    accounts = F.sort_array(F.collect_set(_of_claims("uid"))).alias("uids")
+    windows = _in_reported_windows(events, rule, None).groupBy("mid", "window_end")
+    return _as_alerts(windows.agg(accounts, F.count("*").alias("event_count")), "uids", "event_count")

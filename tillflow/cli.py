@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow import serving
+from tillflow import serving, upkeep
 from tillflow.abuse.rule import CouponRule
 from tillflow.analytics.dashboard import HOURLY_METRICS
 from tillflow.functions.json_text import to_object
@@ -32,7 +32,7 @@ _JOB_OPTIONS = {
     "rule": (_coupon_rule, "coupon rule as window seconds, slide seconds, accounts (default 300,10,3)"),
     "wait_seconds": (int, "how far apart an order and its lines may arrive (default 600)"),
     "lateness": (str, "how long bounded jobs wait for late rows (default '10 minutes')"),
-    "through": (date.fromisoformat, "last complete day of arrivals for launch_loads (default all)"),
+    "through": (date.fromisoformat, "last complete day of arrivals for launch_loads (default all but the newest)"),
 }
 
 
@@ -60,22 +60,32 @@ def _print_json(answer: DataFrame) -> None:
         print(text)
 
 
+def _print_left_over(paths: Sequence[str]) -> None:
+    if paths:
+        print("These files of earlier runs should now be deleted:", *paths, sep="\n")
+
+
+def _finish(warehouse: Warehouse, args: Namespace) -> None:
+    if not args.drain:
+        warehouse.spark.streams.awaitAnyTermination()
+    elif args.keep_days is not None:
+        _print_left_over(upkeep.keep_up(warehouse.opened_tables(), args.keep_days))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    warehouse, jobs = Warehouse(spark, args.warehouse), [STREAM_JOBS[name] for name in args.jobs]
+    warehouse, jobs = Warehouse(spark, args.warehouse, args.keep_days), [STREAM_JOBS[name] for name in args.jobs]
     options = _options_for(jobs, args)
     for job in jobs:
         query = call_job(job, partial(_open_stream, warehouse, args), warehouse, drain=args.drain, **options)
         if args.drain:
             query.awaitTermination()
-    if not args.drain:
-        spark.streams.awaitAnyTermination()
+    _finish(warehouse, args)
 
 
 def _path(spark: SparkSession, args: Namespace) -> None:
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, args.keep_days)
     call_job(PATHS[args.name], partial(_open_stream, warehouse, args), warehouse, drain=args.drain)
-    if not args.drain:
-        spark.streams.awaitAnyTermination()
+    _finish(warehouse, args)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -115,6 +125,17 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     getattr(Warehouse(spark, args.warehouse), args.table).compact(args.output)
 
 
+def _upkeep(spark: SparkSession, args: Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    tables = [*map(warehouse.topic, TOPICS.values()), *(getattr(warehouse, name) for name in Warehouse.table_names())]
+    _print_left_over(upkeep.keep_up(tables, args.keep_days))
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    change_feed = files.read_input(spark, args.data, "change_feed")
+    _print_left_over(upkeep.erase_deleted_accounts(change_feed, Warehouse(spark, args.warehouse)))
+
+
 def _add_command(commands, name: str, run: Callable, summary: str, warehouse: bool = True) -> ArgumentParser:
     command = commands.add_parser(name, help=summary, description=summary)
     command.set_defaults(run=run, routed=False)
@@ -148,11 +169,18 @@ def _add_job_commands(commands) -> None:
         command.add_argument("--kafka", metavar="SERVERS", help="read the inputs from these brokers instead")
         command.add_argument("--drain", action="store_true", help="work off what has arrived, job by job, and stop")
         command.add_argument("--files-per-batch", type=int, help="how much of a backlog one batch may take")
+        command.add_argument("--keep-days", type=int, help="expire consumed messages of topics after so many days")
 
     publish = _add_command(commands, "publish", _publish, "forward a topic of the warehouse to Kafka")
     publish.add_argument("topic", choices=TOPICS.values())
     publish.add_argument("--kafka", metavar="SERVERS", required=True)
 
+    keep_up = _add_command(commands, "upkeep", _upkeep, "merge small files and expire consumed messages")
+    keep_up.add_argument("--keep-days", type=int, default=upkeep.KEEP_DAYS)
+
+    erase = _add_command(commands, "erase", _erase, "erase the accounts that the change feed deletes")
+    erase.add_argument("--data", required=True, help="folder with the change feed")
+
     compact = _add_command(commands, "compact", _compact, "copy a table into few large files")
     compact.add_argument("table", choices=Warehouse.table_names())
     compact.add_argument("--output", required=True, help="new folder for the copy")

@@ -64,6 +64,11 @@ def arrived_outside(days: Collection[date]) -> Column:
     return outside
 
 
+def is_real_instant(epoch_ms: Column) -> Column:
+    """Whether a time is given and has a date, in any zone, from the year 1 to 9999."""
+    return epoch_ms.isNotNull() & epoch_ms.between(-719_160 * DAY_MS, 2_932_894 * DAY_MS)
+
+
 def real_date(text: Column) -> Column:
     """The date written exactly as yyyy-MM-dd; null for any other text and for days the calendar lacks."""
     return F.when(text.rlike(rf"\A{_DATE_SHAPE}\z"), text.try_cast("date"))

@@ -12,6 +12,11 @@ def mask_phone(phone: Column) -> Column:
     return F.concat(F.substring(phone, 1, 3), F.lit("****"), F.substr(phone, F.lit(8)))
 
 
+def mask_long_numbers(text: Column) -> Column:
+    """In text whose fields cannot be told apart, mask like a phone number every run of seven digits or more."""
+    return F.regexp_replace(text, r"(?<!\d)(\d{3})(?:[ -]?\d){4}", "$1****")
+
+
 def _all_matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 

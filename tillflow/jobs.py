@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from tillflow import loads
 from tillflow.sources.schemas import INPUT_SCHEMAS
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming import bounded, coupons, devices, ingest, orders, paths, sales
+from tillflow.streaming import bounded, coupons, devices, ingest, orders, paths, relay, sales
 
 STREAM_JOBS = {
     "log_collection": ingest.start_log_collection,
     "change_capture": ingest.start_change_capture,
+    "event_topic": ingest.start_event_topic,
+    "relay_publisher": relay.start_relay_publisher,
+    "relay_consumer": relay.start_relay_consumer,
     "daily_actives": devices.start_daily_actives,
     "device_register": devices.start_device_register,
     "sessions": devices.start_sessions,
@@ -43,6 +46,7 @@ PATHS = {
     "alerts": paths.run_alerts_path,
     "revenue": paths.run_revenue_path,
     "sales": paths.run_sales_path,
+    "relay": paths.run_relay_path,
 }
 
 BATCH_JOBS = {

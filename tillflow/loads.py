@@ -1,7 +1,9 @@
 """Batch jobs that fill the warehouse from stored inputs. Each can be run again, also after a failure."""
 
 from collections.abc import Mapping
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,8 +55,9 @@ def quarantine_unusable(streams: Mapping[str, DataFrame], warehouse: Warehouse)
 
 
 def load_first_launches(startup_logs: DataFrame, warehouse: Warehouse, zone: str | None = None) -> None:
-    """Merge launches into the first-launch table, with days and hours in UTC or in the given zone."""
-    warehouse.first_launches.upsert(app_logs.clean_launches(startup_logs, zone))
+    """Merge launches into the first-launch and debut tables, with days and hours in UTC or in the given zone."""
+    launches, tables = app_logs.clean_launches(startup_logs, zone), (warehouse.first_launches, warehouse.debuts)
+    side_by_side(warehouse.spark, *(partial(table.upsert, launches) for table in tables))
 
 
 def load_orders(order_info: DataFrame, warehouse: Warehouse) -> None:
@@ -65,14 +68,17 @@ def load_orders(order_info: DataFrame, warehouse: Warehouse) -> None:
 def apply_launch_loads(startup_logs: DataFrame, warehouse: Warehouse, through: date | None = None) -> None:
     """Append the devices that are new for their day, from the daily loads not applied yet.
 
-    A load is one UTC day of arrivals; ``through`` names the last that is complete. Pending loads are applied
-    in one pass, the earliest winning. A device is stored before it is marked seen, and a load is marked
-    finished last, so a stop at any point loses nothing.
+    A load is one UTC day of arrivals; ``through`` names the last that is complete. Without it the newest day
+    is taken to be still open and is left for a later run. Pending loads are applied in one pass, the earliest
+    winning. A device is stored before it is marked seen, and a load is marked finished last, so a stop at any
+    point loses nothing.
     """
     launches = app_logs.clean_launches(startup_logs).withColumn("load_date", arrival_date())
-    if through is not None:
-        launches = launches.where(F.col("load_date") <= through)
-    pending = launches.where(arrived_outside(days_in(warehouse.finished_loads.read(), "load_date")))
+    if through is None:
+        (newest,) = startup_logs.agg(F.max(arrival_date())).first()
+        through = newest - timedelta(days=1) if newest else date.min
+    complete = launches.where(F.col("load_date") <= through)
+    pending = complete.where(arrived_outside(days_in(warehouse.finished_loads.read(), "load_date")))
     firsts = first_per_key(pending, ["mid", "log_date"], ["load_date", *LAUNCH_ORDER])
     unseen = materialize(warehouse.seen_devices.unseen(firsts).select(*warehouse.loaded_launches.columns))
     warehouse.loaded_launches.append(unseen, merge_copies=False)
@@ -107,13 +113,19 @@ def replay_sales(order_info: DataFrame, order_detail: DataFrame, user_info: Data
     warehouse.sales.rebuild(sales.with_profile_on_arrival(joined, clean_users(user_info)))
 
 
-def rebuild_sales_from_feed(change_feed: DataFrame, warehouse: Warehouse) -> None:
-    """Route, decode, join and enrich a stored change feed into the user and sale tables."""
+def rebuild_sales_from_feed(change_feed: DataFrame, warehouse: Warehouse, with_orders: bool = False) -> None:
+    """Route, decode, join and enrich a stored change feed into the user and sale tables, and the order table if asked.
+
+    Unlike the live job, this gives stored sales their buyer's newest profile.
+    """
     tables = ["order_info", "order_detail", "user_info"]
     orders, lines, users = _read_feed(change_feed, tables, warehouse, "sales_from_feed")
     warehouse.users.upsert(clean_users(users))
     pairs = sales.pair_messages(clean_orders(orders), clean_lines(lines))
-    warehouse.sales.upsert(sales.with_current_profile(pairs, warehouse.users.read()))
+    refreshing = replace(warehouse.sales, version=[*sales.PAIR_VERSION, "profile_seq", "profile_pos"])
+    refreshing.upsert(sales.with_current_profile(pairs, warehouse.users.read()))
+    if with_orders:
+        load_orders(orders, warehouse)
 
 
 def rebuild_token_index(order_info: DataFrame, order_detail: DataFrame, warehouse: Warehouse) -> None:

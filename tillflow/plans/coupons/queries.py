@@ -1,14 +1,18 @@
 """Coupon claims and their abuse: alerts, cases, and the networks of devices and accounts behind them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.abuse import cases, networks
 from tillflow.abuse.rule import BURST_RULE, STANDARD_RULE, CouponRule, alerting_windows, window_profiles
 from tillflow.analytics.estimates import heavy_claimers
+from tillflow.functions.clock import arrival_date
 from tillflow.plans.inputs import Inputs, drained
+from tillflow.sources.replay import Replay
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming import coupons, paths
+from tillflow.streaming import bounded, coupons, paths
 
 
 def _streamed_alerts(spark: SparkSession, data_dir: str, rule: CouponRule) -> DataFrame:
@@ -29,9 +33,16 @@ def coupon_burst_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_logs_to_coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored five-minute alerts, all the way from raw log lines."""
     warehouse = Warehouse.scratch(spark)
-    paths.run_alerts_path(Inputs(spark, data_dir).stream("collector_lines"), warehouse, drain=True)
-    event_count = F.size("events").cast("long").alias("event_count")
-    return warehouse.alerts(STANDARD_RULE.label).read().select("alert_id", "mid", "uids", event_count, "ts")
+    paths.run_alerts_path(Inputs(spark, data_dir).stream("collector_lines"), warehouse, brief=True, drain=True)
+    return warehouse.brief_alerts(STANDARD_RULE.label).read().drop("dt")
+
+
+def bounded_coupon_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of windows that a ten-minute watermark has closed, when each UTC day of arrivals is one batch."""
+    warehouse = Warehouse.scratch(spark)
+    days = Replay(F.unix_date(arrival_date()), Inputs(spark, data_dir).table("event_logs"))
+    days.run(partial(bounded.start_bounded_coupon_alerts, *days.streams(spark), warehouse, drain=True))
+    return warehouse.alerts(STANDARD_RULE.label).read().drop("dt")
 
 
 def coupon_item_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Devices: who is active when, who stays, and how they move through the app."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ def raw_logs_to_hourly_actives(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_first_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """First launches kept by daily loads, where what an earlier load stored is never replaced."""
     warehouse = Warehouse.scratch(spark)
-    loads.apply_launch_loads(Inputs(spark, data_dir).table("startup_logs"), warehouse)
+    loads.apply_launch_loads(Inputs(spark, data_dir).table("startup_logs"), warehouse, through=date.max)
     return warehouse.loaded_launches.read()
 
 

@@ -1,23 +1,28 @@
 """Getting data in: routing, archiving, decoding, and accounting for what is lost on the way."""
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow import loads
-from tillflow.functions.clock import arrival_ms
+from tillflow import loads, upkeep
+from tillflow.abuse.rule import STANDARD_RULE
+from tillflow.functions.clock import DAY_MS, arrival_ms, period_of
 from tillflow.operators.keyed import stack
 from tillflow.plans.inputs import Inputs, drained
 from tillflow.records import quality
-from tillflow.records.app_logs import REJECTED
+from tillflow.records.app_logs import EVENT, REJECTED
 from tillflow.records.changes import parse_entries
 from tillflow.session import side_by_side
+from tillflow.sources.replay import Replay
 from tillflow.sources.schemas import MESSAGE_BODIES
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming import bounded, ingest, monitor
+from tillflow.streaming import bounded, ingest, monitor, paths
+from tillflow.streaming.coupons import start_coupon_alerts
 from tillflow.streaming.devices import start_event_deduplication
+from tillflow.streaming.orders import start_order_store
 
 
 def _read_topics(warehouse: Warehouse, topics: Iterable[str]) -> DataFrame:
@@ -99,16 +104,58 @@ def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.unique_events.read().select("seq", "mid", "uid", "evid", "itemid", "ts")
 
 
-def late_drop_monitor_stream(spark: SparkSession, data_dir: str, lateness: str = bounded.DEFAULT_LATENESS) -> DataFrame:
-    """Replay the logs through bounded-wait actives and deduplication: per batch, what they drop, hold and release."""
+def late_drop_monitor_stream(
+    spark: SparkSession, data_dir: str, lateness: str = bounded.DEFAULT_LATENESS, span_ms: int = DAY_MS
+) -> DataFrame:
+    """Replay the logs through bounded-wait actives and deduplication: per batch, what they drop, hold and release.
+
+    A batch is one UTC day of arrivals, or ``span_ms``. An event is too late behind the watermark, a launch once the
+    watermark has ended its day.
+    """
+    inputs, day_end = Inputs(spark, data_dir), (period_of(F.col("ts"), DAY_MS) + 1) * DAY_MS
 
-    def report(source: str, job: Callable[..., DataFrame], output_mode: str) -> DataFrame:
-        batches = monitor.replay(Inputs(spark, data_dir).table(source), partial(job, lateness=lateness), output_mode)
+    def report(source: str, job: Callable[..., DataFrame], output_mode: str, closed_at_ms: Column) -> DataFrame:
+        waiting = partial(job, lateness=lateness)
+        batches = monitor.replay(inputs.table(source), waiting, output_mode, closed_at_ms, span_ms)
         return batches.select(F.lit(source).alias("source"), "*")
 
     launches, events = side_by_side(
         spark,
-        partial(report, "startup_logs", bounded.first_launch_updates, "update"),
-        partial(report, "event_logs", bounded.first_copies, "append"),
+        partial(report, "startup_logs", bounded.first_launch_updates, "update", F.when(F.isnotnull("mid"), day_end)),
+        partial(report, "event_logs", bounded.first_copies, "append", F.col("ts")),
     )
     return launches.unionByName(events)
+
+
+def keyless_change_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each captured row's latest version and arrival time, rebuilt from records that have no key and no order."""
+    warehouse = Warehouse.scratch(spark)
+    paths.run_relay_path(Inputs(spark, data_dir).stream("change_feed"), warehouse, drain=True)
+    return warehouse.relayed_rows.read()
+
+
+def store_upkeep(
+    spark: SparkSession, data_dir: str, second_load: datetime = datetime(2024, 3, 1, 12, tzinfo=UTC)
+) -> DataFrame:
+    """What the event topic, the orders and the alerts hold per day after two loads, each followed by upkeep."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    load = (F.col("arrival_ts") >= second_load).cast("int")
+    arrivals = Replay(load, inputs.table("event_logs"), inputs.table("order_info"))
+    event_logs, order_info = arrivals.streams(spark)
+
+    def raise_alerts() -> None:
+        ingest.start_event_topic(event_logs, warehouse, drain=True).awaitTermination()
+        events = ingest.routed_stream(warehouse, "event_logs")
+        start_coupon_alerts(events, warehouse, brief=True, drain=True).awaitTermination()
+
+    for _ in arrivals:
+        side_by_side(spark, raise_alerts, lambda: start_order_store(order_info, warehouse, drain=True).awaitTermination())
+        upkeep.keep_up(warehouse.opened_tables())
+
+    stores = {
+        "events": warehouse.topic(EVENT).read().select("arrival_date", F.from_json("value", "mid STRING")["mid"]),
+        "orders": warehouse.orders.read().select("create_date", "user_id"),
+        "alerts": warehouse.brief_alerts(STANDARD_RULE.label).read().select("dt", "mid"),
+    }
+    held = stack(*(rows.toDF("dt", "key").withColumn("store", F.lit(store)) for store, rows in stores.items()))
+    return held.groupBy("store", "dt").agg(F.count("*").alias("row_count"), F.countDistinct("key").alias("key_count"))

@@ -3,9 +3,11 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillflow import loads
+from tillflow import loads, upkeep
 from tillflow.analytics import buyers, estimates, revenue
+from tillflow.operators.keyed import balanced_join
 from tillflow.plans.inputs import Inputs, drained
 from tillflow.records.changes import order_changes, parse_entries
 from tillflow.storage.warehouse import Warehouse
@@ -57,6 +59,19 @@ def order_table_merge(
     return revenue.merge_outcomes(before, warehouse.orders.read())
 
 
+def deleted_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders with their buyer's login name, after the accounts deleted in the database were erased."""
+    feed, warehouse = Inputs(spark, data_dir).table("change_feed"), Warehouse.scratch(spark)
+    loads.rebuild_sales_from_feed(feed, warehouse, with_orders=True)
+    upkeep.erase_deleted_accounts(feed, warehouse)
+    marks = warehouse.erased_orders.read().withColumn("erased", F.lit(True))
+    marked = warehouse.orders.read().join(marks, ["id", "seq", "pos"], "left").fillna({"erased": False})
+    logins = warehouse.users.read().select(F.col("id").alias("user_id"), "login_name")
+    personal = ["user_id", "login_name", "consignee", "consignee_tel", "delivery_address", "order_comment"]
+    named = balanced_join(marked, logins, ["user_id"], "left")
+    return named.select("id", "create_date", "total_amount", "erased", *personal)
+
+
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's placed revenue less the orders that were later cancelled or deleted."""
     return revenue.revenue_after_losses(order_changes(parse_entries(Inputs(spark, data_dir).table("change_feed"))))

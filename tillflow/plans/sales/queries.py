@@ -1,6 +1,7 @@
 """The sale table, what its join keeps and loses, and what it tells about buyers and items."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from tillflow.analytics import buyers, items
 from tillflow.analytics.sales import SALE_COLUMNS, match_states, wait_outcomes
 from tillflow.plans.inputs import Inputs, drained
 from tillflow.records.orders import clean_lines, clean_orders
+from tillflow.sources.replay import Replay
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming import paths, sales
+from tillflow.streaming import bounded, paths, sales
 from tillflow.streaming.orders import start_user_store
 
 _SALE_INPUTS = ("order_info", "order_detail", "user_info")
@@ -38,6 +40,15 @@ def sale_live_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.sales.read().select(*SALE_COLUMNS, found, "profile_seq")
 
 
+def bounded_sale_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale table of a lagging consumer that drops what it reads more than ten minutes behind both streams."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = drained(start_user_store, inputs.stream("user_info"))
+    lagging = Replay(F.col("load_no"), inputs.table("order_info_loads"), inputs.table("order_detail_loads"))
+    lagging.run(partial(bounded.start_bounded_sales, *lagging.streams(spark), warehouse, drain=True))
+    return warehouse.sales.read().select(*SALE_COLUMNS)
+
+
 def raw_changes_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale table rebuilt from the stored change feed alone."""
     warehouse = Warehouse.scratch(spark)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_text import with_parsed_object
-from tillflow.records.messages import MALFORMED
+from tillflow.operators.keyed import latest_per_key
+from tillflow.records.messages import MALFORMED, WRITE_ORDER
 from tillflow.records.rejects import with_reject
 from tillflow.sources.schemas import LINE_FIELDS, ORDER_FIELDS, USER_FIELDS
 
@@ -77,3 +78,9 @@ def changed_rows(entries: DataFrame, table: str, kinds: Sequence[str] | None = N
 def order_changes(entries: DataFrame) -> DataFrame:
     """Every insert, update and delete of an order with an id."""
     return changed_rows(entries, "order_info", [INSERT, UPDATE, DELETE]).where(F.col("id").isNotNull())
+
+
+def deleted_accounts(entries: DataFrame) -> DataFrame:
+    """The ``id`` of every account whose last change is a delete."""
+    changed = changed_rows(entries, "user_info", [INSERT, UPDATE, DELETE]).where(F.col("id").isNotNull())
+    return latest_per_key(changed, ["id"], WRITE_ORDER).where(F.col("change_type") == DELETE).select("id")

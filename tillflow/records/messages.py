@@ -5,13 +5,18 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillflow.functions.clock import real_time
+from tillflow.functions.clock import is_real_instant, real_time
+from tillflow.functions.json_text import to_object, with_parsed_object
 from tillflow.sources.schemas import MESSAGE_BODIES
 
 # One change-feed entry can hold several rows; ``pos`` orders those that share a ``seq``.
 WRITE_ORDER = ("seq", "pos")
 
+LOG_SOURCES = ("startup_logs", "event_logs")
+UNREAD = "unread_text"
+
 MALFORMED = "malformed"
 NO_KEY = "no_key"
 BAD_TIME = "bad_time"
@@ -25,15 +30,27 @@ def with_position(messages: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame, source: str) -> DataFrame:
-    """Spread the JSON ``value`` of routed messages over the columns declared for their stream."""
-    body = F.from_json("value", MESSAGE_BODIES[source])
-    return with_position(messages).select("seq", "pos", "arrival_ts", F.inline(F.array(body)))
+    """Spread the JSON ``value`` of routed messages over the columns declared for their stream.
+
+    A value that is not one JSON object has only nulls there, and its text in the column ``UNREAD``.
+    """
+    parsed = with_parsed_object(with_position(messages), "body", F.col("value"), MESSAGE_BODIES[source])
+    fields = (F.col("body")[name].alias(name) for name in StructType.fromDDL(MESSAGE_BODIES[source]).names)
+    unread = F.when(F.col("body").isNull(), F.coalesce("value", F.lit("")))
+    return parsed.select("seq", "pos", "arrival_ts", *fields, unread.alias(UNREAD))
+
+
+def encode_messages(rows: DataFrame, source: str) -> DataFrame:
+    """The reverse of ``decode_messages``."""
+    value = to_object(*StructType.fromDDL(MESSAGE_BODIES[source]).names)
+    return with_position(rows).select("seq", "pos", "arrival_ts", value.alias("value"))
 
 
 def fatal_problems(source: str) -> Problems:
     """What makes a message of a routed stream unusable. Any other bad field merely reads as null."""
-    key = "mid" if source in ("startup_logs", "event_logs") else "id"
-    problems = {NO_KEY: F.col(key).isNull()}
+    if source in LOG_SOURCES:
+        return {NO_KEY: F.col("mid").isNull(), BAD_TIME: ~is_real_instant(F.col("ts"))}
+    problems = {NO_KEY: F.col("id").isNull()}
     if source == "order_info":
         problems[BAD_TIME] = real_time(F.col("create_time")).isNull()
     return problems

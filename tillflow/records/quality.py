@@ -9,7 +9,7 @@ from tillflow.functions.clock import HOUR_MS, SECOND_MS, arrival_date, arrival_m
 from tillflow.functions.numbers import money, whole_number
 from tillflow.operators.keyed import balanced_join, stack
 from tillflow.operators.ordered import greatest_before, with_running
-from tillflow.records.messages import BAD_TIME, MALFORMED, NO_KEY, Problems, fatal_problems, problem_names
+from tillflow.records.messages import BAD_TIME, LOG_SOURCES, MALFORMED, NO_KEY, Problems, fatal_problems, problem_names
 
 _BATCHES_PER_SLICE = 10_000
 
@@ -28,16 +28,14 @@ def _all_problems(source: str) -> Problems:
 
 def count_problems(streams: Mapping[str, DataFrame]) -> DataFrame:
     """Per stream, arrival day and problem, the messages affected beside all messages of that day."""
-    judged = (
-        messages.select(
-            F.lit(source).alias("source"),
-            "seq",
-            arrival_date().alias("arrival_date"),
-            problem_names(_all_problems(source)).alias("problems"),
-        )
-        for source, messages in streams.items()
-    )
-    tallies = stack(*judged).distinct().groupBy("source", "arrival_date", "problems").count()
+
+    def judged(source: str, messages: DataFrame) -> DataFrame:
+        problems = problem_names(_all_problems(source)).alias("problems")
+        rows = messages.select(F.lit(source).alias("source"), "seq", arrival_date().alias("arrival_date"), problems)
+        # Only the database streams redeliver a message, so the large logs need no shuffle to merge copies.
+        return rows if source in LOG_SOURCES else rows.distinct()
+
+    tallies = stack(*map(judged, streams, streams.values())).groupBy("source", "arrival_date", "problems").count()
     return (
         tallies.withColumn("day_messages", F.sum("count").over(Window.partitionBy("source", "arrival_date")))
         .withColumn("problem", F.explode("problems"))

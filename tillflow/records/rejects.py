@@ -3,11 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import arrival_date
+from tillflow.functions.clock import arrival_date, is_real_instant
 from tillflow.functions.json_text import to_object
-from tillflow.functions.text import mask_phone
+from tillflow.functions.text import mask_long_numbers, mask_phone
 from tillflow.operators.keyed import stack
-from tillflow.records.messages import Problems, fatal_problems, has_any, problem_names, with_position
+from tillflow.records.messages import (
+    LOG_SOURCES,
+    MALFORMED,
+    UNREAD,
+    Problems,
+    fatal_problems,
+    has_any,
+    problem_names,
+    with_position,
+)
 
 # The column in which a refused message carries its quarantine record; it is null for all others.
 REJECT = "reject"
@@ -27,11 +36,22 @@ def with_reject(messages: DataFrame, source: str, problems: Problems, content: C
     return with_position(messages).withColumn(REJECT, F.when(has_any(problems), record))
 
 
-def screened(messages: DataFrame, source: str) -> DataFrame:
-    """All messages of a routed stream, the unusable ones with a ``REJECT`` in which phone numbers are masked."""
-    names = (name for name in messages.columns if name not in _ENVELOPE)
-    body = to_object(*(mask_phone(F.col(name)).alias(name) if name == "consignee_tel" else name for name in names))
-    return with_reject(messages, source, fatal_problems(source), body)
+def screened(messages: DataFrame, source: str, problems: Problems | None = None) -> DataFrame:
+    """All messages of a routed stream, the unusable ones with a ``REJECT`` in which phone numbers are masked.
+
+    ``problems`` replaces the stream's usual ones. A message that could not be decoded is only ``MALFORMED``.
+    """
+    problems, decoded = problems or fatal_problems(source), messages.drop(UNREAD, *_ENVELOPE).columns
+    body = to_object(*(mask_phone(F.col(name)).alias(name) if name == "consignee_tel" else name for name in decoded))
+    if UNREAD in messages.columns:
+        unread = F.col(UNREAD)
+        problems = {MALFORMED: unread.isNotNull()} | {name: unread.isNull() & test for name, test in problems.items()}
+        body = F.coalesce(mask_long_numbers(unread) if source == "order_info" else unread, body)
+    marked = with_reject(messages, source, problems, body).drop(UNREAD)
+    if source in LOG_SOURCES:
+        # Refused rows travel on beside the others, and an absurd time must not overflow on the way.
+        return marked.withColumn("ts", F.when(is_real_instant(F.col("ts")), F.col("ts")))
+    return marked
 
 
 def reject_records(messages: DataFrame) -> DataFrame:

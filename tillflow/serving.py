@@ -7,25 +7,21 @@ from pyspark.sql import functions as F
 
 from tillflow.analytics import dashboard
 from tillflow.functions.numbers import as_total
-from tillflow.operators.keyed import without_key_in
+from tillflow.operators.keyed import with_key_in
 from tillflow.search import answers
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming.devices import read_device_register
 
 
-def _new_devices(warehouse: Warehouse, day: date) -> DataFrame:
-    """The device register knows them directly; without one, all earlier days have to be searched."""
-    if warehouse.devices.exists():
-        return read_device_register(warehouse).where(F.col("first_date") == day)
-    earlier = warehouse.first_launches.read().where(F.col("log_date") < day)
-    return without_key_in(warehouse.first_launches.read([day]), earlier.select("mid"))
+def new_devices_of_day(warehouse: Warehouse, day: date) -> DataFrame:
+    """Those of the day's active devices that have their debut on it. Only that day's folders are read."""
+    return with_key_in(warehouse.first_launches.read([day]), warehouse.debuts.read([day]).select("mid"))
 
 
 def cards_of_day(warehouse: Warehouse, day: date) -> DataFrame:
     """The day's three cards as rows of (id, name, value), all 0 for a day without activity."""
     values = {
         "dau": warehouse.first_launches.read([day]).agg(F.count("*")),
-        "new_mid": _new_devices(warehouse, day).agg(F.count("*")),
+        "new_mid": new_devices_of_day(warehouse, day).agg(F.count("*")),
         "order_amount": warehouse.orders.read([day]).agg(F.sum("total_amount")),
     }
     cards = (

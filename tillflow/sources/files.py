@@ -4,6 +4,7 @@ The format is Parquet by default; ``json`` (one message per line) and ``orc`` wo
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillflow.sources.schemas import INPUT_SCHEMAS
 from tillflow.storage.folders import exists
@@ -14,14 +15,24 @@ def read_input(spark: SparkSession, folder: str, name: str, file_format: str = "
     return spark.read.load(f"{folder}/{name}.{file_format}", file_format, INPUT_SCHEMAS[name])
 
 
+def paced_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of landed files that works off a backlog in batches, which bounds what is cached and ever repeated.
+
+    Unless ``files_per_batch`` is given, a batch takes one full input partition for each shuffle partition.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    settings = spark._jsparkSession.sessionState().conf()
+    return reader.option("maxBytesPerTrigger", settings.filesMaxPartitionBytes() * settings.numShufflePartitions())
+
+
 def stream_input(
     spark: SparkSession, folder: str, name: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """One input as a stream; ``files_per_batch`` limits how much of a backlog a single batch takes."""
+    """One input as a stream, paced by ``paced_reader``."""
     if not exists(spark, f"{folder}/{name}.{file_format}"):
         raise FileNotFoundError(f"{folder}/{name}.{file_format}")
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = paced_reader(spark, files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.load(f"{folder}/{{{name}.{file_format}}}", file_format, INPUT_SCHEMAS[name])

@@ -1,38 +1,69 @@
-"""Kafka topics as inputs and outputs. Spark needs its ``spark-sql-kafka-0-10`` package for these."""
+"""Kafka topics as inputs and outputs. Spark needs its ``spark-sql-kafka-0-10`` package for these.
 
-from pyspark.sql import DataFrame, SparkSession
+A broker orders records only within a partition and stamps them with its own time. Published records therefore carry
+their position in the feed and their arrival time in headers, and readers prefer those.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.records.messages import decode_messages
+from tillflow.records.messages import decode_messages, with_position
 from tillflow.sources.schemas import MESSAGE_BODIES
 
+# A batch takes at most so many records of a backlog for each shuffle partition.
+RECORDS_PER_PARTITION = 500_000
 _PARTITION_BITS = 16
 
 
-def as_input(records: DataFrame, name: str) -> DataFrame:
-    """Kafka records in the shape of the input ``name``.
+def as_messages(records: DataFrame) -> DataFrame:
+    """Kafka records as messages (``seq``, ``pos``, ``arrival_ts``, ``value``).
 
-    Kafka orders records only within a partition, so producers must key the messages of one id alike.
+    Records of other producers, which lack the headers, are ordered by offset; those must key the messages of one id
+    alike.
     """
-    messages = records.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
-        F.col("timestamp").alias("arrival_ts"),
+
+    def header(name: str) -> Column:
+        if "headers" not in records.columns:
+            return F.lit(None).cast("long")
+        return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string").try_cast("long")
+
+    return records.select(
+        F.coalesce(header("seq"), F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
+        F.coalesce(header("pos").try_cast("int"), F.lit(0)).alias("pos"),
+        F.coalesce(F.timestamp_micros(header("arrival_us")), "timestamp").alias("arrival_ts"),
         F.col("value").cast("string"),
     )
-    return decode_messages(messages, name) if name in MESSAGE_BODIES else messages
+
+
+def as_input(records: DataFrame, name: str) -> DataFrame:
+    """Kafka records in the shape of the input ``name``."""
+    messages = as_messages(records)
+    return decode_messages(messages, name) if name in MESSAGE_BODIES else messages.drop("pos")
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, name: str, start: str = "latest") -> DataFrame:
     """A topic as the stream of the input ``name``; ``start`` applies only while a job has no checkpoint."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": start,
+        "includeHeaders": "true",
+        "maxOffsetsPerTrigger": RECORDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")),
+    }
     return as_input(spark.readStream.format("kafka").options(**options).load(), name)
 
 
 def as_records(messages: DataFrame) -> DataFrame:
-    """Routed messages as Kafka records, keyed by their row's id or else by their device."""
-    key = F.coalesce(F.get_json_object("value", "$.id"), F.get_json_object("value", "$.mid"))
-    return messages.select(key.alias("key"), "value")
+    """Messages as Kafka records. They need no key, so that even one busy device or id is spread over all partitions."""
+    carried = {"seq": F.col("seq"), "pos": F.col("pos"), "arrival_us": F.unix_micros("arrival_ts")}
+    headers = (
+        F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+        for name, number in carried.items()
+    )
+    return with_position(messages).select(
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary"), F.array(*headers).alias("headers")
+    )
 
 
 def start_publishing(messages: DataFrame, servers: str, topic: str, checkpoint: str) -> StreamingQuery:

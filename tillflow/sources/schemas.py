@@ -56,6 +56,9 @@ INPUT_SCHEMAS = {
     "collector_lines": f"{ENVELOPE}, value STRING",
     "change_feed": f"{ENVELOPE}, value STRING",
     **{name: f"{ENVELOPE}, {body}" for name, body in MESSAGE_BODIES.items()},
+    # The order streams as a lagging consumer got them, with the number of the load in which it read each message.
+    "order_info_loads": f"{ENVELOPE}, {MESSAGE_BODIES['order_info']}, load_no INT",
+    "order_detail_loads": f"{ENVELOPE}, {MESSAGE_BODIES['order_detail']}, load_no INT",
     "device_reviews": "review_id BIGINT, mid STRING, reviewed_ts TIMESTAMP, is_abuse BOOLEAN",
     "search_requests": "request_id BIGINT, dt DATE, keyword STRING, startpage INT, page_size INT",
     "search_words": "word STRING",

@@ -2,10 +2,13 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Part of the name of every table file that this process writes. It never removes a file without it.
+RUN_MARK = uuid.uuid4().hex
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,6 +27,55 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a small folder holds; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    """Set a file's modification time, where the file system allows that."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, epoch_ms, -1)
+
+
+def move_folder(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path that is not in use, so that its files appear there all at once."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
+def is_own_file(path: str) -> bool:
+    """Whether this run wrote the file."""
+    return RUN_MARK in path.rpartition("/")[2]
+
+
+def remove_own_file(spark: SparkSession, path: str) -> None:
+    """Remove one file that this run wrote. Any other path is refused."""
+    if not is_own_file(path):
+        raise PermissionError(f"{path} was not written by this run")
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, False)
+
+
 @contextmanager
 def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a fresh random name under ``parent``, and remove that folder alone on leaving."""

@@ -8,17 +8,22 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import DAY_MS, date_of, period_of
+from tillflow.functions.clock import DAY_MS, HOUR_MS, period_of
 from tillflow.operators.keyed import with_key_in
 
 # None stands for all days.
 Days = Collection[date] | None
 
+# A scan is handed at most so many ranges of time; beyond that, the shortest gaps between them are read too.
+_MOST_RANGES = 24
+
 
 def days_in(rows: DataFrame, day: Column | str) -> list[date]:
     """The distinct dates of some rows: a list bounded by the calendar, not by the data's size."""
@@ -87,11 +92,15 @@ class Vicinity(Scope):
 
     @cached_property
     def _spans(self) -> list[tuple[int, int]]:
-        """For each day of the batch, the first and last millisecond that is near any of its rows."""
+        """Ascending ranges of milliseconds, apart from each other, that hold all that is near a row of the batch."""
         period = period_of(F.col("ts"), self.period_ms)
         start = (F.min(period) - self.back) * self.period_ms
         end = (F.max(period) + self.ahead + 1) * self.period_ms - 1
-        return [(first, last) for _, first, last in self.batch.groupBy(date_of(F.col("ts"))).agg(start, end).collect()]
+        hours = sorted(self.batch.groupBy(period_of(F.col("ts"), HOUR_MS)).agg(start, end).collect())
+        gaps = [(last, first) for (_, _, last), (_, first, _) in pairwise(hours) if first > last + 1]
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1])
+        bounds = [hours[0][1], *(bound for gap in widest for bound in gap), hours[-1][2]] if hours else []
+        return list(zip(bounds[::2], bounds[1::2]))
 
     @property
     def days(self) -> set[date]:
@@ -103,8 +112,7 @@ class Vicinity(Scope):
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         at_ms = F.col(self.at_ms) if isinstance(self.at_ms, str) else self.at_ms
-        bounds = [bound for span in self._spans for bound in span]
-        in_range = rows.where(at_ms.between(min(bounds, default=None), max(bounds, default=None)))
+        in_range = rows.where(reduce(or_, (at_ms.between(*span) for span in self._spans), F.lit(False)))
         period = period_of(F.col("ts"), self.period_ms)
         near = F.explode(F.sequence(period - self.back, period + self.ahead)).alias("_period")
         placed = in_range.withColumn("_period", period_of(at_ms, self.period_ms))

@@ -1,28 +1,40 @@
 """Idempotent writes on plain Parquet.
 
 Every write first compares its rows with what is stored and then appends only the difference. No file of a
-table is overwritten or deleted, so readers can run beside a writer, a repeated write adds nothing, and a write
-that stopped midway is finished by running it again. Each table has one writer at a time.
+table is overwritten, so readers can run beside a writer, a repeated write adds nothing, and a write that
+stopped midway is finished by running it again. Each table has one writer at a time.
+
+The writer merges small files as it goes (see ``parts``), so the files that a batch opens follow the stored volume
+and not the number of batches. A run removes only files that it wrote itself. Superseded files of earlier runs are
+no longer opened, and ``tidy`` names them for whoever looks after the storage.
 """
 
 import secrets
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import cache
-from typing import Self
+from typing import ClassVar, Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.operators.keyed import balanced_join, first_per_key
+from tillflow.operators.keyed import balanced_join, first_per_key, with_key_in, without_key_in
 from tillflow.session import materialize, short_lived_work
-from tillflow.storage.folders import exists, make_folder
+from tillflow.storage.folders import exists, is_own_file, read_text, remove_own_file, write_text
+from tillflow.storage.parts import Part, mergeable, name_start, span_due, superseded
 from tillflow.storage.scopes import Days, Matching, Scope, WholeDays, days_in
 
+# Merged files outlive their merge by so many writes, five minutes of a live job, for readers that listed them.
+GRACE_WRITES = 64
+
 _ADDED, _RETIRED = "added", "retired"
+_PLACE = "_file"
 _STAGING_NUMBER = "mapreduce.job.application.attempt.id"
+_NAME_START = "mapreduce.output.basename"
 
 _parse_schema = cache(StructType.fromDDL)
 
@@ -32,7 +44,7 @@ class Table:
     """A Parquet folder with a declared schema and one row per ``key``, split by the column ``day`` if given.
 
     Lookups skip data by the range of the key's first column, so that should be its most selective one.
-    Files that are ``sorted_by`` a column can be searched for one value of it without being read whole.
+    Files are sorted by it, or by ``sorted_by``, and can be searched for a range of that without being read whole.
     """
 
     spark: SparkSession
@@ -42,6 +54,8 @@ class Table:
     day: str | None = None
     sorted_by: Sequence[str] = ()
 
+    _merge_delay: ClassVar[int] = 0
+
     @property
     def columns(self) -> list[str]:
         return _parse_schema(self.schema).names
@@ -50,29 +64,117 @@ class Table:
     def _day_columns(self) -> list[str]:
         return [self.day] if self.day else []
 
+    @property
+    def _folders(self) -> list[str]:
+        return self._day_columns
+
+    @property
+    def _file_schema(self) -> str:
+        return self.schema
+
     def exists(self) -> bool:
         """Whether anything was ever written, if only an empty batch."""
         return exists(self.spark, self.path)
 
+    def tidy(self) -> list[str]:
+        """Between two writes, merge each folder's small files, and remove at once those that are superseded.
+
+        Returns the superseded files that earlier runs wrote, which stay.
+        """
+        self._merge(range(self._writes()))
+        return self._remove(self._free(superseded(self._parts())))
+
+    def _part(self, path: str) -> Part:
+        return Part.at(path, len(self._folders))
+
+    def _parts(self) -> dict[Part, int]:
+        """All files with their sizes. None is opened."""
+        if not self.exists():
+            return {}
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return {self._part(path): size for path, size in listing.select("path", "length").collect()}
+
+    def _parts_holding(self, rows: DataFrame) -> set[Part]:
+        return {self._part(place) for (place,) in rows.select(_PLACE).distinct().collect()}
+
+    def _open(self, base: str, schema: str, paths: Iterable[str]) -> DataFrame:
+        """The rows of the files that are not superseded, each with the place of its file."""
+        files = self.spark.read.schema(_parse_schema(schema)).option("basePath", base).parquet(*paths)
+        place = F.substring_index("_metadata.file_path", "/", -1 - len(self._folders))
+        if skipped := superseded(map(self._part, files.inputFiles())):
+            files = files.where(~place.isin([part.place for part in skipped]))
+        return files.select(*_parse_schema(schema).names, place.alias(_PLACE))
+
+    def _open_parts(self, parts: Iterable[Part]) -> DataFrame:
+        return self._open(self.path, self._file_schema, (f"{self.path}/{part.place}" for part in parts)).drop(_PLACE)
+
     def _scan(self, folder: str, schema: str, scope: Scope) -> DataFrame:
-        fields, paths = _parse_schema(schema), []
+        paths = []
         if exists(self.spark, folder):
             wanted = [folder] if scope.days is None else [f"{folder}/{self.day}={day}" for day in set(scope.days)]
             paths = [path for path in sorted(wanted) if exists(self.spark, path)]
         if not paths:
-            return self.spark.range(1).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
-        files = self.spark.read.schema(fields).option("basePath", folder).parquet(*paths)
-        return scope.narrow(files.select(*fields.names))
+            nothing = F.lit(None).cast(_parse_schema(f"{schema}, {_PLACE} STRING"))
+            return self.spark.range(1).limit(0).select(nothing.alias("row")).select("row.*")
+        return scope.narrow(self._open(folder, schema, paths))
 
-    def _append(self, rows: DataFrame, partitions: list[str]) -> None:
+    def _writes(self) -> int:
+        """How many writes were begun. If the note of that is missing or torn, the names of the files tell."""
+        with suppress(TypeError, ValueError, Py4JJavaError):
+            return int(read_text(self.spark, f"{self.path}/_writes"))
+        return max((part.last for part in self._parts()), default=-1) + 1
+
+    def _append(self, rows: DataFrame) -> None:
         """Rebalancing merges small days into few files and splits large ones over many tasks."""
-        clustered = rows.hint("rebalance", *partitions)
-        if self.sorted_by:
-            clustered = clustered.sortWithinPartitions(*partitions, *self.sorted_by)
+        number = self._writes()
+        write_text(self.spark, f"{self.path}/_writes", str(number + 1))
+        self._write(rows.hint("rebalance", *self._folders), range(number, number + 1))
+        if span := span_due(number + 1 - self._merge_delay):
+            long_merged = [part for part in self._merge(span) if part.last <= number - GRACE_WRITES]
+            self._remove(self._free(superseded(long_merged)))
+
+    def _write(self, rows: DataFrame, span: range) -> None:
+        ordered = rows.sortWithinPartitions(*self._folders, *(self.sorted_by or self.key[:1]))
         # Hadoop commits whatever lies in a write's staging folder. In the default one, that would include the
         # files of an earlier writer that was killed, so each write stages under a number of its own.
-        writer = clustered.write.option(_STAGING_NUMBER, secrets.randbits(31))
-        writer.mode("append").partitionBy(*partitions).parquet(self.path)
+        options = {_STAGING_NUMBER: secrets.randbits(31), _NAME_START: name_start(span[0], span[-1])}
+        if len(span) > 1:
+            options["maxRecordsPerFile"] = 0
+        ordered.write.options(**options).mode("append").partitionBy(*self._folders).parquet(self.path)
+
+    def _merge(self, span: range) -> set[Part]:
+        """Merge a span of writes, into exactly one file per folder. Returns the parts that there were before."""
+        sizes = self._parts()
+        free = self._free(sizes)
+        if chosen := [part for parts in mergeable(sizes, span) if free.issuperset(parts) for part in parts]:
+            self._write(self._open_parts(chosen).repartition(*self._folders or [1]), span)
+        return set(sizes)
+
+    def _free(self, parts: Iterable[Part]) -> set[Part]:
+        """Those of the parts that no reader is still waiting for."""
+        return set(parts)
+
+    def _remove(self, parts: Iterable[Part]) -> list[str]:
+        """Remove those of the parts that this run wrote, and return the paths of the others."""
+        paths = sorted(f"{self.path}/{part.place}" for part in parts)
+        for path in filter(is_own_file, paths):
+            remove_own_file(self.spark, path)
+        return [path for path in paths if not is_own_file(path)]
+
+    def _discard(self, parts: set[Part]) -> list[str]:
+        """Remove current parts with all that they supersede, and return the paths that have to stay.
+
+        A part stays if an earlier run wrote it, or wrote one that would be read again without it.
+        """
+        if not parts:
+            return []
+        folders = {part.folder for part in parts}
+        neighbours = [part for part in superseded(self._parts()) if part.folder in folders]
+        staying = []
+        for part in parts:
+            hidden = self._remove(filter(part.spans, neighbours))
+            staying += [*hidden, f"{self.path}/{part.place}"] if hidden else self._remove([part])
+        return sorted(staying)
 
     def _empty_copy(self, path: str) -> Self:
         if exists(self.spark, path):
@@ -90,13 +192,7 @@ class AppendTable(Table):
 
     def within(self, scope: Scope) -> DataFrame:
         """The rows of a scope."""
-        return self._scan(self.path, self.schema, scope)
-
-    def stream(self) -> DataFrame:
-        """The rows as they are appended, without the day column."""
-        make_folder(self.spark, self.path)
-        fields = StructType([field for field in _parse_schema(self.schema) if field.name != self.day])
-        return self.spark.readStream.schema(fields).option("recursiveFileLookup", "true").parquet(self.path)
+        return self._scan(self.path, self.schema, scope).drop(_PLACE)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose key is not stored yet."""
@@ -112,7 +208,12 @@ class AppendTable(Table):
         ``merge_copies=False`` saves the shuffle that removes them.
         """
         fresh = self.unseen(rows.select(*self.columns))
-        self._append(fresh.dropDuplicates(list(self.key)) if merge_copies else fresh, self._day_columns)
+        self._append(fresh.dropDuplicates(list(self.key)) if merge_copies else fresh)
+
+    def expire(self, outdated: Column) -> list[str]:
+        """Remove the files in which every row is ``outdated``. Returns those that earlier runs wrote, which stay."""
+        files = self._scan(self.path, self.schema, WholeDays()).groupBy(_PLACE).agg(F.every(outdated).alias("_over"))
+        return self._discard(self._free(self._parts_holding(files.where("_over"))))
 
     def compact(self, path: str) -> Self:
         """Copy the table to a new folder, in few large files."""
@@ -133,17 +234,25 @@ class KeyedTable(Table):
     version: Sequence[str] = ()
     earliest_wins: bool = False
 
+    @property
+    def _folders(self) -> list[str]:
+        return ["ledger", *self._day_columns]
+
+    @property
+    def _file_schema(self) -> str:
+        return f"{self.schema}, write_id STRING, ledger STRING"
+
     def read(self, days: Days = None) -> DataFrame:
         """The current rows of all or of the given days."""
         return self.within(WholeDays(days))
 
     def within(self, scope: Scope) -> DataFrame:
         """The current rows of a scope."""
-        return self._stored(scope).drop("write_id")
+        return self._stored(scope).drop("write_id", _PLACE)
 
     def history(self, scope: Scope) -> DataFrame:
         """Every row of a scope that was ever current. A retried batch finds here what its first attempt replaced."""
-        return self._ledger(_ADDED, scope).drop("write_id")
+        return self._ledger(_ADDED, scope).drop("write_id", _PLACE)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The winning row of each of the keys, in a table kept by ``upsert``; also in the middle of a commit."""
@@ -169,7 +278,7 @@ class KeyedTable(Table):
         """Make a scope hold exactly ``rows``, which lie in it and have one row per key. Equal rows stay untouched."""
         changes = self._unwritten(rows)
         if self.exists():
-            both = changes.unionByName(self._stored(scope))
+            both = changes.unionByName(self._stored(scope).drop(_PLACE))
             compared = both.groupBy(*self.columns).agg(F.max("write_id").alias("write_id"), F.count("*").alias("_n"))
             changes = compared.where(F.col("_n") == 1).drop("_n")
         self._commit(changes)
@@ -182,6 +291,42 @@ class KeyedTable(Table):
         """Make the table hold exactly these rows."""
         self.replace(WholeDays(), rows)
 
+    def erase(self, owners: DataFrame, anonymize: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Replace the current rows that agree with a row of ``owners`` by ``anonymize`` of them, leaving no old copy.
+
+        Only files that hold such a row, or an outdated version of one, are touched: their current rows are stored
+        anew before they go. After a stop, running it again finishes it. Files of earlier runs are emptied of
+        current rows and returned; the erasure is complete once those are deleted too.
+        """
+        with short_lived_work(self.spark):
+            identity = [*self.key, "write_id"]
+            added, current = self._ledger(_ADDED, WholeDays()), self._stored(WholeDays())
+            owned = materialize(with_key_in(added, owners).select(*self.key, _PLACE))
+            outdated = with_key_in(added, self._ledger(_RETIRED, WholeDays()).select(*identity))
+            naming = self._parts_holding(owned)
+            related = self._parts_holding(with_key_in(outdated, owned.drop(_PLACE))) - naming
+            staying = []
+            if naming:
+                leaving = F.col(_PLACE).isin([part.place for part in naming | related])
+                displaced = materialize(current.where(leaving))
+                moving = without_key_in(displaced, current.where(~leaving).select(*self.key))
+                cleaned = without_key_in(moving, owners).unionByName(anonymize(with_key_in(moving, owners)))
+                self._commit(self._unwritten(cleaned))
+                # The files that name an owner go last, since a second attempt finds the others through them.
+                staying = self._discard(related) + self._discard(naming)
+                if staying:
+                    left = displaced.where(F.col(_PLACE).isin([self._part(path).place for path in staying]))
+                    self._commit(left.drop(_PLACE))
+            return staying + self._forget_removed_rows()
+
+    def _forget_removed_rows(self) -> list[str]:
+        """Drop the names of retired rows that are no longer stored, since a key may itself be personal."""
+        stored = self._ledger(_ADDED, WholeDays()).select(*self.key, "write_id")
+        stale = self._parts_holding(without_key_in(self._ledger(_RETIRED, WholeDays()), stored))
+        if stale:
+            self._append(with_key_in(self._open_parts(stale), stored))
+        return self._discard(stale)
+
     def compact(self, path: str) -> Self:
         """Copy the current rows to a new folder, in few large files and without their history."""
         copy = self._empty_copy(path)
@@ -212,6 +357,11 @@ class KeyedTable(Table):
 
     def _commit(self, changes: DataFrame) -> None:
         """Add the rows without a ``write_id`` and retire those with one, in a single Spark write."""
-        ledger = F.when(F.col("write_id").isNull(), _ADDED).otherwise(_RETIRED)
-        entries = changes.withColumns({"ledger": ledger, "write_id": F.coalesce("write_id", F.lit(uuid.uuid4().hex))})
-        self._append(entries, ["ledger", *self._day_columns])
+        is_new, naming = F.col("write_id").isNull(), {*self.key, *self._day_columns}
+        self._append(
+            changes.select(
+                *(name if name in naming else F.when(is_new, F.col(name)).alias(name) for name in self.columns),
+                F.coalesce("write_id", F.lit(uuid.uuid4().hex)).alias("write_id"),
+                F.when(is_new, _ADDED).otherwise(_RETIRED).alias("ledger"),
+            )
+        )

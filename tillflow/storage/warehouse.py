@@ -1,13 +1,14 @@
 """The layout of everything the jobs store under one root folder."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from tillflow.session import new_work_folder
 from tillflow.sources.schemas import ENVELOPE, EVENT_FIELDS, LAUNCH_FIELDS, ORDER_FIELDS, text_columns
-from tillflow.storage.tables import AppendTable, KeyedTable
+from tillflow.storage.tables import AppendTable, KeyedTable, Table
+from tillflow.storage.topics import Topic
 
 _WRITE_ORDER = "seq BIGINT, pos INT"
 _ORDER_ROW = ", ".join(f"{name} {'DECIMAL(18,2)' if name == 'total_amount' else 'STRING'}" for name in ORDER_FIELDS)
@@ -16,10 +17,15 @@ _PAIR_VERSION = "line_seq BIGINT, line_pos INT, order_seq BIGINT, order_pos INT"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Names each table with its schema, its key, the day it is split by, and which version of a row wins."""
+    """Names each table with its schema, its key, the day it is split by, and which version of a row wins.
+
+    With ``keep_days``, the jobs that write topics expire consumed messages of that age as they go.
+    """
 
     spark: SparkSession
     root: str
+    keep_days: int | None = None
+    _opened: dict[str, Table] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -31,13 +37,25 @@ class Warehouse:
         """The tables that exist once per warehouse, by the name of their property."""
         return [name for name, member in vars(cls).items() if isinstance(member, property)]
 
-    def append_table(self, name: str, schema: str, key: Sequence[str], day: str | None = None) -> AppendTable:
-        """A table under the root that only gains rows."""
-        return AppendTable(self.spark, f"{self.root}/{name}", schema, key, day)
+    def append_table(self, name: str, schema: str, key: Sequence[str], day: str | None = None, **layout) -> AppendTable:
+        """A table under the root that only gains rows; ``layout`` holds its further fields."""
+        return self._open(AppendTable(self.spark, f"{self.root}/{name}", schema, key, day, **layout))
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str], **layout) -> KeyedTable:
         """A table under the root whose rows can be replaced; ``layout`` holds its further fields."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, **layout)
+        return self._open(KeyedTable(self.spark, f"{self.root}/{name}", schema, key, **layout))
+
+    def _topic_table(self, name: str, schema: str, key: Sequence[str], day: str, **layout) -> Topic:
+        consumers = f"{self.root}/checkpoints"
+        return self._open(Topic(self.spark, f"{self.root}/{name}", schema, key, day, checkpoints=consumers, **layout))
+
+    def _open(self, table):
+        self._opened[table.path] = table
+        return table
+
+    def opened_tables(self) -> list[Table]:
+        """The tables that were asked for through this object, the journals and quarantines of its jobs included."""
+        return list(self._opened.values())
 
     def checkpoint(self, job: str) -> str:
         """Where a streaming job records how far it has read."""
@@ -49,10 +67,30 @@ class Warehouse:
 
     # Messages
 
-    def topic(self, name: str) -> AppendTable:
+    def topic(self, name: str) -> Topic:
         """The JSON messages routed to one stream, with their position in the raw feed."""
         schema = f"{_WRITE_ORDER}, arrival_ts TIMESTAMP, value STRING, arrival_date DATE"
-        return self.append_table(f"topics/{name}", schema, ["seq", "pos"], "arrival_date")
+        return self._topic_table(f"topics/{name}", schema, ["seq", "pos"], "arrival_date", keep_days=self.keep_days)
+
+    def outbox(self, topic: str) -> Topic:
+        """One topic's records as a broker gets them, by partition. ``record_id`` keeps a retry from adding copies."""
+        schema = "record_id STRING, key BINARY, value BINARY, headers ARRAY<STRUCT<key STRING, value BINARY>>"
+        return self._topic_table(f"outbox/{topic}", f"{schema}, partition INT", ["record_id"], "partition")
+
+    @property
+    def relayed_messages(self) -> AppendTable:
+        """The position of every message that came through the outbox."""
+        schema = f"topic STRING, row_id STRING, {_WRITE_ORDER}"
+        return self.append_table("relayed_messages", schema, ["row_id", "topic", "seq", "pos"])
+
+    @property
+    def relayed_rows(self) -> KeyedTable:
+        """The latest version of each database row that came through the outbox, and how many versions did."""
+        schema = (
+            f"topic STRING, row_id STRING, {_WRITE_ORDER}, arrival_ts TIMESTAMP, fields MAP<STRING, STRING>, "
+            "versions BIGINT"
+        )
+        return self.keyed_table("relayed_rows", schema, ["row_id", "topic"], version=["versions", "seq", "pos"])
 
     def quarantine(self, job: str) -> AppendTable:
         """The messages that a job refused, and why."""
@@ -85,6 +123,12 @@ class Warehouse:
             "first_launches", schema, ["mid", "log_date"], day="log_date", version=["ts", "seq"], earliest_wins=True
         )
 
+    @property
+    def debuts(self) -> KeyedTable:
+        """Each device under the first day that ``first_launches`` has for it."""
+        layout = {"day": "log_date", "version": ["log_date"], "earliest_wins": True}
+        return self.keyed_table("debuts", "mid STRING, log_date DATE", ["mid"], **layout)
+
     @property
     def loaded_launches(self) -> AppendTable:
         """First launches as daily loads found them; a later load never corrects an earlier one."""
@@ -145,6 +189,11 @@ class Warehouse:
         schema = f"{_ORDER_ROW}, create_date DATE, create_hour STRING, {_WRITE_ORDER}"
         return self.keyed_table("orders", schema, ["id"], day="create_date", version=["seq", "pos"])
 
+    @property
+    def erased_orders(self) -> AppendTable:
+        """The versions of orders that were stripped of their buyer's personal data."""
+        return self.append_table("erased_orders", f"id STRING, {_WRITE_ORDER}", ["id", "seq", "pos"])
+
     @property
     def order_mirror(self) -> KeyedTable:
         """The last change of each order, deletes included."""
@@ -165,13 +214,16 @@ class Warehouse:
 
     @property
     def sales(self) -> KeyedTable:
-        """One row per order line with its order and buyer, and the positions of the messages it was made from."""
+        """One row per order line with its order and buyer, and the positions of the messages it was made from.
+
+        A sale is replaced only by one made from later messages, so it keeps the profile that it was given.
+        """
         schema = (
             "order_detail_id STRING, order_id STRING, order_status STRING, create_time STRING, user_id STRING, "
             "sku_id STRING, user_gender STRING, user_age INT, user_level STRING, sku_price DECIMAL(18,2), "
             f"sku_name STRING, dt DATE, {_PAIR_VERSION}, profile_seq BIGINT, profile_pos INT"
         )
-        version = ["line_seq", "line_pos", "order_seq", "order_pos", "profile_seq", "profile_pos"]
+        version = ["line_seq", "line_pos", "order_seq", "order_pos"]
         return self.keyed_table("sales", schema, ["order_detail_id"], day="dt", version=version)
 
     @property
@@ -219,6 +271,11 @@ class Warehouse:
         )
         return self.keyed_table(f"alerts/{rule_label}", schema, ["alert_id", "dt"], day="dt", version=["ts"])
 
+    def brief_alerts(self, rule_label: str) -> KeyedTable:
+        """The same alerts with the number of events instead of their list."""
+        schema = "alert_id STRING, mid STRING, uids ARRAY<STRING>, event_count BIGINT, ts BIGINT, dt DATE"
+        return self.keyed_table(f"brief_alerts/{rule_label}", schema, ["alert_id", "dt"], day="dt", version=["ts"])
+
     @property
     def coupon_trends(self) -> KeyedTable:
         """Each hour's most claimed items."""

@@ -1,85 +1,64 @@
-"""The main jobs with a bounded wait: Spark's state store holds the recent past, and later rows are dropped.
+"""The main jobs with a bounded wait: they hold only the recent past, and drop rows that come behind the watermark.
 
-These jobs keep no journal to read back, so they suit high message rates. They write the same tables as
-their exact counterparts; run only one of the two on a warehouse.
+Daily actives and deduplication keep that past in Spark's state store. Alerts and sales keep it in a journal that they
+expire as the watermark passes, where a busy device or order is not confined to one state row or task. All write the
+same tables as their exact counterparts; run only one of the two on a warehouse.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.abuse.rule import RULE_COLUMNS, STANDARD_RULE, CouponRule, as_alerts, event_list, evidence
+from tillflow.abuse.rule import RULE_COLUMNS, STANDARD_RULE, CouponRule, alerts
 from tillflow.analytics.activity import LAUNCH_ORDER
-from tillflow.analytics.sales import JOIN_WAIT_SECONDS, line_side, order_side
-from tillflow.functions.clock import MINUTE_MS, period_of, with_date_hour
-from tillflow.records.app_logs import clean_events, clean_launches
-from tillflow.records.orders import clean_lines, clean_orders
-from tillflow.records.rejects import beside_rejects
+from tillflow.analytics.sales import JOIN_WAIT_SECONDS, LINE, ORDER
+from tillflow.functions.clock import is_real_instant, with_date_hour
+from tillflow.records.app_logs import EVENT, clean_launches
+from tillflow.records.messages import NO_KEY
+from tillflow.records.rejects import REJECT, beside_rejects, screened
+from tillflow.session import side_by_side
 from tillflow.sources.schemas import EVENT_FIELDS, LAUNCH_FIELDS
 from tillflow.storage.warehouse import Warehouse
+from tillflow.streaming.journal import Journal
 from tillflow.streaming.runner import start_job
-from tillflow.streaming.sales import store_sales
+from tillflow.streaming.sales import MESSAGE_IDENTITY, both_sides, store_sales
 
 DEFAULT_LATENESS = "10 minutes"
+NO_ORDER = "no_order"
 
+_NO_WATERMARK = -(2**62)
+_MILLISECOND_US, _SECOND_US = 1_000, 1_000_000
 
-def _admitted(logs: DataFrame, lateness: str, identity: Sequence[str] = ("seq",)) -> DataFrame:
-    """Drop copies and the rows behind the watermark, before an aggregation blurs how many those are."""
-    timed = logs.withColumn("time", F.timestamp_millis("ts")).withWatermark("time", lateness)
-    return timed.dropDuplicates([*identity, "time"])
+
+def _watermarked(logs: DataFrame, lateness: str) -> DataFrame:
+    timed = logs.where(is_real_instant(F.col("ts"))).withColumn("time", F.timestamp_millis("ts"))
+    return timed.withWatermark("time", lateness)
 
 
 def first_copies(event_logs: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """For append mode: each event the first time it is read. It is forgotten once a resend would be too late."""
-    return with_date_hour(_admitted(event_logs, lateness, EVENT_FIELDS).drop("time"))
+    return with_date_hour(_watermarked(event_logs, lateness).dropDuplicates([*EVENT_FIELDS, "time"]).drop("time"))
 
 
 def first_launch_updates(startup_logs: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """For update mode: each device's first launch of each UTC day. A day is forgotten once it is too late."""
+    """For update mode: each device's first launch of each UTC day, held as one row until the watermark ends the day."""
     firsts = (
-        _admitted(clean_launches(startup_logs), lateness)
+        _watermarked(clean_launches(startup_logs), lateness)
         .groupBy(F.window("time", "1 day"), "mid")
         .agg(F.min(F.struct(*LAUNCH_ORDER, *LAUNCH_FIELDS)).alias("first"))
     )
     return with_date_hour(firsts.select("first.*"))
 
 
-def closed_window_alerts(event_logs: DataFrame, rule: CouponRule, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """For append mode: an alert for each window that breaks the rule, once its whole minute is closed.
-
-    All windows that end in the same minute share one state row per device, which holds the events of the span
-    they cover. Under the standard rule an event is thus held six times instead of thirty.
-    """
-    length, slide = rule.windows.length_ms, rule.windows.slide_ms
-    span = F.window("time", f"{rule.window_seconds + 60} seconds", "60 seconds", f"{-rule.window_seconds % 60} seconds")
-    minute_end, window_end = F.unix_millis("window.end"), F.col("window_end")
-    slides = F.sequence(period_of(minute_end - MINUTE_MS, slide), period_of(minute_end - 1, slide))
-    in_window = F.filter("held", lambda event: (event["ts"] >= window_end - length) & (event["ts"] < window_end))
-    enough_accounts = F.size(evidence(F.col("held"))["uids"]) >= rule.min_accounts
-    profiles = (
-        _admitted(clean_events(event_logs).select(*RULE_COLUMNS), lateness)
-        .groupBy(span, "mid")
-        .agg(event_list().alias("held"))
-        .where(enough_accounts)
-        .withColumn("slide", F.explode(slides))
-        .withColumn("window_end", F.col("slide") * slide)
-        .where(window_end >= minute_end - MINUTE_MS)
-        .withColumn("held", in_window)
-        .withColumns(evidence(F.col("held")))
-    )
-    return as_alerts(profiles.where(enough_accounts & ~F.col("viewed")))
-
-
 def start_bounded_daily_actives(
     startup_logs: DataFrame, warehouse: Warehouse, *, lateness: str = DEFAULT_LATENESS, drain: bool = False
 ) -> StreamingQuery:
-    """Keep the first-launch table from the launches that are at most ``lateness`` behind."""
+    """Keep the first-launch table. A day takes launches until ``lateness`` after its end."""
     updates = beside_rejects(first_launch_updates(startup_logs, lateness), startup_logs=startup_logs)
-    sink = warehouse.first_launches.upsert
-    return start_job("bounded_daily_actives", updates, warehouse, sink, drain=drain, output_mode="update")
+    sinks = warehouse.first_launches.upsert, warehouse.debuts.upsert
+    return start_job("bounded_daily_actives", updates, warehouse, *sinks, drain=drain, output_mode="update")
 
 
 def start_bounded_event_deduplication(
@@ -90,6 +69,43 @@ def start_bounded_event_deduplication(
     return start_job("bounded_event_deduplication", events, warehouse, sink, drain=drain)
 
 
+class _RecentPast:
+    """The messages that a job still holds, and its watermark: how far the slowest ``side`` has come, less the lateness.
+
+    Messages are timed by ``at`` in microseconds. Each side's newest is always among those held, with its batch's
+    number, so a job that resumes or repeats a batch finds the same watermark again.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, job: str, stream: DataFrame, identity: Sequence[str], sides: set[str], lateness: str
+    ):
+        self.journal = Journal(warehouse, job, stream.withColumn("batch_id", F.lit(0).cast("long")), identity)
+        delay = F.to_timestamp_ntz(F.lit("1970-01-01")) + F.lit(lateness).cast("interval")
+        micros = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01")), delay)
+        (self._lateness,) = warehouse.spark.range(1).select(micros).first()
+        self._sides, self._reached, self._released = sides, None, _NO_WATERMARK
+
+    def _watermark(self) -> int:
+        return min(self._reached.values()) - self._lateness if self._reached.keys() == self._sides else _NO_WATERMARK
+
+    def advance(self, batch: DataFrame) -> tuple[int, int]:
+        """The watermark before and after a batch."""
+        newest = batch.groupBy("side", "batch_id").agg(F.max("at")).collect()
+        if self._reached is None:
+            earlier = self.journal.table.read().where(F.col("batch_id") < newest[0].batch_id)
+            self._reached = dict(earlier.groupBy("side").agg(F.max("at")).collect())
+        before = self._watermark()
+        for side, _, at in newest:
+            self._reached[side] = max(at, self._reached.get(side, at))
+        return before, self._watermark()
+
+    def release(self, watermark: int, reach: int) -> None:
+        """Let go of what lies more than ``reach`` behind a watermark, whenever that has moved so far again."""
+        if watermark > self._released + reach:
+            self.journal.table.expire(F.col("at") < watermark - reach)
+            self._released = watermark
+
+
 def start_bounded_coupon_alerts(
     event_logs: DataFrame,
     warehouse: Warehouse,
@@ -98,10 +114,26 @@ def start_bounded_coupon_alerts(
     lateness: str = DEFAULT_LATENESS,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Keep one alert per device and minute. Alerts come ``lateness`` after their minute, and are never withdrawn."""
-    alerts = beside_rejects(closed_window_alerts(event_logs, rule, lateness), event_logs=event_logs)
-    sink = warehouse.alerts(rule.label).upsert
-    return start_job(f"bounded_coupon_alerts_{rule.label}", alerts, warehouse, sink, drain=drain)
+    """Keep one alert per device and minute, judging each window once, when the watermark reaches its end.
+
+    A late event counts in those of its windows that are still open, so no alert is ever withdrawn.
+    """
+    job, length, slide = f"bounded_coupon_alerts_{rule.label}", rule.windows.length_ms, rule.windows.slide_ms
+    timing = {"side": F.lit(EVENT), "at": F.col("ts") * _MILLISECOND_US}
+    stream = screened(event_logs, "event_logs").select(*RULE_COLUMNS, REJECT).withColumns(timing)
+    past = _RecentPast(warehouse, job, stream, ["seq"], {EVENT}, lateness)
+
+    def close_windows(events: DataFrame) -> None:
+        before, after = past.advance(events)
+        closing = range(before // _MILLISECOND_US + 1, after // _MILLISECOND_US + 1)
+        in_open_window = F.col("ts") >= closing.start - length
+        past.release(before, length * _MILLISECOND_US)
+        past.journal.record(events.where(in_open_window))
+        if (closing.start - 1) // slide < (closing.stop - 1) // slide:
+            held = past.journal.table.read().where(in_open_window & (F.col("ts") < closing.stop))
+            warehouse.alerts(rule.label).upsert(alerts(held, rule, closing))
+
+    return start_job(job, stream, warehouse, close_windows, drain=drain, numbered=True)
 
 
 def start_bounded_sales(
@@ -111,20 +143,24 @@ def start_bounded_sales(
     *,
     wait_seconds: int = JOIN_WAIT_SECONDS,
     lateness: str = DEFAULT_LATENESS,
-    spread: int = 8,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Keep the sale table by a stream-stream join, in which partners may arrive ``wait_seconds`` apart.
+    """Keep the sale table from the messages that are read ahead of the watermark of their arrival times.
 
-    An order's lines are salted over ``spread`` state partitions, each of which gets the order. Spark tests
-    a line against every message held for its order, so a source that resends one order without end needs
-    the exact job instead.
+    Partners may arrive ``wait_seconds`` apart, and either waits until the watermark rules the other out.
     """
-    salt = F.pmod(F.hash("line_seq", "line_pos"), F.lit(spread))
-    lines = line_side(clean_lines(order_detail)).withWatermark("line_arrival", lateness).withColumn("salt", salt)
-    orders = order_side(clean_orders(order_info)).withWatermark("order_arrival", lateness)
-    reach = F.expr(f"INTERVAL {int(wait_seconds)} SECONDS")
-    in_time = F.col("line_arrival").between(F.col("order_arrival") - reach, F.col("order_arrival") + reach)
-    pairs = lines.join(orders.withColumn("salt", F.explode(F.lit(list(range(spread))))), ["order_id", "salt"])
-    timely = beside_rejects(pairs.where(in_time), order_info=order_info, order_detail=order_detail)
-    return start_job("bounded_sales", timely, warehouse, partial(store_sales, warehouse=warehouse), drain=drain)
+    job, unpairable = "bounded_sales", {NO_KEY: F.col("id").isNull(), NO_ORDER: F.col("order_id").isNull()}
+    stream = both_sides(order_info, order_detail, unpairable).withColumn("at", F.unix_micros("arrival_ts"))
+    past = _RecentPast(warehouse, job, stream, MESSAGE_IDENTITY, {ORDER, LINE}, lateness)
+
+    def join(messages: DataFrame) -> None:
+        watermark, _ = past.advance(messages)
+        admitted = messages.where(F.col("at") > watermark)
+        past.release(watermark, wait_seconds * _SECOND_US)
+        side_by_side(
+            warehouse.spark,
+            lambda: past.journal.record(admitted),
+            lambda: store_sales(admitted, past.journal, warehouse, wait_seconds),
+        )
+
+    return start_job(job, stream, warehouse, join, drain=drain, numbered=True)

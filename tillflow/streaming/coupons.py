@@ -7,27 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.abuse.claims import hourly_item_counts, hourly_top_items, link_orders
-from tillflow.abuse.rule import BURST_RULE, RULE_COLUMNS, STANDARD_RULE, CouponRule, alerts, is_claim
-from tillflow.functions.clock import HOUR_MS, MINUTE_MS, with_date_hour
+from tillflow.abuse.rule import BURST_RULE, RULE_COLUMNS, STANDARD_RULE, CouponRule, alerts, brief_alerts, is_claim
+from tillflow.functions.clock import HOUR_MS, MINUTE_MS, is_real_instant, with_date_hour
 from tillflow.operators.keyed import stack
 from tillflow.records.messages import WRITE_ORDER, with_position
 from tillflow.records.orders import clean_orders
 from tillflow.records.rejects import REJECT, screened
 from tillflow.storage.scopes import Vicinity
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming.journal import Journal, refresh
+from tillflow.streaming.journal import Journal, TimelyFirst, refresh
 from tillflow.streaming.runner import start_job
 
 
 def start_coupon_alerts(
-    event_logs: DataFrame, warehouse: Warehouse, *, rule: CouponRule = STANDARD_RULE, drain: bool = False
+    event_logs: DataFrame,
+    warehouse: Warehouse,
+    *,
+    rule: CouponRule = STANDARD_RULE,
+    brief: bool = False,
+    drain: bool = False,
 ) -> StreamingQuery:
     """Keep one alert per device and minute.
 
     An alert is stored as soon as its window breaks the rule, and is corrected or withdrawn when more of
-    the window's events arrive, however late.
+    the window's events arrive, however late. ``brief`` alerts count those events instead of listing them.
     """
-    job = f"coupon_alerts_{rule.label}"
+    job = f"{'brief' if brief else 'coupon'}_alerts_{rule.label}"
+    table, find = (warehouse.brief_alerts, brief_alerts) if brief else (warehouse.alerts, alerts)
     stream = screened(event_logs, "event_logs").select(*RULE_COLUMNS, REJECT)
     journal = Journal(warehouse, job, stream, ["seq"])
     # Whole minutes, so that all windows that compete for one alert id end in the same period.
@@ -35,9 +41,10 @@ def start_coupon_alerts(
 
     def update(events: DataFrame) -> None:
         nearby = journal.recall(events, Vicinity(events, ["mid"], period_ms, back=1, ahead=1))
-        refresh(warehouse.alerts(rule.label), Vicinity(events, ["mid"], period_ms, ahead=1), alerts(nearby, rule))
+        refresh(table(rule.label), Vicinity(events, ["mid"], period_ms, ahead=1), find(nearby, rule))
 
-    return start_job(job, stream, warehouse, update, journal.record, drain=drain)
+    sink = TimelyFirst(warehouse, job, journal, update, drain)
+    return start_job(job, stream, warehouse, sink, journal.record, drain=drain)
 
 
 def start_burst_alerts(event_logs: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
@@ -45,6 +52,10 @@ def start_burst_alerts(event_logs: DataFrame, warehouse: Warehouse, *, drain: bo
     return start_coupon_alerts(event_logs, warehouse, rule=BURST_RULE, drain=drain)
 
 
+def _timed_claims(event_logs: DataFrame) -> DataFrame:
+    return event_logs.where(is_claim() & is_real_instant(F.col("ts")))
+
+
 def start_coupon_trends(
     event_logs: DataFrame, warehouse: Warehouse, *, limit: int = 5, drain: bool = False
 ) -> StreamingQuery:
@@ -53,7 +64,7 @@ def start_coupon_trends(
     Counts only grow, so a batch recounts just its own items and sets them against those ranked before.
     """
     job, table = "coupon_trends", warehouse.coupon_trends
-    stream = event_logs.where(is_claim() & F.col("itemid").isNotNull()).select("seq", "uid", "itemid", "ts")
+    stream = _timed_claims(event_logs).where(F.col("itemid").isNotNull()).select("seq", "uid", "itemid", "ts")
     journal = Journal(warehouse, job, stream, ["seq"])
     hour_start = F.unix_date("log_date").cast("long") * 24 * HOUR_MS + F.col("log_hour").cast("long") * HOUR_MS
 
@@ -63,11 +74,12 @@ def start_coupon_trends(
         contenders = stack(hourly_item_counts(with_date_hour(of_same_items)), table.history(hours))
         table.replace(hours, hourly_top_items(contenders, limit))
 
-    return start_job(job, stream, warehouse, update, journal.record, drain=drain)
+    sink = TimelyFirst(warehouse, job, journal, update, drain)
+    return start_job(job, stream, warehouse, sink, journal.record, drain=drain)
 
 
 def _claims_and_orders(event_logs: DataFrame, order_info: DataFrame) -> DataFrame:
-    claims = with_position(event_logs.where(is_claim())).withColumnRenamed("uid", "user_id")
+    claims = with_position(_timed_claims(event_logs)).withColumnRenamed("uid", "user_id")
     orders = clean_orders(order_info).withColumnRenamed("create_ms", "ts")
     shared = [*WRITE_ORDER, "user_id", "ts"]
     return stack(
@@ -93,4 +105,5 @@ def start_coupon_orders(
         orders, claims = nearby.where("is_order"), nearby.where("NOT is_order")
         warehouse.coupon_orders.upsert(link_orders(orders, claims, look_back_ms))
 
-    return start_job(job, stream, warehouse, update, journal.record, drain=drain)
+    sink = TimelyFirst(warehouse, job, journal, update, drain)
+    return start_job(job, stream, warehouse, sink, journal.record, drain=drain)

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.analytics.activity import LAUNCH_ORDER
 from tillflow.analytics.estimates import device_sketch
 from tillflow.analytics.sessions import SESSION_GAP_MS, sessions, slot_totals
-from tillflow.functions.clock import date_of, period_of, with_date_hour
+from tillflow.functions.clock import date_of, is_real_instant, period_of, with_date_hour
 from tillflow.records.app_logs import clean_events, clean_launches, device_activity
+from tillflow.records.messages import BAD_TIME
 from tillflow.records.rejects import screened
 from tillflow.session import materialize
 from tillflow.storage.scopes import Matching, Vicinity
@@ -26,9 +27,10 @@ LIVE_SKETCH_BITS = 13
 def start_daily_actives(
     startup_logs: DataFrame, warehouse: Warehouse, *, zone: str | None = None, drain: bool = False
 ) -> StreamingQuery:
-    """Keep each device's first launch of each day. An earlier launch replaces it however late it arrives."""
+    """Keep each device's first launch of each day, and its first day. An earlier launch counts however late."""
     launches = with_date_hour(screened(startup_logs, "startup_logs"), zone)
-    return start_job("daily_actives", launches, warehouse, warehouse.first_launches.upsert, drain=drain)
+    sinks = warehouse.first_launches.upsert, warehouse.debuts.upsert
+    return start_job("daily_actives", launches, warehouse, *sinks, drain=drain)
 
 
 def start_device_register(startup_logs: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
@@ -130,5 +132,6 @@ def start_live_actives(
 
 def start_event_deduplication(event_logs: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
     """Store each event once. Of rows that differ only in ``seq`` and arrival, the smallest ``seq`` is kept."""
-    events = event_logs.withColumn("log_date", date_of(F.col("ts")))
+    timed = screened(event_logs, "event_logs", {BAD_TIME: ~is_real_instant(F.col("ts"))})
+    events = timed.withColumn("log_date", date_of(F.col("ts")))
     return start_job("event_deduplication", events, warehouse, warehouse.unique_events.upsert, drain=drain)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.clock import arrival_date
 from tillflow.records import app_logs, changes
-from tillflow.records.messages import decode_messages
+from tillflow.records.messages import decode_messages, encode_messages
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.runner import Sink, start_job
 
@@ -53,6 +53,12 @@ def start_change_capture(
     )
 
 
+def start_event_topic(event_logs: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
+    """Publish events that arrive already routed to the event topic, all of them and unchanged."""
+    messages = encode_messages(event_logs, "event_logs").withColumn("arrival_date", arrival_date())
+    return start_job("event_topic", messages, warehouse, warehouse.topic(app_logs.EVENT).append, drain=drain)
+
+
 def routed_stream(warehouse: Warehouse, source: str) -> DataFrame:
     """One of the five routed streams, decoded from the topic that the jobs above write."""
     return decode_messages(warehouse.topic(TOPICS[source]).stream(), source)

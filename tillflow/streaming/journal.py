@@ -1,7 +1,8 @@
 """How jobs stay exact however late a message comes, without holding the past in memory.
 
 A job appends its messages to a journal table. For each batch it recalls only the messages that share a
-key with the batch and lie close to it in time, and recomputes just that part of its result.
+key with the batch and lie close to it in time, and recomputes just that part of its result. Files are
+sorted by time, so the hours in between are skipped. A live job leaves crowds of late rows to a slower pass.
 """
 
 from collections.abc import Sequence
@@ -9,13 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import date_of
+from tillflow.functions.clock import MINUTE_MS, date_of
 from tillflow.operators.keyed import without_key_in
 from tillflow.records.rejects import REJECT
-from tillflow.session import materialize
+from tillflow.session import materialize, short_lived_work
 from tillflow.storage.scopes import Scope, Vicinity
 from tillflow.storage.tables import KeyedTable
 from tillflow.storage.warehouse import Warehouse
+from tillflow.streaming.runner import Sink
+
+# Rows this far behind the bulk of their batch are late. More than a few wait for a repair, five minutes at most.
+LATE_MS = 15 * MINUTE_MS
+FEW_LATE_ROWS = 20
+BATCHES_PER_REPAIR = 60
 
 
 class Journal:
@@ -25,20 +32,62 @@ class Journal:
         fields = stream.drop(REJECT).schema.toNullable()
         self.columns = fields.names
         schema = f"{fields.toDDL()}, journal_date DATE"
-        self._table = warehouse.append_table(f"journals/{name}", schema, identity, "journal_date")
+        self.table = warehouse.append_table(f"journals/{name}", schema, identity, "journal_date", sorted_by=["ts"])
 
     def record(self, batch: DataFrame) -> None:
         """The sink that keeps the journal."""
-        self._table.append(batch.withColumn("journal_date", date_of(F.col("ts"))), merge_copies=False)
+        self.table.append(batch.withColumn("journal_date", date_of(F.col("ts"))), merge_copies=False)
 
     def recall(self, batch: DataFrame, scope: Scope) -> DataFrame:
         """A batch together with the earlier messages of a scope. The batch may or may not be recorded already."""
-        if not self._table.exists():
+        if not self.table.exists():
             return batch
-        earlier = without_key_in(self._table.within(scope).drop("journal_date"), batch.select(*self._table.key))
+        earlier = without_key_in(self.table.within(scope).drop("journal_date"), batch.select(*self.table.key))
         return materialize(earlier).unionByName(batch)
 
 
+class TimelyFirst:
+    """A sink that hands timely rows to ``update`` at once, and late ones in an occasional repair.
+
+    Late rows are scattered over days of the journal, and one repair reads those days for many batches together. It
+    also runs when traffic calms down and when the job starts, so a drain leaves nothing behind.
+    """
+
+    def __init__(self, warehouse: Warehouse, job: str, journal: Journal, update: Sink, drain: bool):
+        schema, identity = f"{journal.table.schema}, repair BIGINT", journal.table.key
+        self._waiting = warehouse.append_table(f"journals/{job}_late", schema, identity, "repair")
+        self._repaired = warehouse.append_table(f"journals/{job}_repairs", "repair BIGINT", ["repair"])
+        self._update, self._drain, self._batches_waited = update, drain, 0
+        self._next_repair = self._repaired.read().count() if self._repaired.exists() else 0
+        if self._waiting.exists():
+            self._repair()
+
+    def __call__(self, batch: DataFrame) -> None:
+        crowded = False
+        if not self._drain:
+            # Most rows are timely, so the median tells the time even if some clocks are far off.
+            (now,) = batch.agg(F.percentile_approx("ts", 0.5)).first()
+            is_late = F.col("ts") < now - LATE_MS
+            crowded = batch.where(is_late).count() > FEW_LATE_ROWS
+        if crowded:
+            marks = {"journal_date": date_of(F.col("ts")), "repair": F.lit(self._next_repair).cast("long")}
+            self._waiting.append(batch.where(is_late).withColumns(marks), merge_copies=False)
+            self._batches_waited += 1
+        self._update(batch.where(~is_late) if crowded else batch)
+        if self._batches_waited >= (BATCHES_PER_REPAIR if crowded else 1):
+            self._repair()
+
+    def _repair(self) -> None:
+        spark, late = self._waiting.spark, self._waiting.read([self._next_repair])
+        if not late.isEmpty():
+            with short_lived_work(spark):
+                self._update(late.drop("journal_date", "repair"))
+            self._repaired.append(late.limit(1))
+            self._next_repair += 1
+            self._waiting.expire(F.col("repair") < self._next_repair)
+        self._batches_waited = 0
+
+
 def refresh(table: KeyedTable, affected: Vicinity, recomputed: DataFrame) -> None:
     """Replace the part of a table that a batch affects; what is no longer among ``recomputed`` is withdrawn.
 

@@ -1,19 +1,24 @@
 """What a bounded wait costs: rows dropped and state held, batch by batch."""
 
-import math
 from collections.abc import Callable, Iterable
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tillflow.functions.clock import arrival_ms
-from tillflow.session import new_work_folder
-from tillflow.storage.folders import make_folder
+from tillflow.functions.clock import DAY_MS, arrival_ms, period_of
+from tillflow.operators.keyed import balanced_join
+from tillflow.session import new_work_folder, short_lived_work
+from tillflow.sources.replay import Replay
 
-_STATE_ROWS_PER_PARTITION = 250_000
+# One batch per load and none between, each dropping by the watermark that the loads before it reached.
+_REPLAY_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _COUNTS = ("batch_id", "input_rows", "dropped_late", "state_rows_held", "state_rows_released")
 _REPORT = pa.schema([*((name, pa.int64()) for name in _COUNTS), ("watermark", pa.timestamp("us", "UTC"))])
 
@@ -36,28 +41,42 @@ def batch_report(spark: SparkSession, progress: Iterable[StreamingQueryProgress]
     return spark.createDataFrame(pa.Table.from_pylist(executed, _REPORT))
 
 
-def replay(history: DataFrame, job: Callable[[DataFrame], DataFrame], output_mode: str, loads: int = 3) -> DataFrame:
-    """Stream stored messages through ``job`` in the order they arrived, and report on its batches.
+def replay(
+    history: DataFrame,
+    job: Callable[[DataFrame], DataFrame],
+    output_mode: str,
+    closed_at_ms: Column,
+    span_ms: int = DAY_MS,
+) -> DataFrame:
+    """Stream stored messages through ``job``, one batch per ``span_ms`` of arrival time, and report on each batch.
 
-    The messages come in at least ``loads`` equal spans of time, and in more where one load would outgrow the
-    state store. A watermark moves only between batches, so more loads come closer to the live job's losses.
+    A watermark moves only between batches, so a shorter span comes closer to the live job's losses. Spark counts
+    dropped rows after merging those of one group, which depends on the partitioning. They are counted here one by
+    one: a row is dropped if its batch's watermark has reached its ``closed_at_ms``.
     """
-    spark = history.sparkSession
-    messages, first, last = history.agg(F.count("*"), F.min(arrival_ms()), F.max(arrival_ms())).first()
-    if not messages:
-        return batch_report(spark, [])
-    load_size = _STATE_ROWS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    span = (last - first) // max(loads, math.ceil(messages / load_size)) + 1
-    folder = new_work_folder(spark)
-    make_folder(spark, f"{folder}/landing")
-    results = job(spark.readStream.schema(history.schema).parquet(f"{folder}/landing"))
-    writer = results.writeStream.format("noop").outputMode(output_mode).trigger(availableNow=True)
-
-    progress, arrived = [], F.col("arrival_ts")
-    for opening in range(first, last + 1, span):
-        start, end = (F.timestamp_millis(F.lit(bound)) for bound in (opening, opening + span))
-        history.where((arrived >= start) & (arrived < end)).write.mode("append").parquet(f"{folder}/landing")
-        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
-        query.awaitTermination()
-        progress += query.recentProgress
-    return batch_report(spark, progress)
+    spark, load = history.sparkSession, period_of(arrival_ms(), span_ms)
+    session = spark.newSession()
+    for key, value in {**_REPLAY_SETTINGS, _PARTITIONS: spark.conf.get(_PARTITIONS)}.items():
+        session.conf.set(key, value)
+
+    loads, progress = [], {}
+    with short_lived_work(spark):
+        arrivals = Replay(load, history)
+        writer = job(*arrivals.streams(session)).writeStream.format("noop").outputMode(output_mode)
+        query = writer.start(checkpointLocation=new_work_folder(spark))
+        try:
+            for batch_id, number in enumerate(arrivals):
+                loads.append(number)
+                while batch_id not in progress:
+                    query.processAllAvailable()
+                    progress |= {batch.batchId: batch for batch in query.recentProgress if "addBatch" in batch.durationMs}
+        finally:
+            query.stop()
+
+    batches = batch_report(spark, progress.values()).drop("dropped_late")
+    batches = batches.withColumn("load", F.lit(loads).cast("array<bigint>")[F.col("batch_id")])
+    judged = balanced_join(history.select(load.alias("load"), closed_at_ms.alias("closed_at")), batches, ["load"])
+    too_late = F.count_if(F.col("closed_at") <= F.unix_millis("watermark")).alias("dropped_late")
+    return batches.join(judged.groupBy("load").agg(too_late), "load").select(
+        *_COUNTS, "watermark", F.timestamp_millis(F.col("load") * span_ms).alias("arrivals_from")
+    )

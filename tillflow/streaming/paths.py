@@ -14,6 +14,7 @@ from tillflow.streaming.coupons import start_coupon_alerts
 from tillflow.streaming.devices import start_daily_actives
 from tillflow.streaming.ingest import routed_stream, start_change_capture, start_log_collection
 from tillflow.streaming.orders import start_order_store, start_user_store
+from tillflow.streaming.relay import start_relay_consumer, start_relay_publisher
 from tillflow.streaming.sales import start_sales
 
 
@@ -32,9 +33,11 @@ def run_actives_path(collector_lines: DataFrame, warehouse: Warehouse, *, drain:
     return _run_stages(warehouse, drain, partial(start_log_collection, collector_lines), consume)
 
 
-def run_alerts_path(collector_lines: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> list[StreamingQuery]:
+def run_alerts_path(
+    collector_lines: DataFrame, warehouse: Warehouse, *, brief: bool = False, drain: bool = False
+) -> list[StreamingQuery]:
     """From raw log lines to stored coupon alerts."""
-    consume = partial(start_coupon_alerts, routed_stream(warehouse, "event_logs"))
+    consume = partial(start_coupon_alerts, routed_stream(warehouse, "event_logs"), brief=brief)
     return _run_stages(warehouse, drain, partial(start_log_collection, collector_lines), consume)
 
 
@@ -57,3 +60,8 @@ def run_sales_path(change_feed: DataFrame, warehouse: Warehouse, *, drain: bool
     capturing = _run_stages(warehouse, drain, partial(start_change_capture, change_feed))
     streams = (routed_stream(warehouse, source) for source in ("order_info", "order_detail", "user_info"))
     return capturing + run_users_and_sales(*streams, warehouse, drain=drain)
+
+
+def run_relay_path(change_feed: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> list[StreamingQuery]:
+    """From the change feed, through keyless records, to the latest version of every captured row."""
+    return _run_stages(warehouse, drain, partial(start_relay_publisher, change_feed), start_relay_consumer)

@@ -33,15 +33,19 @@ def start_job(
     archive: Sink | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     output_mode: str = "append",
+    numbered: bool = False,
 ) -> StreamingQuery:
     """Hand every non-empty batch of the stream, after ``prepare``, to sinks that do not depend on each other.
 
     Rows that carry a record in the column ``REJECT`` go to the job's quarantine instead. ``archive`` gets both.
+    ``numbered`` adds the column ``batch_id``, which is the same when a batch is repeated.
     """
     is_reject = F.col(REJECT).isNotNull() if REJECT in stream.columns else F.lit(False)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if numbered:
+            batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         with _overridden(spark, _SINK_SETTINGS), short_lived_work(spark), _cached(prepare(batch)) as rows:
             accepted, rejected = rows.agg(F.count_if(~is_reject), F.count_if(is_reject)).first()
             writes = [partial(sink, rows.where(~is_reject).drop(REJECT)) for sink in sinks if accepted]

@@ -1,5 +1,7 @@
 """Jobs that join the order and order-line streams. Either side may come first, in any batch."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from tillflow.analytics import sales
 from tillflow.analytics.sales import JOIN_WAIT_SECONDS, LINE, ORDER, PAIR_VERSION
 from tillflow.functions.clock import SECOND_MS, arrival_date, arrival_ms
 from tillflow.operators.keyed import latest_per_key, stack
-from tillflow.records.messages import WRITE_ORDER
+from tillflow.records.messages import WRITE_ORDER, Problems
 from tillflow.records.orders import typed_lines, typed_orders, typed_users
 from tillflow.records.rejects import REJECT, screened
 from tillflow.session import materialize
@@ -18,22 +20,22 @@ from tillflow.streaming.journal import Journal, refresh
 from tillflow.streaming.runner import start_job
 
 _PROFILE = "profile"
-_IDENTITY = ["ts", "side", *WRITE_ORDER]
+MESSAGE_IDENTITY = ["ts", "side", *WRITE_ORDER]
 
 
 def _as_side(side: str, messages: DataFrame, *fields: str) -> DataFrame:
     labelled = messages.withColumns({"side": F.lit(side), "ts": arrival_ms()})
-    return labelled.select(*_IDENTITY, "arrival_ts", "id", *fields, REJECT)
+    return labelled.select(*MESSAGE_IDENTITY, "arrival_ts", "id", *fields, REJECT)
 
 
 def _of_side(side: str, messages: DataFrame) -> DataFrame:
     return messages.where(F.col("side") == side)
 
 
-def _both_sides(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:
+def both_sides(order_info: DataFrame, order_detail: DataFrame, line_problems: Problems | None = None) -> DataFrame:
     """Order and line messages as one stream, reduced to what sales are made of and timed by their arrival."""
     orders = typed_orders(screened(order_info, "order_info")).withColumn("order_id", F.col("id"))
-    lines = typed_lines(screened(order_detail, "order_detail"))
+    lines = typed_lines(screened(order_detail, "order_detail", line_problems))
     return stack(
         _as_side(ORDER, orders, "order_id", "order_status", "create_time", "create_date", "user_id"),
         _as_side(LINE, lines, "order_id", "sku_id", "sku_name", "order_price", "sku_num"),
@@ -54,8 +56,13 @@ def _buyers_of(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("user_id").alias("id"))
 
 
-def store_sales(pairs: DataFrame, warehouse: Warehouse) -> None:
-    """Merge paired lines and orders into the sale table, each with the profile now stored for its buyer."""
+def store_sales(batch: DataFrame, journal: Journal, warehouse: Warehouse, wait_seconds: int) -> None:
+    """Merge the pairs that a batch completes into the sale table, each with the profile now stored for its buyer.
+
+    A pair that is stored already stays as it is, also if it is found again beside a new line or in a repeated batch.
+    """
+    # The pairs are finished first, so that profiles stored in the meantime are found too.
+    pairs = materialize(sales.pair_messages(*_with_partners(journal, batch, wait_seconds), wait_seconds))
     warehouse.sales.upsert(sales.with_current_profile(pairs, warehouse.users.look_up(_buyers_of(pairs))))
 
 
@@ -68,14 +75,9 @@ def start_sales(
     drain: bool = False,
 ) -> StreamingQuery:
     """Keep the sale table: each line with its order and with the profile stored for the buyer at that moment."""
-    job, stream = "sales", _both_sides(order_info, order_detail)
-    journal = Journal(warehouse, job, stream, _IDENTITY)
-
-    def store(batch: DataFrame) -> None:
-        orders, lines = _with_partners(journal, batch, wait_seconds)
-        # The pairs are finished first, so that profiles stored in the meantime are found too.
-        store_sales(materialize(sales.pair_messages(orders, lines, wait_seconds)), warehouse)
-
+    job, stream = "sales", both_sides(order_info, order_detail)
+    journal = Journal(warehouse, job, stream, MESSAGE_IDENTITY)
+    store = partial(store_sales, journal=journal, warehouse=warehouse, wait_seconds=wait_seconds)
     return start_job(job, stream, warehouse, store, journal.record, drain=drain)
 
 
@@ -89,8 +91,8 @@ def start_join_timeouts(
 ) -> StreamingQuery:
     """Keep the list of orders and lines without a partner. A message is listed at once, and withdrawn if one comes."""
     job = "join_timeouts"
-    stream = _both_sides(order_info, order_detail).select(*_IDENTITY, "arrival_ts", "id", "order_id", REJECT)
-    journal = Journal(warehouse, job, stream, _IDENTITY)
+    stream = both_sides(order_info, order_detail).select(*MESSAGE_IDENTITY, "arrival_ts", "id", "order_id", REJECT)
+    journal = Journal(warehouse, job, stream, MESSAGE_IDENTITY)
 
     def update(batch: DataFrame) -> None:
         alone = sales.unpaired(journal.recall(batch, _within(batch, 2, wait_seconds)), wait_seconds)
@@ -111,10 +113,10 @@ def start_buyer_repair(
 ) -> StreamingQuery:
     """Store each sale at once with the profile known for it, and revisit a buyer's sales when a profile arrives."""
     job, table = "buyer_repair", warehouse.sale_buyers
-    messages = _both_sides(order_info, order_detail)
+    messages = both_sides(order_info, order_detail)
     profiles = _as_side(_PROFILE, typed_users(screened(user_info, "user_info")), "gender", "user_level", "birthday")
-    message_journal = Journal(warehouse, job, messages, _IDENTITY)
-    profile_journal = Journal(warehouse, f"{job}_profiles", profiles, _IDENTITY)
+    message_journal = Journal(warehouse, job, messages, MESSAGE_IDENTITY)
+    profile_journal = Journal(warehouse, f"{job}_profiles", profiles, MESSAGE_IDENTITY)
     pair = ["order_detail_id", "user_id", "dt", "order_arrival", "line_arrival", *PAIR_VERSION]
 
     def messages_in(batch: DataFrame) -> DataFrame:
