@@ -14,7 +14,8 @@ from tillflow.streaming.orders import start_user_store
 
 
 def test_an_earlier_launch_counts_only_until_the_watermark_ends_its_day(spark, warehouse, tmp_path):
-    batches = [[launch(1, "d", 10 * HOUR)], [launch(2, "d", 9.5 * HOUR), launch(3, "d", 25 * HOUR)], [launch(4, "d", 0)]]
+    ends_the_day = launch(3, "d", 25 * HOUR)
+    batches = [[launch(1, "d", 10 * HOUR)], [launch(2, "d", 9.5 * HOUR), ends_the_day], [launch(4, "d", 0)]]
     for batch in batches:
         launches = stream_input(spark, write_inputs(tmp_path, startup_logs=batch), "startup_logs")
         bounded.start_bounded_daily_actives(launches, warehouse, lateness="1 hour", drain=True).awaitTermination()
@@ -81,9 +82,10 @@ def test_the_monitor_counts_drops_and_state_for_each_day_of_arrivals(spark, tmp_
     on_day_four = {"arrival_ts": at(4 * DAY)}
     launches = [launch(1, "a", HOUR), launch(2, "a", 2 * HOUR), launch(3, "a", DAY + HOUR)]
     launches += [launch(seq, "b", second, **on_day_four) for seq, second in ((4, 0), (5, 1), (6, DAY))]
-    events = [event(1, "a", HOUR, None), event(2, "a", 3_000, None, **on_day_four), event(3, "a", 3_001, None, **on_day_four)]
+    events = [event(1, "a", HOUR, None), *(event(ts, "a", ts, None, **on_day_four) for ts in (3_000, 3_001))]
     report = late_drop_monitor_stream(spark, write_inputs(tmp_path, startup_logs=launches, event_logs=events))
-    assert tuples(report, "source", "batch_id", "input_rows", "dropped_late", "state_rows_held", "state_rows_released") == [
+    counts = "input_rows", "dropped_late", "state_rows_held", "state_rows_released"
+    assert tuples(report, "source", "batch_id", *counts) == [
         ("event_logs", 0, 1, 0, 1, 0),
         ("event_logs", 1, 2, 1, 2, 0),
         ("startup_logs", 0, 2, 0, 1, 0),

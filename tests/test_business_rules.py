@@ -154,9 +154,10 @@ def test_a_day_is_restated_by_what_arrives_from_its_closing_midnight_on(deliver)
 
 
 def test_the_funnel_counts_steps_only_in_their_order(deliver):
-    steps = {"all": (1, 1, 2, 3), "ordered early": (1, 2, 4, 3), "carted early": (1, 3, 2, 4), "viewed early": (2, 1, 3, 4)}
+    steps = {"all": (1, 1, 2, 3), "early order": (1, 2, 4, 3), "early cart": (1, 3, 2, 4), "early view": (2, 1, 3, 4)}
     launches = [launch(seq, None, times[0], uid=uid) for seq, (uid, times) in enumerate(steps.items())]
-    events = [event(0, None, times[step], evid, uid) for uid, times in steps.items() for step, evid in ((1, "clickItem"), (2, "addCart"))]
+    actions = (1, "clickItem"), (2, "addCart")
+    events = [event(0, None, times[step], evid, uid) for uid, times in steps.items() for step, evid in actions]
     orders = [order(seq, uid, times[3], user_id=uid) for seq, (uid, times) in enumerate(steps.items())]
     funnel = deliver("launch_to_order_funnel", startup_logs=launches, event_logs=events, order_info=orders)
     assert tuples(funnel) == [(date(2024, 3, 1), 4, 3, 2, 1)]
@@ -167,7 +168,9 @@ def _lamp_shop(*keywords: str) -> dict:
     return {
         "order_info": [order(1, "1", 0)],
         "order_detail": [line(seq, str(seq), "1", sku_id="item", sku_name=name) for seq, name in enumerate(names)],
-        "search_requests": [{"request_id": n, "dt": date(2024, 3, 1), "keyword": word} for n, word in enumerate(keywords)],
+        "search_requests": [
+            {"request_id": number, "dt": date(2024, 3, 1), "keyword": word} for number, word in enumerate(keywords)
+        ],
     }
 
 

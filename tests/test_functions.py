@@ -104,7 +104,8 @@ def test_setting_a_member_keeps_all_others(spark):
 
 
 def test_members_beside_a_replaced_one_keep_their_text(spark):
-    others = '"big":' + "1234567890" * 4 + '12,"huge":1e400,"twice":{"a":1,"a":[2,{"ts":3}]},"text":"\\\\\\",\\"ts\\":{"'
+    others = '"big":' + "1234567890" * 4 + '12,"huge":1e400,'
+    others += '"twice":{"a":1,"a":[2,{"ts":3}]},"text":"\\\\\\",\\"ts\\":{"'
     spellings = ['"ts":1', ' "ts" : {"a":[1,2]} ', '"\\u0074s":"x"', '"t\\u0073":1,"ts":2']
     objects = [f"{{{member},{others}}}" for member in spellings] + [f"{{{others},{member}}}" for member in spellings]
     edited = _apply(spark, "a STRING", lambda a: json_text.set_number_member(a, "ts", F.lit(5)), objects)

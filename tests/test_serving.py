@@ -43,7 +43,8 @@ def test_cards_with_and_without_the_device_register(filled, awkward_data):
 
 def test_cards_follow_the_zone_ignore_a_stale_register_and_read_one_day(warehouse, tmp_path):
     def run(job: str, *options: str, **tables) -> None:
-        main(["stream", job, *options, "--data", write_inputs(tmp_path, **tables), "--warehouse", warehouse.root, "--drain"])
+        data_dir = write_inputs(tmp_path, **tables)
+        main(["stream", job, *options, "--data", data_dir, "--warehouse", warehouse.root, "--drain"])
 
     run("device_register", startup_logs=[launch(1, "evening", -HOUR), launch(2, "returning", -DAY)])
     run("daily_actives", "--zone", "Asia/Shanghai", startup_logs=[launch(3, "returning", 0), launch(4, "new", 0)])

@@ -62,7 +62,8 @@ def test_files_stay_few_over_many_batches(spark, warehouse, monkeypatch, configu
 
     def check(kind: str) -> None:
         keyed = warehouse.keyed_table("things", SCHEMA, ["id"], day="day", version=["version"])
-        table = {"table": keyed, "journal": warehouse.append_table("log", SCHEMA, ["id"]), "topic": warehouse.topic("t")}[kind]
+        log = warehouse.append_table("log", SCHEMA, ["id"])
+        table = {"table": keyed, "journal": log, "topic": warehouse.topic("t")}[kind]
         for number in range(17):
             row = (number, 0, at(0), "{}", MON) if kind == "topic" else (str(number), 1, MON)
             (table.upsert if table is keyed else table.append)(frame(spark, table.schema, [row]))
@@ -133,8 +134,11 @@ def test_a_crowd_of_late_rows_waits_for_a_repair(spark, warehouse, monkeypatch):
     monkeypatch.setattr(journal, "BATCHES_PER_REPAIR", 2)
     kept, updates = journal.Journal(warehouse, "job", input_frame(spark, "event_logs", []), ["seq"]), []
 
+    def update(rows) -> None:
+        updates.append({row.seq for row in rows.collect()})
+
     def start() -> journal.TimelyFirst:
-        return journal.TimelyFirst(warehouse, "job", kept, lambda rows: updates.append({r.seq for r in rows.collect()}), False)
+        return journal.TimelyFirst(warehouse, "job", kept, update, drain=False)
 
     def batch(*late: int):
         timely = [event(0, "d", DAY, None)] * 5
@@ -174,14 +178,16 @@ def filled(spark, warehouse):
 
 
 def _naming_the_account(warehouse) -> set[Path]:
-    return {path for path in Path(warehouse.root).rglob("*.parquet") if "gone-" in str(pq.ParquetFile(path).read().to_pylist())}
+    stored = Path(warehouse.root).rglob("*.parquet")
+    return {path for path in stored if "gone-" in str(pq.ParquetFile(path).read().to_pylist())}
 
 
 def _assert_erased(warehouse) -> None:
     assert tuples(warehouse.users.read(), "id") == [("kept-id",)]
     orders = tuples(warehouse.orders.read(), "id", "user_id", "consignee", "total_amount")
     assert orders == [("1", None, None, 7), ("2", "kept-id", None, 10), ("3", None, None, 10)]
-    assert tuples(warehouse.sales.read(), "order_detail_id", "user_id", "user_level") == [("a", None, None), ("b", "kept-id", None)]
+    sales = tuples(warehouse.sales.read(), "order_detail_id", "user_id", "user_level")
+    assert sales == [("a", None, None), ("b", "kept-id", None)]
 
 
 def test_a_stopped_erasure_is_finished_and_leaves_no_copy(warehouse, filled, monkeypatch):
@@ -200,7 +206,7 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_copy(warehouse, filled, mon
 
     erased = set(Path(warehouse.root).rglob("*.parquet"))
     upkeep.erase_deleted_accounts(filled, warehouse)
-    assert {path for path in Path(warehouse.root).rglob("*.parquet") if pq.read_metadata(path).num_rows} <= erased
+    assert set(Path(warehouse.root).rglob("*.parquet")) == erased
 
 
 def test_erasure_names_the_files_of_earlier_runs_that_must_go(warehouse, filled, restart):

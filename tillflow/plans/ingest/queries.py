@@ -148,8 +148,11 @@ def store_upkeep(
         events = ingest.routed_stream(warehouse, "event_logs")
         start_coupon_alerts(events, warehouse, brief=True, drain=True).awaitTermination()
 
+    def store_orders() -> None:
+        start_order_store(order_info, warehouse, drain=True).awaitTermination()
+
     for _ in arrivals:
-        side_by_side(spark, raise_alerts, lambda: start_order_store(order_info, warehouse, drain=True).awaitTermination())
+        side_by_side(spark, raise_alerts, store_orders)
         upkeep.keep_up(warehouse.opened_tables())
 
     stores = {

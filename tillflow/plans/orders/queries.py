@@ -64,7 +64,7 @@ def deleted_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, warehouse = Inputs(spark, data_dir).table("change_feed"), Warehouse.scratch(spark)
     loads.rebuild_sales_from_feed(feed, warehouse, with_orders=True)
     upkeep.erase_deleted_accounts(feed, warehouse)
-    marks = warehouse.erased_orders.read().withColumn("erased", F.lit(True))
+    marks = warehouse.erased_orders.read().drop("create_date").withColumn("erased", F.lit(True))
     marked = warehouse.orders.read().join(marks, ["id", "seq", "pos"], "left").fillna({"erased": False})
     logins = warehouse.users.read().select(F.col("id").alias("user_id"), "login_name")
     personal = ["user_id", "login_name", "consignee", "consignee_tel", "delivery_address", "order_comment"]

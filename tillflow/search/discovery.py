@@ -52,7 +52,8 @@ def _grow(positions: DataFrame, min_occurrences: int) -> DataFrame:
     A longer word begins with a sequence that is frequent too, and that does not always follow the same character.
     """
     found, shortest, longest = [], 1, _FIRST_LENGTHS
-    may_open_word = (F.sum("times") >= min_occurrences) & ((F.min("before") == "") | (F.min("before") < F.max("before")))
+    varies = (F.min("before") == "") | (F.min("before") < F.max("before"))
+    may_open_word = (F.sum("times") >= min_occurrences) & varies
     while True:
         found.append(materialize(_occurrences(positions, shortest, longest)))
         beginnings = found[-1].where(F.length("word") == longest).groupBy("word").agg(may_open_word.alias("grows"))

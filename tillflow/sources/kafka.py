@@ -26,7 +26,8 @@ def as_messages(records: DataFrame) -> DataFrame:
     def header(name: str) -> Column:
         if "headers" not in records.columns:
             return F.lit(None).cast("long")
-        return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string").try_cast("long")
+        named = F.filter("headers", lambda entry: entry["key"] == name)
+        return F.get(named, 0)["value"].cast("string").try_cast("long")
 
     return records.select(
         F.coalesce(header("seq"), F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),

@@ -43,6 +43,7 @@ _parse_schema = cache(StructType.fromDDL)
 class Table:
     """A Parquet folder with a declared schema and one row per ``key``, split by the column ``day`` if given.
 
+    That is a date in most tables, but any column with few values will do.
     Lookups skip data by the range of the key's first column, so that should be its most selective one.
     Files are sorted by it, or by ``sorted_by``, and can be searched for a range of that without being read whole.
     """

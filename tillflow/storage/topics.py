@@ -70,8 +70,8 @@ class Topic(AppendTable):
                     yield self._position(log, committed, latest) if committed >= 0 else (-1, set())
 
     def _position(self, log: str, batch: int, latest: set[Part]) -> tuple[int, set[Part]]:
-        """A large write is read in several batches, so look back for the rest of its files."""
-        reached, taken = max(part.last for part in latest), set(latest)
+        """Only unmerged files are read in the order of their writes. A large write takes several batches."""
+        reached, taken = max((part.last for part in latest if part.first == part.last), default=-1), set(latest)
         while batch > 0 and latest and all(part.last == reached for part in latest):
             batch -= 1
             taken |= (latest := self._logged(log, batch))

@@ -81,7 +81,7 @@ class Warehouse:
     def relayed_messages(self) -> AppendTable:
         """The position of every message that came through the outbox."""
         schema = f"topic STRING, row_id STRING, {_WRITE_ORDER}"
-        return self.append_table("relayed_messages", schema, ["row_id", "topic", "seq", "pos"])
+        return self.append_table("relayed_messages", schema, ["row_id", "topic", "seq", "pos"], "topic")
 
     @property
     def relayed_rows(self) -> KeyedTable:
@@ -192,7 +192,8 @@ class Warehouse:
     @property
     def erased_orders(self) -> AppendTable:
         """The versions of orders that were stripped of their buyer's personal data."""
-        return self.append_table("erased_orders", f"id STRING, {_WRITE_ORDER}", ["id", "seq", "pos"])
+        schema = f"id STRING, {_WRITE_ORDER}, create_date DATE"
+        return self.append_table("erased_orders", schema, ["id", "seq", "pos"], "create_date")
 
     @property
     def order_mirror(self) -> KeyedTable:

@@ -35,10 +35,13 @@ def _figures(batch: StreamingQueryProgress) -> dict:
     }
 
 
+def _executed(progress: Iterable[StreamingQueryProgress]) -> list[StreamingQueryProgress]:
+    return [batch for batch in progress if "addBatch" in batch.durationMs]
+
+
 def batch_report(spark: SparkSession, progress: Iterable[StreamingQueryProgress]) -> DataFrame:
     """One row for each executed batch among a query's progress updates, such as its ``recentProgress``."""
-    executed = [_figures(batch) for batch in progress if "addBatch" in batch.durationMs]
-    return spark.createDataFrame(pa.Table.from_pylist(executed, _REPORT))
+    return spark.createDataFrame(pa.Table.from_pylist(list(map(_figures, _executed(progress))), _REPORT))
 
 
 def replay(
@@ -69,7 +72,7 @@ def replay(
                 loads.append(number)
                 while batch_id not in progress:
                     query.processAllAvailable()
-                    progress |= {batch.batchId: batch for batch in query.recentProgress if "addBatch" in batch.durationMs}
+                    progress |= {batch.batchId: batch for batch in _executed(query.recentProgress)}
         finally:
             query.stop()
 

@@ -46,8 +46,8 @@ def start_relay_publisher(
 
 def _received(warehouse: Warehouse, topic: str) -> DataFrame:
     unassigned = {"offset": "long", "partition": "int", "timestamp": "timestamp"}
-    records = warehouse.outbox(topic).stream()
-    messages = kafka.as_messages(records.withColumns({name: F.lit(None).cast(kind) for name, kind in unassigned.items()}))
+    blanks = {name: F.lit(None).cast(kind) for name, kind in unassigned.items()}
+    messages = kafka.as_messages(warehouse.outbox(topic).stream().withColumns(blanks))
     rows = messages.withColumns({"topic": F.lit(topic), "fields": F.from_json("value", "MAP<STRING, STRING>")})
     identified = rows.withColumn("row_id", F.col("fields")["id"])
     return with_reject(identified, topic, {NO_KEY: F.col("row_id").isNull()}, F.col("value")).drop("value")
