@@ -4,7 +4,7 @@ Equal texts are first reduced to one *node*. Nodes are indexed under their prefi
 combinations of two or three frequent ones (see ``shingles``). Only nodes that share enough signatures can be similar,
 and they are verified in two steps so that a crowd of near copies never yields all of its pairs:
 
-1. Each node is compared with its *home*, the most typical node that it shares a signature with. The nodes of one
+1. Each node is compared with its *home*, the most typical holder of most of its signatures. The nodes of one
    home form two *cells*: those that resemble it, which are thereby connected, and the others.
 2. Cells are cut into blocks of bounded size. Blocks that share enough are compared in full, unless both belong
    to the same connected cell, and return only the links that connect something new.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.arrays import as_lists, owners
 from tillflow.llm.bloom import count_marks, frequent_keys, tally_marks
 from tillflow.llm.documents import KEY, documents_in, key_columns, keyed_texts, one_row_per, original_id
-from tillflow.llm.shingles import prefix_signatures, shingle_sets, signatures_needed, spanning_links
+from tillflow.llm.shingles import extra_room, prefix_signatures, shingle_sets, signatures_needed, spanning_links
 from tillflow.llm.words import row_chunks
 from tillflow.llm.work import scratch_space, settle, settle_result
 from tillflow.operators.graph import connected_components
@@ -56,7 +56,7 @@ def _digest() -> Column:
 
 
 def _postings(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each ``signature`` with its ``room``, and its ``node`` with ``size``, ``needed`` and a ``rarity`` up to 127."""
+    """Each ``signature`` of each ``node``, with what ``shingles`` says about the two and the node's ``rare`` tokens."""
     stride = max(settings.pair_frequency // _MARKS_WHEN_FREQUENT, 1)
 
     def mark_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,34 +73,49 @@ def _postings(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
             classes = np.ones(len(tokens), np.int8)
             frequent = np.flatnonzero(in_pairs.holds(tokens))
             classes[frequent] = np.where(in_triples.holds(tokens[frequent]), 3, 2)
-            rare = sizes - np.bincount(owners(sizes)[frequent], minlength=len(sizes))
-            needed, rarity = signatures_needed(sizes, settings.percent), -(-127 * rare // np.maximum(sizes, 1))
-            about = pa.record_batch({"node": chunk["node"], "size": sizes, "needed": needed, "rarity": rarity})
-            for signatures, sets, room in prefix_signatures(tokens, sizes, classes, settings.percent):
-                yield about.take(sets).append_column("signature", signatures).append_column("room", room)
+            of_each_kind = prefix_signatures(tokens, sizes, classes, settings.percent)
+            signatures, sets, room = map(np.concatenate, zip(*of_each_kind))
+            about = {
+                "node": chunk["node"],
+                "size": sizes,
+                "rare": sizes - np.bincount(owners(sizes)[frequent], minlength=len(sizes)),
+                "signatures": np.bincount(sets, minlength=len(sizes)),
+                "needed": signatures_needed(sizes, settings.percent),
+                "extra_room": extra_room(sizes, settings.percent),
+            }
+            yield pa.record_batch(about).take(sets).append_column("signature", signatures).append_column("room", room)
 
-    schema = "node BIGINT, size BIGINT, needed BIGINT, rarity BIGINT, signature BIGINT, room BIGINT"
-    return settle(nodes.select("node", "text").mapInArrow(sign, schema))
+    columns = ("node", "size", "rare", "signatures", "needed", "extra_room", "signature", "room")
+    return settle(nodes.select("node", "text").mapInArrow(sign, ", ".join(f"{name} BIGINT" for name in columns)))
 
 
-def _shared_postings(postings: DataFrame) -> DataFrame:
-    """The shared postings of nodes that have enough, with their signature's ``pivot`` if a partner's size may fit.
+def _sizes_fit(limit: str) -> Column:
+    """Whether neither side of a pair is larger than the other's ``room`` or ``reach``."""
+    return (F.col("other_size") <= F.col(limit)) & (F.col("size") <= F.col(f"other_{limit}"))
 
-    A pivot is a node with its rarity in the high bits, so that the least is the most typical node.
+
+def _shared_postings(postings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The postings that may count towards a pair, with their signature's ``pivot`` if they may be its first.
+
+    A pivot is a node with its oddity in the high bits, so that the least has few rare tokens and unshared signatures.
     """
     repeated = settle(postings.groupBy("signature").count().where(F.col("count") > 1).select("signature"))
-    met = settle(balanced_join(postings, repeated, ["signature"], "left_semi"))
-    hopeful = settle(met.groupBy("node", "needed").count().where(F.col("count") >= F.col("needed")).select("node"))
-    postings = met.join(hopeful, "node", "left_semi")
+    met = settle(balanced_join(postings.select("signature", "node", "room"), repeated, ["signature"], "left_semi"))
+    oddity = F.ceil(63 * (F.col("rare") / F.col("size") + 1 - F.col("count") / F.col("signatures")))
+    hopeful = profiles.join(met.groupBy("node").count(), "node").where(F.col("count") >= F.col("needed"))
+    ranked = settle(hopeful.withColumn("rank", F.shiftleft(oddity, _NODE_BITS) + F.col("node")))
+    postings = met.join(ranked, "node").withColumn("reach", F.col("room") + F.col("extra_room"))
+    postings = settle(postings.select("signature", "node", "rank", "needed", "size", "room", "reach"))
     lists = postings.groupBy("signature").agg(
         F.count("*").alias("length"),
-        F.min(F.shiftleft("rarity", _NODE_BITS) + F.col("node")).alias("pivot"),
-        F.min("size").alias("least_size"),
-        F.max("room").alias("most_room"),
+        F.min("rank").alias("pivot"),
+        F.min("size").alias("other_size"),
+        F.max("room").alias("other_room"),
+        F.max("reach").alias("other_reach"),
     )
-    fits = (F.col("room") >= F.col("least_size")) & (F.col("size") <= F.col("most_room"))
-    shared = balanced_join(postings, lists.where(F.col("length") > 1), ["signature"])
-    return shared.select("signature", "node", "needed", F.when(fits, F.col("pivot")).alias("pivot"))
+    shared = balanced_join(postings, lists.where(F.col("length") > 1), ["signature"]).where(_sizes_fit("reach"))
+    pivot = F.when(_sizes_fit("room"), F.col("pivot")).alias("pivot")
+    return shared.select("signature", "node", "needed", "size", "room", "reach", pivot)
 
 
 def _candidate_sets(nodes: DataFrame, shared: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -111,8 +126,9 @@ def _candidate_sets(nodes: DataFrame, shared: DataFrame, settings: JoinSettings)
             tokens, sizes = shingle_sets(chunk["text"], settings.shingle_words)
             yield chunk.drop_columns("text").append_column("tokens", as_lists(tokens.view(np.int64), sizes))
 
-    home = F.min("pivot").bitwiseAND((1 << _NODE_BITS) - 1).alias("home")
-    homes = shared.where(F.col("pivot").isNotNull()).groupBy("node").agg(home)
+    votes = shared.where(F.col("pivot").isNotNull()).groupBy("node", "pivot").count()
+    elected = first_per_key(votes, ["node"], [F.desc("count"), "pivot"])
+    homes = elected.select("node", F.col("pivot").bitwiseAND((1 << _NODE_BITS) - 1).alias("home"))
     texts = nodes.join(homes, "node").select("node", "home", "text")
     return texts.mapInArrow(tokenize, "node BIGINT, home BIGINT, tokens ARRAY<BIGINT>")
 
@@ -138,19 +154,24 @@ def _cut_blocks(members: DataFrame, block_tokens: int) -> DataFrame:
 
 def _open_block_pairs(shared: DataFrame, places: DataFrame) -> DataFrame:
     """The pairs of blocks that share enough signatures and are not known to be connected."""
-    needed = F.min("needed").alias("needed")
-    blocks = settle(shared.join(places, "node").groupBy("signature", "cell", "part").agg(needed))
-    others = blocks.toDF("signature", "other_cell", "other_part", "other_needed")
+    loosest = [F.min("needed"), F.min("size"), F.max("room"), F.max("reach")]
+    names = ["cell", "part", "needed", "size", "room", "reach"]
+    per_block = shared.join(places, "node").groupBy("signature", "cell", "part")
+    blocks = settle(per_block.agg(*loosest).toDF("signature", *names))
+    others = blocks.toDF("signature", *(f"other_{name}" for name in names))
+    cells = others.groupBy("signature", "other_cell").agg(
+        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
+    )
     same_cell = F.col("cell") == F.col("other_cell")
     # Pairing with cells first rules out a connected cell as a whole, without listing the pairs of its blocks.
-    with_cells = balanced_join(blocks, others.select("signature", "other_cell").distinct(), ["signature"]).where(
-        (F.col("cell") < F.col("other_cell")) | (same_cell & ~F.col("cell.linked"))
-    )
+    is_open = (F.col("cell") < F.col("other_cell")) | (same_cell & ~F.col("cell.linked"))
+    with_cells = balanced_join(blocks, cells, ["signature"]).where(is_open & _sizes_fit("reach"))
+    enough = (F.count("*") >= F.greatest(F.min("needed"), F.min("other_needed"))) & F.bool_or(_sizes_fit("room"))
     return (
-        balanced_join(with_cells, others, ["signature", "other_cell"])
-        .where(~same_cell | (F.col("part") <= F.col("other_part")))
+        balanced_join(with_cells.drop("other_size", "other_reach"), others, ["signature", "other_cell"])
+        .where((~same_cell | (F.col("part") <= F.col("other_part"))) & _sizes_fit("reach"))
         .groupBy("cell", "part", "other_cell", "other_part")
-        .agg((F.count("*") >= F.greatest(F.min("needed"), F.min("other_needed"))).alias("enough"))
+        .agg(enough.alias("enough"))
         .where("enough")
     )
 
@@ -183,9 +204,9 @@ def _groups_of_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         nodes = settle(different.withColumn("node", F.monotonically_increasing_id()))
         with scratch_space(spark):
             postings = _postings(nodes, settings)
-            shared = keep(_shared_postings(postings))
-            sizes = postings.groupBy("node").agg(F.max("size").alias("n_shingles"))
-            sized = keep(nodes.drop("text").join(sizes, "node"))
+            profiles = settle(postings.drop("signature", "room").distinct())
+            shared = keep(_shared_postings(postings, profiles))
+            sized = keep(nodes.drop("text").join(profiles.select("node", F.col("size").alias("n_shingles")), "node"))
         sets = keep(_candidate_sets(nodes, shared, settings))
     members = settle_result(spark, lambda: _compare_with_homes(sets, settings))
     further = settle_result(spark, lambda: _compare_blocks(sets, members, shared, settings))

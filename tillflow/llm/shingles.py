@@ -44,6 +44,11 @@ def signatures_needed(sizes: np.ndarray, percent: int) -> np.ndarray:
     return _extension(_least_overlap(sizes, percent), percent)
 
 
+def extra_room(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How much larger than its ``room`` a partner may be for a signature to be among those that it needs."""
+    return (_extension(sizes, percent) - 1) * (100 + percent) // percent + 1
+
+
 def _combinations(tokens: np.ndarray, places: np.ndarray, lasts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash and last token of each choice of ``k`` tokens of one group that ends at one of ``lasts``."""
     hashes, at = tokens[lasts], lasts
