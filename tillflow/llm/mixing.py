@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.documents import WHITESPACE, spare_name
 from tillflow.llm.work import BROADCAST_ROWS, broadcast_if_small, settle, settle_result
+from tillflow.operators.keyed import balanced_join
 
 TOPICS = 16
-_SWEEPS_PER_JOB = 6
-_MOST_JOBS = 10
+_MOST_SWEEPS = 60
+_SWEEPS_PER_SMALL_JOB = 6
 _TOLERANCE = 1e-3
 _LARGEST_FACTOR = 1e6
 
@@ -66,33 +67,42 @@ def key_term_topic(text: Column | str = "text", topics: int = TOPICS) -> Column:
     return F.pmod(key_term, F.lit(topics)).cast("int")
 
 
+def _with_margin_total(cells: DataFrame, value: str, amount: Column, small: bool) -> DataFrame:
+    """Set ``total`` to the sum of ``amount`` over the cells with the same ``value``.
+
+    A small table is summed in one partition without any shuffle. In a large one a value may have most of the cells.
+    """
+    if small:
+        return cells.coalesce(1).withColumn("total", F.sum(amount).over(Window.partitionBy(value)))
+    cells = settle(cells.drop("total"))
+    return balanced_join(cells, cells.groupBy(value).agg(F.sum(amount).alias("total")), [value])
+
+
 def _rake(cells: DataFrame, margins: Sequence[Margin], fraction: float, small_table: int) -> DataFrame:
     """The ``probability`` of each cell (``value_0``, ``value_1``, ..., ``tokens``)."""
-    cells = settle(cells)
-    # A small table is raked in one partition, which spares each step its shuffle.
-    gathered = (lambda rows: rows.coalesce(1)) if cells.count() <= small_table else (lambda rows: rows)
-    tokens, probability = F.col("tokens"), F.least(F.col("factor"), F.lit(1.0))
-    alike = [Window.partitionBy(f"value_{at}") for at in range(len(margins))]
-
-    cells = gathered(cells)
-    for at, margin in enumerate(margins):
-        cells = cells.withColumn(f"tokens_{at}", F.sum(tokens).over(alike[at]))
-        cells = cells.withColumn(f"weight_{at}", margin.weight(F.col(f"value_{at}"), F.col(f"tokens_{at}")))
-    once_per_value = (F.sum(F.col(f"weight_{at}") * tokens / F.col(f"tokens_{at}")) for at in range(len(margins)))
-    all_tokens, *all_weights = cells.agg(F.sum(tokens), *once_per_value).first()
-
-    cells = cells.withColumn("factor", F.lit(float(fraction)))
-    for _ in range(_MOST_JOBS):
-        for _ in range(_SWEEPS_PER_JOB):
-            cells = cells.withColumn("before", probability)
-            for at, total_weight in enumerate(all_weights):
-                target = F.col(f"weight_{at}") * (fraction * all_tokens / total_weight if total_weight else 0.0)
-                scale = F.coalesce(F.try_divide(target, F.sum(probability * tokens).over(alike[at])), F.lit(0.0))
-                cells = cells.withColumn("factor", F.least(F.col("factor") * scale, F.lit(_LARGEST_FACTOR)))
-        cells = gathered(settle(cells))
-        if cells.where(F.abs(probability - F.col("before")) > _TOLERANCE * probability).isEmpty():
-            break
-    return cells.select(*(f"value_{at}" for at in range(len(margins))), F.round(probability, 12).alias("probability"))
+    cells, values = settle(cells), [f"value_{at}" for at in range(len(margins))]
+    small = cells.count() <= small_table
+    tokens, total, probability = F.col("tokens"), F.col("total"), F.least(F.col("factor"), F.lit(1.0))
+
+    for value, margin in zip(values, margins):
+        weight = margin.weight(F.col(value), total)
+        # A value's weight is also divided among its cells, so that it counts once in their sum.
+        weights = {f"weight_of_{value}": weight, f"part_of_{value}": weight * tokens / total}
+        cells = _with_margin_total(cells, value, tokens, small).withColumns(weights)
+    all_tokens, *all_weights = cells.agg(F.sum(tokens), *(F.sum(f"part_of_{value}") for value in values)).first()
+
+    cells, sweeps_per_job = cells.withColumn("factor", F.lit(float(fraction))), _SWEEPS_PER_SMALL_JOB if small else 1
+    for sweep in range(1, _MOST_SWEEPS + 1):
+        cells = cells.withColumn("before", probability)
+        for value, total_weight in zip(values, all_weights):
+            target = F.col(f"weight_of_{value}") * (fraction * all_tokens / total_weight if total_weight else 0.0)
+            factor = F.least(F.col("factor") * F.zeroifnull(F.try_divide(target, total)), F.lit(_LARGEST_FACTOR))
+            cells = _with_margin_total(cells, value, probability * tokens, small).withColumn("factor", factor)
+        if sweep % sweeps_per_job == 0:
+            cells = settle(cells)
+            if cells.where(F.abs(probability - F.col("before")) > _TOLERANCE * probability).isEmpty():
+                break
+    return cells.select(*values, F.round(probability, 12).alias("probability"))
 
 
 def mix_to_targets(
