@@ -17,7 +17,7 @@ from tests.llm.corpora import (
 )
 from tests.rows import tuples
 from tillflow.llm.arrays import scramble
-from tillflow.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_groups
+from tillflow.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from tillflow.llm.shingles import prefix_signatures
 
 SETTINGS = {
@@ -84,6 +84,11 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_links_show_the_chain_through_which_a_group_hangs_together(spark):
+    texts = ["a b c d e f g", "a b c d e f g h", "a b c d e f g h i", "a b c d e f g h", "something else"]
+    assert tuples(near_duplicate_links(documents(spark, list(enumerate(texts))))) == [(0, 1), (1, 2)]
+
+
 def test_an_empty_table(spark):
     assert tuples(near_duplicate_groups(documents(spark, []))) == []
 

@@ -196,8 +196,8 @@ def _compare_blocks(sets: DataFrame, members: DataFrame, shared: DataFrame, sett
     return pairs.select("sets", "other_sets").mapInArrow(compare, "a BIGINT, b BIGINT")
 
 
-def _groups_of_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For the ``digest`` of each text with words: ``n_shingles``, and the key of its group's ``first`` document."""
+def _nodes_and_links(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with words, its ``digest``, ``n_shingles`` and first document's key; and links (``a``, ``b``)."""
     spark = docs.sparkSession
     different = first_per_key(keyed_texts(docs).select("*", _digest()), ["digest"], KEY)
     with scratch_space(spark) as keep:
@@ -210,9 +210,14 @@ def _groups_of_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         sets = keep(_candidate_sets(nodes, shared, settings))
     members = settle_result(spark, lambda: _compare_with_homes(sets, settings))
     further = settle_result(spark, lambda: _compare_blocks(sets, members, shared, settings))
-    leaders = connected_components(further.union(members.where("linked").select("node", "home")))
+    return sized, further.union(members.where("linked").select("node", "home")).where(F.col("a") != F.col("b"))
+
 
-    led = settle(sized.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node")))
+def _groups_of_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """For the ``digest`` of each text with words: ``n_shingles``, and the key of its group's ``first`` document."""
+    nodes, links = _nodes_and_links(docs, settings)
+    led = nodes.join(connected_components(links), "node", "left")
+    led = settle(led.withColumn("leader", F.coalesce("leader", "node")))
     firsts = led.groupBy("leader").agg(F.min(F.struct(*KEY)).alias("first"))
     return balanced_join(led, firsts, ["leader"]).select("digest", "n_shingles", "first")
 
@@ -235,6 +240,22 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     return groups.select("doc_id", "n_shingles", original_id("first.id").alias("component_id"))
 
 
+def near_duplicate_links(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """Verified pairs (``doc_id``, ``other_id``) that connect all different texts of each ``near_duplicate_groups``.
+
+    A text is named by its least id. Pairs that connect nothing new may be left out, so a crowd gives few.
+    """
+
+    def named_links() -> DataFrame:
+        nodes, links = _nodes_and_links(docs, settings)
+        for end in "ab":
+            links = balanced_join(links, nodes.select("node", "id").toDF(end, f"id_{end}"), [end])
+        ends = original_id(F.least("id_a", "id_b")), original_id(F.greatest("id_a", "id_b"))
+        return links.select(*ends).toDF("doc_id", "other_id").distinct()
+
+    return settle_result(docs.sparkSession, named_links)
+
+
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One whole row of each group of ``near_duplicate_groups``: that with the least id, once even if it is repeated."""
     firsts = _groups_of_rows(docs, settings).where(F.col("first") == F.struct(*KEY))
