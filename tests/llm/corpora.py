@@ -22,7 +22,7 @@ ODD_ROWS = [
     (-4, "one row that is there twice"),
     (-3, "first text of a shared id"),
     (-3, "second text under that same number"),
-    (-2, "nul\x00byte no break 𠮷野家 🎧 é İstanbul"),
+    (-2, "nul\x00byte no\u00a0break 𠮷野家 🎧 é İstanbul"),
     (None, "a text that has no id at all"),
     (None, None),
 ]

@@ -38,8 +38,9 @@ def test_on_the_sample_documents(spark, sample_data, vocabulary, library):
 
 def test_on_random_mixtures_of_awkward_pieces(spark, vocabulary, library):
     dice = random.Random(1)
-    spaces = [" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", "\x85", " ", " ", " ", "　"]
-    others = ["the", "aaa", "'s", "'S", "'", "ll", "12", "²", "!!", "é", "中文", "🎧", "\x00", "<", "<|endoftext|>", "<|end"]
+    spaces = [" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u3000"]
+    others = ["the", "aaa", "'s", "'S", "'", "ll", "12", "²", "!!", "é", "中文", "🎧", "\x00"]
+    others += ["<", "<|endoftext|>", "<|end"]
     texts = ["".join(dice.choices(spaces + others, k=dice.randrange(12))) for _ in range(5_000)]
     _assert_agrees(documents(spark, list(enumerate(texts))), vocabulary, library)
 
@@ -68,8 +69,8 @@ def test_any_ids_decode_as_the_library_does(spark, vocabulary, library):
 
 
 def test_an_empty_table_and_one_without_any_text(spark, vocabulary):
-    assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
-    assert bpe.decode(bpe.encode(documents(spark, [(1, None)]), vocabulary), vocabulary).collect() == [(1, None, [], "")]
+    for rows, expected in (([], []), ([(1, None)], [(1, None, [], "")])):
+        assert bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary).collect() == expected
 
 
 def test_a_tokenizer_of_another_kind_is_refused():

@@ -51,7 +51,7 @@ def test_every_stage_takes_effect(spark, sample_data, tmp_path, monkeypatch):
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_on_odd_rows_with_clashing_columns(spark, together, name):
     texts = [*ODD_ROWS, (1, "a very long text " * 100_000), *((doc_id, f"a text {doc_id}") for doc_id in range(2, 30))]
-    rows = [(*row, None if number % 9 == 0 else "en", None if number % 2 else "web", None) for number, row in enumerate(texts)]
+    rows = [(*row, "en" if at % 9 else None, None if at % 2 else "web", None) for at, row in enumerate(texts)]
     worded = [row for row in texts if words_of(row[1])]
     exactly = {"line_dedup": worded, "jaccard_join": set(texts), "bpe": texts}
 

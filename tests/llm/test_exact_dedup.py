@@ -21,7 +21,8 @@ from tillflow.llm.exact_dedup import copy_groups, drop_exact_copies
 def _corpus() -> list[tuple]:
     dice = random.Random(1)
     bodies = [str(0 if number % 3 == 0 else dice.randrange(400)) for number in range(600)]
-    rows = [(doc_id, dice.choice(["", " ", "\n", "\t\r", " "]).join(f"é{body}")) for doc_id, body in enumerate(bodies)]
+    spacings = ["", " ", "\n", "\t\r", "\u00a0"]
+    rows = [(doc_id, dice.choice(spacings).join(f"é{body}")) for doc_id, body in enumerate(bodies)]
     return [*rows, *ODD_ROWS, (700, "long " * 500_000), (701, "long" * 500_000), (702, "long " * 500_000 + "!")]
 
 

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, assert_clashing_columns_kept, documents, with_clashing_columns
 from tests.rows import frame, tuples
@@ -49,7 +48,8 @@ def test_a_language_must_pay_the_penalty_to_join_the_set(spark, model):
 
 def test_a_very_long_text_is_read_to_its_end(spark, model):
     dice = random.Random(4)
-    (row,) = _identified(spark, model, [" ".join([_text(dice, aa=1_000)] * 150 + [_text(dice, bb=1_000).upper()] * 250)])
+    pages = [_text(dice, aa=1_000)] * 150 + [_text(dice, bb=1_000).upper()] * 250
+    (row,) = _identified(spark, model, [" ".join(pages)])
     assert [part.lang for part in row.lang_mix] == ["bb", "aa"]
 
 

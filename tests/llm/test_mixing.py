@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_clashing_columns_kept, documents, with_clashing_columns
 from tests.rows import frame, tuples
@@ -46,7 +45,8 @@ def test_an_exponent_damps_large_values_and_a_small_one_is_taken_whole(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, None, None, None, 10**12)] * 2 + [(None, "web", "en", 0, 2 * 10**12), (2, "unwanted", "en", 0, 4 * 10**12)]
+    rows = [(1, None, None, None, 10**12)] * 2 + [(None, "web", "en", 0, 2 * 10**12)]
+    rows += [(2, "unwanted", "en", 0, 4 * 10**12)]
     rows += [(3, "web", "en", 0, 0), (4, "web", "en", 0, None), (5, "empty", "en", 0, 0)]
     margins = [Margin("source", {None: 3, "web": 1, "absent": 9})]
     mixed = mix_to_targets(with_clashing_columns(frame(spark, SCHEMA, rows)), margins, 0.25).collect()
@@ -59,7 +59,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_the_draw_depends_on_the_seed_and_not_on_the_partitioning(spark):
     rows, margins = frame(spark, SCHEMA, _corpus()[:300]), [Margin("source")]
-    runs = [mix_to_targets(rows.repartition(parts), margins, 0.5, seed=seed) for parts, seed in ((1, 0), (5, 0), (1, 1))]
+    settings = (1, 0), (5, 0), (1, 1)
+    runs = [mix_to_targets(rows.repartition(parts), margins, 0.5, seed=seed) for parts, seed in settings]
     first, again, other = (tuples(run.where("selected"), "doc_id") for run in runs)
     assert first == again != other
 
@@ -69,7 +70,8 @@ def test_an_empty_table(spark):
 
 
 def test_tokens_and_topics_of_texts(spark):
-    texts = ["Harbour ships, harbour cranes and containers", "the\tharbour\n", "harbour " * 200_000, "so short", "", None]
+    texts = ["Harbour ships, harbour cranes and containers", "the\tharbour\n", "harbour " * 200_000]
+    texts += ["so short", "", None]
     measured = documents(spark, list(enumerate(texts))).select("doc_id", token_count(), key_term_topic(topics=1_000))
     _, tokens, topics = zip(*tuples(measured))
     assert tokens == (6, 2, 200_000, 2, 0, 0)

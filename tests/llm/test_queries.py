@@ -54,7 +54,7 @@ def test_the_shard_manifest_describes_every_text(spark, data_dir, docs):
     manifest = queries.balanced_shards(spark, data_dir).orderBy("doc_id").collect()
     encoded = [doc["text"].encode() for doc in docs]
     assert [(row.size, row.text_crc32) for row in manifest] == [(len(text) + 16, zlib.crc32(text)) for text in encoded]
-    assert {(row.law, row.shard, row.grown_shard) for row in manifest} == {("bytes", shard, None) for shard in range(40)}
+    assert {(row.law, row.shard, row.grown_shard) for row in manifest} == {("bytes", n, None) for n in range(40)}
 
 
 def test_held_out_languages_are_predicted_without_their_labels(spark, data_dir, docs, tmp_path):

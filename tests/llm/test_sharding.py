@@ -37,7 +37,8 @@ def test_cuts_follow_the_global_offsets(spark, configure, partitions):
 
 def test_odd_rows_a_very_long_text_and_clashing_columns(spark):
     rows = [*ODD_ROWS, (1, "x" * 2_000_000), *[(2, "tie" * 1_000)] * 300]
-    placed = assign_shards(with_clashing_columns(documents(spark, rows)).withColumn("shard", F.lit("old")), 40).collect()
+    docs = with_clashing_columns(documents(spark, rows)).withColumn("shard", F.lit("old"))
+    placed = assign_shards(docs, 40).collect()
     assert in_any_order((row.doc_id, row.text, row.shard, row.slot) for row in placed) == _brute_force(rows, 40)
     assert_clashing_columns_kept(placed)
 

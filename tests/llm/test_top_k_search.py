@@ -1,5 +1,7 @@
 """Greatest inner products against all pairs."""
 
+from operator import mul
+
 import numpy as np
 import pytest
 
@@ -14,7 +16,7 @@ SCHEMA = "vec_id BIGINT, vector ARRAY<BIGINT>"
 def _brute_force(queries: list[tuple], candidates: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), other) for other, vector in candidates if other != query_id]
+        scores = [(-sum(map(mul, query, vector)), other) for other, vector in candidates if other != query_id]
         found += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 

@@ -76,7 +76,7 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     definition = json.loads(Path(path).read_text(encoding="utf-8"))
     model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
     extras = [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += [model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     extras += [token["single_word"] or token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added]
     if model.get("type", "BPE") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")

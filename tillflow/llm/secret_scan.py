@@ -31,7 +31,12 @@ class Rule:
 
 # Secrets of no particular service: a value given to a telling name, an access key id, a long hex number.
 GENERIC_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -108,7 +113,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[SECRET]") -> DataFrame:
-    """Replace in ``text`` each run of overlapping spans of ``find_secrets`` by ``mark``; other texts stay as they are."""
+    """Replace in ``text`` each run of overlapping spans of ``find_secrets`` by ``mark``. Every row stays."""
 
     def piece(text: Column, reached: Column) -> Column:
         return F.struct(text.alias("text"), reached.cast("int").alias("reached"))

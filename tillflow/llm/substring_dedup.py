@@ -16,8 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import PARCELS, as_strings, bounds_of, chain, flat_bytes, owners, parcels, run_bounds
-from tillflow.llm.arrays import scramble, unpack
+from tillflow.llm.arrays import (
+    PARCELS,
+    as_strings,
+    bounds_of,
+    chain,
+    flat_bytes,
+    owners,
+    parcels,
+    run_bounds,
+    scramble,
+    unpack,
+)
 from tillflow.llm.bloom import BloomFilter, count_marks, frequent_keys, tally_marks
 from tillflow.llm.documents import KEY, apply_results, keyed_texts, original_id
 from tillflow.llm.suffix_trees import WindowShape, anchored_windows, later_repeats
@@ -200,4 +210,5 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, group_leaves: in
     def cut(found: Column) -> Column:
         return cut_spans("text", found["spans"])
 
-    return apply_results(docs, settle_result(docs.sparkSession, spans_per_document), cut, "text", "n_words", "n_removed")
+    spans = settle_result(docs.sparkSession, spans_per_document)
+    return apply_results(docs, spans, cut, "text", "n_words", "n_removed")
