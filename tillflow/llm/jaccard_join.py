@@ -55,6 +55,11 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
 
 
+def _by_node(rows: DataFrame, about_nodes: DataFrame) -> DataFrame:
+    """Join a narrow table of nodes. It grows with the corpus, so it is shuffled at any size; ``rows`` need no sort."""
+    return rows.join(about_nodes.hint("shuffle_hash"), "node")
+
+
 def _postings(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each ``signature`` of each ``node``, with what ``shingles`` says about the two and the node's ``rare`` tokens."""
     stride = max(settings.pair_frequency // _MARKS_WHEN_FREQUENT, 1)
@@ -104,7 +109,7 @@ def _shared_postings(postings: DataFrame, profiles: DataFrame) -> DataFrame:
     oddity = F.ceil(63 * (F.col("rare") / F.col("size") + 1 - F.col("count") / F.col("signatures")))
     hopeful = profiles.join(met.groupBy("node").count(), "node").where(F.col("count") >= F.col("needed"))
     ranked = settle(hopeful.withColumn("rank", F.shiftleft(oddity, _NODE_BITS) + F.col("node")))
-    postings = met.join(ranked, "node").withColumn("reach", F.col("room") + F.col("extra_room"))
+    postings = _by_node(met, ranked).withColumn("reach", F.col("room") + F.col("extra_room"))
     postings = settle(postings.select("signature", "node", "rank", "needed", "size", "room", "reach"))
     lists = postings.groupBy("signature").agg(
         F.count("*").alias("length"),
@@ -119,7 +124,7 @@ def _shared_postings(postings: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _candidate_sets(nodes: DataFrame, shared: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The ``tokens`` and the ``home`` of each ``node`` that may have a partner."""
+    """The ``tokens`` and the ``home`` of each ``node`` that may have a partner, and if it ``is_home`` to any."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in row_chunks(batches):
@@ -129,14 +134,15 @@ def _candidate_sets(nodes: DataFrame, shared: DataFrame, settings: JoinSettings)
     votes = shared.where(F.col("pivot").isNotNull()).groupBy("node", "pivot").count()
     elected = first_per_key(votes, ["node"], [F.desc("count"), "pivot"])
     homes = elected.select("node", F.col("pivot").bitwiseAND((1 << _NODE_BITS) - 1).alias("home"))
-    texts = nodes.join(homes, "node").select("node", "home", "text")
-    return texts.mapInArrow(tokenize, "node BIGINT, home BIGINT, tokens ARRAY<BIGINT>")
+    hosts = homes.select(F.col("home").alias("node"), F.lit(True).alias("is_home")).distinct()
+    texts = _by_node(nodes, homes.join(hosts, "node", "left")).select("node", "home", "is_home", "text")
+    return texts.mapInArrow(tokenize, "node BIGINT, home BIGINT, is_home BOOLEAN, tokens ARRAY<BIGINT>")
 
 
 def _compare_with_homes(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each ``node`` with its ``size``, its ``home``, and whether the two are ``linked``."""
-    homes = with_key_in(sets.select("node", "tokens").toDF("home", "home_tokens"), sets.select("home"))
-    paired = balanced_join(sets, settle(homes), ["home"], "left").withColumn("size", F.size("tokens").cast("long"))
+    homes = sets.where("is_home").select("node", "tokens").toDF("home", "home_tokens")
+    paired = balanced_join(sets, homes, ["home"], "left").withColumn("size", F.size("tokens").cast("long"))
     overlap = F.array_size(F.array_intersect("tokens", "home_tokens")).cast("long")
     similar = (100 + settings.percent) * overlap >= settings.percent * (F.col("size") + F.array_size("home_tokens"))
     return paired.select("node", "size", "home", F.coalesce(similar, F.lit(False)).alias("linked"))
@@ -156,7 +162,7 @@ def _open_block_pairs(shared: DataFrame, places: DataFrame) -> DataFrame:
     """The pairs of blocks that share enough signatures and are not known to be connected."""
     loosest = [F.min("needed"), F.min("size"), F.max("room"), F.max("reach")]
     names = ["cell", "part", "needed", "size", "room", "reach"]
-    per_block = shared.join(places, "node").groupBy("signature", "cell", "part")
+    per_block = _by_node(shared, places).groupBy("signature", "cell", "part")
     blocks = settle(per_block.agg(*loosest).toDF("signature", *names))
     others = blocks.toDF("signature", *(f"other_{name}" for name in names))
     cells = others.groupBy("signature", "other_cell").agg(
@@ -190,7 +196,7 @@ def _compare_blocks(sets: DataFrame, members: DataFrame, shared: DataFrame, sett
     open_pairs = settle(_open_block_pairs(shared, places))
     wanted = with_key_in(places, open_pairs.select("cell", "part").union(open_pairs.select("other_cell", "other_part")))
     gathered = F.collect_list(F.struct("node", "tokens")).alias("sets")
-    blocks = settle(sets.join(wanted, "node").groupBy("cell", "part").agg(gathered))
+    blocks = settle(_by_node(sets, wanted).groupBy("cell", "part").agg(gathered))
     halves = balanced_join(open_pairs, blocks, ["cell", "part"])
     pairs = balanced_join(halves, blocks.toDF("other_cell", "other_part", "other_sets"), ["other_cell", "other_part"])
     return pairs.select("sets", "other_sets").mapInArrow(compare, "a BIGINT, b BIGINT")
