@@ -46,8 +46,9 @@ def with_fields(rows: DataFrame, result: Column, *fields: str) -> DataFrame:
 
 
 def _join_by_key(docs: DataFrame, results: DataFrame, name: str, how: str) -> DataFrame:
+    """Results grow with the corpus and may hold long lists, so they are never broadcast. Texts are not sorted."""
     same_key = [own == F.col(name)[field] for own, field in zip(key_columns(), KEY)]
-    return docs.join(results.select(F.struct("*").alias(name)), same_key, how)
+    return docs.join(results.select(F.struct("*").alias(name)).hint("shuffle_hash"), same_key, how)
 
 
 def apply_results(docs: DataFrame, results: DataFrame, change: Callable[[Column], Column], *fields: str) -> DataFrame:
