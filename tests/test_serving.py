@@ -113,6 +113,15 @@ def test_a_path_runs_all_its_stages_and_its_table_can_be_compacted(warehouse, aw
     assert_same_rows(hourly_revenue(compacted.orders.read()), stated_result("raw_changes_to_revenue", awkward_data))
 
 
+def test_upkeep_and_erasure_leave_revenue_as_it_is(warehouse, awkward_data, capsys):
+    main(["path", "revenue", "--drain", "--keep-days", "9", "--data", awkward_data, "--warehouse", warehouse.root])
+    main(["erase", "--data", awkward_data, "--warehouse", warehouse.root])
+    main(["upkeep", "--keep-days", "1", "--warehouse", warehouse.root])
+    assert capsys.readouterr().out == ""
+    assert warehouse.topic("order").read().select("arrival_date").distinct().count() == 1
+    assert_same_rows(hourly_revenue(warehouse.orders.read()), stated_result("raw_changes_to_revenue", awkward_data))
+
+
 def test_options_reach_the_jobs_that_take_them(warehouse, tmp_path):
     claims = [event(seq, "d", seq, "coupon", str(seq)) for seq in (1, 2)]
     data_dir = write_inputs(tmp_path, startup_logs=[launch(1, "d", 0)], event_logs=claims)
