@@ -17,7 +17,7 @@ from tests.llm.corpora import (
     words_of,
 )
 from tests.rows import tuples
-from tillflow.llm.substring_dedup import remove_repeats, repeated_spans
+from tillflow.llm.substring_dedup import FAN_OUT, bundle_sizes, remove_repeats, repeated_spans
 from tillflow.llm.suffix_trees import Subtree, WindowShape, anchored_windows
 from tillflow.llm.words import Words
 
@@ -59,6 +59,18 @@ def test_every_later_window_goes_however_the_suffixes_are_grouped(spark, min_wor
     assert _outcomes(cleaned) == _brute_force(rows, min_words)
 
 
+@pytest.mark.parametrize("fan_out", [3, 12])
+def test_leaves_that_are_relayed_through_bundles_still_meet(spark, fan_out):
+    rows = _corpus(fan_out)
+    cleaned = remove_repeats(documents(spark, rows), group_leaves=40, fan_out=fan_out).collect()
+    assert _outcomes(cleaned) == _brute_force(rows, 20)
+
+
+def test_two_shuffles_reach_millions_of_groups():
+    sizes = [bundle_sizes(groups, FAN_OUT) for groups in (1, FAN_OUT, 10_000, 16_000_000, 10**9)]
+    assert sizes == [[1], [1], [100, 1], [4_000, 1], [10**6, 1_000, 1]]
+
+
 def test_odd_rows_a_very_long_text_and_clashing_columns(spark):
     half = prose(random.Random(1), 200_000)
     rows = [*ODD_ROWS, (1, " ".join(half * 2)), (2, "y" * 3_000_000), (None, " ".join(half[:25]))]

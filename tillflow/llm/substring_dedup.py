@@ -4,15 +4,19 @@ A first pass counts the prefixes of the suffixes. Each suffix is then routed by
 crowded: one word if that is rare, more after "the". The suffixes of a prefix form a subtree, and a task builds as
 many subtrees as fit its memory (see ``suffix_trees``). Where even the whole head is crowded, as in boilerplate,
 each window is routed by all of its words, and its copies are settled before the shuffle.
+
+Leaves travel in compressed parcels. If there are so many groups that a task would have only a leaf or two for each, a
+parcel is addressed to a bundle of groups instead, and sorted further on the way, as mail is.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +40,8 @@ from tillflow.llm.work import settle, settle_result, shuffle_partitions
 
 MIN_WORDS = 20
 GROUP_LEAVES = 150_000
+# With more addresses than this, parcels get so small that one shuffle costs more bytes than two.
+FAN_OUT = 8_192
 _MARKS_PER_GROUP = 512
 _MARKS_WHEN_CROWDED = 8
 _LEAVES_AT_ONCE = 50_000
@@ -102,11 +108,26 @@ def _is_spans(rows: pa.RecordBatch) -> bool:
     return "end" in rows.column_names
 
 
-def _dispatch(pieces: Iterable[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
-    """Pack leaves for the groups of their routes. Settled spans may pass through any group."""
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (unpack(parcel) for batch in batches for parcel in batch["parcel"])
+
+
+def bundle_sizes(groups: int, fan_out: int) -> list[int]:
+    """How many groups share a parcel in each shuffle, if no task may write to more than ``fan_out`` addresses."""
+    shuffles = next(number for number in count(1) if fan_out**number >= groups)
+    width = next(number for number in count(1) if number**shuffles >= groups)
+    return [width**remaining for remaining in reversed(range(shuffles))]
+
+
+def _dispatch(pieces: Iterable[pa.RecordBatch], groups: int, bundle: int, sender: int) -> Iterator[pa.RecordBatch]:
+    """Pack leaves for the bundles of groups that their routes lead to. Settled spans may pass through any group.
+
+    A bundle has as many addresses as groups. The ``sender`` picks one, so a repeated task sends a leaf the same way.
+    """
 
     def send(leaves: pa.RecordBatch) -> pa.RecordBatch:
-        return parcels(leaves.drop_columns("route"), scramble(leaves["route"].to_numpy()) % groups)
+        addresses = scramble(leaves["route"].to_numpy()) % groups // bundle * bundle + sender % bundle
+        return parcels(leaves if bundle > 1 else leaves.drop_columns("route"), addresses)
 
     waiting = []
     for rows in filter(len, pieces):
@@ -121,46 +142,60 @@ def _dispatch(pieces: Iterable[pa.RecordBatch], groups: int) -> Iterator[pa.Reco
         yield send(pa.concat_batches(waiting))
 
 
-def _keyed_spans(docs: DataFrame, min_words: int, group_leaves: int) -> DataFrame:
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1")
+def _relay(sent: DataFrame, groups: int, bundle: int) -> DataFrame:
+    """Open the parcels of each address, and pack their leaves for smaller bundles."""
+
+    def forward(address: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _dispatch(_opened(batches), groups, bundle, address[0].as_py())
+
+    return sent.groupBy("group").applyInArrow(forward, PARCELS)
+
+
+def _keyed_spans(docs: DataFrame, min_words: int, group_leaves: int, fan_out: int) -> DataFrame:
+    if min_words < 1 or fan_out < 2:
+        raise ValueError("min_words must be at least 1, and fan_out at least 2")
     shape, texts = WindowShape(min_words), keyed_texts(docs)
     crowded, groups = _plan_groups(texts, shape, group_leaves)
+    widest, *narrower = bundle_sizes(groups, fan_out)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (rows for chunk in row_chunks(batches) for rows in _routed_leaves(chunk, shape, crowded))
-        return _dispatch(pieces, groups)
+        return _dispatch(pieces, groups, widest, TaskContext.get().partitionId())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count, room = [], 0, 2 * group_leaves
-        for rows in (unpack(parcel) for batch in batches for parcel in batch["parcel"]):
+        held, load, room = [], 0, 2 * group_leaves
+        for rows in _opened(batches):
             if _is_spans(rows):
                 yield rows
                 continue
             held.append(rows)
-            count += len(rows)
-            if count > room:
+            load += len(rows)
+            if load > room:
                 # Every chunk of the corpus may send its first copy of one window. Settle them as they come.
                 spans, leaves = later_repeats(pa.concat_batches(held), shape)
-                held, count, room = [leaves], len(leaves), max(room, 2 * len(leaves))
+                held, load, room = [leaves], len(leaves), max(room, 2 * len(leaves))
                 yield spans
         if held:
             yield later_repeats(pa.concat_batches(held), shape)[0]
 
-    by_group = texts.mapInArrow(route, PARCELS).groupBy("group")
-    pieces = by_group.applyInArrow(search, "id BIGINT, variant BIGINT, start BIGINT, end BIGINT")
+    sent = texts.mapInArrow(route, PARCELS)
+    for bundle in narrower:
+        sent = _relay(sent, groups, bundle)
+    pieces = sent.groupBy("group").applyInArrow(search, "id BIGINT, variant BIGINT, start BIGINT, end BIGINT")
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = pieces.withColumn("opens", F.col("start") > reached).withColumn("span", F.count_if("opens").over(in_order))
     return opened.groupBy(*KEY, "span").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("span")
 
 
-def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, group_leaves: int = GROUP_LEAVES) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_words: int = MIN_WORDS, group_leaves: int = GROUP_LEAVES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """The maximal runs of words (``doc_id``, ``start``, ``end``) that ``remove_repeats`` takes out.
 
     Words are numbered from 0 and ``end`` is exclusive.
     """
-    spans = settle_result(docs.sparkSession, lambda: _keyed_spans(docs, min_words, group_leaves))
+    spans = settle_result(docs.sparkSession, lambda: _keyed_spans(docs, min_words, group_leaves, fan_out))
     return spans.select(original_id().alias("doc_id"), "start", "end")
 
 
@@ -187,12 +222,15 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(fields, ["text", "n_words", "n_removed"])
 
 
-def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, group_leaves: int = GROUP_LEAVES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = MIN_WORDS, group_leaves: int = GROUP_LEAVES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Take out of ``text`` every word in a window of ``min_words`` words that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Windows are judged on
     the input and compared word by word. Adds ``n_words`` (before) and ``n_removed``; what stays keeps its layout.
-    ``group_leaves`` is how many suffixes, of some 200 bytes each, a task holds at once.
+    ``group_leaves`` is how many suffixes, of some 200 bytes each, a task holds at once, and ``fan_out`` to how many
+    addresses it sends them; neither changes the result.
 
     Every row is returned. Null, empty and short texts stay as they are; long ones are read whole. Repeated rows are
     one document and are cut alike, different texts under one id are ordered by hash, and a null id comes last.
@@ -205,7 +243,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, group_leaves: in
 
     def spans_per_document() -> DataFrame:
         listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-        return _keyed_spans(docs, min_words, group_leaves).groupBy(*KEY).agg(listed)
+        return _keyed_spans(docs, min_words, group_leaves, fan_out).groupBy(*KEY).agg(listed)
 
     def cut(found: Column) -> Column:
         return cut_spans("text", found["spans"])
