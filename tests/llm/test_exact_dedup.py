@@ -61,3 +61,12 @@ def test_the_filter_holds_every_repeated_key_and_few_others(spark):
     suspects = keys.where(bloom_filter(keys, 301_000, repeated_only=True).may_contain(F.col("key")))
     repeated, others = suspects.agg(F.count_if(F.col("id") % 300_000 < 1_000), F.count("*") - 2_000).first()
     assert repeated == 2_000 and others < 600
+
+
+def test_a_filter_with_half_a_bit_per_row_still_singles_out_the_repeats(spark):
+    number = F.when(F.col("id") < 301_000, F.col("id") % 300_000).otherwise(0)
+    keys = spark.range(0, 450_000, 1, 5).select(number.alias("number"), F.xxhash64(number).alias("key"))
+    small = bloom_filter(keys, 450_000, repeated_only=True, max_bytes=450_000 // 16)
+    suspects = keys.where(small.may_contain(F.col("key")))
+    repeated, others = suspects.agg(F.count_if(F.col("number") < 1_000), F.count_if(F.col("number") >= 1_000)).first()
+    assert repeated == 151_000 and others < 600 and small.words.value.nbytes <= 450_000 // 16

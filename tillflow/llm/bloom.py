@@ -2,6 +2,10 @@
 
 A key sets four bits of one 64-bit word. Tasks note which bits they set once and which more than once; these notes
 are merged segment by segment, so only the finished filter is collected.
+
+To find repeated keys, the bits are counted in as many layers of the filter as it takes for different keys to meet
+only rarely. The layers stay on the executors. Their bits that were set twice are folded into one filter, which thus
+fills up with the number of repeated keys rather than that of all keys.
 """
 
 from collections.abc import Iterator
@@ -13,12 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import PARCELS, parcels, scramble, unpack
+from tillflow.llm.arrays import run_bounds, scramble
 from tillflow.llm.work import settle
 
 MAX_FILTER_BYTES = 64 << 20
 _BYTES_PER_KEY = 4
-_SEGMENT_WORDS = 1 << 16
+_LAYER_WORDS_PER_KEY = 2
+_SEGMENT_BITS = 16
+_NOTES = "word BIGINT, once BIGINT, twice BIGINT"
 
 
 def _locate(keys: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,41 +57,46 @@ class BloomFilter:
         return may_contain(key)
 
 
+def _overlay(words: np.ndarray, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
+    """Reduce notes to one per word. A bit that two notes of a word have set was set twice."""
+    order = np.argsort(words, kind="stable")
+    words, once, twice, step = words[order], once[order], twice[order], 1
+    # Each round lets a note absorb twice as many of those before it, until the last of a word covers all.
+    while (same := words[step:] == words[:-step]).any():
+        twice[step:] |= same * (twice[:-step] | (once[:-step] & once[step:]))
+        once[step:] |= same * once[:-step]
+        step *= 2
+    lasts = run_bounds(words)[1:] - 1
+    return pa.record_batch({"word": words[lasts], "once": once[lasts], "twice": twice[lasts]})
+
+
 def bloom_filter(
     keys: DataFrame, expected: int, repeated_only: bool = False, max_bytes: int = MAX_FILTER_BYTES
 ) -> BloomFilter:
     """A filter sized for ``expected`` keys that holds each ``key``, or each that occurs more than once."""
     words = max(min(expected * _BYTES_PER_KEY, max_bytes) // 8, 1)
+    layers = max(expected * _LAYER_WORDS_PER_KEY // words, 1) if repeated_only else 1
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(words, np.uint64), np.zeros(words, np.uint64)
+        for hashes in (batch["key"].to_numpy() for batch in batches):
+            at, bits = _locate(hashes, words)
+            layer = (scramble(~hashes.view(np.uint64)) % layers).view(np.int64)
+            yield _overlay(layer * words + at, bits.view(np.int64), np.zeros_like(at))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        notes = _overlay(*np.zeros((3, 0), np.int64))
         for batch in batches:
-            different, counts = np.unique(batch["key"].to_numpy(), return_counts=True)
-            at, bits = _locate(different, words)
-            np.bitwise_or.at(twice, at[counts > 1], bits[counts > 1])
-            while len(at):
-                word, first = np.unique(at, return_index=True)
-                twice[word] |= once[word] & bits[first]
-                once[word] |= bits[first]
-                at, bits = np.delete(at, first), np.delete(bits, first)
-        used = np.flatnonzero(once)
-        notes = {"word": (used % _SEGMENT_WORDS).astype(np.uint16), "once": once[used], "twice": twice[used]}
-        yield parcels(pa.record_batch(notes), used // _SEGMENT_WORDS)
-
-    def merge(segment: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(_SEGMENT_WORDS, np.uint64), np.zeros(_SEGMENT_WORDS, np.uint64)
-        for notes in (unpack(parcel) for batch in batches for parcel in batch["parcel"]):
-            word, task_once, task_twice = (column.to_numpy() for column in notes.columns)
-            twice[word] |= task_twice | (once[word] & task_once)
-            once[word] |= task_once
-        yield pa.record_batch({"group": [segment[0].as_py()], "bits": [(twice if repeated_only else once).tobytes()]})
-
-    merged = np.zeros((words // _SEGMENT_WORDS + 1, _SEGMENT_WORDS), np.uint64)
+            notes = _overlay(*(np.concatenate([notes[name], batch[name]]) for name in notes.column_names))
+        yield notes
+
+    folded = np.zeros(words, np.int64)
     if expected:
-        by_segment = keys.select("key").mapInArrow(fill, PARCELS).groupBy("group")
-        for segment, bits in by_segment.applyInArrow(merge, "group BIGINT, bits BINARY").collect():
-            merged[segment] = np.frombuffer(bits, np.uint64)
-    return BloomFilter(keys.sparkSession.sparkContext.broadcast(merged.ravel()[:words].copy()))
+        by_segment = keys.select("key").mapInArrow(fill, _NOTES).groupBy(F.shiftright("word", _SEGMENT_BITS))
+        merged = by_segment.applyInArrow(merge, _NOTES).select("word", "twice" if repeated_only else "once")
+        used = merged.toDF("word", "bits").where(F.col("bits") != 0)
+        at, bits = (used.groupBy(F.col("word") % words).agg(F.bit_or("bits")) if layers > 1 else used).toArrow().columns
+        folded[at.to_numpy()] = bits.to_numpy()
+    return BloomFilter(keys.sparkSession.sparkContext.broadcast(folded.view(np.uint64)))
 
 
 def tally_marks(keys: np.ndarray, stride: int) -> pa.RecordBatch:

@@ -2,8 +2,8 @@
 
 The first pass fills a filter with the hashes that may occur more than once. In the second, rows outside the filter
 are certainly alone and pass straight through; only the others are shuffled and compared by SHA-256. The filter never
-exceeds ``max_filter_bytes``. With less than about a byte per row it lets more rows into the shuffle, and the result
-stays the same.
+exceeds ``max_filter_bytes``. It wants about a byte for each text that has copies, and one for every fifty rows. With
+less it lets more rows into the shuffle, and the result stays the same.
 
 Of equal texts, the row with the most code points stays, then that with the smallest ``doc_id``; a null id comes last.
 Null, empty and blank texts are equal to each other. Texts of any length are hashed whole. Repeated rows are copies
