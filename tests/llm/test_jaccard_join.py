@@ -17,7 +17,14 @@ from tests.llm.corpora import (
 )
 from tests.rows import tuples
 from tillflow.llm.arrays import scramble
-from tillflow.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_groups, near_duplicate_links
+from tillflow.llm.jaccard_join import (
+    JoinSettings,
+    drop_near_duplicates,
+    link_counts,
+    near_duplicate_groups,
+    near_duplicate_links,
+    similar_texts,
+)
 from tillflow.llm.shingles import prefix_signatures
 
 SETTINGS = {
@@ -27,12 +34,13 @@ SETTINGS = {
 }
 
 
-def _brute_force(rows: list[tuple], settings: JoinSettings) -> list[tuple]:
-    def shingles(text: str | None) -> set[tuple]:
-        words, length = (text or "").encode().lower().split(), settings.shingle_words
-        return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1))} - {()}
+def _shingles(text: str | None, settings: JoinSettings) -> set[tuple]:
+    words, length = (text or "").encode().lower().split(), settings.shingle_words
+    return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1))} - {()}
+
 
-    sets = [shingles(text) for _, text in rows]
+def _brute_force(rows: list[tuple], settings: JoinSettings) -> list[tuple]:
+    sets = [_shingles(text, settings) for _, text in rows]
     groups = [{number} for number in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         if b not in groups[a] and sets[a] and 100 * len(sets[a] & sets[b]) >= settings.percent * len(sets[a] | sets[b]):
@@ -66,6 +74,31 @@ def test_no_link_is_lost_and_none_invented(spark, together, name):
     together(check)
 
 
+@pytest.mark.parametrize("name", SETTINGS)
+def test_the_whole_join_lists_every_link_between_different_texts_once(spark, together, name):
+    def check(case: str) -> None:
+        rows, settings = _corpus(), SETTINGS[case]
+        text_ids = {text: doc_id for doc_id, text in sorted(rows, reverse=True) if text}
+        sets = sorted((doc_id, _shingles(text, settings)) for text, doc_id in text_ids.items())
+        expected = [
+            (doc_id, other_id, len(own & other), len(own & other) / len(own | other))
+            for (doc_id, own), (other_id, other) in combinations(sets, 2)
+            if 100 * len(own & other) >= settings.percent * len(own | other)
+        ]
+        pairs, members = similar_texts(with_clashing_columns(documents(spark, rows)), settings)
+        assert in_any_order(pairs.collect()) == in_any_order(expected) != []
+        assert in_any_order(members.collect()) == in_any_order((doc_id, text_ids.get(text)) for doc_id, text in rows)
+
+    together(check)
+
+
+def test_links_are_counted_with_every_copy_and_repeated_row(spark):
+    rows = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "a b c d e f g h"), (4, "a b c d e f g h i")]
+    counted = link_counts(with_clashing_columns(documents(spark, [*rows, *ODD_ROWS]))).collect()
+    of_odd_rows = [(doc_id, int(doc_id == -4)) for doc_id, _ in ODD_ROWS]
+    assert in_any_order(counted) == in_any_order([(1, 2), (2, 3), (3, 3), (4, 2), *of_odd_rows])
+
+
 def test_odd_rows_very_long_texts_and_the_exact_threshold(spark):
     dice = random.Random(2)
     long_text = prose(dice, 150_000)
@@ -91,6 +124,7 @@ def test_links_show_the_chain_through_which_a_group_hangs_together(spark):
 
 def test_an_empty_table(spark):
     assert tuples(near_duplicate_groups(documents(spark, []))) == []
+    assert [tuples(result) for result in similar_texts(documents(spark, []))] == [[], []]
 
 
 @pytest.mark.parametrize("percent", [30, 75, 90, 100])

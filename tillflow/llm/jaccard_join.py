@@ -8,9 +8,11 @@ and they are verified in two steps so that a crowd of near copies never yields a
    home form two *cells*: those that resemble it, which are thereby connected, and the others.
 2. Cells are cut into blocks of bounded size. Blocks that share enough are compared in full, unless both belong
    to the same connected cell, and return only the links that connect something new.
+
+``similar_texts`` and ``link_counts`` need every link, so they take no cell as connected and keep all that they verify.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +23,15 @@ from pyspark.sql import functions as F
 from tillflow.llm.arrays import as_lists, owners
 from tillflow.llm.bloom import count_marks, frequent_keys, tally_marks
 from tillflow.llm.documents import KEY, documents_in, key_columns, keyed_texts, one_row_per, original_id
-from tillflow.llm.shingles import extra_room, prefix_signatures, shingle_sets, signatures_needed, spanning_links
+from tillflow.llm.shingles import (
+    Links,
+    all_links,
+    extra_room,
+    prefix_signatures,
+    shingle_sets,
+    signatures_needed,
+    spanning_links,
+)
 from tillflow.llm.words import row_chunks
 from tillflow.llm.work import scratch_space, settle, settle_result
 from tillflow.operators.graph import connected_components
@@ -30,6 +40,7 @@ from tillflow.operators.keyed import balanced_join, first_per_key, with_key_in
 _MARKS_WHEN_FREQUENT = 4
 _NODE_BITS = 56
 _TOKENS_PER_MEMBER = 64
+_LINKS = "a BIGINT, b BIGINT, overlap BIGINT, mirrored BOOLEAN"
 
 
 @dataclass(frozen=True)
@@ -182,15 +193,24 @@ def _open_block_pairs(shared: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _compare_blocks(sets: DataFrame, members: DataFrame, shared: DataFrame, settings: JoinSettings) -> DataFrame:
+def _compare_blocks(
+    sets: DataFrame,
+    members: DataFrame,
+    shared: DataFrame,
+    settings: JoinSettings,
+    find: Callable[[pa.Array, pa.Array, int], Iterator[Links]],
+) -> DataFrame:
+    """The links (``a``, ``b``, ``overlap``) that ``find`` yields. A block meets itself, so some are ``mirrored``."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = []
-            for block, other in zip(batch["sets"], batch["other_sets"]):
-                (nodes, tokens), (other_nodes, other_tokens) = block.values.flatten(), other.values.flatten()
-                found = spanning_links(tokens, other_tokens, settings.percent)
-                links += [(nodes[a].as_py(), other_nodes[b].as_py()) for a, b in found]
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+        for block, other in (pair for batch in batches for pair in zip(batch["sets"], batch["other_sets"])):
+            (nodes, tokens), (other_nodes, other_tokens) = block.values.flatten(), other.values.flatten()
+            if found := list(find(tokens, other_tokens, settings.percent)):
+                ones, partners, overlaps = zip(*found)
+                a = nodes.to_numpy()[np.repeat(ones, list(map(len, partners)))]
+                b = other_nodes.to_numpy()[np.concatenate(partners)]
+                mirrored = (a >= b) & nodes.equals(other_nodes)
+                yield pa.record_batch({"a": a, "b": b, "overlap": np.concatenate(overlaps), "mirrored": mirrored})
 
     places = settle(_cut_blocks(members, settings.block_tokens))
     open_pairs = settle(_open_block_pairs(shared, places))
@@ -199,11 +219,11 @@ def _compare_blocks(sets: DataFrame, members: DataFrame, shared: DataFrame, sett
     blocks = settle(_by_node(sets, wanted).groupBy("cell", "part").agg(gathered))
     halves = balanced_join(open_pairs, blocks, ["cell", "part"])
     pairs = balanced_join(halves, blocks.toDF("other_cell", "other_part", "other_sets"), ["other_cell", "other_part"])
-    return pairs.select("sets", "other_sets").mapInArrow(compare, "a BIGINT, b BIGINT")
+    return pairs.select("sets", "other_sets").mapInArrow(compare, _LINKS)
 
 
-def _nodes_and_links(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
-    """Each ``node`` with words, its ``digest``, ``n_shingles`` and first document's key; and links (``a``, ``b``)."""
+def _index(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each ``node`` with words, its ``digest``, ``n_shingles`` and first document's key; its postings; and its set."""
     spark = docs.sparkSession
     different = first_per_key(keyed_texts(docs).select("*", _digest()), ["digest"], KEY)
     with scratch_space(spark) as keep:
@@ -214,9 +234,23 @@ def _nodes_and_links(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame
             shared = keep(_shared_postings(postings, profiles))
             sized = keep(nodes.drop("text").join(profiles.select("node", F.col("size").alias("n_shingles")), "node"))
         sets = keep(_candidate_sets(nodes, shared, settings))
+    return sized, shared, sets
+
+
+def _nodes_and_links(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """The nodes, and enough links (``a``, ``b``) to connect all that are similar."""
+    spark, (nodes, shared, sets) = docs.sparkSession, _index(docs, settings)
     members = settle_result(spark, lambda: _compare_with_homes(sets, settings))
-    further = settle_result(spark, lambda: _compare_blocks(sets, members, shared, settings))
-    return sized, further.union(members.where("linked").select("node", "home")).where(F.col("a") != F.col("b"))
+    further = settle_result(spark, lambda: _compare_blocks(sets, members, shared, settings, spanning_links))
+    to_homes = members.where("linked").select("node", "home")
+    return nodes, further.select("a", "b").union(to_homes).where(F.col("a") != F.col("b"))
+
+
+def _nodes_and_all_links(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """The nodes, and each similar pair of them (``a``, ``b``, ``overlap``) once."""
+    nodes, shared, sets = _index(docs, settings)
+    members = sets.select("node", F.size("tokens").alias("size"), "home", F.lit(False).alias("linked"))
+    return nodes, _compare_blocks(sets, settle(members), shared, settings, all_links).where(~F.col("mirrored"))
 
 
 def _groups_of_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -262,6 +296,48 @@ def near_duplicate_links(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return settle_result(docs.sparkSession, named_links)
 
 
+def similar_texts(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:
+    """The whole join, as every link between two different texts, and the text of every row.
+
+    A text is named by its least id. The first result has ``doc_id``, a greater or equal ``other_id``, the number
+    ``n_shared`` of common shingles and their ``similarity``; a crowd of n near copies has up to n² / 2 of these.
+    The second has each row's ``doc_id`` and ``text_id``, which is null for a text without words.
+    """
+    with scratch_space(docs.sparkSession) as keep:
+        nodes, links = _nodes_and_all_links(docs, settings)
+        for end in "ab":
+            about = nodes.select("node", "id", "n_shingles").toDF(end, f"id_{end}", f"size_{end}")
+            links = balanced_join(links, about, [end])
+        pairs = links.select(
+            original_id(F.least("id_a", "id_b")).alias("doc_id"),
+            original_id(F.greatest("id_a", "id_b")).alias("other_id"),
+            F.col("overlap").alias("n_shared"),
+            (F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap"))).alias("similarity"),
+        )
+        rows = balanced_join(docs.select("doc_id", _digest()), nodes, ["digest"], "left")
+        return keep(pairs), keep(rows.select("doc_id", original_id().alias("text_id")))
+
+
+def link_counts(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """For every row, its ``doc_id`` and as ``n_links`` the number of other rows that it links with.
+
+    Copies and repeated rows each count, and a text without words has no link. Equal texts are counted without
+    being paired, but the work grows with the links between different texts, as that of ``similar_texts`` does.
+    """
+
+    def counted() -> DataFrame:
+        nodes, links = _nodes_and_all_links(docs, settings)
+        rows = balanced_join(docs.select("doc_id", _digest()), nodes, ["digest"], "left")
+        rows = settle(rows.select("doc_id", "node"))
+        copies = settle(rows.dropna(subset="node").groupBy("node").count())
+        both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ("ab", "ba")))
+        partners = balanced_join(links.select(F.inline(both_ways)), copies.toDF("other", "count"), ["other"])
+        reached = partners.drop("other").union(copies).groupBy("node").agg((F.sum("count") - 1).alias("n_links"))
+        return balanced_join(rows, reached, ["node"], "left").select("doc_id", "n_links").fillna(0, ["n_links"])
+
+    return settle_result(docs.sparkSession, counted)
+
+
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One whole row of each group of ``near_duplicate_groups``: that with the least id, once even if it is repeated."""
     firsts = _groups_of_rows(docs, settings).where(F.col("first") == F.struct(*KEY))

@@ -16,6 +16,8 @@ from tillflow.llm.words import Words, gram_hashes
 LARGEST_COMBINATION = 3
 _OVERLAP_PER_EXTENSION = 9
 
+Links = tuple[int, np.ndarray, np.ndarray]
+
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's different tokens in ascending order. Fewer words than a shingle has make one token, and none none."""
@@ -107,18 +109,25 @@ def prefix_signatures(
             yield signed(hashes, owner[lasts], missed[lasts])
 
 
-def spanning_links(left: pa.Array, right: pa.Array, percent: int) -> Iterator[tuple[int, int]]:
-    """Compare two blocks of sets exactly, and yield just enough similar pairs to connect all that are similar."""
+def all_links(left: pa.Array, right: pa.Array, percent: int) -> Iterator[Links]:
+    """Compare two blocks of sets exactly: each left set that has similar right ones, those, and their overlaps."""
     (left_tokens, left_sizes), (right_tokens, right_sizes) = flat_lists(left), flat_lists(right)
     different, symbols = distinct(np.concatenate([left_tokens, right_tokens]))
     theirs, their_starts = symbols[len(left_tokens) :], bounds_of(right_sizes)[:-1]
-    present, connected = np.zeros(len(different), np.int64), np.arange(len(right_sizes))
+    present = np.zeros(len(different), np.int64)
     for one, (start, end) in enumerate(pairwise(bounds_of(left_sizes))):
         present[symbols[start:end]] = 1
         overlaps = np.add.reduceat(present.take(theirs), their_starts)
         present[symbols[start:end]] = 0
         similar = np.flatnonzero(100 * overlaps >= percent * (end - start + right_sizes - overlaps))
         if len(similar):
-            joined, firsts = np.unique(connected[similar], return_index=True)
-            yield from ((one, other) for other in similar[firsts])
-            connected[np.isin(connected, joined)] = joined[0]
+            yield one, similar, overlaps[similar]
+
+
+def spanning_links(left: pa.Array, right: pa.Array, percent: int) -> Iterator[Links]:
+    """Just enough of ``all_links`` to connect all sets that they connect."""
+    connected = np.arange(len(right))
+    for one, similar, overlaps in all_links(left, right, percent):
+        joined, firsts = np.unique(connected[similar], return_index=True)
+        yield one, similar[firsts], overlaps[firsts]
+        connected[np.isin(connected, joined)] = joined[0]
