@@ -1,13 +1,9 @@
 """Array helpers for code that runs inside tasks. Many short lists are held as one flat array and their sizes."""
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PARCELS = "group BIGINT, parcel BINARY"
-
 # The multipliers of the SplitMix64 finalizer, and the 64-bit golden ratio.
 _FIRST, _SECOND, _GOLDEN = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,25 +70,3 @@ def distinct(values: pa.Array | np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The different values, and for each value its place among them."""
     encoded = pc.dictionary_encode(values)
     return encoded.dictionary, encoded.indices.to_numpy()
-
-
-def pack(rows: pa.RecordBatch) -> bytes:
-    """Many small rows as one compressed value, which crosses a shuffle at a fraction of their cost."""
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-        writer.write_batch(rows)
-    return sink.getvalue().to_pybytes()
-
-
-def unpack(packed: pa.Scalar) -> pa.RecordBatch:
-    """The reverse of ``pack``."""
-    return pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-
-
-def parcels(rows: pa.RecordBatch, groups: np.ndarray) -> pa.RecordBatch:
-    """The rows packed into one ``parcel`` for each ``group``."""
-    order = np.argsort(groups, kind="stable")
-    bounds = run_bounds(groups[order])
-    packed = pa.array([pack(rows.take(order[start:end])) for start, end in pairwise(bounds)], pa.binary())
-    return pa.record_batch({"group": groups[order[bounds[:-1]]].astype(np.int64), "parcel": packed})

@@ -20,33 +20,31 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import (
-    PARCELS,
-    as_strings,
-    bounds_of,
-    chain,
-    flat_bytes,
-    owners,
-    parcels,
-    run_bounds,
-    scramble,
-    unpack,
-)
+from tillflow.llm.arrays import as_strings, bounds_of, chain, flat_bytes, owners, run_bounds, scramble
 from tillflow.llm.bloom import BloomFilter, count_marks, frequent_keys, tally_marks
 from tillflow.llm.documents import KEY, apply_results, keyed_texts, original_id
+from tillflow.llm.parcels import PARCELS, pack, unpack
 from tillflow.llm.suffix_trees import WindowShape, anchored_windows, later_repeats
-from tillflow.llm.words import Words, is_blank, row_chunks
+from tillflow.llm.words import Words, is_blank, row_chunks, slices_of_size
 from tillflow.llm.work import settle, settle_result, shuffle_partitions
 
 MIN_WORDS = 20
 GROUP_LEAVES = 150_000
-# With more addresses than this, parcels get so small that one shuffle costs more bytes than two.
+# Up to this many addresses a parcel holds two dozen leaves or more, which compress nearly as well as thousands.
 FAN_OUT = 8_192
 _MARKS_PER_GROUP = 512
 _MARKS_WHEN_CROWDED = 8
 _LEAVES_AT_ONCE = 50_000
 _LEAVES_PER_DISPATCH = 200_000
 
+# A parcel holds spans if it is ``settled``, and otherwise leaves, which keep their route until the last shuffle.
+_MAIL = f"{PARCELS}, settled BOOLEAN"
+_SPAN = pa.schema(dict.fromkeys([*KEY, "start", "end"], pa.int64()))
+_LEAF = pa.schema(
+    dict.fromkeys(KEY, pa.int64()) | {"anchor": pa.int32()} | dict.fromkeys(["lead", "head", "rest"], pa.string())
+)
+_ROUTED_LEAF = _LEAF.append(pa.field("route", pa.uint64()))
+
 
 def _prefixes(hashes: np.ndarray, starts: np.ndarray, longest: int) -> Iterator[np.ndarray]:
     """The hashes of the first one, two, ... words of some suffixes."""
@@ -108,8 +106,16 @@ def _is_spans(rows: pa.RecordBatch) -> bool:
     return "end" in rows.column_names
 
 
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (unpack(parcel) for batch in batches for parcel in batch["parcel"])
+def _sealed(rows: pa.RecordBatch, addresses: np.ndarray) -> pa.RecordBatch:
+    parcels = pack(rows, addresses)
+    return parcels.append_column("settled", pa.repeat(_is_spans(rows), len(parcels)))
+
+
+def _opened(batches: Iterable[pa.RecordBatch], leaf: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for mail in batches:
+        for kind, schema in ((mail["settled"], _SPAN), (pc.invert(mail["settled"]), leaf)):
+            parcels = mail.filter(kind)
+            yield from (unpack(parcels[part], schema) for part in slices_of_size(parcels["rows"], _LEAVES_AT_ONCE))
 
 
 def bundle_sizes(groups: int, fan_out: int) -> list[int]:
@@ -127,12 +133,12 @@ def _dispatch(pieces: Iterable[pa.RecordBatch], groups: int, bundle: int, sender
 
     def send(leaves: pa.RecordBatch) -> pa.RecordBatch:
         addresses = scramble(leaves["route"].to_numpy()) % groups // bundle * bundle + sender % bundle
-        return parcels(leaves if bundle > 1 else leaves.drop_columns("route"), addresses)
+        return _sealed(leaves if bundle > 1 else leaves.drop_columns("route"), addresses)
 
     waiting = []
     for rows in filter(len, pieces):
         if _is_spans(rows):
-            yield parcels(rows, np.full(len(rows), (rows["id"][0].as_py() + rows["variant"][0].as_py()) % groups))
+            yield _sealed(rows, np.full(len(rows), (rows["id"][0].as_py() + rows["variant"][0].as_py()) % groups))
             continue
         waiting.append(rows)
         if sum(map(len, waiting)) >= _LEAVES_PER_DISPATCH:
@@ -146,9 +152,9 @@ def _relay(sent: DataFrame, groups: int, bundle: int) -> DataFrame:
     """Open the parcels of each address, and pack their leaves for smaller bundles."""
 
     def forward(address: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _dispatch(_opened(batches), groups, bundle, address[0].as_py())
+        return _dispatch(_opened(batches, _ROUTED_LEAF), groups, bundle, address[0].as_py())
 
-    return sent.groupBy("group").applyInArrow(forward, PARCELS)
+    return sent.groupBy("group").applyInArrow(forward, _MAIL)
 
 
 def _keyed_spans(docs: DataFrame, min_words: int, group_leaves: int, fan_out: int) -> DataFrame:
@@ -164,7 +170,7 @@ def _keyed_spans(docs: DataFrame, min_words: int, group_leaves: int, fan_out: in
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, load, room = [], 0, 2 * group_leaves
-        for rows in _opened(batches):
+        for rows in _opened(batches, _LEAF):
             if _is_spans(rows):
                 yield rows
                 continue
@@ -178,7 +184,7 @@ def _keyed_spans(docs: DataFrame, min_words: int, group_leaves: int, fan_out: in
         if held:
             yield later_repeats(pa.concat_batches(held), shape)[0]
 
-    sent = texts.mapInArrow(route, PARCELS)
+    sent = texts.mapInArrow(route, _MAIL)
     for bundle in narrower:
         sent = _relay(sent, groups, bundle)
     pieces = sent.groupBy("group").applyInArrow(search, "id BIGINT, variant BIGINT, start BIGINT, end BIGINT")
