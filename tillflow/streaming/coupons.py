@@ -43,8 +43,7 @@ def start_coupon_alerts(
         nearby = journal.recall(events, Vicinity(events, ["mid"], period_ms, back=1, ahead=1))
         refresh(table(rule.label), Vicinity(events, ["mid"], period_ms, ahead=1), find(nearby, rule))
 
-    sink = TimelyFirst(warehouse, job, journal, update, drain)
-    return start_job(job, stream, warehouse, sink, journal.record, drain=drain)
+    return start_job(job, stream, warehouse, TimelyFirst(warehouse, job, journal, update, drain), drain=drain)
 
 
 def start_burst_alerts(event_logs: DataFrame, warehouse: Warehouse, *, drain: bool = False) -> StreamingQuery:
@@ -74,8 +73,7 @@ def start_coupon_trends(
         contenders = stack(hourly_item_counts(with_date_hour(of_same_items)), table.history(hours))
         table.replace(hours, hourly_top_items(contenders, limit))
 
-    sink = TimelyFirst(warehouse, job, journal, update, drain)
-    return start_job(job, stream, warehouse, sink, journal.record, drain=drain)
+    return start_job(job, stream, warehouse, TimelyFirst(warehouse, job, journal, update, drain), drain=drain)
 
 
 def _claims_and_orders(event_logs: DataFrame, order_info: DataFrame) -> DataFrame:
@@ -105,5 +103,4 @@ def start_coupon_orders(
         orders, claims = nearby.where("is_order"), nearby.where("NOT is_order")
         warehouse.coupon_orders.upsert(link_orders(orders, claims, look_back_ms))
 
-    sink = TimelyFirst(warehouse, job, journal, update, drain)
-    return start_job(job, stream, warehouse, sink, journal.record, drain=drain)
+    return start_job(job, stream, warehouse, TimelyFirst(warehouse, job, journal, update, drain), drain=drain)

@@ -17,7 +17,7 @@ from tillflow.session import materialize
 from tillflow.storage.scopes import Matching, Vicinity
 from tillflow.storage.tables import KeyedTable
 from tillflow.storage.warehouse import Warehouse
-from tillflow.streaming.journal import Journal
+from tillflow.streaming.journal import Journal, TimelyFirst
 from tillflow.streaming.runner import start_job
 
 # 2^13 registers take 4 KB a window and give a standard error of 1.2%.
@@ -103,7 +103,8 @@ def start_sessions(
         ending_there = Vicinity(touched, ["mid"], gap_ms, at_ms="end_ms")
         table.replace(ending_there, visits.withColumn("end_date", date_of(F.col("end_ms"))))
 
-    return start_job(job, stream, warehouse, update, journal.record, prepare=summarize, drain=drain)
+    sink = TimelyFirst(warehouse, job, journal, update, drain)
+    return start_job(job, stream, warehouse, sink, prepare=summarize, drain=drain)
 
 
 def start_live_actives(

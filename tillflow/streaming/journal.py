@@ -6,6 +6,7 @@ sorted by time, so the hours in between are skipped. A live job leaves crowds of
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.clock import MINUTE_MS, date_of
 from tillflow.operators.keyed import without_key_in
 from tillflow.records.rejects import REJECT
-from tillflow.session import materialize, short_lived_work
+from tillflow.session import materialize, short_lived_work, side_by_side
 from tillflow.storage.scopes import Scope, Vicinity
 from tillflow.storage.tables import KeyedTable
 from tillflow.storage.warehouse import Warehouse
@@ -47,7 +48,7 @@ class Journal:
 
 
 class TimelyFirst:
-    """A sink that hands timely rows to ``update`` at once, and late ones in an occasional repair.
+    """A sink that keeps the journal, and hands timely rows to ``update`` at once and late ones in a later repair.
 
     Late rows are scattered over days of the journal, and one repair reads those days for many batches together. It
     also runs when traffic calms down and when the job starts, so a drain leaves nothing behind.
@@ -57,7 +58,7 @@ class TimelyFirst:
         schema, identity = f"{journal.table.schema}, repair BIGINT", journal.table.key
         self._waiting = warehouse.append_table(f"journals/{job}_late", schema, identity, "repair")
         self._repaired = warehouse.append_table(f"journals/{job}_repairs", "repair BIGINT", ["repair"])
-        self._update, self._drain, self._batches_waited = update, drain, 0
+        self._journal, self._update, self._drain, self._batches_waited = journal, update, drain, 0
         self._next_repair = self._repaired.read().count() if self._repaired.exists() else 0
         if self._waiting.exists():
             self._repair()
@@ -73,7 +74,9 @@ class TimelyFirst:
             marks = {"journal_date": date_of(F.col("ts")), "repair": F.lit(self._next_repair).cast("long")}
             self._waiting.append(batch.where(is_late).withColumns(marks), merge_copies=False)
             self._batches_waited += 1
-        self._update(batch.where(~is_late) if crowded else batch)
+        timely = batch.where(~is_late) if crowded else batch
+        # A repair knows this batch only from the journal, so it must not start before the batch is recorded.
+        side_by_side(batch.sparkSession, partial(self._update, timely), partial(self._journal.record, batch))
         if self._batches_waited >= (BATCHES_PER_REPAIR if crowded else 1):
             self._repair()
 
