@@ -10,7 +10,7 @@ from tests.rows import DAY, HOUR, at, change, event, frame, input_frame, line, m
 from tillflow import loads, upkeep
 from tillflow.storage import folders, parts, tables
 from tillflow.storage.parts import Part, span_due, superseded
-from tillflow.storage.scopes import Vicinity
+from tillflow.storage.scopes import Matching, Vicinity
 from tillflow.streaming import journal
 from tillflow.streaming.runner import start_job
 
@@ -129,6 +129,24 @@ def test_one_very_late_row_does_not_scan_the_hours_between(spark, warehouse, con
     assert _scanned(kept.table.within(Vicinity(batch, ["mid"], 300_000, 1, 1)), "numOutputRows") <= 40_000
 
 
+def test_one_old_key_among_new_ones_does_not_scan_the_keys_between(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = warehouse.append_table("ids", "id STRING", ["id"])
+    table.append(spark.range(1_000_000, 1_480_000).selectExpr("CAST(id AS STRING) AS id"), merge_copies=False)
+    batch = frame(spark, "id STRING", [("1000007",), *((str(new),) for new in range(1_479_000, 1_483_000))])
+    assert _scanned(table.within(Matching(batch)), "numOutputRows") <= 40_000
+
+
+@pytest.mark.parametrize("kind, spell", [("STRING", str), ("BIGINT", int)])
+@pytest.mark.parametrize("step", [701, 90_001])
+def test_keys_in_more_clusters_than_a_scan_takes_are_all_found(spark, kind, spell, step):
+    wanted = [(None,), *((spell(number),) for number in range(-1_000_000, 3_000_000, step))]
+    stored = frame(spark, f"id {kind}", [*wanted, (spell(-999_999),), (spell(10**9),)])
+    batch = frame(spark, f"id {kind}", wanted)
+    assert tuples(Matching(batch).narrow(stored)) == tuples(batch)
+    assert Matching(batch.limit(0)).narrow(stored).isEmpty()
+
+
 def test_a_crowd_of_late_rows_waits_for_a_repair(spark, warehouse, monkeypatch):
     monkeypatch.setattr(journal, "FEW_LATE_ROWS", 1)
     monkeypatch.setattr(journal, "BATCHES_PER_REPAIR", 2)

@@ -5,12 +5,14 @@ skip row groups by their statistics. What is left is matched with the batch's ke
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property, reduce
-from itertools import pairwise
+from itertools import accumulate
 from operator import or_
+from os.path import commonprefix
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,9 +22,13 @@ from tillflow.operators.keyed import with_key_in
 
 # None stands for all days.
 Days = Collection[date] | None
+# The first and last value of a range.
+Span = tuple[Any, Any]
 
-# A scan is handed at most so many ranges of time; beyond that, the shortest gaps between them are read too.
+# A scan is handed at most so many ranges; beyond that, the shortest gaps between them are read too.
 _MOST_RANGES = 24
+_CLUSTER_DIGITS = 3
+_MOST_CLUSTERS = 1_024
 
 
 def days_in(rows: DataFrame, day: Column | str) -> list[date]:
@@ -30,6 +36,21 @@ def days_in(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(found for (found,) in rows.select(day).distinct().collect() if found is not None)
 
 
+def _cover(spans: Iterable[Span], closeness: Callable[[Span], int]) -> list[Span]:
+    """Few ascending ranges that hold all ``spans``. The gaps with the least ``closeness`` are the ones left out."""
+    if not (spans := sorted(spans)):
+        return []
+    reached = list(accumulate((last for _, last in spans), max))
+    gaps = [(last, first) for last, (first, _) in zip(reached, spans[1:]) if first > last]
+    widest = sorted(sorted(gaps, key=closeness)[: _MOST_RANGES - 1])
+    bounds = [spans[0][0], *(bound for gap in widest for bound in gap), reached[-1]]
+    return list(zip(bounds[::2], bounds[1::2]))
+
+
+def _within(value: Column, spans: Iterable[Span]) -> Column:
+    return reduce(or_, (value.between(*span) for span in spans), F.lit(False))
+
+
 class Scope(ABC):
     """A part of a table: those rows of its ``days`` that ``narrow`` keeps."""
 
@@ -54,25 +75,37 @@ class WholeDays(Scope):
 class Matching(Scope):
     """The rows that agree with some row of ``keys`` in all of its columns.
 
-    The first column gives the range filter. ``day`` names the table's day column if it is among them.
+    The first column gives the range filter: one range for each cluster of neighbouring values, so that a resent old
+    id among new ones does not open all that lies between. ``day`` names the table's day column if it is among them.
     """
 
     keys: DataFrame
     day: str | None = None
 
     @cached_property
-    def _extent(self) -> Row:
-        leading, days = self.keys.columns[0], F.collect_set(self.day) if self.day else F.lit(None)
-        return self.keys.agg(F.min(leading).alias("low"), F.max(leading).alias("high"), days.alias("days")).first()
+    def _clusters(self) -> list[Row]:
+        """The extent of the values that differ only in their last characters; at most ``_MOST_CLUSTERS`` rows."""
+        leading, days = F.col(self.keys.columns[0]), F.collect_set(self.day) if self.day else F.lit(None)
+        spelled = leading.cast("string")
+        cluster = F.pmod(F.xxhash64(F.left(spelled, F.length(spelled) - _CLUSTER_DIGITS)), F.lit(_MOST_CLUSTERS))
+        extent = F.min(leading).alias("low"), F.max(leading).alias("high"), days.alias("days")
+        return self.keys.groupBy(cluster).agg(*extent).collect()
+
+    @cached_property
+    def _in_range(self) -> Column:
+        def closeness(gap: Span) -> int:
+            return len(commonprefix([str(end) for end in gap]))
+
+        leading = F.col(self.keys.columns[0])
+        spans = _cover(((found.low, found.high) for found in self._clusters if found.low is not None), closeness)
+        return _within(leading, spans) | leading.isNull()
 
     @property
     def days(self) -> Days:
-        return self._extent.days
+        return {day for found in self._clusters for day in found.days} if self.day else None
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        leading = F.col(self.keys.columns[0])
-        in_range = leading.between(self._extent.low, self._extent.high) | leading.isNull()
-        return with_key_in(rows.where(in_range), self.keys)
+        return with_key_in(rows.where(self._in_range), self.keys)
 
 
 @dataclass(frozen=True)
@@ -91,16 +124,14 @@ class Vicinity(Scope):
     at_ms: Column | str = "ts"
 
     @cached_property
-    def _spans(self) -> list[tuple[int, int]]:
+    def _spans(self) -> list[Span]:
         """Ascending ranges of milliseconds, apart from each other, that hold all that is near a row of the batch."""
         period = period_of(F.col("ts"), self.period_ms)
         start = (F.min(period) - self.back) * self.period_ms
-        end = (F.max(period) + self.ahead + 1) * self.period_ms - 1
-        hours = sorted(self.batch.groupBy(period_of(F.col("ts"), HOUR_MS)).agg(start, end).collect())
-        gaps = [(last, first) for (_, _, last), (_, first, _) in pairwise(hours) if first > last + 1]
-        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1])
-        bounds = [hours[0][1], *(bound for gap in widest for bound in gap), hours[-1][2]] if hours else []
-        return list(zip(bounds[::2], bounds[1::2]))
+        end = (F.max(period) + self.ahead + 1) * self.period_ms
+        hours = self.batch.groupBy(period_of(F.col("ts"), HOUR_MS)).agg(start, end).collect()
+        joined = _cover((hour[1:] for hour in hours), lambda gap: gap[0] - gap[1])
+        return [(first, beyond - 1) for first, beyond in joined]
 
     @property
     def days(self) -> set[date]:
@@ -112,7 +143,7 @@ class Vicinity(Scope):
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         at_ms = F.col(self.at_ms) if isinstance(self.at_ms, str) else self.at_ms
-        in_range = rows.where(reduce(or_, (at_ms.between(*span) for span in self._spans), F.lit(False)))
+        in_range = rows.where(_within(at_ms, self._spans))
         period = period_of(F.col("ts"), self.period_ms)
         near = F.explode(F.sequence(period - self.back, period + self.ahead)).alias("_period")
         placed = in_range.withColumn("_period", period_of(at_ms, self.period_ms))
