@@ -5,6 +5,8 @@ Nulls in any column, empty and very long texts, repeated rows, further columns a
 stage says what becomes of them.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from tillflow.llm.language_id import keep_identified, train_language_model
 from tillflow.llm.line_dedup import remove_repeated_lines
 from tillflow.llm.queries import default_vocabulary, draw_mixture, read_documents
 from tillflow.llm.work import settle, settle_result
+from tillflow.session import build_session, short_lived_work
+from tillflow.storage.folders import exists
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +86,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return settle_result(spark, staged)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Like ``run``, but keep each stage's result in its own folder of ``output``. Returns the rows that each kept.
+
+    Stages that were finished before are not run again, so a stopped run goes on where it was; other documents need
+    another ``output``. A folder that was left unfinished is neither trusted nor overwritten, but reported.
+    """
+    docs = read_documents(spark, sf_dir)
+    kept = {"documents": docs.count()}
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = f"{output}/{number}_{name}"
+        if not exists(spark, folder):
+            with short_lived_work(spark):
+                stage(spark, docs, sf_dir).write.option(_MARK_SUCCESS, "true").parquet(folder)
+        elif not exists(spark, f"{folder}/_SUCCESS"):
+            raise FileExistsError(f"{folder} is unfinished; remove it to go on")
+        docs = spark.read.parquet(folder)
+        kept[name] = docs.count()
+    return kept
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line, and print how many documents each stage kept."""
+    parser = ArgumentParser(description="From raw documents to a tokenized training sample.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the results of the stages; give it again to resume")
+    args = parser.parse_args()
+    for name, rows in run_into(build_session("corpus pipeline"), args.data, args.output).items():
+        print(f"{name}: {rows}")
+
+
+if __name__ == "__main__":
+    main()

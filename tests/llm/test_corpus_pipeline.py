@@ -48,6 +48,31 @@ def test_every_stage_takes_effect(spark, sample_data, tmp_path, monkeypatch):
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in tokenized)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    pq.write_table(pa.table({"doc_id": [1, 2, 3]}), tmp_path / "documents.parquet")
+    calls = []
+
+    def without(doc_id: int):
+        def stage(session, docs, folder):
+            calls.append(doc_id)
+            if calls == [1, 2]:
+                raise OSError("power cut")
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(1), without(2)])
+    folders = str(tmp_path), str(tmp_path / "stages")
+    with pytest.raises(OSError, match="power cut"):
+        corpus_pipeline.run_into(spark, *folders)
+    assert corpus_pipeline.run_into(spark, *folders) == {"documents": 3, "without_1": 2, "without_2": 1}
+    assert calls == [1, 2, 2]
+
+    (tmp_path / "torn" / "1_without_1").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="unfinished"):
+        corpus_pipeline.run_into(spark, str(tmp_path), str(tmp_path / "torn"))
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_on_odd_rows_with_clashing_columns(spark, together, name):
     texts = [*ODD_ROWS, (1, "a very long text " * 100_000), *((doc_id, f"a text {doc_id}") for doc_id in range(2, 30))]
