@@ -1,6 +1,7 @@
 """Jobs with a watermark agree with the exact ones on timely rows, drop the rest, and let go of their state."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward_inputs import awkward_inputs
 from tests.comparison import assert_same_rows, stated_result
@@ -61,6 +62,25 @@ def test_a_late_event_counts_only_in_windows_that_are_still_open(spark, warehous
     assert _held(warehouse, "bounded_coupon_alerts") == [6, 7]
 
 
+def test_a_repeated_batch_and_a_redelivered_event_count_once(spark, warehouse, tmp_path, monkeypatch):
+    def drain(*events: dict) -> None:
+        data_dir = write_inputs(tmp_path, event_logs=list(events)) if events else str(tmp_path)
+        stream = stream_input(spark, data_dir, "event_logs")
+        bounded.start_bounded_coupon_alerts(stream, warehouse, drain=True).awaitTermination()
+
+    def cut_power(*_) -> None:
+        raise OSError("power cut")
+
+    claims = [event(seq, "d", seq, "coupon", str(seq)) for seq in (1, 2, 3)]
+    drain(*claims[:2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(bounded, "alerts", cut_power)
+        drain(*claims[1:], event(4, "clock", 650, None))
+    drain()
+    assert tuples(warehouse.alerts(STANDARD_RULE.label).read(), "ts", "events") == [(ms(50), ["coupon"] * 3)]
+    assert _held(warehouse, "bounded_coupon_alerts") == [1, 2, 3, 4]
+
+
 def test_the_bounded_join_gives_the_exact_sales_and_forgets_old_messages(spark, warehouse, tmp_path):
     def drain(data_dir: str) -> None:
         streams = (stream_input(spark, data_dir, name) for name in ("order_info", "order_detail"))

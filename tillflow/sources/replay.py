@@ -8,6 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.session import new_work_folder
 from tillflow.storage.folders import make_folder, move_folder, names_in
 
+# A small Parquet file is read by one task, so a load is cut into many. They grow only once they would be too many.
+_FILE_ROWS = 65_536
+_MOST_FULL_FILES = 100_000
+
 
 class Replay:
     """Each step of iterating lands the next ``load``, a whole number, of all ``histories``, and yields that number.
@@ -20,7 +24,8 @@ class Replay:
         self._schemas = {new_work_folder(self._spark): history.schema for history in histories}
         for folder, history in zip(self._schemas, histories):
             loads = history.withColumn("load", load).hint("rebalance", "load")
-            loads.write.partitionBy("load").parquet(f"{folder}/waiting")
+            file_rows = max(_FILE_ROWS, history.count() // _MOST_FULL_FILES)
+            loads.write.option("maxRecordsPerFile", file_rows).partitionBy("load").parquet(f"{folder}/waiting")
             make_folder(self._spark, f"{folder}/landed")
 
     def streams(self, spark: SparkSession) -> list[DataFrame]:

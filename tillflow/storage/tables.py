@@ -125,11 +125,11 @@ class Table:
             return int(read_text(self.spark, f"{self.path}/_writes"))
         return max((part.last for part in self._parts()), default=-1) + 1
 
-    def _append(self, rows: DataFrame) -> None:
+    def _append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Rebalancing merges small days into few files and splits large ones over many tasks."""
         number = self._writes()
         write_text(self.spark, f"{self.path}/_writes", str(number + 1))
-        self._write(rows.hint("rebalance", *self._folders), range(number, number + 1))
+        self._write(rows.hint("rebalance", *self._folders) if rebalance else rows, range(number, number + 1))
         if span := span_due(number + 1 - self._merge_delay):
             long_merged = [part for part in self._merge(span) if part.last <= number - GRACE_WRITES]
             self._remove(self._free(superseded(long_merged)))
@@ -211,10 +211,16 @@ class AppendTable(Table):
         fresh = self.unseen(rows.select(*self.columns))
         self._append(fresh.dropDuplicates(list(self.key)) if merge_copies else fresh)
 
+    def append_unseen(self, rows: DataFrame) -> None:
+        """Store rows that are known to be new and will expire soon: each task writes its own, without a shuffle."""
+        self._append(rows.select(*self.columns), rebalance=False)
+
     def expire(self, outdated: Column) -> list[str]:
         """Remove the files in which every row is ``outdated``. Returns those that earlier runs wrote, which stay."""
-        files = self._scan(self.path, self.schema, WholeDays()).groupBy(_PLACE).agg(F.every(outdated).alias("_over"))
-        return self._discard(self._free(self._parts_holding(files.where("_over"))))
+        rows = self._scan(self.path, self.schema, WholeDays())
+        listed = set(map(self._part, rows.inputFiles()))
+        needed = self._parts_holding(rows.where(~F.coalesce(outdated, F.lit(False))))
+        return self._discard(self._free(listed - superseded(listed) - needed))
 
     def compact(self, path: str) -> Self:
         """Copy the table to a new folder, in few large files."""

@@ -15,10 +15,11 @@ from tillflow.abuse.rule import RULE_COLUMNS, STANDARD_RULE, CouponRule, alerts
 from tillflow.analytics.activity import LAUNCH_ORDER
 from tillflow.analytics.sales import JOIN_WAIT_SECONDS, LINE, ORDER
 from tillflow.functions.clock import is_real_instant, with_date_hour
+from tillflow.operators.keyed import balanced_join
 from tillflow.records.app_logs import EVENT, clean_launches
 from tillflow.records.messages import NO_KEY
 from tillflow.records.rejects import REJECT, beside_rejects, screened
-from tillflow.session import side_by_side
+from tillflow.session import materialize, side_by_side
 from tillflow.sources.schemas import EVENT_FIELDS, LAUNCH_FIELDS
 from tillflow.storage.warehouse import Warehouse
 from tillflow.streaming.journal import Journal
@@ -127,11 +128,20 @@ def start_bounded_coupon_alerts(
         before, after = past.advance(events)
         closing = range(before // _MILLISECOND_US + 1, after // _MILLISECOND_US + 1)
         in_open_window = F.col("ts") >= closing.start - length
-        past.release(before, length * _MILLISECOND_US)
-        past.journal.record(events.where(in_open_window))
-        if (closing.start - 1) // slide < (closing.stop - 1) // slide:
-            held = past.journal.table.read().where(in_open_window & (F.col("ts") < closing.stop))
-            warehouse.alerts(rule.label).upsert(alerts(held, rule, closing))
+        # Copies share their time, so only the few messages of open windows can repeat those of the batch.
+        held = materialize(past.journal.table.read().where(in_open_window).drop("journal_date"))
+        unseen = balanced_join(events.where(in_open_window), held.select("seq"), ["seq"], "left_anti")
+
+        def keep() -> None:
+            past.release(before, length * _MILLISECOND_US)
+            past.journal.record_unseen(unseen)
+
+        def judge() -> None:
+            if (closing.start - 1) // slide < (closing.stop - 1) // slide:
+                closed = held.unionByName(unseen).where(F.col("ts") < closing.stop)
+                warehouse.alerts(rule.label).upsert(alerts(closed, rule, closing))
+
+        side_by_side(events.sparkSession, keep, judge)
 
     return start_job(job, stream, warehouse, close_windows, drain=drain, numbered=True)
 

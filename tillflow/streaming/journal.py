@@ -39,6 +39,10 @@ class Journal:
         """The sink that keeps the journal."""
         self.table.append(batch.withColumn("journal_date", date_of(F.col("ts"))), merge_copies=False)
 
+    def record_unseen(self, messages: DataFrame) -> None:
+        """Record messages that the journal does not hold yet, for a job that soon expires them."""
+        self.table.append_unseen(messages.withColumn("journal_date", date_of(F.col("ts"))))
+
     def recall(self, batch: DataFrame, scope: Scope) -> DataFrame:
         """A batch together with the earlier messages of a scope. The batch may or may not be recorded already."""
         if not self.table.exists():

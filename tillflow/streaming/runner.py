@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.records.rejects import REJECT, reject_records
-from tillflow.session import short_lived_work, side_by_side
+from tillflow.session import materialize, short_lived_work, side_by_side
 from tillflow.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def start_job(
             accepted, rejected = rows.agg(F.count_if(~is_reject), F.count_if(is_reject)).first()
             writes = [partial(sink, rows.where(~is_reject).drop(REJECT)) for sink in sinks if accepted]
             if rejected:
-                writes.append(partial(warehouse.quarantine(name).append, reject_records(rows)))
+                writes.append(lambda: warehouse.quarantine(name).append(materialize(reject_records(rows))))
             if archive and (accepted or rejected):
                 writes.append(partial(archive, rows))
             if writes:
