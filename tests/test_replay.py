@@ -15,3 +15,19 @@ def test_a_large_load_is_one_batch_of_several_tasks(spark, warehouse):
     replay.run(lambda: start_job("job", *replay.streams(spark), warehouse, note, drain=True))
     (rows_by_task,) = batches
     assert sum(rows_by_task) == 300_000 and len(rows_by_task) > 1
+
+
+def test_a_history_is_dealt_into_loads_by_the_tasks_that_read_it(spark, warehouse):
+    history = spark.range(0, 40, 1, 4).withColumn("task", F.spark_partition_id())
+    replay, batches = Replay(F.col("id") % 2, history), []
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+    def note(batch) -> None:
+        files = batch.groupBy("file").agg(F.collect_set("task"), F.sort_array(F.collect_list("id")))
+        batches.append(sorted((tasks, ids) for _, tasks, ids in files.collect()))
+
+    stream = replay.streams(spark)[0].withColumn("file", F.input_file_name())
+    replay.run(lambda: start_job("job", stream, warehouse, note, drain=True))
+    assert batches == [
+        [([task], list(range(10 * task + load, 10 * task + 10, 2))) for task in range(4)] for load in (0, 1)
+    ]

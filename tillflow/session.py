@@ -83,6 +83,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def with_settings(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same rows in a session of their own, so that the ``settings`` reach no job that runs beside them."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in (inherited | settings).items():
+        session.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

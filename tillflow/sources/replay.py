@@ -5,12 +5,14 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.session import new_work_folder
+from tillflow.session import new_work_folder, with_settings
 from tillflow.storage.folders import make_folder, move_folder, names_in
 
 # A small Parquet file is read by one task, so a load is cut into many. They grow only once they would be too many.
 _FILE_ROWS = 65_536
 _MOST_FULL_FILES = 100_000
+# Each task deals its rows out to one open file per load, so a history is neither shuffled nor sorted.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 class Replay:
@@ -23,7 +25,7 @@ class Replay:
         self._spark = histories[0].sparkSession
         self._schemas = {new_work_folder(self._spark): history.schema for history in histories}
         for folder, history in zip(self._schemas, histories):
-            loads = history.withColumn("load", load).hint("rebalance", "load")
+            loads = with_settings(history.withColumn("load", load), _WRITE_SETTINGS)
             file_rows = max(_FILE_ROWS, history.count() // _MOST_FULL_FILES)
             loads.write.option("maxRecordsPerFile", file_rows).partitionBy("load").parquet(f"{folder}/waiting")
             make_folder(self._spark, f"{folder}/landed")
