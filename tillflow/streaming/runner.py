@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +21,7 @@ Sink = Callable[[DataFrame], None]
 BATCH_INTERVAL = "5 seconds"
 
 # Spark turns adaptive execution off for stateful streams, but the batch jobs in their sinks need it against
-# skew. And a batch is cached too briefly for compression to pay.
+# skew. And a batch is cached too briefly for encoding it column by column to pay.
 _SINK_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
@@ -82,7 +83,8 @@ def _overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
 
 @contextmanager
 def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Serialized blocks are compressed whole (``spark.rdd.compress``, on in PySpark), which is fast and suits text."""
     try:
-        yield rows.persist()
+        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
     finally:
         rows.unpersist()
