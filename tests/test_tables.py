@@ -118,3 +118,29 @@ def test_a_vicinity_reaches_over_midnight_and_skips_the_days_between(spark, ware
     near = table.within(Vicinity(batch, ["id"], 60_000, back=1))
     assert tuples(near, "id", "ts") == [("a", ms(DAY - 60)), ("a", ms(DAY + 59)), ("b", ms(5 * DAY + 100))]
     assert not any("2024-03-04" in path for path in near.inputFiles())
+
+
+def test_an_append_moves_whole_rows_only_to_their_files(spark, warehouse, monkeypatch):
+    def messages(first: int, beyond: int):
+        columns = "id AS seq", "0 AS pos", "TIMESTAMP_SECONDS(0) AS arrival_ts", "STRING(id) AS value"
+        return spark.range(first, beyond).selectExpr(*columns, "DATE'1970-01-01' AS arrival_date")
+
+    def shuffled_values(plan) -> int:
+        if "QueryStage" in plan.nodeName():
+            return shuffled_values(plan.plan())
+        moves_values = plan.nodeName() == "Exchange" and plan.output().size() > 3
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if moves_values else 0
+        return own + sum(shuffled_values(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    def watched(table, rows) -> None:
+        rows.collect()
+        moved.append(shuffled_values(rows._jdf.queryExecution().executedPlan().executedPlan()))
+        write(table, rows)
+
+    topic, moved = warehouse.topic("event"), []
+    write = type(topic)._append
+    monkeypatch.setattr(type(topic), "_append", watched)
+    topic.append(messages(0, 1_000).union(messages(0, 5)))
+    topic.append(messages(990, 2_000).union(messages(995, 1_005)))
+    assert tuples(topic.read(), "seq", "value") == [(seq, str(seq)) for seq in range(2_000)]
+    assert len(moved) == 2 and max(moved) <= 10

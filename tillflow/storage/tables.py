@@ -56,6 +56,7 @@ class Table:
     sorted_by: Sequence[str] = ()
 
     _merge_delay: ClassVar[int] = 0
+    _file_options: ClassVar[dict[str, str]] = {}
 
     @property
     def columns(self) -> list[str]:
@@ -139,6 +140,7 @@ class Table:
         # Hadoop commits whatever lies in a write's staging folder. In the default one, that would include the
         # files of an earlier writer that was killed, so each write stages under a number of its own.
         options = {_STAGING_NUMBER: secrets.randbits(31), _NAME_START: name_start(span[0], span[-1])}
+        options |= self._file_options
         if len(span) > 1:
             options["maxRecordsPerFile"] = 0
         ordered.write.options(**options).mode("append").partitionBy(*self._folders).parquet(self.path)
@@ -199,17 +201,31 @@ class AppendTable(Table):
         """Those of the rows whose key is not stored yet."""
         if not self.exists():
             return rows
+        return balanced_join(rows, self._stored_keys(rows), self.key, "left_anti")
+
+    def _stored_keys(self, rows: DataFrame) -> DataFrame:
         keys = rows.select(*dict.fromkeys([*self.key, *self._day_columns]))
-        return balanced_join(rows, self.within(Matching(keys, self.day)).select(*self.key), self.key, "left_anti")
+        return self.within(Matching(keys, self.day)).select(*self.key)
+
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy(*self.key).agg(F.count("*").alias("_n"))
+        repeated = materialize(counted.where(F.col("_n") > 1).drop("_n"))
+        merged = balanced_join(rows, repeated, self.key, "left_semi").dropDuplicates(list(self.key))
+        return balanced_join(rows, repeated, self.key, "left_anti").unionByName(merged)
 
     def append(self, rows: DataFrame, merge_copies: bool = True) -> None:
         """Store the rows with a new key.
 
         Rows that share a key are copies of each other. Where there are none, or they do no harm,
-        ``merge_copies=False`` saves the shuffle that removes them.
+        ``merge_copies=False`` saves the search for them.
+
+        Stored and repeated keys are found from the keys alone. While they are few, whole rows are shuffled only once.
         """
-        fresh = self.unseen(rows.select(*self.columns))
-        self._append(fresh.dropDuplicates(list(self.key)) if merge_copies else fresh)
+        fresh = rows.select(*self.columns)
+        with short_lived_work(self.spark):
+            if self.exists():
+                fresh = balanced_join(fresh, materialize(self._stored_keys(fresh)), self.key, "left_anti")
+            self._append(self._without_copies(fresh) if merge_copies else fresh)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Store rows that are known to be new and will expire soon: each task writes its own, without a shuffle."""

@@ -28,6 +28,8 @@ class Topic(AppendTable):
     keep_days: int | None = None
 
     _merge_delay: ClassVar[int] = MERGE_WIDTH
+    # Messages are whole texts, which Parquet's encodings cannot shorten, so the codec decides their size.
+    _file_options: ClassVar[dict[str, str]] = {"compression": "zstd"}
 
     def stream(self) -> DataFrame:
         """The rows as they are appended, without the day column."""
