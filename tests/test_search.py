@@ -1,11 +1,14 @@
 """Search at its edges: very long names, and pages far down a very large result."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.rows import frame, tuples
 from tillflow.analytics.sales import SALE_COLUMNS
 from tillflow.search.answers import answer_one, result_pages
 from tillflow.search.dictionary import cut_runs
+from tillflow.search.index import count_hits, postings
 
 
 def _lamp_sales(spark):
@@ -36,3 +39,14 @@ def test_a_long_run_is_cut_to_its_end(spark):
     words = frame(spark, "word STRING", [("保温",), ("保温水杯",), ("水杯",), ("𠮷芒",), ("杯保",)])
     runs = frame(spark, "run STRING", [("".join(pieces),), ("水",)])
     assert dict(tuples(cut_runs(runs, words))) == {"".join(pieces): pieces, "水": ["水"]}
+
+
+def test_hits_are_counted_without_holding_pairs_of_request_and_sale(spark, capsys):
+    names = [("mon", "1", "a", "red lamp red"), ("mon", "2", None, "lamp oil red"), ("mon", "3", "a", "lamp")]
+    sales = frame(spark, "dt STRING, order_detail_id STRING, sku_id STRING, sku_name STRING", names)
+    searches = [(1, "mon", "Lamp red"), (2, "mon", "red oil lamp"), (3, "mon", "lamp"), (4, "tue", "lamp")]
+    counts = count_hits(postings(sales), frame(spark, "request_id INT, dt STRING, keyword STRING", searches))
+    assert tuples(counts) == [(1, 2, 1, 1), (2, 1, 0, 1), (3, 3, 1, 0), (4, 0, 0, 0)]
+    counts.explain()
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", capsys.readouterr().out)
+    assert groupings and not any("request_id" in keys and "order_detail_id" in keys for keys in groupings)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import tokens
-from tillflow.operators.keyed import balanced_join
+from tillflow.operators.keyed import balanced_join, with_key_in
 
 # Up to so many different tokens are handed to the scan of the index; with more, little of it could be skipped.
 _FILTER_TOKENS = 1_000
@@ -43,15 +43,24 @@ def count_hits(index: DataFrame, requests: DataFrame) -> DataFrame:
     miss holds at least one of the tokens, so a keyword of one token has none: every other sale would be one.
     """
     terms = F.array_distinct(tokens(F.col("keyword")))
-    wanted = requests.select("request_id", "dt", F.size(terms).alias("terms"), F.explode(terms).alias("token"))
+    wanted = requests.select("request_id", "dt", terms.alias("terms"), F.explode(terms).alias("token"))
     sought = [token for (token,) in wanted.select("token").distinct().limit(_FILTER_TOKENS + 1).collect()]
     if len(sought) <= _FILTER_TOKENS:
         index = index.where(F.col("token").isin(sought))
-    lacking = F.col("terms") - F.col("count")
+    # A busy day lies in few files, so its postings are dealt out before each sale's are gathered.
+    sales = (
+        with_key_in(index, wanted.select("dt", "token"))
+        .repartition("dt", "order_detail_id")
+        .groupBy("dt", "order_detail_id", "sku_id")
+        .agg(F.collect_list("token").alias("held"))
+    )
+    # A sale meets a request once for each shared token. Only the first counts, so no task has to remember the pairs.
+    shared = F.array_intersect("held", "terms")
+    lacking = F.col("lacking")
     counts = (
-        balanced_join(index, wanted, ["dt", "token"])
-        .groupBy("request_id", "terms", "order_detail_id", "sku_id")
-        .count()
+        balanced_join(sales.withColumn("token", F.explode("held")), wanted, ["dt", "token"])
+        .where(F.col("token") == F.get(shared, 0))
+        .withColumn("lacking", F.size("terms") - F.size(shared))
         .groupBy("request_id")
         .agg(
             F.count_if(lacking == 0).alias("hits"),
