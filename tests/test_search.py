@@ -50,3 +50,11 @@ def test_hits_are_counted_without_holding_pairs_of_request_and_sale(spark, capsy
     counts.explain()
     groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", capsys.readouterr().out)
     assert groupings and not any("request_id" in keys and "order_detail_id" in keys for keys in groupings)
+
+
+def test_a_busy_day_of_the_index_is_sorted_by_several_tasks(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"})
+    columns = "DATE'2024-03-01' AS dt", "STRING(id) AS order_detail_id", "'1' AS sku_id", "'a red oil lamp' AS sku_name"
+    warehouse.token_index.rebuild(postings(spark.range(0, 64_000, 1, 16).selectExpr(*columns)))
+    files = [rows for _, rows in warehouse.token_index.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == 256_000 and max(files) <= 160_000

@@ -13,7 +13,7 @@ import secrets
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cache
 from typing import ClassVar, Self
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators.keyed import balanced_join, first_per_key, with_key_in, without_key_in
-from tillflow.session import materialize, short_lived_work
+from tillflow.session import materialize, short_lived_work, with_settings
 from tillflow.storage.folders import exists, is_own_file, read_text, remove_own_file, write_text
 from tillflow.storage.parts import Part, mergeable, name_start, span_due, superseded
 from tillflow.storage.scopes import Days, Matching, Scope, WholeDays, days_in
@@ -35,6 +35,7 @@ _ADDED, _RETIRED = "added", "retired"
 _PLACE = "_file"
 _STAGING_NUMBER = "mapreduce.job.application.attempt.id"
 _NAME_START = "mapreduce.output.basename"
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 _parse_schema = cache(StructType.fromDDL)
 
@@ -46,6 +47,8 @@ class Table:
     That is a date in most tables, but any column with few values will do.
     Lookups skip data by the range of the key's first column, so that should be its most selective one.
     Files are sorted by it, or by ``sorted_by``, and can be searched for a range of that without being read whole.
+    Spark sizes tasks by compressed bytes, but they sort plain rows. Where rows compress ``density`` times better
+    than usual, a writing task gets that much less.
     """
 
     spark: SparkSession
@@ -54,6 +57,7 @@ class Table:
     key: Sequence[str]
     day: str | None = None
     sorted_by: Sequence[str] = ()
+    density: int = field(default=1, kw_only=True)
 
     _merge_delay: ClassVar[int] = 0
     _file_options: ClassVar[dict[str, str]] = {}
@@ -128,6 +132,9 @@ class Table:
 
     def _append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Rebalancing merges small days into few files and splits large ones over many tasks."""
+        if self.density > 1:
+            usual = self.spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(self.spark.conf.get(_TASK_BYTES))
+            rows = with_settings(rows, {_TASK_BYTES: str(max(usual // self.density, 1))})
         number = self._writes()
         write_text(self.spark, f"{self.path}/_writes", str(number + 1))
         self._write(rows.hint("rebalance", *self._folders) if rebalance else rows, range(number, number + 1))

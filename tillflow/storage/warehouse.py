@@ -249,7 +249,7 @@ class Warehouse:
         """Which sales hold which tokens in their item name."""
         schema = "dt DATE, token STRING, order_detail_id STRING, sku_id STRING, occurrences INT"
         key = ["order_detail_id", "token", "dt"]
-        return self.keyed_table("token_index", schema, key, day="dt", sorted_by=["token"])
+        return self.keyed_table("token_index", schema, key, day="dt", sorted_by=["token"], density=4)
 
     @property
     def search_answers(self) -> KeyedTable:
